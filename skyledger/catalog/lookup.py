@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import once
 from skyledger.functions.geo import DEFAULT_BOX, Box, distance_m, grid_cell, on_globe
-from skyledger.functions.keys import place_text
+from skyledger.functions.keys import place_text, station_number
 from skyledger.operators.dedupe import greatest_per_key
 from skyledger.operators.joins import lookup_join
 
@@ -16,6 +17,14 @@ def one_per_station(records: DataFrame) -> DataFrame:
     return greatest_per_key(spelled, ["station_id"], ["name", "lat", "lon"]).drop("spelling")
 
 
+def numbered(stations: DataFrame) -> DataFrame:
+    """Add the ``station_number`` that a reading of each station carries; null if no number spells its id.
+
+    Joining on it matches the same rows as joining on the id as text, without spelling out the id of every reading.
+    """
+    return stations.withColumn("station_number", once(station_number(F.col("station_id"))))
+
+
 def with_place(stations: DataFrame) -> DataFrame:
     """Add ``place``, the position as row keys spell it."""
     return stations.withColumn("place", place_text())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_number, value_text
 from skyledger.functions.keys import WELL_FORMED_KEY, YEAR_AS_MONTH_KEY, place_text, row_key
 from skyledger.operators.joins import lookup_join
+from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import DATE_PARTS
 from skyledger.sources.scratch import materialize
 
@@ -101,8 +102,7 @@ def moved_keys(readings: DataFrame, before: DataFrame, after: DataFrame) -> Data
     marked = lookup_join(places, vacated.distinct(), ["new_place"], "left")
     involved = marked.where(has_moved | F.col("inherits"))
 
-    days = lookup_join(readings, involved, ["station_id"]).groupBy(*involved.columns, *DATE_PARTS).count()
-    days = materialize(days)
+    days = materialize(locate(readings, involved).groupBy(*involved.columns, *DATE_PARTS).count())
     occupied = days.where("inherits").select(row_key("new_place").alias("old_key"), F.lit(True).alias("still_used"))
     moves = days.where(has_moved).select(
         "station_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.catalog.lookup import numbered
 from skyledger.functions.keys import key_place, row_key
 from skyledger.operators.sequences import with_running_total
 from skyledger.readings.enrichment import locate
@@ -35,7 +36,7 @@ def key_splits(readings: DataFrame, stations: DataFrame, ranges: int = 32) -> Da
     Keys sort by place first, so counts per place tell which place each cut falls into. Only the readings of
     those places, which are fewer than the ranges, are then counted by key.
     """
-    per_station = readings.groupBy("station_id").count().join(stations, "station_id")
+    per_station = readings.groupBy("station_number").count().join(numbered(stations), "station_number")
     per_place = per_station.groupBy(F.col("place").alias("key")).agg(F.sum("count").alias("count"))
     places, total = with_running_total(per_place, ["key"], F.col("count"))
 

@@ -7,7 +7,7 @@ so neither the order of writes nor replaying one matters.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.cells.layout import value_text
+from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_text
 from skyledger.operators.dedupe import first_per_key, greatest_per_key
 from skyledger.operators.sequences import with_previous
 
@@ -19,6 +19,15 @@ def live_cells(cells: DataFrame) -> DataFrame:
     return greatest_per_key(cells, CELL_ID, ["ts_ms", "value"])
 
 
+def count_live_cells(cells: DataFrame) -> DataFrame:
+    """One row with the number of ``live_cells``. The two usual cells of a key cross the shuffle as a single row."""
+    is_name, is_temp = NAME_CELL.matches(), TEMP_CELL.matches()
+    other_column = [F.when(~(is_name | is_temp), F.col(part)) for part in ("family", "qualifier")]
+    has_both = (F.bool_or(is_name) & F.bool_or(is_temp)).alias("has_both")
+    groups = cells.groupBy("row_key", *other_column).agg(has_both)
+    return groups.agg((F.count("*") + F.count_if("has_both")).alias("live_cells"))
+
+
 def as_text(cells: DataFrame) -> DataFrame:
     """Replace the binary ``value`` by ``value_text``."""
     return cells.withColumn("value", value_text()).withColumnRenamed("value", "value_text")

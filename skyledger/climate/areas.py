@@ -1,12 +1,12 @@
 """Temperature series for areas rather than for stations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.climate.series import daily_series, mean_temps
+from skyledger.catalog.lookup import numbered
+from skyledger.climate.series import daily_means, packed_months, unpacked_days
 from skyledger.climate.summaries import full_months, temp_statistics
 from skyledger.functions.geo import DEFAULT_BOX, Box, on_globe
-from skyledger.functions.keys import station_id
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.spatial import points_in_areas, points_near_centers
@@ -21,9 +21,8 @@ def box_daily_temps(
 ) -> DataFrame:
     """Every date from the first to the last reading in ``box``, with a moving average in which dates weigh alike."""
     # Other stations' observations are dropped before the series is built, so they are never shuffled.
-    inside = stations.where(on_globe() & box.contains()).select("station_id")
-    identified = observations.withColumn("station_id", station_id(F.col("station_number")))
-    series = daily_series(lookup_join(identified, inside, ["station_id"], "left_semi"))
+    inside = numbered(stations.where(on_globe() & box.contains()))
+    series = daily_means(lookup_join(observations, inside, ["station_number"], "left_semi"))
     measured = materialize(series.groupBy("obs_date").agg(F.count("*").alias("stations"), *temp_statistics()))
 
     calendar = measured.select(F.explode(F.sequence(F.min("obs_date"), F.max("obs_date"))).alias("obs_date"))
@@ -38,14 +37,24 @@ def interpolate_at_centers(
 ) -> DataFrame:
     """Estimate each day's temperature at the areas' centres by inverse squared distance.
 
-    It uses the ``count`` nearest stations within ``radius_m`` that reported on that day.
+    It uses the ``count`` nearest stations within ``radius_m`` that reported on that day. Where that many stations
+    have a complete month, no station beyond them can be needed in that month, so most of a dense network is ruled
+    out month by month, before single days are ranked.
     """
     center = ["center_lat", "center_lon"]
+    center_month, nearness = [*center, "year", "month"], ["distance_m", "station_id"]
     targets = areas.where(on_globe(*center)).select("area_id", *center)
     positions = stations.where(on_globe()).select("station_id", "lat", "lon")
-    nearby = points_near_centers(positions, targets.select(*center).distinct(), radius_m).drop("lat", "lon")
-    offered = lookup_join(mean_temps(series), materialize(nearby), ["station_id"])
-    taken = first_per_key(offered, [*center, "obs_date"], ["distance_m", "station_id"], count)
+    nearby = points_near_centers(positions, targets.select(*center).distinct(), radius_m)
+    nearby = materialize(nearby.select(*center, *nearness))
+    months = materialize(lookup_join(packed_months(series), nearby, ["station_id"], "left_semi"))
+    offers = lookup_join(months, nearby, ["station_id"])
+
+    is_complete = F.col("days") == F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    sufficient = first_per_key(offers.where(is_complete), center_month, nearness, count).where(F.col("rank") == count)
+    horizons = materialize(sufficient.select(*center_month, F.struct(*nearness).alias("horizon")))
+    needed = lookup_join(offers, horizons, center_month, "left_anti", F.struct(*nearness) > F.col("horizon"))
+    taken = first_per_key(unpacked_days(needed), [*center, "obs_date"], nearness, count)
 
     weight = F.pow(F.greatest("distance_m", F.lit(CLOSEST_M)), -2)
     estimates = taken.groupBy(*center, "obs_date").agg(
@@ -67,22 +76,37 @@ def blended_months(series: DataFrame, stations: DataFrame, areas: DataFrame, pas
     histories = full_months(series).groupBy("station_id").agg(history).join(stations, "station_id")
     members = materialize(points_in_areas(histories, areas).select("area_id", "history"))
 
-    def levels_given(offsets: DataFrame) -> DataFrame:
-        data = offsets.select("area_id", "offset", F.inline("history"))
-        return data.groupBy("area_id", "month_number").agg(
+    # A pass sends each area's levels, one row bounded by the calendar, to its stations. The stations stay put.
+    levels = _levels(members.withColumn("offset", F.lit(0.0)))
+    for _ in range(passes - 1):
+        levels = _levels(_with_offsets(members, levels))
+    year, month = F.floor(F.col("month_number") / 12).cast("int"), F.col("month_number") % 12 + 1
+    return levels.select("area_id", year.alias("year"), month.alias("month"), "stations", "plain_temp", "blended_temp")
+
+
+def _levels(members: DataFrame) -> DataFrame:
+    """Each area's monthly mean, both as measured and without its stations' ``offset``."""
+    return (
+        members.select("area_id", "offset", F.inline("history"))
+        .groupBy("area_id", "month_number")
+        .agg(
             F.count("*").alias("stations"),
             F.avg("avg_temp").alias("plain_temp"),
             F.avg(F.col("avg_temp") - F.col("offset")).alias("blended_temp"),
         )
+    )
 
-    # A pass sends each area's levels, one row bounded by the calendar, to its stations. The stations stay put.
-    level_map = F.map_from_entries(F.collect_list(F.struct("month_number", "blended_temp"))).alias("levels")
-    residuals = F.transform("history", lambda month: month.avg_temp - F.col("levels")[month.month_number])
-    offset = F.aggregate(residuals, F.lit(0.0), lambda total, residual: total + residual) / F.size("history")
-    levels = levels_given(members.withColumn("offset", F.lit(0.0)))
-    for _ in range(passes - 1):
-        per_area = materialize(levels.groupBy("area_id").agg(level_map))
-        levels = levels_given(lookup_join(members, per_area, ["area_id"]).withColumn("offset", offset))
 
-    year, month = F.floor(F.col("month_number") / 12).cast("int"), F.col("month_number") % 12 + 1
-    return levels.select("area_id", year.alias("year"), month.alias("month"), "stations", "plain_temp", "blended_temp")
+def _with_offsets(members: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add each station's ``offset``: its mean departure from the blended levels of its area."""
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_number", "blended_temp"))).alias("by_month")
+    span = [F.min("month_number").alias("first"), F.max("month_number").alias("last")]
+    areas = levels.groupBy("area_id").agg(by_month, *span)
+    # A map is searched from its start, so the levels are laid out in an array that a month's number indexes.
+    in_slots = F.transform(F.sequence("first", "last"), lambda number: F.col("by_month")[number]).alias("levels")
+    informed = lookup_join(members, materialize(areas.select("area_id", "first", in_slots)), ["area_id"])
+
+    def add_departure(total: Column, month: Column) -> Column:
+        return total + month.avg_temp - F.get("levels", month.month_number - F.col("first"))
+
+    return informed.withColumn("offset", F.aggregate("history", F.lit(0.0), add_departure) / F.size("history"))

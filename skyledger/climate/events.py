@@ -64,7 +64,7 @@ def temperature_spells(series: DataFrame, least_days: int = 3) -> DataFrame:
         "days_no_warmer": F.count("*").over(month.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
         "days": F.count("*").over(month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     }
-    ranked = mean_temps(series).repartition("station_id").withColumn("month", F.month("obs_date")).withColumns(standing)
+    ranked = mean_temps(series).withColumn("month", F.month("obs_date")).withColumns(standing)
     is_warm = F.col("colder_days") >= percentile_position(F.col("days"), 90)
     is_cold = F.col("days_no_warmer") < percentile_position(F.col("days"), 10)
     unusual = ranked.withColumn("kind", F.when(is_warm, "warm").when(is_cold, "cold")).dropna(subset="kind")

@@ -1,8 +1,8 @@
 """Finding and removing the steps that moves and sensor changes leave in a station's series.
 
-Weather cancels out of the difference between a station and a neighbour, and a step in either remains. For every
-month, the mean difference over the following year is compared with that over the preceding year. A step belongs
-to the station, not to a neighbour, if the median over its neighbours shows it.
+Weather cancels out of the difference between a station and a neighbour, and a step in either remains. The median
+over several neighbours keeps only the station's own steps. That relative series is cut where the means before and
+after differ most clearly, and the parts are cut again in the same way (binary segmentation).
 """
 
 from dataclasses import dataclass
@@ -13,65 +13,87 @@ from pyspark.sql import functions as F
 from skyledger.climate.series import mean_temps
 from skyledger.climate.summaries import full_months
 from skyledger.functions.geo import on_globe
+from skyledger.functions.numbers import sorted_median
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.sources.scratch import materialize
 
-# Monthly differences are never trusted beyond this variance, so that a perfectly steady pair has a finite score.
+# Monthly differences are never trusted beyond this variance, so that a perfectly steady series has a finite score.
 LEAST_VARIANCE = 0.01
+_CUT = "struct<score: double, step_date: date>"
 
 
 @dataclass(frozen=True)
 class StepCriteria:
-    """What counts as a step. Of steps less than ``window_months`` apart, only the clearest is found."""
+    """Which stations are compared, and what counts as a step. ``passes`` cuts find up to 2**passes - 1 steps."""
 
-    neighbours: int = 7
+    least_record_months: int = 24
+    neighbours: int = 5
     radius_m: int = 1_000_000
     least_neighbours: int = 3
-    window_months: int = 12
-    least_window_months: int = 6
+    least_segment_months: int = 4
     least_step: float = 1.0
     least_score: float = 5.0
+    passes: int = 3
 
 
 def find_steps(series: DataFrame, stations: DataFrame, criteria: StepCriteria = StepCriteria()) -> DataFrame:
-    """One row per step: ``step_date``, the first of the month it shows in, its size, its t-score and witnesses."""
-    differences = _pair_differences(series, stations, criteria)
-    pair = Window.partitionBy("station_id", "neighbour_id").orderBy("month_number")
-    before, after = pair.rangeBetween(-criteria.window_months, -1), pair.rangeBetween(0, criteria.window_months - 1)
-    step = F.avg("difference").over(after) - F.avg("difference").over(before)
-    counts = [F.count("*").over(side) for side in (before, after)]
-    variances = [F.greatest(F.var_samp("difference").over(side), F.lit(LEAST_VARIANCE)) for side in (before, after)]
-    error = F.sqrt(sum(F.try_divide(variance, count) for variance, count in zip(variances, counts)))
-    tested = differences.withColumns({"step": step, "score": step / error, "months": F.least(*counts)})
-
-    agreed = (
-        tested.where(F.col("months") >= criteria.least_window_months)
-        .groupBy("station_id", "month_number", F.make_date("year", "month", F.lit(1)).alias("step_date"))
-        .agg(F.median("step").alias("step"), F.median("score").alias("score"), F.count("*").alias("neighbours"))
-        .where(F.col("neighbours") >= criteria.least_neighbours)
-        .where((F.abs("step") >= criteria.least_step) & (F.abs("score") >= criteria.least_score))
-    )
-    # One step raises the score of every month whose windows straddle it; the peak is where it happened.
-    reach = criteria.window_months - 1
-    vicinity = Window.partitionBy("station_id").orderBy("month_number").rangeBetween(-reach, reach)
-    peak = F.max(F.struct(F.abs("score"), "month_number")).over(vicinity)["month_number"]
-    steps = agreed.withColumn("peak", peak).where(F.col("peak") == F.col("month_number"))
-    return steps.select("station_id", "step_date", "step", "score", "neighbours")
-
-
-def _pair_differences(series: DataFrame, stations: DataFrame, criteria: StepCriteria) -> DataFrame:
-    """The monthly ``difference`` between each station and each neighbour, without its seasonal cycle."""
-    months = materialize(full_months(series).withColumn("month_number", F.col("year") * 12 + F.col("month")))
-    lasting = months.groupBy("station_id").count().where(F.col("count") >= 2 * criteria.window_months)
+    """One row per step: ``step_date``, the first of the month it shows in, its size in degrees and its t-score."""
+    segmented = _relative_series(series, stations, criteria).withColumn("cut", F.lit(None).cast(_CUT))
+    for _ in range(criteria.passes):
+        segmented = _cut_segments(segmented, criteria)
+    levels = segmented.groupBy("station_id", "cut").agg(F.avg("difference").alias("level"))
+    step = F.col("level") - F.lag("level").over(Window.partitionBy("station_id").orderBy("cut.step_date"))
+    return levels.select("station_id", "cut.step_date", step.alias("step"), "cut.score").dropna(subset="step_date")
+
+
+def _relative_series(series: DataFrame, stations: DataFrame, criteria: StepCriteria) -> DataFrame:
+    """Each station's monthly ``difference`` from its neighbours, without the seasonal cycle of that difference."""
+    months = materialize(full_months(series))
+    lasting = months.groupBy("station_id").count().where(F.col("count") >= criteria.least_record_months)
     points = lasting.join(stations.where(on_globe()), "station_id")
     pairs = nearest_neighbours(points, "station_id", criteria.neighbours, max_distance_m=criteria.radius_m)
 
-    theirs = months.select(F.col("station_id").alias("neighbour_id"), "month_number", F.col("avg_temp").alias("theirs"))
-    shared = lookup_join(months.join(pairs, "station_id"), theirs, ["neighbour_id", "month_number"])
-    difference = F.col("avg_temp") - F.col("theirs")
-    seasonal = F.avg(difference).over(Window.partitionBy("station_id", "neighbour_id", "month"))
-    return shared.repartition("station_id").withColumn("difference", difference - seasonal)
+    theirs = months.withColumnsRenamed({"station_id": "neighbour_id", "avg_temp": "theirs"})
+    shared = lookup_join(lookup_join(months, pairs, ["station_id"]), theirs, ["neighbour_id", "year", "month"])
+    raw, all_years = F.col("avg_temp") - F.col("theirs"), Window.partitionBy("station_id", "neighbour_id", "month")
+    # A calendar month that a pair shares only once cannot be told apart from its season.
+    paired = shared.withColumn("difference", F.when(F.count("*").over(all_years) > 1, raw - F.avg(raw).over(all_years)))
+
+    monthly = paired.groupBy("station_id", F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(
+        F.sort_array(F.collect_list("difference")).alias("differences")
+    )
+    median = sorted_median(F.col("differences"), F.size("differences")).alias("difference")
+    return monthly.where(F.size("differences") >= criteria.least_neighbours).select("station_id", "month_start", median)
+
+
+def _cut_segments(relative: DataFrame, criteria: StepCriteria) -> DataFrame:
+    """Cut each segment, which is the months that share a ``cut``, at its clearest step if that is clear enough."""
+    segment = Window.partitionBy("station_id", "cut").orderBy("month_start")
+    earlier = segment.rowsBetween(Window.unboundedPreceding, -1)
+    whole = segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = relative.withColumns(
+        {
+            "before": F.count("*").over(earlier),
+            "total_before": F.sum("difference").over(earlier),
+            "months": F.count("*").over(whole),
+            "total": F.sum("difference").over(whole),
+            "variance": F.var_pop("difference").over(whole),
+        }
+    )
+    months, before, after = F.col("months"), F.col("before"), F.col("months") - F.col("before")
+    step = F.try_divide(F.col("total") - F.col("total_before"), after) - F.try_divide("total_before", before)
+    explained = step * step * before * after / months
+    noise = F.greatest(F.try_divide(F.col("variance") * months - explained, months - 2), F.lit(LEAST_VARIANCE))
+    score = F.sqrt(explained / noise)
+    is_step = (
+        (F.least(before, after) >= criteria.least_segment_months)
+        & (F.abs(step) >= criteria.least_step)
+        & (score >= criteria.least_score)
+    )
+    clearest = F.max(F.when(is_step, F.struct(score, "month_start").cast(_CUT))).over(whole)
+    cut = F.when(F.col("month_start") >= F.col("clearest.step_date"), F.col("clearest")).otherwise(F.col("cut"))
+    return summed.withColumn("clearest", clearest).withColumn("cut", cut).select(*relative.columns)
 
 
 def remove_steps(series: DataFrame, steps: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import mapped_stations
-from skyledger.climate.series import mean_temps
+from skyledger.climate.series import mean_temps, station_months
 from skyledger.functions.dates import month_label, year_and_month
 from skyledger.functions.geo import wrap_longitude
 from skyledger.functions.numbers import floor_to
@@ -15,16 +15,6 @@ from skyledger.sources.scratch import materialize
 RINGS_PER_CHECKPOINT = 8
 
 
-def _station_months(series: DataFrame) -> DataFrame:
-    """Totals per station and month: a thirtieth of the rows, and enough for every map of months or longer."""
-    return series.groupBy("station_id", *year_and_month()).agg(
-        F.count("*").alias("days"),
-        F.sum("mean_temp").alias("total"),
-        F.min("mean_temp").alias("min_temp"),
-        F.max("mean_temp").alias("max_temp"),
-    )
-
-
 def _on_grid(per_station: DataFrame, stations: DataFrame) -> DataFrame:
     return per_station.join(mapped_stations(stations).select("station_id", "grid_lat", "grid_lon"), "station_id")
 
@@ -37,7 +27,7 @@ def grid_time_rollup(series: DataFrame, stations: DataFrame) -> DataFrame:
     extremes = [F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp")]
     periods = F.array(month_label(F.col("year"), F.col("month")), F.col("year").cast("string"), F.lit("all"))
     station_periods = (
-        _station_months(series)
+        station_months(series, F.min("mean_temp").alias("min_temp"), F.max("mean_temp").alias("max_temp"))
         .withColumn("period", F.explode(periods))
         .groupBy("station_id", "period")
         .agg(F.sum("days").alias("days"), F.sum("total").alias("total"), *extremes)
@@ -69,7 +59,7 @@ def filled_monthly_maps(series: DataFrame, stations: DataFrame, rings: int = 5)
     ``fill_round`` is the ring that filled it, and 0 for a measured cell.
     """
     cell = ["year", "month", "grid_lat", "grid_lon"]
-    measured = _on_grid(_station_months(series), stations).groupBy(*cell)
+    measured = _on_grid(station_months(series), stations).groupBy(*cell)
     filled = measured.agg((F.sum("total") / F.sum("days")).alias("temp"), F.lit(0).alias("fill_round"))
 
     stay, *sides = [
@@ -101,7 +91,7 @@ def global_anomaly_index(series: DataFrame, stations: DataFrame, least_years: in
     """
     all_years = Window.partitionBy("station_id", "month")
     normal = F.sum("total").over(all_years) / F.sum("days").over(all_years)
-    departures = _station_months(series).withColumns(
+    departures = station_months(series).withColumns(
         {"anomaly": F.col("total") / F.col("days") - normal, "years": F.count("*").over(all_years)}
     )
     corner = [floor_to(F.col("grid_lat"), cell_size).alias("south"), floor_to(F.col("grid_lon"), cell_size)]
@@ -121,7 +111,7 @@ def global_anomaly_index(series: DataFrame, stations: DataFrame, least_years: in
 def hottest_and_coldest(series: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
     """Each day's ``count`` hottest and coldest stations on the globe; ties go to the smaller id."""
     mapped = mapped_stations(stations)
-    days = locate(mean_temps(series), mapped.select("station_id"))
+    days = mean_temps(series).join(mapped, "station_id", "left_semi")
     hottest, coldest = (
         first_per_key(days, ["obs_date"], [order, "station_id"], count, "temp_rank").withColumn("kind", F.lit(kind))
         for kind, order in (("hottest", F.desc("mean_temp")), ("coldest", F.asc("mean_temp")))

@@ -1,13 +1,14 @@
 """Comparing stations with their neighbours, day by day.
 
-A station's year travels as one row with an array slot per day. Joins then move a few hundred times fewer rows than
-joins on dates would, and two stations' days line up by position.
+A station's month travels as one row with a slot per day. Joins then move a thirtieth of the rows that joins on dates
+would, and two stations' days line up by position.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.climate.summaries import LEAST_SPREAD, anomalies
+from skyledger.climate.series import packed_months, slot_date
+from skyledger.climate.summaries import LEAST_SPREAD
 from skyledger.functions.geo import on_globe
 from skyledger.functions.numbers import exceeds, sorted_median
 from skyledger.operators.joins import lookup_join
@@ -15,23 +16,20 @@ from skyledger.operators.nearest import nearest_neighbours
 from skyledger.sources.scratch import materialize
 
 
-def _station_years(series: DataFrame) -> DataFrame:
-    """Per station and year: its number of ``days``, and ``temps`` and ``anomalies`` by day, null where missing."""
-    entry = F.struct(F.dayofyear("obs_date").alias("day"), "mean_temp", "anomaly")
-    years = anomalies(series).groupBy("station_id", F.year("obs_date").alias("year"))
-    listed = years.agg(F.count("*").alias("days"), F.sort_array(F.collect_list(entry)).alias("entries"))
+def _months_with_normals(series: DataFrame) -> DataFrame:
+    """The packed months, each with the station's ``normal`` for that calendar month."""
+    all_years = Window.partitionBy("station_id", "month")
+    normal = F.sum("total").over(all_years) / F.sum("days").over(all_years)
+    return materialize(packed_months(series).withColumn("normal", normal).drop("total"))
 
-    def after_gap(current: Column, index: Column) -> Column:
-        missing = current.day - F.coalesce(F.get("entries", index - 1).day, F.lit(0)) - 1
-        return F.concat(F.array_repeat(F.lit(None), missing), F.array(current))
 
-    slotted = listed.withColumn("slots", F.flatten(F.transform("entries", after_gap)))
-    by_day = [F.col("slots.mean_temp").alias("temps"), F.col("slots.anomaly").alias("anomalies")]
-    return materialize(slotted.select("station_id", "year", "days", *by_day))
+def _as_neighbour(months: DataFrame) -> DataFrame:
+    theirs = F.struct("temps", "normal").alias("theirs")
+    return months.select(F.col("station_id").alias("neighbour_id"), "year", "month", theirs)
 
 
-def _as_neighbour(station_years: DataFrame) -> DataFrame:
-    return station_years.select(F.col("station_id").alias("neighbour_id"), "year", F.col("anomalies").alias("theirs"))
+def _anomaly_in_slot(month: Column) -> Column:
+    return F.get(month["temps"], "slot") - month["normal"]
 
 
 def disagreeing_readings(
@@ -47,28 +45,29 @@ def disagreeing_readings(
     The neighbours are the ``count`` nearest stations within ``radius_m`` that reported in the same year. A reading
     is tested if at least ``least_neighbours`` of them reported on its date.
     """
-    station_years = _station_years(series)
-    active = station_years.select("station_id", "year").join(stations.where(on_globe()), "station_id")
+    months = _months_with_normals(series)
+    active = months.select("station_id", "year").distinct().join(stations.where(on_globe()), "station_id")
     pairs = nearest_neighbours(active, "station_id", count, ["year"], radius_m)
     surroundings = (
-        lookup_join(pairs, _as_neighbour(station_years), ["neighbour_id", "year"])
-        .groupBy("station_id", "year")
+        lookup_join(pairs, _as_neighbour(months), ["neighbour_id", "year"])
+        .groupBy("station_id", "year", "month")
         .agg(F.collect_list("theirs").alias("around"))
         .where(F.size("around") >= least_neighbours)
     )
+    days = months.join(surroundings, ["station_id", "year", "month"])
+    days = days.select("*", F.posexplode("temps").alias("slot", "mean_temp"))
 
-    days = station_years.join(surroundings, ["station_id", "year"]).select("*", F.posexplode("anomalies"))
-    theirs = [F.get(F.get("around", index), "pos") for index in range(count)]
+    own = F.col("mean_temp") - F.col("normal")
+    theirs = [_anomaly_in_slot(F.get("around", index)) for index in range(count)]
     reporting = sum(anomaly.isNotNull().cast("int") for anomaly in theirs)
     median = sorted_median(F.sort_array(F.array(*theirs), asc=False), reporting)
-    tested = days.where(F.col("col").isNotNull() & (reporting >= least_neighbours)).select(
-        "station_id",
-        F.date_add(F.make_date("year", F.lit(1), F.lit(1)), "pos").alias("obs_date"),
-        F.get("temps", "pos").alias("mean_temp"),
-        reporting.alias("neighbours"),
-        (F.col("col") - median).alias("departure"),
+    # A reading close to every neighbour is close to their median, which spares most readings the sort.
+    farthest = F.greatest(F.lit(0.0), *[F.abs(own - anomaly) for anomaly in theirs])
+    flagged = days.where(
+        (farthest > tolerance - 1) & (reporting >= least_neighbours) & exceeds(F.abs(own - median), tolerance)
     )
-    return tested.where(exceeds(F.abs("departure"), tolerance))
+    findings = [reporting.alias("neighbours"), (own - median).alias("departure")]
+    return flagged.select("station_id", slot_date().alias("obs_date"), "mean_temp", *findings)
 
 
 def neighbour_correlations(
@@ -78,21 +77,24 @@ def neighbour_correlations(
 
     ``correlation`` is null if the two share too few days, or if either does not vary on them.
     """
-    station_years = _station_years(series)
-    lasting = station_years.groupBy("station_id").agg(F.sum("days").alias("days")).where(F.col("days") >= least_days)
+    months = _months_with_normals(series)
+    lasting = months.groupBy("station_id").agg(F.sum("days").alias("days")).where(F.col("days") >= least_days)
     pairs = nearest_neighbours(lasting.join(stations.where(on_globe()), "station_id"), "station_id", count)
-    pair = ["station_id", "neighbour_id", "distance_m"]
-
-    own_years = pairs.join(station_years, "station_id")
-    both = lookup_join(own_years, _as_neighbour(station_years), ["neighbour_id", "year"], "left")
-    days = both.select(*pair, "anomalies", F.posexplode_outer("theirs")).withColumn("own", F.get("anomalies", "pos"))
-    is_shared = F.col("own").isNotNull() & F.col("col").isNotNull()
-    own, other = F.when(is_shared, F.col("own")), F.when(is_shared, F.col("col"))
-
-    both_vary = F.least(F.max(own) - F.min(own), F.max(other) - F.min(other)) >= LEAST_SPREAD
-    pearson = F.covar_pop(own, other) / (F.stddev_pop(own) * F.stddev_pop(other))
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
-    return days.groupBy(*pair).agg(
-        F.count(own).alias("shared_days"),
-        F.when((F.count(own) >= least_shared_days) & both_vary, bounded).alias("correlation"),
+
+    own_months = lookup_join(months, pairs, ["station_id"])
+    both = lookup_join(own_months, _as_neighbour(months), ["neighbour_id", "year", "month"], "left")
+    days = both.select("*", F.posexplode("temps").alias("slot", "mean_temp"))
+    ours, theirs = F.col("mean_temp") - F.col("normal"), _anomaly_in_slot(F.col("theirs"))
+    shared = days.withColumns({"own": F.when(theirs.isNotNull(), ours), "other": F.when(ours.isNotNull(), theirs)})
+
+    both_vary = F.least(F.max("own") - F.min("own"), F.max("other") - F.min("other")) >= LEAST_SPREAD
+    pearson = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _pearson("own", "other")))
+    return shared.groupBy("station_id", "neighbour_id", "distance_m").agg(
+        F.count("own").alias("shared_days"),
+        F.when((F.count("own") >= least_shared_days) & both_vary, pearson).alias("correlation"),
     )
+
+
+def _pearson(one: str, other: str) -> Column:
+    """Like ``corr``, but null instead of an error if a column is constant."""
+    return F.try_divide(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import mapped_stations
-from skyledger.functions.dates import is_real_date, real_date
+from skyledger.functions.dates import is_real_date, real_date, year_and_month
 from skyledger.functions.keys import station_id
-from skyledger.readings.enrichment import locate
+from skyledger.operators.joins import lookup_join
+from skyledger.readings.validation import with_station_id
 
 PLAUSIBLE_RANGE_F = (-150, 150)
 
@@ -39,22 +40,57 @@ def daily_series(observations: DataFrame) -> DataFrame:
     """
     low, high = (F.when(is_plausible(F.col(name)), F.col(name)) for name in ("min_temperature", "max_temperature"))
     in_order = F.coalesce(low <= high, F.lit(True))
-    cleaned = F.struct("mean_temp", F.when(in_order, high).alias("high"), F.when(in_order, low).alias("low"))
-    # The mean has an aggregate of its own. Where the extremes go unused Spark then drops the struct, and with it
-    # the need to sort.
+    extremes = [F.when(in_order, high).alias("max_temperature"), F.when(in_order, low).alias("min_temperature")]
     days = (
         valid_observations(observations)
+        .select("station_number", "obs_date", "mean_temp", *extremes)
         .groupBy("station_number", "obs_date")
-        .agg(F.max("mean_temp").alias("mean_temp"), F.max(cleaned).alias("chosen"), F.count("*").alias("source_rows"))
-    )
-    return days.select(
-        station_id(F.col("station_number")).alias("station_id"),
-        "obs_date",
-        "mean_temp",
-        F.col("chosen.low").alias("min_temperature"),
-        F.col("chosen.high").alias("max_temperature"),
-        "source_rows",
+        .agg(
+            F.max(F.struct("mean_temp", "max_temperature", "min_temperature")).alias("chosen"),
+            F.count("*").alias("source_rows"),
+        )
     )
+    temps = ["chosen.mean_temp", "chosen.min_temperature", "chosen.max_temperature"]
+    return with_station_id(days.select("station_number", "obs_date", *temps, "source_rows"))
+
+
+def daily_means(observations: DataFrame) -> DataFrame:
+    """The ``mean_temps`` of the ``daily_series``, at a fraction of its cost and already partitioned by station.
+
+    Observations are folded into one row per station and month before anything is shuffled, and are unfolded only
+    where their station's other months are. Windows and groups within a station then need no further shuffle.
+    """
+    month = [F.col(part).cast("int").alias(part) for part in ("year", "month")]
+    packed = observations.where(is_valid()).groupBy("station_number", *month).agg(_day_slots(F.col("day")))
+    in_order = with_station_id(packed).repartition("station_id").sortWithinPartitions("station_id", "year", "month")
+    return mean_temps(unpacked_days(in_order))
+
+
+def _day_slots(day: Column) -> Column:
+    """An aggregate over one month: ``temps``, with each day's greatest ``mean_temp`` or null in 31 slots."""
+    return F.array(*[F.max(F.when(day == number, F.col("mean_temp"))) for number in range(1, 32)]).alias("temps")
+
+
+def slot_date() -> Column:
+    """The date of the position ``slot`` in the ``temps`` of a ``year`` and ``month``."""
+    return F.date_add(F.make_date("year", "month", F.lit(1)), "slot")
+
+
+def station_months(series: DataFrame, *further: Column) -> DataFrame:
+    """Per station and month: its ``days``, their ``total`` of ``mean_temp``, and any ``further`` aggregates."""
+    totals = [F.count("*").alias("days"), F.sum("mean_temp").alias("total")]
+    return series.groupBy("station_id", *year_and_month()).agg(*totals, *further)
+
+
+def packed_months(series: DataFrame) -> DataFrame:
+    """``station_months`` that carry their readings along in ``temps``, one slot per day."""
+    return station_months(series, _day_slots(F.dayofmonth("obs_date")))
+
+
+def unpacked_days(months: DataFrame) -> DataFrame:
+    """One row with ``obs_date`` and ``mean_temp`` for every filled slot of ``temps``."""
+    slots = months.select("*", F.posexplode("temps").alias("slot", "mean_temp")).dropna(subset="mean_temp")
+    return slots.withColumn("obs_date", slot_date()).drop("temps", "slot")
 
 
 def mean_temps(series: DataFrame) -> DataFrame:
@@ -64,7 +100,7 @@ def mean_temps(series: DataFrame) -> DataFrame:
 
 def located_series(series: DataFrame, stations: DataFrame) -> DataFrame:
     """The series of the stations on the globe, with name, position and grid cell."""
-    return locate(mean_temps(series), mapped_stations(stations))
+    return lookup_join(mean_temps(series), mapped_stations(stations), ["station_id"])
 
 
 def by_date() -> WindowSpec:

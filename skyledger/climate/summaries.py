@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.climate.series import mean_temps
+from skyledger.climate.series import mean_temps, station_months
 from skyledger.functions.dates import year_and_month
 from skyledger.functions.evaluation import once
 from skyledger.functions.numbers import sorted_median
@@ -37,8 +37,8 @@ def monthly_summary(series: DataFrame, base_temp: float = 65.0) -> DataFrame:
 
 def full_months(series: DataFrame) -> DataFrame:
     """The ``avg_temp`` of each station-month that has enough readings to stand for the month."""
-    months = monthly_summary(series).where(F.col("days") >= FULL_MONTH_DAYS)
-    return months.select("station_id", "year", "month", "avg_temp")
+    months = station_months(series).where(F.col("days") >= FULL_MONTH_DAYS)
+    return months.select("station_id", "year", "month", (F.col("total") / F.col("days")).alias("avg_temp"))
 
 
 def percentile_position(days: Column, percent: int) -> Column:
@@ -67,8 +67,7 @@ def normals(series: DataFrame) -> DataFrame:
 def anomalies(series: DataFrame) -> DataFrame:
     """Each reading's departure from its station's normal for the calendar month, in degrees and as a z-score."""
     month = Window.partitionBy("station_id", "month")
-    # Shuffling by station alone lets callers regroup a station's days without another shuffle.
-    days = mean_temps(series).repartition("station_id").withColumn("month", F.month("obs_date"))
+    days = mean_temps(series).withColumn("month", F.month("obs_date"))
     departures = days.withColumns(
         {
             "anomaly": F.col("mean_temp") - F.avg("mean_temp").over(month),
@@ -85,7 +84,7 @@ def trends(series: DataFrame, least_pairs: int = 12) -> DataFrame:
     That is the median slope between any two full months of the same calendar month. The calendar bounds those
     slopes, and they are formed inside the station's own row rather than by a join.
     """
-    calendar = full_months(series).repartition("station_id").groupBy("station_id", "month")
+    calendar = full_months(series).groupBy("station_id", "month")
     by_month = calendar.agg(F.sort_array(F.collect_list(F.struct("year", "avg_temp"))).alias("years"))
     stations = (
         by_month.groupBy("station_id")

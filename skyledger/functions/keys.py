@@ -22,14 +22,15 @@ def station_id(number: Column) -> Column:
 
 
 def station_number(identifier: Column) -> Column:
-    """The number that ``station_id`` made an id from."""
+    """The number whose ``station_id`` is exactly this id, or null if there is none, as for 994 or A00001."""
     digits = F.ltrim(identifier, F.lit("0"))
-    return F.when(digits == "", 0).otherwise(digits.try_cast("bigint"))
+    number = F.when(digits == "", 0).otherwise(digits.try_cast("bigint"))
+    return F.when(station_id(number) == identifier, number)
 
 
 def place_text() -> Column:
     """The place of the ``lat`` and ``lon`` columns. Formatting is slow: do it per station, not per reading."""
-    return F.format_string(PLACE_FORMAT, "lat", "lon")
+    return F.when(F.isnotnull("lat") & F.isnotnull("lon"), F.format_string(PLACE_FORMAT, "lat", "lon"))
 
 
 def date_text() -> Column:

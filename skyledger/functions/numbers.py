@@ -43,8 +43,11 @@ def pad_zeros(text: Column, width: int) -> Column:
 
 def padded_integer(number: Column, width: int) -> Column:
     """An integer as at least ``width`` characters, zero-padded after any minus sign."""
-    fits = (number >= 0) & (number < 10**width)
-    return F.when(fits, F.lpad(number.cast("string"), width, "0")).otherwise(F.format_string(f"%0{width}d", number))
+    # The formatter is slow, so it only gets what is neither as small as a day of the month nor already wide enough.
+    small = F.get(F.lit([f"{value:0{width}d}" for value in range(32)]), number)
+    wide_enough = number >= 10 ** (width - 1)
+    spelled = F.when(wide_enough, number.cast("string")).when(~wide_enough, F.format_string(f"%0{width}d", number))
+    return F.coalesce(small, spelled)
 
 
 def two_decimals(number: Column) -> Column:

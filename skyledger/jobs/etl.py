@@ -9,13 +9,13 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.catalog.lookup import one_per_station, with_place
 from skyledger.catalog.parsing import rejected_lines, station_records
-from skyledger.cells.versions import CELL_ID
+from skyledger.cells.versions import count_live_cells
 from skyledger.functions.geo import DEFAULT_BOX, Box
 from skyledger.jobs.ingestion import quarantine_observations
 from skyledger.jobs.publishing import cell_table, publish_cells, publish_warehouse, warehouse_table
@@ -25,7 +25,7 @@ from skyledger.readings.regions import run_metrics
 from skyledger.readings.validation import typed_readings
 from skyledger.sources import folders
 from skyledger.sources.inputs import query_observations, read_lines, read_observations
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import cached, materialize
 from skyledger.sources.table import MissingTableError, Table
 
 logger = logging.getLogger(__name__)
@@ -86,30 +86,28 @@ def run_etl(spark: SparkSession, options: EtlOptions, after_step: Callable[[str]
         raise MissingTableError(f"there is no cell table at {cells.path}")
     lines, observations = _read_inputs(spark, options)
 
-    # The archive is read and joined once. The metrics are taken on the way, and every output reads the result.
     stations = materialize(with_place(one_per_station(station_records(lines))))
-    metrics = Observation()
-    screened = screen_observations(observations, stations)
-    fingerprint = F.sum(F.xxhash64(*screened.columns).cast("decimal(38, 0)")).alias("fingerprint")
-    screened = materialize(screened.observe(metrics, *run_metrics(options.box), fingerprint))
-
-    bad_lines = _write_reports(options, lines, stations, screened)
-    after_step("reports")
-    publish_cells(cells, located_readings(screened), options.version_ms, str(metrics.get["fingerprint"]))
-    after_step("cells")
-    publish_warehouse(warehouse, located_readings(screened))
-    after_step("warehouse")
-
-    counts = {
-        "rejected_lines": bad_lines.count(),
-        "stations": stations.count(),
-        "warehouse_rows": warehouse.read().count(),
-    }
-    summary = cells.read().select(*CELL_ID).distinct().agg(F.count("*").alias("live_cells"))
-    summary = summary.withColumns({name: F.lit(value) for name, value in {**metrics.get, **counts}.items()})
+    # The archive is read and joined once, and every output is fed from that one result.
+    with cached(screen_observations(observations, stations)) as screened:
+        metrics = screened.agg(*run_metrics(options.box), _fingerprint().alias("fingerprint")).first().asDict()
+        bad_lines = _write_reports(options, lines, stations, screened)
+        after_step("reports")
+        publish_cells(cells, located_readings(screened), options.version_ms, metrics["fingerprint"])
+        after_step("cells")
+        publish_warehouse(warehouse, located_readings(screened))
+        after_step("warehouse")
+
+    metrics.update(rejected_lines=bad_lines.count(), stations=stations.count(), warehouse_rows=warehouse.read().count())
+    summary = count_live_cells(cells.read()).withColumns({name: F.lit(value) for name, value in metrics.items()})
     return Table(spark, f"{options.reports}/summary", RUN_SUMMARY).replace(summary).read()
 
 
+def _fingerprint() -> Column:
+    """An aggregate over screened observations that tells runs with different cells apart, in any row order."""
+    row_hash = F.xxhash64("reason", "place", "name", "year", "month", "day", "mean_temp")
+    return F.sum(row_hash.cast("decimal(28, 0)")).cast("string")
+
+
 def _read_inputs(spark: SparkSession, options: EtlOptions) -> tuple[DataFrame, DataFrame]:
     for path in options.input_paths():
         if not folders.matching_names(spark, path):

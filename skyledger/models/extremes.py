@@ -1,6 +1,6 @@
 """Estimating a day's minimum and maximum from its mean."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
@@ -18,34 +18,45 @@ def estimate_extremes(series: DataFrame, is_training: Column) -> DataFrame:
     month gets its mean spread, pulled towards the station's, which is pulled towards that of the whole network.
     A station that never reports an extreme thus gets the network's spread.
     """
-    days = series.withColumn("month", F.month("obs_date"))
     spreads = {
-        "below": F.when(is_training, F.col("mean_temp") - F.col("min_temperature")),
-        "above": F.when(is_training, F.col("max_temperature") - F.col("mean_temp")),
+        "below": F.col("mean_temp") - F.col("min_temperature"),
+        "above": F.col("max_temperature") - F.col("mean_temp"),
     }
-    totals = [F.coalesce(F.sum(spread), F.lit(0.0)).alias(f"{side}_total") for side, spread in spreads.items()]
-    counts = [F.count(spread).alias(f"{side}_days") for side, spread in spreads.items()]
-    evidence = materialize(days.groupBy("station_id", "month").agg(*totals, *counts))
-    overall = [F.try_divide(F.sum(f"{side}_total"), F.sum(f"{side}_days")).alias(side) for side in spreads]
-    network = evidence.agg(*overall).fillna(0.0).first()
+    training = series.where(is_training).withColumns({"month": F.month("obs_date"), **spreads})
+    evidence = materialize(training.groupBy("station_id").agg(*[_monthly_evidence(side) for side in spreads]))
+    overall = [F.try_divide(F.sum(_all_year(side, "total")), F.sum(_all_year(side, "days"))) for side in spreads]
+    network = evidence.agg(*overall).toDF(*spreads).fillna(0.0).first()
 
     def usual_spread(side: str) -> Column:
-        total, count, all_year = F.col(f"{side}_total"), F.col(f"{side}_days"), Window.partitionBy("station_id")
-        station = _pulled(F.sum(total).over(all_year), F.sum(count).over(all_year), network[side], NETWORK_WEIGHT)
-        return F.greatest(_pulled(total, count, station, STATION_WEIGHT), F.lit(0.0)).alias(side)
+        station = _pulled(F.col(f"{side}_total"), F.col(f"{side}_days"), network[side], NETWORK_WEIGHT)
+        month = F.get(side, F.month("obs_date") - 1)
+        estimate = F.coalesce(_pulled(month["total"], month["days"], station, STATION_WEIGHT), F.lit(network[side]))
+        return F.greatest(estimate, F.lit(0.0))
 
-    model = evidence.select("station_id", "month", *[usual_spread(side) for side in spreads])
-    return lookup_join(days, model, ["station_id", "month"]).select(
+    yearly = {f"{side}_{part}": _all_year(side, part) for side in spreads for part in ("total", "days")}
+    return lookup_join(series, evidence.withColumns(yearly), ["station_id"], "left").select(
         "station_id",
         "obs_date",
         "mean_temp",
         "min_temperature",
         "max_temperature",
-        (F.col("mean_temp") - F.col("below")).alias("est_min"),
-        (F.col("mean_temp") + F.col("above")).alias("est_max"),
+        (F.col("mean_temp") - usual_spread("below")).alias("est_min"),
+        (F.col("mean_temp") + usual_spread("above")).alias("est_max"),
     )
 
 
+def _monthly_evidence(side: str) -> Column:
+    """An aggregate: for each of the twelve months, the ``total`` of the known spreads and their number of ``days``."""
+    in_month = [F.when(F.col("month") == month, F.col(side)) for month in range(1, 13)]
+    totals = [F.coalesce(F.sum(spread), F.lit(0.0)).alias("total") for spread in in_month]
+    days = [F.count(spread).alias("days") for spread in in_month]
+    return F.array(*map(F.struct, totals, days)).alias(side)
+
+
+def _all_year(side: str, part: str) -> Column:
+    return F.aggregate(side, F.lit(0.0), lambda so_far, month: so_far + month[part])
+
+
 def _pulled(total: Column, count: Column, broader: Column | float, weight: int) -> Column:
     """The mean of ``count`` values that add up to ``total`` and of ``weight`` copies of a ``broader`` estimate."""
     return (total + broader * weight) / (count + weight)

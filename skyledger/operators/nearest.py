@@ -34,7 +34,7 @@ def nearest_neighbours(
 
     # However many points share a site, only its smallest ids can be anybody's neighbours.
     contenders = first_per_key(placed, site, [id_column], wanted)
-    sites = materialize(contenders.groupBy(*site, *AXES).agg(F.collect_list(id_column).alias("ids")))
+    sites = materialize(contenders.groupBy(*site, *AXES).agg(F.collect_list(id_column).alias("ids")), spread=True)
 
     pairs = _sites_in_reach(sites, within, wanted, chord_m(max_distance_m))
     measured = pairs.withColumn("distance_m", distance_m("lat", "lon", "other.lat", "other.lon"))
@@ -43,12 +43,12 @@ def nearest_neighbours(
     )
     closest = first_per_key(candidates, site, ["distance_m", "neighbour_id"], wanted)
     ranked = F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id")))
-    shortlists = materialize(closest.groupBy(*site).agg(ranked.alias("shortlist")))
+    shortlists = closest.groupBy(*site).agg(ranked.alias("shortlist"))
 
     others = F.slice(F.filter("shortlist", lambda entry: entry.neighbour_id != F.col(id_column)), 1, count)
-    listed = lookup_join(placed, shortlists, site).select(*within, id_column, F.posexplode(others))
+    listed = lookup_join(placed, shortlists, site, fanout=wanted).select(*within, id_column, F.posexplode(others))
     rank = (F.col("pos") + 1).alias("neighbour_rank")
-    return listed.select(*within, id_column, rank, "col.neighbour_id", "col.distance_m")
+    return materialize(listed.select(*within, id_column, rank, "col.neighbour_id", "col.distance_m"), spread=True)
 
 
 def _sites_in_reach(sites: DataFrame, within: Sequence[str], wanted: int, max_reach: float) -> DataFrame:

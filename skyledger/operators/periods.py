@@ -1,20 +1,43 @@
-"""Turning overlapping periods into disjoint ones."""
+"""Matching points in time with the periods that hold them, however much those periods overlap."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup_join
+from skyledger.sources.scratch import materialize
 
-def flatten_periods(periods: DataFrame, keys: Sequence[str], value: Column, horizon: int) -> DataFrame:
-    """Cut each key's periods ``[start, end)``, whole numbers from 0 to ``horizon``, wherever one starts or ends.
 
-    Returns the keys, ``start`` and ``end`` of every covered segment, the number of ``periods`` that cover it, and
-    the ``greatest`` of their values. No period is compared with another. Each is broken into a few aligned blocks
-    whose lengths are powers of two, and a segment adds up the one block of each length that it starts in.
+def period_join(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: Column, horizon: int) -> DataFrame:
+    """Add the number of ``periods`` with the row's keys that hold the time ``at``, and their ``greatest`` value.
+
+    A period is a ``start``, an exclusive ``end`` and a ``value``. Times are whole numbers up to ``horizon``, such as
+    days. No row is paired with a period: the periods of a key become one timeline of disjoint segments, of which
+    there cannot be more than ``horizon``, and each row finds its segment by bisection.
+    """
+    timelines = materialize(_timelines(periods, keys, horizon))
+    (longest,) = timelines.agg(F.max(F.size("_timeline"))).first()
+    matched = lookup_join(rows, timelines, keys, "left").withColumns({"_at": at, "_found": F.lit(-1)})
+    for power in reversed(range((longest or 0).bit_length())):
+        further = F.col("_found") + 2**power
+        has_begun = F.get("_timeline", further)["start"] <= F.col("_at")
+        matched = matched.withColumn("_found", F.when(has_begun, further).otherwise(F.col("_found")))
+    segment = F.get("_timeline", "_found")
+    count = F.coalesce(segment["periods"], F.lit(0))
+    return matched.select(*rows.columns, count.alias("periods"), segment["greatest"].alias("greatest"))
+
+
+def _timelines(periods: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """Per key, a sorted array with a segment from every time at which a period starts or ends.
+
+    No period is compared with another. Each is broken into a few aligned blocks whose lengths are powers of two,
+    and a segment adds up the one block of each length that it starts in.
     """
     length = F.explode(F.lit([2**power for power in range(horizon.bit_length())])).alias("length")
-    periods = periods.where(F.col("start") < F.col("end")).select(*keys, "start", "end", value.alias("value"))
+    periods = periods.where(F.col("start") < F.col("end")).groupBy(*keys, "start", "end")
+    periods = materialize(periods.agg(F.count("*").alias("periods"), F.max("value").alias("greatest")))
+    totals = [F.sum("periods").alias("periods"), F.max("greatest").alias("greatest")]
 
     # A block belongs to a period if it fits inside it and the block of twice the length around it does not.
     first, beyond = F.ceil(F.col("start") / F.col("length")), F.floor(F.col("end") / F.col("length"))
@@ -22,18 +45,18 @@ def flatten_periods(periods: DataFrame, keys: Sequence[str], value: Column, hori
     blocks = (
         periods.select("*", length)
         .where(first < beyond)
-        .select(*keys, "value", "length", F.explode(outermost).alias("block"))
-        .where(F.col("block").isNotNull())
+        .withColumn("block", F.explode(outermost))
+        .dropna(subset="block")
         .groupBy(*keys, "length", "block")
-        .agg(F.count("*").alias("periods"), F.max("value").alias("greatest"))
+        .agg(*totals)
     )
-
     cuts = periods.select(*keys, F.explode(F.array("start", "end")).alias("start")).distinct()
-    segments = cuts.withColumn("end", F.lead("start").over(Window.partitionBy(*keys).orderBy("start")))
-    return (
-        segments.select("*", length)
+    segments = (
+        cuts.select("*", length)
         .withColumn("block", F.floor(F.col("start") / F.col("length")))
-        .join(blocks, [*keys, "length", "block"])
-        .groupBy(*keys, "start", "end")
-        .agg(F.sum("periods").alias("periods"), F.max("greatest").alias("greatest"))
+        .join(blocks, [*keys, "length", "block"], "left")
+        .groupBy(*keys, "start")
+        .agg(*totals)
     )
+    timeline = F.sort_array(F.collect_list(F.struct("start", "periods", "greatest")))
+    return segments.groupBy(*keys).agg(timeline.alias("_timeline"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.catalog.lookup import one_per_station, with_place
 from skyledger.catalog.parsing import station_records
-from skyledger.climate.series import daily_series
+from skyledger.climate.series import daily_means, daily_series
 from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import typed_readings
 from skyledger.sources.inputs import read_lines, read_parquet, stream_parquet
@@ -64,3 +64,6 @@ class Dataset:
 
     def series(self) -> DataFrame:
         return daily_series(self.table("observations"))
+
+    def means(self) -> DataFrame:
+        return daily_means(self.table("observations"))

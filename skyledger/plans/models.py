@@ -13,23 +13,23 @@ FORECAST_SPLIT_DATE = date(2011, 1, 1)
 
 def climate_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cluster the stations into six zones by their yearly temperature profile."""
-    return zones.climate_zones(Dataset(spark, sf_dir).series())
+    return zones.climate_zones(Dataset(spark, sf_dir).means())
 
 
 def seasonal_cycle_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit a level and a yearly wave to each station."""
-    return seasonal.fit_seasonal_cycles(Dataset(spark, sf_dir).series())
+    return seasonal.fit_seasonal_cycles(Dataset(spark, sf_dir).means())
 
 
 def forecast_next_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn to predict tomorrow's mean temperature from the years before 2011, and predict the later days."""
-    return forecast.forecast_next_day(Dataset(spark, sf_dir).series(), FORECAST_SPLIT_DATE)
+    return forecast.forecast_next_day(Dataset(spark, sf_dir).means(), FORECAST_SPLIT_DATE)
 
 
 def estimate_temp_from_location(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each station's monthly normals from its position alone, in five-fold cross-validation."""
     data = Dataset(spark, sf_dir)
-    return location.cross_validated_normals(data.series(), data.stations())
+    return location.cross_validated_normals(data.means(), data.stations())
 
 
 def impute_min_max(spark: SparkSession, sf_dir: str) -> DataFrame:

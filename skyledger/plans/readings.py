@@ -26,7 +26,7 @@ def preview_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def type_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Type the usable observations as readings, with station ids spelled as in the catalog."""
-    return Dataset(spark, sf_dir).readings()
+    return validation.with_station_id(Dataset(spark, sf_dir).readings())
 
 
 def observation_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def enrich_by_service_period(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unmatched_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the readings whose station has no readable catalog line."""
     data = Dataset(spark, sf_dir)
-    return enrichment.unmatched(data.readings(), data.stations())
+    return validation.with_station_id(enrichment.unmatched(data.readings(), data.stations()))
 
 
 def count_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.catalog.lookup import numbered
 from skyledger.functions.dates import FIRST_YEAR, LAST_YEAR, real_date
-from skyledger.functions.keys import station_id
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.periods import flatten_periods
+from skyledger.operators.periods import period_join
 from skyledger.operators.screening import accepted, flag
-from skyledger.readings.validation import fault, reading_columns
-from skyledger.sources.scratch import materialize
+from skyledger.readings.validation import fault, reading_columns, with_station_id
 
 UNKNOWN_STATION = "unknown_station"
 
@@ -21,13 +20,15 @@ DAY_COUNT = (date(LAST_YEAR + 1, 1, 1) - FIRST_DAY).days
 
 
 def locate(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The readings whose station is in the lookup, with that station's columns."""
-    return lookup_join(readings, stations, ["station_id"])
+    """The readings whose station is in the lookup, with that station's columns in place of its number."""
+    matched = lookup_join(readings, numbered(stations), ["station_number"])
+    others = [name for name in matched.columns if name not in ("station_id", "station_number")]
+    return matched.select("station_id", *others)
 
 
 def unmatched(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The readings whose station is not in the lookup."""
-    return lookup_join(readings, stations.select("station_id"), ["station_id"], "left_anti")
+    return lookup_join(readings, numbered(stations), ["station_number"], "left_anti")
 
 
 def screen_observations(observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def screen_observations(observations: DataFrame, stations: DataFrame) -> DataFra
 
     Jobs that need the located, the unmatched and the broken rows get all three from this single pass.
     """
-    checked = observations.withColumns({"station_id": station_id(F.col("station_number")), "reason": fault()})
-    return flag(lookup_join(checked, stations, ["station_id"], "left"), F.col("name").isNull(), UNKNOWN_STATION)
+    matched = lookup_join(observations, numbered(stations), ["station_number"], "left")
+    return flag(matched.withColumn("reason", fault()), F.col("station_id").isNull(), UNKNOWN_STATION)
 
 
 def located_readings(screened: DataFrame) -> DataFrame:
@@ -69,32 +70,17 @@ def locate_by_service_period(readings: DataFrame, sites: DataFrame) -> DataFrame
     """Locate every reading by the catalog line of its own site (station and ``wban_number``) and date.
 
     ``candidates`` counts the lines in service on that date. The one opened last wins, then the greatest name,
-    latitude and longitude; without any, the station columns are null. Overlaps are settled on the catalog's side,
-    so a reading meets only the disjoint segments of its own site and year, and matches one at most.
+    latitude and longitude; without any, the station columns are null.
     """
-    segments = materialize(_segments_by_year(sites, readings))
-    day = F.datediff(real_date(), F.lit(FIRST_DAY))
-    in_service = (F.col("_day") >= F.col("start")) & (F.col("_day") < F.col("end"))
-    site_year = ["station_id", "wban_number", "year"]
-    matched = lookup_join(readings.withColumn("_day", day), segments, site_year, "left", in_service)
-    candidates = F.coalesce("periods", F.lit(0)).alias("candidates")
-    return matched.select(*site_year, "month", "day", "mean_temp", candidates, "name", "lat", "lon")
-
-
-def _segments_by_year(sites: DataFrame, readings: DataFrame) -> DataFrame:
-    """Disjoint service segments in days since ``FIRST_DAY``, repeated for each of their years that has readings."""
     origin = F.lit(FIRST_DAY)
-    periods = sites.withColumns(
+    periods = numbered(sites).withColumns(
         {
             "start": F.greatest(F.datediff("opened", origin), F.lit(0)),
             "end": F.least(F.datediff("closed", origin) + 1, F.lit(DAY_COUNT)),
+            "value": F.struct("opened", "name", "lat", "lon"),
         }
     )
-    preference = F.struct("opened", "name", "lat", "lon")
-    segments = flatten_periods(periods, ["station_id", "wban_number"], preference, DAY_COUNT)
-
-    supported = readings.where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
-    years_read = [year for (year,) in supported.select("year").distinct().collect()]
-    years = F.sequence(F.year(F.date_add(origin, "start")), F.year(F.date_add(origin, F.col("end") - 1)))
-    yearly = segments.withColumn("year", F.explode(years)).where(F.col("year").isin(years_read))
-    return yearly.select("station_id", "wban_number", "year", "start", "end", "periods", "greatest.*").drop("opened")
+    site = ["station_number", "wban_number"]
+    matched = period_join(readings, periods, site, F.datediff(real_date(), origin), DAY_COUNT)
+    details = [F.col("periods").alias("candidates"), "greatest.name", "greatest.lat", "greatest.lon"]
+    return with_station_id(matched.select(*site, "year", "month", "day", "mean_temp", *details))

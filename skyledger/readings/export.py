@@ -2,17 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from skyledger.functions.evaluation import once
 from skyledger.functions.keys import station_id
 from skyledger.functions.numbers import parse_number
 from skyledger.readings.validation import DATE_PARTS
-from skyledger.schemas import BIGINT, STRING, record
+from skyledger.schemas import STRING, record
 
 # Exports write numbers with or without quotes, so every field is read as text and typed afterwards.
 EXPORT_RECORD = record(station_number=STRING, year=STRING, month=STRING, day=STRING, mean_temp=STRING)
-ENVELOPE = record(records=ArrayType(EXPORT_RECORD), seal=BIGINT, damage=STRING)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
@@ -20,21 +18,21 @@ def _any_null(values: list[Column]) -> Column:
     return F.greatest(*[value.isNull() for value in values])
 
 
+def _is_single_value(line: Column) -> Column:
+    """Whether nothing follows the first JSON value, which is where Spark's parser stops looking.
+
+    Such a line makes an array of one element, and of two once another is added. A line that closes the array itself
+    gives the same length both times.
+    """
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), line, F.lit(end))) for end in ("]", ",0]"))
+    return alone.eqNullSafe(1) & followed.eqNullSafe(2)
+
+
 def screen_export_lines(lines: DataFrame) -> DataFrame:
     """Every ``line`` with its typed reading, or with a ``reason``: bad_json, null_field or bad_value."""
-    # Spark's parser ignores whatever follows the first JSON value. Inside an envelope that ends in a hash of the
-    # line, it has to get through the whole line to find that seal.
-    seal = F.xxhash64("line")
-    sealed = F.concat(F.lit('{"records":['), "line", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = lines.withColumn("envelope", once(F.from_json(sealed, ENVELOPE, STRICT_JSON)))
-    is_one_object = (
-        F.col("line").rlike(r"\A\s*+\{")
-        & F.col("envelope.seal").eqNullSafe(seal)
-        & F.col("envelope.damage").isNull()
-        & F.size("envelope.records").eqNullSafe(1)
-    )
-
-    text = F.get("envelope.records", 0)
+    line, text = F.col("line"), F.col("text")
+    parsed = lines.withColumn("text", once(F.from_json(line, record(EXPORT_RECORD, damage=STRING), STRICT_JSON)))
+    is_one_object = line.rlike(r"\A\s*+\{") & text["damage"].isNull() & _is_single_value(line)
     values = {
         "station_id": F.when(text["station_number"].rlike(r"\A\d++\z"), station_id(text["station_number"])),
         **{part: F.when(text[part].rlike(r"\A[+-]?\d++\z"), text[part].try_cast("int")) for part in DATE_PARTS},

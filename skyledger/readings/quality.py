@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.catalog.lookup import numbered
 from skyledger.climate.series import is_plausible
 from skyledger.functions.dates import is_real_date
-from skyledger.functions.keys import station_id
-from skyledger.readings.validation import is_usable
+from skyledger.readings.validation import is_usable, with_station_id
 
 
 def unmatched_causes(readings: DataFrame, stations: DataFrame, rejected_lines: DataFrame) -> DataFrame:
     """The stations that lose readings, and the ``cause``: not_in_catalog, or why their catalog line was rejected."""
-    per_station = readings.groupBy("station_id").agg(
+    per_station = readings.groupBy("station_number").agg(
         F.count("*").alias("readings"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
-    lost = per_station.join(stations, "station_id", "left_anti")
+    lost = with_station_id(per_station).join(stations, "station_id", "left_anti")
     leading_id = F.regexp_extract("line", r'\A"([^"]*+)"', 1).alias("station_id")
     broken = rejected_lines.groupBy(leading_id).agg(
         F.count("*").alias("rejected_lines"), F.min("reason").alias("cause")
@@ -39,7 +39,7 @@ def quality_by_year(observations: DataFrame, stations: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).alias("repeats"),
     )
     return (
-        per_station.join(stations, station_id(F.col("station_number")) == F.col("station_id"), "left")
+        per_station.join(numbered(stations), "station_number", "left")
         .groupBy(F.coalesce(F.col("year").cast("string"), F.lit("unknown")).alias("period"))
         .agg(
             F.sum("readings").alias("readings"),

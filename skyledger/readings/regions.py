@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.catalog.lookup import numbered
 from skyledger.functions.geo import DEFAULT_BOX, Box
 from skyledger.operators.spatial import points_in_areas
 from skyledger.readings.enrichment import locate, loss_counts
@@ -17,9 +18,12 @@ def readings_in_box(readings: DataFrame, stations: DataFrame, box: Box = DEFAULT
     return locate(readings, stations.where(box.contains()))
 
 
-def _extremes() -> list[Column]:
+def _station_extremes(readings: DataFrame) -> DataFrame:
+    """One row per station, so that no reading takes part in a join."""
     temp = _widened_temp()
-    return [F.count("*").alias("readings"), F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp")]
+    return readings.groupBy("station_number").agg(
+        F.count("*").alias("readings"), F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp")
+    )
 
 
 def _combined_extremes() -> list[Column]:
@@ -29,14 +33,13 @@ def _combined_extremes() -> list[Column]:
 
 def box_extremes(readings: DataFrame, stations: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
     """One row: the number of readings inside ``box`` and their lowest and highest mean temperature."""
-    per_station = readings.groupBy("station_id").agg(*_extremes())
-    return per_station.join(stations.where(box.contains()), "station_id", "left_semi").agg(*_combined_extremes())
+    inside = numbered(stations.where(box.contains()))
+    return _station_extremes(readings).join(inside, "station_number", "left_semi").agg(*_combined_extremes())
 
 
 def area_extremes(readings: DataFrame, stations: DataFrame, areas: DataFrame) -> DataFrame:
     """``box_extremes`` for every area, with the number of stations that reported. Empty areas are listed too."""
-    per_station = readings.groupBy("station_id").agg(*_extremes()).join(stations, "station_id")
-    inside = points_in_areas(per_station, areas)
+    inside = points_in_areas(_station_extremes(readings).join(numbered(stations), "station_number"), areas)
     per_area = inside.groupBy("area_id").agg(F.count("*").alias("stations"), *_combined_extremes())
     return areas.select("area_id").join(per_area, "area_id", "left").fillna(0, ["stations", "readings"])
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger import schemas
 from skyledger.functions.keys import station_id
 from skyledger.functions.numbers import is_finite
 from skyledger.operators.screening import rejected
@@ -52,18 +53,19 @@ def site_number() -> Column:
 
 
 def reading_columns() -> dict[str, Column]:
-    """The five typed fields of a usable observation, for ``withColumns``."""
-    return {
-        "station_id": station_id(F.col("station_number")),
-        **{part: F.col(part).try_cast("int") for part in DATE_PARTS},
-        "mean_temp": F.col("mean_temp").cast("float"),
-    }
+    """The date parts and temperature of a usable observation in 32 bits, for ``withColumns``."""
+    return {**{part: F.col(part).try_cast("int") for part in DATE_PARTS}, "mean_temp": F.col("mean_temp").cast("float")}
 
 
 def typed_readings(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The usable observations as readings, with the further columns in ``keep``."""
-    typed = reading_columns()
-    return observations.where(is_usable()).withColumns(typed).select(*typed, *keep)
+    return observations.where(is_usable()).withColumns(reading_columns()).select(*schemas.READING.names, *keep)
+
+
+def with_station_id(rows: DataFrame) -> DataFrame:
+    """Replace ``station_number`` by ``station_id``, as the catalog and all reports spell it."""
+    spelled = rows.withColumn("station_number", station_id(F.col("station_number")))
+    return spelled.withColumnRenamed("station_number", "station_id")
 
 
 def rejected_observations(observations: DataFrame) -> DataFrame:

@@ -47,8 +47,10 @@ REJECTED_OBSERVATION = record(OBSERVATION, reason=STRING)
 MESSAGE = record(record(message_id=BIGINT, sent_at=TIMESTAMP), OBSERVATION)
 REJECTED_MESSAGE = record(MESSAGE, reason=STRING)
 
-READING = record(station_id=STRING, year=INT, month=INT, day=INT, mean_temp=FLOAT)
-LOCATED_READING = record(READING, name=STRING, lat=FLOAT, lon=FLOAT)
+READING = record(station_number=BIGINT, year=INT, month=INT, day=INT, mean_temp=FLOAT)
+LOCATED_READING = record(
+    station_id=STRING, year=INT, month=INT, day=INT, mean_temp=FLOAT, name=STRING, lat=FLOAT, lon=FLOAT
+)
 
 CELL = record(row_key=STRING, family=STRING, qualifier=STRING, ts_ms=BIGINT, value=BINARY)
 WAREHOUSE_ROW = record(stationName=STRING, year=BIGINT, month=BIGINT, day=BIGINT, meanTemp=DOUBLE)

@@ -26,11 +26,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
     """Compute ``rows`` now, store them, and return them read back.
 
     This cuts the lineage, lets several consumers share one computation, and gives later joins a measured size.
+    Spark sizes tasks by bytes, so ``spread`` deals rows that are small but lead to much work over all cores.
     """
+    if spread:
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ from skyledger.operators.joins import lookup_join
 from skyledger.operators.upsert import touched_partitions, upsert
 from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import site_number
-from skyledger.schemas import BIGINT, DATE, DOUBLE, INT, TIMESTAMP, record
+from skyledger.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, record
 from skyledger.sources.scratch import cached, materialize
 from skyledger.sources.table import Table
 from skyledger.streaming.job import StreamJob, append_job, batch_job, first_deliveries, upsert_job
@@ -20,9 +20,12 @@ from skyledger.streaming.job import StreamJob, append_job, batch_job, first_deli
 # Of two messages about the same thing, the one sent later counts.
 RECENCY = ("sent_at", "message_id")
 
+CONDITIONS = record(
+    station_id=STRING, name=STRING, obs_date=DATE, mean_temp=DOUBLE, sent_at=TIMESTAMP, message_id=BIGINT
+)
 CELL_DAY = record(obs_date=DATE, grid_lat=INT, grid_lon=INT)
 MAPPED_MESSAGE = record(
-    CELL_DAY, station_number=BIGINT, wban_number=BIGINT, mean_temp=DOUBLE, sent_at=TIMESTAMP, message_id=BIGINT
+    CELL_DAY, station_id=STRING, wban_number=BIGINT, mean_temp=DOUBLE, sent_at=TIMESTAMP, message_id=BIGINT
 )
 MAP_ROW = record(CELL_DAY, readings=BIGINT, avg_temp=DOUBLE, min_temp=DOUBLE, max_temp=DOUBLE, batch_id=BIGINT)
 
@@ -32,16 +35,17 @@ def current_conditions(feed: DataFrame, stations: DataFrame, folder: str, bucket
 
     Readings dated after the day they were sent are ignored. ``buckets`` must not change between restarts.
     """
-    credible = valid_observations(feed).where(F.col("obs_date") <= utc_date(F.col("sent_at")))
-    readings = credible.select("station_id", "obs_date", "mean_temp", *RECENCY)
-    order = ["obs_date", *RECENCY]
     names = materialize(stations.select("station_id", "name"))
-    named = lookup_join(greatest_per_key(readings, ["station_id"], order), names, ["station_id"], "left")
-    latest = named.select("station_id", "name", "obs_date", "mean_temp", *RECENCY)
-
     bucket = F.pmod(F.xxhash64("station_id"), buckets).cast("string")
-    table = Table(feed.sparkSession, f"{folder}/conditions", latest.schema, "bucket", bucket)
-    return upsert_job(latest, folder, table, ["station_id"], order)
+    table = Table(feed.sparkSession, f"{folder}/conditions", CONDITIONS, "bucket", bucket).create_if_missing()
+    order = ["obs_date", *RECENCY]
+
+    def write(changed: DataFrame, _: int) -> None:
+        upsert(table, changed.join(names, "station_id", "left"), ["station_id"], order)
+
+    credible = valid_observations(feed).where(F.col("obs_date") <= utc_date(F.col("sent_at")))
+    latest = greatest_per_key(credible.select("station_id", "mean_temp", *order), ["station_id"], order)
+    return batch_job(latest, folder, write, table.read, "update")
 
 
 def daily_map(feed: DataFrame, stations: DataFrame, folder: str) -> StreamJob:
@@ -53,19 +57,20 @@ def daily_map(feed: DataFrame, stations: DataFrame, folder: str) -> StreamJob:
     spark, week = feed.sparkSession, week_label(F.col("obs_date"))
     log = Table(spark, f"{folder}/messages", MAPPED_MESSAGE, "week", week).create_if_missing()
     grid = Table(spark, f"{folder}/map", MAP_ROW, "week", week).create_if_missing()
+    lookup = materialize(mapped_stations(stations).select("station_id", "grid_lat", "grid_lon"))
 
-    def write(arrived: DataFrame, batch_id: int) -> None:
+    def write(messages: DataFrame, batch_id: int) -> None:
+        arrived = locate(messages, lookup)
         log.append(arrived)
-        logged = log.read_partitions(touched_partitions(log, arrived))
+        logged = log.read_partitions(touched_partitions(log, messages))
         affected = lookup_join(logged, arrived.select(*CELL_DAY.names).distinct(), CELL_DAY.names, "left_semi")
-        standing = greatest_per_key(affected, ["station_number", "wban_number", "obs_date"], RECENCY)
+        standing = greatest_per_key(affected, ["station_id", "wban_number", "obs_date"], RECENCY)
         cells = standing.groupBy(*CELL_DAY.names).agg(F.count("*").alias("readings"), *temp_statistics())
         with cached(cells.withColumn("batch_id", F.lit(batch_id))) as changed:
             upsert(grid, changed, CELL_DAY.names, ["batch_id"])
 
-    messages = valid_observations(feed).withColumn("wban_number", site_number())
-    mapped = locate(messages, materialize(mapped_stations(stations))).select(*MAPPED_MESSAGE.names)
-    return batch_job(mapped, folder, write, lambda: grid.read().drop("batch_id"))
+    valid = valid_observations(feed).withColumn("wban_number", site_number()).drop("station_id")
+    return batch_job(valid, folder, write, lambda: grid.read().drop("batch_id"))
 
 
 def record_alerts(feed: DataFrame, series: DataFrame, folder: str, least_days: int = 60) -> StreamJob:

@@ -14,7 +14,7 @@ from skyledger.operators.screening import rejected
 from skyledger.operators.sequences import as_of_join
 from skyledger.operators.upsert import upsert
 from skyledger.readings.enrichment import located_readings, screen_observations
-from skyledger.readings.validation import typed_readings
+from skyledger.readings.validation import typed_readings, with_station_id
 from skyledger.readings.warehouse import to_warehouse_rows
 from skyledger.schemas import BIGINT, FLOAT, STRING, TIMESTAMP, record
 from skyledger.sources.scratch import cached, materialize
@@ -34,20 +34,21 @@ def publish_outputs(feed: DataFrame, stations: DataFrame, cells: Table, folder:
     if not cells.exists():
         raise MissingTableError(f"there is no cell table at {cells.path}")
     spark = feed.sparkSession
+    lookup = materialize(with_place(stations))
     warehouse = Table(spark, f"{folder}/warehouse", schemas.WAREHOUSE_ROW, "load").create_if_missing()
     set_aside = Table(spark, f"{folder}/set_aside", schemas.REJECTED_MESSAGE, "load").create_if_missing()
 
-    def write(screened: DataFrame, batch_id: int) -> None:
+    def write(messages: DataFrame, batch_id: int) -> None:
         # The query id survives restarts, and keeps this stream's loads apart from those of any other.
         load = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        located = located_readings(screened)
-        set_aside.write_partition(load, rejected(screened))
-        warehouse.write_partition(load, to_warehouse_rows(located))
-        keyed = with_row_key(located).select("row_key", "name", "mean_temp", "sent_at")
-        cells.write_partition(load, to_cells(in_key_order(keyed), F.unix_millis("sent_at")))
+        with cached(screen_observations(messages, lookup)) as screened:
+            located = located_readings(screened)
+            set_aside.write_partition(load, rejected(screened))
+            warehouse.write_partition(load, to_warehouse_rows(located))
+            keyed = with_row_key(located).select("row_key", "name", "mean_temp", "sent_at")
+            cells.write_partition(load, to_cells(in_key_order(keyed), F.unix_millis("sent_at")))
 
-    screened = screen_observations(first_deliveries(feed), materialize(with_place(stations)))
-    return batch_job(screened, folder, write, cells.read)
+    return batch_job(first_deliveries(feed), folder, write, cells.read)
 
 
 def locate_with_updates(feed: DataFrame, updates: DataFrame, stations: DataFrame, folder: str) -> StreamJob:
@@ -74,7 +75,7 @@ def locate_with_updates(feed: DataFrame, updates: DataFrame, stations: DataFrame
         with cached(as_of_join(due.distinct(), records, "station_id", "sent_at", "issued_at")) as relocated:
             upsert(located, relocated, ["message_id"], PRECEDENCE)
 
-    messages = typed_readings(feed, keep=["message_id", "sent_at"]).select(*SENT_READING.names)
+    messages = with_station_id(typed_readings(feed, keep=["message_id", "sent_at"])).select(*SENT_READING.names)
     return batch_job(messages.unionByName(updates, allowMissingColumns=True), folder, write, located.read)
 
 
