@@ -40,6 +40,11 @@ def unwrap(text: Column) -> Column:
     return F.substring(text, 2, F.length(text) - 2)
 
 
+def without_trailing_commas() -> Column:
+    """The ``line`` without the empty fields at its end."""
+    return F.regexp_replace("line", r"(?<!,),++\z", "")
+
+
 def drop_headers(lines: DataFrame) -> DataFrame:
     """Drop header lines wherever they stand, as they do in concatenated files."""
     return lines.where(~F.col("line").startswith(HEADER_START))
@@ -47,7 +52,7 @@ def drop_headers(lines: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, and mark lines without exactly eleven. Empty fields at the end do not count."""
-    split = lines.withColumn("fields", once(F.split(F.rtrim("line", F.lit(",")), ",")))
+    split = lines.withColumn("fields", once(F.split(without_trailing_commas(), ",")))
     return split.withColumn("reason", F.when(F.size("fields") != len(FIELDS), "field_count"))
 
 

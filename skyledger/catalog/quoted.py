@@ -7,7 +7,7 @@ and empty names kept, so the grammar is stated as a pattern instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.catalog.parsing import FIELDS, drop_headers, field, unwrap
+from skyledger.catalog.parsing import FIELDS, drop_headers, field, unwrap, without_trailing_commas
 from skyledger.functions.evaluation import once
 from skyledger.functions.numbers import parse_number
 from skyledger.operators.screening import accepted
@@ -16,13 +16,12 @@ from skyledger.operators.screening import accepted
 CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 
 
-def _text(name: str) -> Column:
-    written = field(name)
+def _unquoted(written: Column) -> Column:
     return F.when(written.startswith('"'), F.replace(unwrap(written), F.lit('""'), F.lit('"'))).otherwise(written)
 
 
 def _date(name: str) -> Column:
-    text = _text(name)
+    text = field(name)
     dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
     return F.when(text.rlike(r"\A(?!0000)\d{8}\z"), dashed.try_cast("date"))
 
@@ -32,17 +31,18 @@ def screen_csv_lines(lines: DataFrame) -> DataFrame:
 
     An unreadable site number, height or service date becomes null and does not reject the line.
     """
-    terminated = F.concat(F.rtrim("line", F.lit(",")), F.lit(","))
-    split = drop_headers(lines).withColumn("fields", once(F.regexp_extract_all(terminated, F.lit(rf"\G({CSV_FIELD}),"))))
+    terminated = F.concat(without_trailing_commas(), F.lit(","))
+    written = F.regexp_extract_all(terminated, F.lit(rf"\G({CSV_FIELD}),"))
+    split = drop_headers(lines).withColumn("fields", once(F.transform(written, _unquoted)))
     typed = split.withColumns(
         {
-            "station_id": _text("station_id"),
-            "wban_number": F.when(_text("wban_number").rlike(r"\A\d{1,18}\z"), _text("wban_number").try_cast("bigint")),
-            "name": _text("name"),
-            "country": _text("country"),
-            "lat": parse_number(_text("lat")),
-            "lon": parse_number(_text("lon")),
-            "elevation_m": parse_number(_text("elevation_m")),
+            "station_id": field("station_id"),
+            "wban_number": F.when(field("wban_number").rlike(r"\A\d{1,18}\z"), field("wban_number").try_cast("bigint")),
+            "name": field("name"),
+            "country": field("country"),
+            "lat": parse_number(field("lat")),
+            "lon": parse_number(field("lon")),
+            "elevation_m": parse_number(field("elevation_m")),
             "opened": _date("opened"),
             "closed": _date("closed"),
         }
@@ -51,7 +51,7 @@ def screen_csv_lines(lines: DataFrame) -> DataFrame:
         F.when(~terminated.rlike(rf"\A(?:(?:{CSV_FIELD}),)*+\z"), "bad_quoting")
         .when(F.size("fields") != len(FIELDS), "field_count")
         .when(F.col("station_id") == "", "missing_id")
-        .when((_text("lat") == "") | (_text("lon") == ""), "missing_coord")
+        .when((field("lat") == "") | (field("lon") == ""), "missing_coord")
         .when(F.col("lat").isNull() | F.col("lon").isNull(), "bad_number")
     )
     return typed.withColumn("reason", reason).drop("fields")

@@ -63,7 +63,7 @@ def _relative_series(series: DataFrame, stations: DataFrame, criteria: StepCrite
     monthly = paired.groupBy("station_id", F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(
         F.sort_array(F.collect_list("difference")).alias("differences")
     )
-    median = sorted_median(F.col("differences"), F.size("differences")).alias("difference")
+    median = sorted_median(F.col("differences")).alias("difference")
     return monthly.where(F.size("differences") >= criteria.least_neighbours).select("station_id", "month_start", median)
 
 

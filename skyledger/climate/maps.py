@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import mapped_stations
 from skyledger.climate.series import mean_temps, station_months
-from skyledger.functions.dates import month_label, year_and_month
+from skyledger.functions.dates import month_label
 from skyledger.functions.geo import wrap_longitude
 from skyledger.functions.numbers import floor_to
 from skyledger.operators.dedupe import first_per_key

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.climate.series import packed_months, slot_date
 from skyledger.climate.summaries import LEAST_SPREAD
+from skyledger.functions.evaluation import once
 from skyledger.functions.geo import on_globe
 from skyledger.functions.numbers import exceeds, sorted_median
 from skyledger.operators.joins import lookup_join
@@ -59,15 +60,19 @@ def disagreeing_readings(
 
     own = F.col("mean_temp") - F.col("normal")
     theirs = [_anomaly_in_slot(F.get("around", index)) for index in range(count)]
-    reporting = sum(anomaly.isNotNull().cast("int") for anomaly in theirs)
-    median = sorted_median(F.sort_array(F.array(*theirs), asc=False), reporting)
     # A reading close to every neighbour is close to their median, which spares most readings the sort.
     farthest = F.greatest(F.lit(0.0), *[F.abs(own - anomaly) for anomaly in theirs])
-    flagged = days.where(
-        (farthest > tolerance - 1) & (reporting >= least_neighbours) & exceeds(F.abs(own - median), tolerance)
+    suspects = days.where(farthest > tolerance - 1).select(
+        "station_id",
+        slot_date().alias("obs_date"),
+        "mean_temp",
+        own.alias("own"),
+        once(F.sort_array(F.array(*theirs))).alias("ranked"),
     )
-    findings = [reporting.alias("neighbours"), (own - median).alias("departure")]
-    return flagged.select("station_id", slot_date().alias("obs_date"), "mean_temp", *findings)
+    ranked = F.array_compact("ranked")
+    compared = suspects.withColumns({"neighbours": F.size(ranked), "departure": F.col("own") - sorted_median(ranked)})
+    flagged = compared.where((F.col("neighbours") >= least_neighbours) & exceeds(F.abs("departure"), tolerance))
+    return flagged.drop("own", "ranked")
 
 
 def neighbour_correlations(

@@ -92,7 +92,7 @@ def trends(series: DataFrame, least_pairs: int = 12) -> DataFrame:
         .withColumn("slopes", once(F.sort_array(F.flatten("slopes"))))
         .withColumn("pairs", F.size("slopes").cast("bigint"))
     )
-    trend = 10 * sorted_median(F.col("slopes"), F.size("slopes"))
+    trend = 10 * sorted_median(F.col("slopes"))
     return stations.where(F.col("pairs") >= least_pairs).withColumn("trend_per_decade", trend).drop("slopes")
 
 

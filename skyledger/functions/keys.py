@@ -23,8 +23,7 @@ def station_id(number: Column) -> Column:
 
 def station_number(identifier: Column) -> Column:
     """The number whose ``station_id`` is exactly this id, or null if there is none, as for 994 or A00001."""
-    digits = F.ltrim(identifier, F.lit("0"))
-    number = F.when(digits == "", 0).otherwise(digits.try_cast("bigint"))
+    number = F.regexp_replace(identifier, r"\A0+(?=.)", "").try_cast("bigint")
     return F.when(station_id(number) == identifier, number)
 
 

@@ -31,8 +31,9 @@ def exceeds(difference: Column, threshold: float) -> Column:
     return (difference > threshold - 1e-6) & (F.round(difference, 6) > threshold)
 
 
-def sorted_median(values: Column, count: Column) -> Column:
-    """The median of the first ``count`` elements of a sorted array."""
+def sorted_median(values: Column) -> Column:
+    """The median of a sorted array; null if it is empty."""
+    count = F.size(values)
     return (F.get(values, F.shiftright(count - 1, 1)) + F.get(values, F.shiftright(count, 1))) / 2
 
 

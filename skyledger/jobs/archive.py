@@ -3,6 +3,8 @@
 Both tables have a folder per month, so a feed load reads and rewrites only the months that it touches.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from skyledger.operators.dedupe import greatest_per_key
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.upsert import touched_partitions, upsert
 from skyledger.readings.validation import DATE_PARTS, is_usable, rejected_observations, site_number
-from skyledger.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TIMESTAMP, record
+from skyledger.schemas import BIGINT, DOUBLE, INT, TIMESTAMP, record
+from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
 
 SITE_DAY = ("station_number", "wban_number", *DATE_PARTS)
@@ -40,7 +43,7 @@ SUMMARY_ROW = record(
     avg_temp=DOUBLE,
     min_temp=DOUBLE,
     max_temp=DOUBLE,
-    refreshed=BOOLEAN,
+    refreshed_at=TIMESTAMP,
 )
 
 
@@ -78,26 +81,24 @@ def merge_feed(archive: Table, messages: DataFrame, quarantine_path: str) -> Tab
     return archive
 
 
-def _summarise(site_days: DataFrame, refreshed: bool) -> DataFrame:
+def _summarise(site_days: DataFrame, refreshed_at: datetime | None) -> DataFrame:
     return site_days.groupBy(*STATION_MONTH).agg(
-        F.count("*").alias("site_days"), *temp_statistics(), F.lit(refreshed).alias("refreshed")
+        F.count("*").alias("site_days"), *temp_statistics(), F.lit(refreshed_at).alias("refreshed_at")
     )
 
 
 def store_summary(archive: Table, path: str) -> Table:
     """Summarise the whole archive per station and month."""
-    return summary_table(archive.spark, path).replace(_summarise(archive.read(), refreshed=False))
+    return summary_table(archive.spark, path).replace(_summarise(archive.read(), refreshed_at=None))
 
 
 def refresh_summary(summary: Table, archive: Table, messages: DataFrame) -> Table:
-    """Recompute the station-months of ``messages`` after they were merged into ``archive``.
+    """Recompute the station-months of ``messages`` after they were merged into ``archive``, and note the time.
 
     They are recomputed rather than adjusted, because a correction may withdraw a month's extreme.
     """
-    touched = _site_days(messages).select(*STATION_MONTH).distinct()
-    periods = touched_partitions(summary, touched)
-    if periods:
-        changed_days = lookup_join(archive.read_partitions(periods), touched, STATION_MONTH, "left_semi")
-        untouched = summary.read_partitions(periods).join(touched, list(STATION_MONTH), "left_anti")
-        summary.overwrite_partitions(untouched.unionByName(_summarise(changed_days, refreshed=True)))
+    touched = _site_days(messages).select(*STATION_MONTH)
+    stored_days = archive.read_partitions(touched_partitions(archive, touched))
+    changed_days = lookup_join(stored_days, touched.distinct(), STATION_MONTH, "left_semi")
+    upsert(summary, materialize(_summarise(changed_days, datetime.now(UTC))), STATION_MONTH, ["refreshed_at"])
     return summary

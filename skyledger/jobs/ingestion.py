@@ -1,15 +1,19 @@
 """Loading raw inputs, with whatever cannot be used set aside in a quarantine table."""
 
+import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from skyledger import schemas
 from skyledger.operators.screening import accepted, rejected
-from skyledger.readings.validation import rejected_observations
+from skyledger.readings.enrichment import locate, loss_counts, screen_observations
+from skyledger.readings.validation import rejected_observations, typed_readings
 from skyledger.sources.scratch import cached
 from skyledger.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 class UnusableRowsError(ValueError):
     """A strict run met observations that it cannot use."""
@@ -20,6 +24,13 @@ class Ingested(NamedTuple):
     quarantine: Table
 
 
+class Enriched(NamedTuple):
+    located: DataFrame
+    quarantine: Table
+    rejected_rows: int
+    unmatched_rows: int
+
+
 def store_screened_lines(screened: DataFrame, folder: str) -> Ingested:
     """Write the sound lines, typed, to ``folder/accepted`` and the others, with reasons, to ``folder/quarantine``.
 
@@ -41,3 +52,12 @@ def quarantine_observations(observations: DataFrame, path: str, strict: bool = F
     if strict and (count := quarantine.read().count()):
         raise UnusableRowsError(f"{count} observations are unusable; they are listed in {quarantine.location()}")
     return quarantine
+
+
+def enrich(observations: DataFrame, stations: DataFrame, quarantine_path: str, strict: bool = False) -> Enriched:
+    """Locate raw observations. The pass that quarantines the unusable ones also counts those without a station."""
+    losses = Observation()
+    counted = screen_observations(observations, stations).observe(losses, *loss_counts())
+    quarantine = quarantine_observations(counted, quarantine_path, strict)
+    logger.info("%(rejected_rows)d observations are unusable and %(unmatched_rows)d have no station", losses.get)
+    return Enriched(locate(typed_readings(observations), stations), quarantine, **losses.get)

@@ -13,7 +13,7 @@ from skyledger.operators.joins import lookup_join
 from skyledger.sources.scratch import materialize
 
 # Distances are compared in whole metres, so a point slightly beyond the last neighbour may still tie with it.
-TIE_MARGIN_M = 2.0
+TIE_MARGIN_M = 1.1
 
 
 def nearest_neighbours(

@@ -74,7 +74,7 @@ def as_of_join(
     at: str,
     since: str,
     piece_length: timedelta = timedelta(hours=6),
-    lanes: int = 8,
+    lanes: int = 256,
 ) -> DataFrame:
     """Attach to each row the columns of its key's latest version with ``since`` not after ``at``, else nulls.
 
@@ -99,10 +99,10 @@ def as_of_join(
         F.struct(*details).alias("_version"),
     )
     closing = changes.groupBy(key, "_piece").agg(F.max("_version").alias("_version"))
-    outline = probes.select(*part).distinct().unionByName(closing, allowMissingColumns=True)
+    parts = probes.select(*part).distinct()
+    outline = parts.unionByName(closing, allowMissingColumns=True)
     opening = _carry_version(outline, [key], ["_piece", F.asc_nulls_last("_lane")]).where(F.col("_lane").isNotNull())
-    in_every_lane = changes.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    known = opening.unionByName(in_every_lane, allowMissingColumns=True)
+    known = opening.unionByName(changes.join(parts, [key, "_piece"]), allowMissingColumns=True)
     timeline = _carry_version(probes.unionByName(known, allowMissingColumns=True), part, ["_time", "_is_row"])
     return timeline.where("_is_row").select(*rows.columns, "_version.*")
 

@@ -1,6 +1,7 @@
 """Merging rows into a stored table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +20,19 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequenc
 
     Only partitions with changes are read and rewritten, so all rows of a key must have the same label. Changes
     may be applied in any order, in any batches and more than once. They are evaluated twice.
+
+    Spark swaps a partition by removing it and then moving its successor in, so a stop in between would lose stored
+    rows. The merged partitions therefore go to a spare copy first. A stop can then damage only one of the two
+    copies, and since both are merged, repeating the upsert repairs it.
     """
     touched = touched_partitions(table, changes)
+    spare = replace(table, path=f"{table.location()}-spare")
+    stored = table.read_partitions(touched)
+    if spare.exists():
+        stored = stored.union(spare.read_partitions(touched))
+    merged = greatest_per_key(stored.union(schemas.conform(changes, table.schema)), keys, order)
+    if stored.inputFiles():
+        spare.create_if_missing().overwrite_partitions(merged)
+        merged = spare.read_partitions(touched)
     if touched:
-        candidates = table.read_partitions(touched).unionByName(schemas.conform(changes, table.schema))
-        table.overwrite_partitions(greatest_per_key(candidates, keys, order))
+        table.overwrite_partitions(merged)

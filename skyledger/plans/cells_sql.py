@@ -73,7 +73,8 @@ CELL_TABLE_AUDIT = rf"""
 
 RECONCILE_SINKS = f"""
     WITH cells AS (
-        SELECT {{name: name, year: year::BIGINT, month: month::BIGINT, day: day::BIGINT}} AS key, list(mean_temp) AS ours
+        SELECT {{name: name, year: year::BIGINT, month: month::BIGINT, day: day::BIGINT}} AS key,
+            list(mean_temp) AS ours
         FROM ({CELLS_TO_RECORDS}) GROUP BY key
     ), warehouse AS (
         SELECT {{name: stationname, year: year, month: month, day: day}} AS key, list(meantemp) AS theirs

@@ -64,7 +64,9 @@ def live_cells(cells: str) -> str:
 def cells_of(located: str, version: str) -> str:
     """The two cells of each reading that the query ``located`` yields."""
     return f"""
-        WITH keyed AS (SELECT {place()} || '|' || {DATE_TEXT} AS row_key, {version}::BIGINT AS ts_ms, * FROM ({located}))
+        WITH keyed AS (
+            SELECT {place()} || '|' || {DATE_TEXT} AS row_key, {version}::BIGINT AS ts_ms, * FROM ({located})
+        )
         SELECT row_key, 'location' AS family, 'Station Name' AS qualifier, ts_ms, encode(name) AS value FROM keyed
         UNION ALL
         SELECT row_key, 'weather', 'mean_temp', ts_ms, encode({float_text("mean_temp")}) FROM keyed"""

@@ -136,4 +136,5 @@ def refresh_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = archive.store_archive(data.table("observations"), f"{folder}/archive")
     summary = archive.store_summary(table, f"{folder}/summary")
     archive.merge_feed(table, data.table("observation_feed"), f"{folder}/rejected_messages")
-    return archive.refresh_summary(summary, table, data.table("observation_feed")).read()
+    archive.refresh_summary(summary, table, data.table("observation_feed"))
+    return summary.read().withColumn("refreshed", F.isnotnull("refreshed_at")).drop("refreshed_at")

@@ -7,7 +7,7 @@ from skyledger.catalog.parsing import rejected_lines
 from skyledger.catalog.quoted import site_records
 from skyledger.functions.geo import DEFAULT_BOX, within_tolerance
 from skyledger.functions.keys import reading_label
-from skyledger.jobs.ingestion import quarantine_observations, store_screened_lines
+from skyledger.jobs.ingestion import enrich, quarantine_observations, store_screened_lines
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import enrichment, export, quality, regions, validation
 from skyledger.sources.inputs import read_observations
@@ -42,9 +42,9 @@ def ingest_export_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrich_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Attach name and position to every reading, counting the rows left out in the observed metrics "enrichment"."""
+    """Attach name and position to every reading, quarantine the unusable rows, and count the unmatched ones."""
     data = Dataset(spark, sf_dir)
-    return enrichment.locate_and_count(data.table("observations"), data.stations(), "enrichment")
+    return enrich(data.table("observations"), data.stations(), scratch_folder(spark)).located
 
 
 def enrich_by_service_period(spark: SparkSession, sf_dir: str) -> DataFrame:

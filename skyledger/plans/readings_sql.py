@@ -65,7 +65,8 @@ ENRICH_BY_SERVICE_PERIOD = f"""
     FROM readings r LEFT JOIN ({INGEST_STATIONS_QUOTED}) s
         ON r.station_id = s.station_id AND r.wban_number = s.wban_number
         AND obs_date BETWEEN coalesce(opened, DATE '-infinity') AND coalesce(closed, DATE 'infinity')
-    QUALIFY row_number() OVER (PARTITION BY reading ORDER BY opened DESC NULLS LAST, name DESC, lat DESC, lon DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY reading ORDER BY opened DESC NULLS LAST, name DESC, lat DESC, lon DESC) = 1"""
 
 UNMATCHED_OBSERVATIONS = f"SELECT * FROM ({TYPE_OBSERVATIONS}) ANTI JOIN ({STATION_LOOKUP}) USING (station_id)"
 

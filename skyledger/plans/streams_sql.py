@@ -22,7 +22,8 @@ STREAM_PUBLISH_OUTPUTS = live_cells(
 STREAM_ENRICH_WITH_UPDATES = f"""
     SELECT message_id, m.station_id, mean_temp, name, lat, lon
     FROM ({_READINGS}) m LEFT JOIN ({STATION_VERSIONS}) v ON m.station_id = v.station_id
-        AND sent_at >= coalesce(valid_from, TIMESTAMP '-infinity') AND sent_at < coalesce(valid_to, TIMESTAMP 'infinity')"""
+        AND sent_at >= coalesce(valid_from, TIMESTAMP '-infinity')
+        AND sent_at < coalesce(valid_to, TIMESTAMP 'infinity')"""
 
 STREAM_REGION_METRICS = f"""
     SELECT count(*) AS messages, {_FAULTS}, count(temp) AS box_readings, min(temp) AS min_temp, max(temp) AS max_temp
@@ -47,7 +48,8 @@ STREAM_ROUTE_LATE_MESSAGES = f"""
 
 STREAM_REPORTING_SESSIONS = f"""
     WITH paused AS (
-        SELECT *, sent_at > lag(sent_at) OVER (PARTITION BY station_number ORDER BY sent_at) + INTERVAL 36 HOURS AS starts
+        SELECT *,
+            sent_at > lag(sent_at) OVER (PARTITION BY station_number ORDER BY sent_at) + INTERVAL 36 HOURS AS starts
         FROM ({_MESSAGES}) WHERE station_number IS NOT NULL
     ), numbered AS (
         SELECT *, count(*) FILTER (starts) OVER (PARTITION BY station_number ORDER BY sent_at) AS session FROM paused

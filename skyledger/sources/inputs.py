@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.sources import folders
 
+BATCH_BYTES_PER_CORE = 32 * 2**20
 OBSERVATION_QUERY = """
     SELECT wban_number, station_number, year, month, day, mean_temp, min_temperature, max_temperature
     FROM {source}
@@ -35,12 +36,16 @@ def query_observations(spark: SparkSession, query: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in the folder ``path``, or the single file ``path``, as a stream."""
+    """The Parquet files that arrive in the folder ``path``, or the single file ``path``, as a stream.
+
+    A backlog is worked off in micro-batches of ``files_per_batch``, or else of a size that suits the cluster.
+    """
     if folders.is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern that matches nothing else.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, "{" + re.escape(name) + "}")
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)

@@ -15,7 +15,7 @@ from skyledger.readings.validation import site_number
 from skyledger.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, record
 from skyledger.sources.scratch import cached, materialize
 from skyledger.sources.table import Table
-from skyledger.streaming.job import StreamJob, append_job, batch_job, first_deliveries, upsert_job
+from skyledger.streaming.job import StreamJob, append_job, batch_job, first_deliveries
 
 # Of two messages about the same thing, the one sent later counts.
 RECENCY = ("sent_at", "message_id")

@@ -143,15 +143,18 @@ def _export_lines() -> list[str]:
     changed = [json.dumps({**sound, key: value}) for key in sound for value in odd_values]
     line = json.dumps(sound)
     nested = json.dumps({"remark": {"day": "x" * 5000}, **sound})
-    return [*changed, line, line, f"  {line} ", nested, line.upper(), line[:-1], f"[{line}]", line * 2, "", "{}", "null"]
+    no_objects = [line[:-1], f"[{line}]", line * 2, "", "null"]
+    return [*changed, line, line, f"  {line} ", nested, line.upper(), "{}", *no_objects]
 
 
 def _stored_cells(dice: random.Random) -> list[tuple]:
     places = ["+040.7500|-074.0000", "+040.7530|-074.0000", "-000.0000|+000.0000", "+131.5000|+048.2500"]
-    dates = ["2007-01-01", "2007-01-02", "2006-13-40", "2006-2006-07", "2006-2007-07", *[f"2006-10-1{n}" for n in range(9)]]
+    dates = ["2007-01-01", "2007-01-02", "2006-13-40", "2006-2006-07", "2006-2007-07"]
+    dates += [f"2006-10-{day}" for day in range(10, 19)]
     keys = [f"{place}|{day}" for place in places for day in dates]
     keys += ["", "short", "+040,7500|-074,0000|2006-10-07", keys[0] + "\n"]
-    columns = [("location", "Station Name"), ("weather", "mean_temp")] * 5 + [("weather", "remark"), ("Weather", "mean_temp")]
+    columns = [("location", "Station Name"), ("weather", "mean_temp")] * 5
+    columns += [("weather", "remark"), ("Weather", "mean_temp")]
     versions = [-1, 5, 6, 7, 1_165_112_100_000, 1_165_112_100_001, 1_325_376_000_000, 2**62]
     values = [b"", b"50", b"50.0", b"50.0", b" -1e1 ", b"9.5", b"NaN", b"1e999", b"41,5", b"\xff\xfe", "Zoë".encode()]
     cells = [(dice.choice(keys), *dice.choice(columns), dice.choice(versions), dice.choice(values)) for _ in range(300)]
@@ -161,13 +164,14 @@ def _stored_cells(dice: random.Random) -> list[tuple]:
 
 def _stored_temps(dice: random.Random) -> list[tuple]:
     names, temps = ["50", "50.0", "", None], [50.0, 50.0, -10.0, 9.5, None, NAN]
-    years = [2006] * 8 + [2007, None, -1, 2**40]
-    return [(dice.choice(names), dice.choice(years), 10, dice.randrange(10, 19), dice.choice(temps)) for _ in range(120)]
+    years, days = [2006] * 8 + [2007, None, -1, 2**40], range(10, 19)
+    return [(dice.choice(names), dice.choice(years), 10, dice.choice(days), dice.choice(temps)) for _ in range(120)]
 
 
 def _prefixes() -> list[str | None]:
     key = "+040.7500|-074.0000|2006-10-12"
-    return [key[:length] for length in range(len(key) + 1)] + [None, key + "x", " +040", "+0_0", "%", ".*", "-"] + ["+"] * 20
+    hopeless = [None, key + "x", " +040", "+0_0", "%", ".*"]
+    return [key[:length] for length in range(len(key) + 1)] + hopeless + ["-"] + ["+"] * 20
 
 
 def _boxes() -> list[tuple]:

@@ -106,7 +106,8 @@ def test_a_strict_run_publishes_nothing_if_a_row_is_unusable(spark, options):
 
 
 @pytest.mark.parametrize(
-    "change", [{"observations": None}, {"observations_query": "q"}, {"version_ms": -1}, {"reports": "c/"}, {"catalog": ""}]
+    "change",
+    [{"observations": None}, {"observations_query": "q"}, {"version_ms": -1}, {"reports": "c/"}, {"catalog": ""}],
 )
 def test_contradictory_options_are_refused(change):
     sound = EtlOptions(catalog="a", observations="b", cell_table="c", warehouse_table="d", reports="e", version_ms=0)
@@ -186,7 +187,7 @@ def test_a_correction_withdraws_an_extreme_and_an_older_message_cannot_undo_it(s
     for messages in (message(2, 10.0), message(1, 77.0)):
         archive.refresh_summary(summary, archive.merge_feed(table, messages, str(tmp_path / "quarantine")), messages)
     assert rows_of(table.read().dropna(subset="message_id"), "mean_temp", "max_temperature") == [(10.0, None)]
-    assert rows_of(summary.read(), "station_number", "month", "max_temp", "refreshed") == [
+    assert rows_of(summary.read().select("station_number", "month", "max_temp", F.isnotnull("refreshed_at"))) == [
         (1, 1, 20.0, True),
         (1, 2, 50.0, False),
         (2, 1, 50.0, False),

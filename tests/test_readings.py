@@ -2,10 +2,9 @@
 
 import math
 
-from pyspark.sql import Observation
-
 from skyledger import schemas
 from skyledger.catalog.quoted import site_records
+from skyledger.jobs.ingestion import enrich
 from skyledger.readings import enrichment, export, regions, validation, warehouse
 from tests.support import catalog_line, float32, frame, lines_frame, observation, rows_of
 
@@ -25,13 +24,12 @@ def test_only_faults_that_would_stop_the_job_reject_a_row(spark):
     assert validation.typed_readings(observations).count() == 2
 
 
-def test_every_observation_is_located_unmatched_or_rejected(spark):
+def test_every_observation_is_located_unmatched_or_rejected(spark, tmp_path):
     rows = [observation(1)] * 2 + [observation(3)] * 3 + [observation(1, mean=None), observation(4, mean=None)]
     observations, stations = frame(spark, schemas.OBSERVATION, rows), frame(spark, schemas.STATION, STATIONS)
-    losses = Observation()
-    located = enrichment.locate_and_count(observations, stations, losses)
-    assert rows_of(located) == [("000001", 2010, 1, 1, 50.0, "IN THE BOX", 40.5, -74.0)] * 2
-    assert losses.get == {"rejected_rows": 2, "unmatched_rows": 3}
+    enriched = enrich(observations, stations, str(tmp_path))
+    assert rows_of(enriched.located) == [("000001", 2010, 1, 1, 50.0, "IN THE BOX", 40.5, -74.0)] * 2
+    assert (enriched.quarantine.read().count(), enriched.rejected_rows, enriched.unmatched_rows) == (2, 2, 3)
 
 
 def test_box_extremes_are_widened_floats_and_null_for_an_empty_box(spark):

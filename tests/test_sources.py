@@ -1,7 +1,5 @@
 """Inputs, tables and scratch folders."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from skyledger.sources.table import MissingTableError, Table
 from tests.support import frame, rows_of
 
 NUMBERS = schemas.record(id=schemas.BIGINT)
+VERSIONED = schemas.record(NUMBERS, version=schemas.INT)
 
 
 def test_text_files_may_use_any_line_ending(spark, tmp_path):
@@ -37,7 +36,7 @@ def test_a_missing_table_cannot_be_read_or_added_to(spark, tmp_path):
 
 def test_a_failed_replacement_leaves_the_old_contents(spark, tmp_path):
     table = Table(spark, str(tmp_path), NUMBERS).replace(spark.range(2))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     assert rows_of(table.read()) == [(0,), (1,)]
@@ -45,16 +44,35 @@ def test_a_failed_replacement_leaves_the_old_contents(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    schema = schemas.record(id=schemas.BIGINT, version=schemas.INT)
-    table = Table(spark, str(tmp_path), schema, "tens", F.floor(F.col("id") / 10).cast("string"))
-    table.replace(frame(spark, schema, [(1, 1), (11, 1), (12, 5)]))
+    table = Table(spark, str(tmp_path), VERSIONED, "tens", F.floor(F.col("id") / 10).cast("string"))
+    table.replace(frame(spark, VERSIONED, [(1, 1), (11, 1), (12, 5)]))
     untouched = table.read_partitions([0]).inputFiles()
 
-    upsert(table, frame(spark, schema, [(11, 2), (11, 3), (12, 4), (21, 1)]), ["id"], ["version"])
+    upsert(table, frame(spark, VERSIONED, [(11, 2), (11, 3), (12, 4), (21, 1)]), ["id"], ["version"])
     assert rows_of(table.read()) == [(1, 1), (11, 3), (12, 5), (21, 1)]
     assert table.read_partitions([0]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("swaps_before_stop", [0, 1])
+def test_an_upsert_that_stopped_in_the_middle_of_a_swap_loses_nothing(spark, tmp_path, monkeypatch, swaps_before_stop):
+    table = Table(spark, str(tmp_path), VERSIONED, "part", F.lit("only")).replace(frame(spark, VERSIONED, [(1, 1)]))
+    upsert(table, frame(spark, VERSIONED, [(2, 1)]), ["id"], ["version"])
+    swaps = [Table.overwrite_partitions] * swaps_before_stop
+
+    def swap_or_stop(target, rows):
+        if swaps:
+            return swaps.pop()(target, rows)
+        target.write_partition("only", frame(spark, VERSIONED, []))
+        raise OSError("stopped with the old files gone and the new ones not yet in place")
+
+    changes = frame(spark, VERSIONED, [(2, 2), (3, 1)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "overwrite_partitions", swap_or_stop)
+        upsert(table, changes, ["id"], ["version"])
+    upsert(table, changes, ["id"], ["version"])
+    assert rows_of(table.read()) == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared is None:
@@ -62,6 +80,6 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
-def test_an_existing_folder_is_never_made_temporary(spark, tmp_path: Path):
+def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folders.create_temporary(spark, str(tmp_path))
