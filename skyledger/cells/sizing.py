@@ -18,10 +18,10 @@ def distinct_counts(located: DataFrame) -> DataFrame:
 
     Each year gets HyperLogLog sketches in a single pass, and the overall row is their union.
     """
-    counted = {"stations": F.col("station_id"), "places": F.col("place"), "row_keys": F.struct("place", *DATE_PARTS)}
-    yearly = located.groupBy("year").agg(
-        F.count("*").alias("readings"),
-        *[F.hll_sketch_agg(F.xxhash64(value), SKETCH_BITS).alias(name) for name, value in counted.items()],
+    counted = {"stations": ["station_id"], "places": ["place"], "row_keys": ["place", *DATE_PARTS]}
+    hashed = located.withColumns({name: F.xxhash64(*columns) for name, columns in counted.items()})
+    yearly = hashed.groupBy("year").agg(
+        F.count("*").alias("readings"), *[F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in counted]
     )
     periods = yearly.withColumn("period", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))
     return periods.groupBy("period").agg(

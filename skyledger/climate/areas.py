@@ -47,7 +47,7 @@ def interpolate_at_centers(
     positions = stations.where(on_globe()).select("station_id", "lat", "lon")
     nearby = points_near_centers(positions, targets.select(*center).distinct(), radius_m)
     nearby = materialize(nearby.select(*center, *nearness))
-    months = materialize(lookup_join(packed_months(series), nearby, ["station_id"], "left_semi"))
+    months = materialize(packed_months(series).join(nearby, "station_id", "left_semi"))
     offers = lookup_join(months, nearby, ["station_id"])
 
     is_complete = F.col("days") == F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from skyledger.catalog.lookup import mapped_stations
 from skyledger.functions.dates import is_real_date, real_date, year_and_month
 from skyledger.functions.keys import station_id
-from skyledger.operators.joins import lookup_join
 from skyledger.readings.validation import with_station_id
 
 PLAUSIBLE_RANGE_F = (-150, 150)
@@ -100,7 +99,7 @@ def mean_temps(series: DataFrame) -> DataFrame:
 
 def located_series(series: DataFrame, stations: DataFrame) -> DataFrame:
     """The series of the stations on the globe, with name, position and grid cell."""
-    return lookup_join(mean_temps(series), mapped_stations(stations), ["station_id"])
+    return mean_temps(series).join(mapped_stations(stations), "station_id")
 
 
 def by_date() -> WindowSpec:

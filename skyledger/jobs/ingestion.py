@@ -3,11 +3,11 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from skyledger import schemas
 from skyledger.operators.screening import accepted, rejected
-from skyledger.readings.enrichment import locate, loss_counts, screen_observations
+from skyledger.readings.enrichment import count_unmatched, locate
 from skyledger.readings.validation import rejected_observations, typed_readings
 from skyledger.sources.scratch import cached
 from skyledger.sources.table import Table
@@ -27,7 +27,6 @@ class Ingested(NamedTuple):
 class Enriched(NamedTuple):
     located: DataFrame
     quarantine: Table
-    rejected_rows: int
     unmatched_rows: int
 
 
@@ -55,9 +54,9 @@ def quarantine_observations(observations: DataFrame, path: str, strict: bool = F
 
 
 def enrich(observations: DataFrame, stations: DataFrame, quarantine_path: str, strict: bool = False) -> Enriched:
-    """Locate raw observations. The pass that quarantines the unusable ones also counts those without a station."""
-    losses = Observation()
-    counted = screen_observations(observations, stations).observe(losses, *loss_counts())
-    quarantine = quarantine_observations(counted, quarantine_path, strict)
-    logger.info("%(rejected_rows)d observations are unusable and %(unmatched_rows)d have no station", losses.get)
-    return Enriched(locate(typed_readings(observations), stations), quarantine, **losses.get)
+    """Locate raw observations, after quarantining the unusable ones and counting those without a station."""
+    quarantine = quarantine_observations(observations, quarantine_path, strict)
+    readings = typed_readings(observations)
+    (unmatched_rows,) = count_unmatched(readings, stations).first()
+    logger.info("%d readings have no station", unmatched_rows)
+    return Enriched(locate(readings, stations), quarantine, unmatched_rows)

@@ -14,6 +14,7 @@ from skyledger.readings.warehouse import to_warehouse_rows
 from skyledger.schemas import BOOLEAN, DATE, DOUBLE, FLOAT, INT, STRING, record
 from skyledger.sources.table import Table
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SNAPSHOT_CELL = record(schemas.CELL, superseded=BOOLEAN)
 LOCATED_DAY = record(
     station_id=STRING, obs_date=DATE, mean_temp=DOUBLE, name=STRING, lat=FLOAT, lon=FLOAT, grid_lat=INT, grid_lon=INT
@@ -59,7 +60,11 @@ def snapshot_cells(cells: DataFrame, cutoff_ms: int, path: str) -> Table:
 
 def publish_warehouse(table: Table, located: DataFrame) -> Table:
     """Replace the warehouse table by the located readings, creating it if need be."""
-    return table.replace(to_warehouse_rows(located))
+    stored = table.replace(to_warehouse_rows(located)).read()
+    if not stored.inputFiles():
+        # Without rows Spark writes no file, and other Parquet readers would find no schema.
+        table.write_partition(NULL_PARTITION, stored)
+    return table
 
 
 def backfill_year(table: Table, observations: DataFrame, stations: DataFrame, year: int) -> Table:

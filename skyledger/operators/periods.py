@@ -18,12 +18,13 @@ def period_join(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: Co
     """
     timelines = materialize(_timelines(periods, keys, horizon))
     (longest,) = timelines.agg(F.max(F.size("_timeline"))).first()
-    matched = lookup_join(rows, timelines, keys, "left").withColumns({"_at": at, "_found": F.lit(-1)})
+    matched = lookup_join(rows, timelines, keys, "left").withColumns({"_at": at, "_begun": F.lit(0)})
+    # The number of segments that have begun by then is found bit by bit.
     for power in reversed(range((longest or 0).bit_length())):
-        further = F.col("_found") + 2**power
-        has_begun = F.get("_timeline", further)["start"] <= F.col("_at")
-        matched = matched.withColumn("_found", F.when(has_begun, further).otherwise(F.col("_found")))
-    segment = F.get("_timeline", "_found")
+        more = F.col("_begun").bitwiseOR(2**power)
+        has_begun = F.try_element_at("_starts", more) <= F.col("_at")
+        matched = matched.withColumn("_begun", F.when(has_begun, more).otherwise(F.col("_begun")))
+    segment = F.get("_timeline", F.col("_begun") - 1)
     count = F.coalesce(segment["periods"], F.lit(0))
     return matched.select(*rows.columns, count.alias("periods"), segment["greatest"].alias("greatest"))
 
@@ -59,4 +60,4 @@ def _timelines(periods: DataFrame, keys: Sequence[str], horizon: int) -> DataFra
         .agg(*totals)
     )
     timeline = F.sort_array(F.collect_list(F.struct("start", "periods", "greatest")))
-    return segments.groupBy(*keys).agg(timeline.alias("_timeline"))
+    return segments.groupBy(*keys).agg(timeline.alias("_timeline"), timeline["start"].alias("_starts"))

@@ -1,8 +1,10 @@
 """A folder of input tables, and the few derived tables that most plans start from."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.catalog.lookup import one_per_station, with_place
@@ -24,7 +26,6 @@ TABLES = {
     "key_scans": schemas.KEY_SCAN,
     "target_areas": schemas.AREA,
 }
-LINE_SEPARATOR = "\n"
 
 
 @dataclass(frozen=True)
@@ -43,14 +44,18 @@ class Dataset:
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self.spark, self.path(name), TABLES[name])
 
-    def text_files(self, name: str) -> str:
-        """Unpack a table of lines into the text files that the ingestion jobs read, and return their folder."""
-        path = f"{scratch_folder(self.spark)}/{name}"
-        self.table(name).write.text(path, lineSep=LINE_SEPARATOR)
-        return path
+    def text_files(self, name: str) -> tuple[str, str | None]:
+        """Unpack a table of lines into the text files that the ingestion jobs read.
+
+        Returns their folder, and their line separator if a line that holds a line break forced an unusual one.
+        """
+        lines, path = self.table(name), f"{scratch_folder(self.spark)}/{name}"
+        separator = None if lines.where(F.col("line").rlike(r"[\r\n]")).isEmpty() else f"<{uuid.uuid4()}>\n"
+        lines.write.text(path, lineSep=separator)
+        return path, separator
 
     def text_lines(self, name: str) -> DataFrame:
-        return read_lines(self.spark, self.text_files(name), LINE_SEPARATOR)
+        return read_lines(self.spark, *self.text_files(name))
 
     def stations(self) -> DataFrame:
         return one_per_station(station_records(self.table("station_lines")))

@@ -12,7 +12,7 @@ from skyledger.jobs import archive, publishing
 from skyledger.jobs.etl import EtlOptions, run_etl
 from skyledger.jobs.ingestion import quarantine_observations
 from skyledger.jobs.recovery import ReadingStore
-from skyledger.plans.dataset import LINE_SEPARATOR, Dataset
+from skyledger.plans.dataset import Dataset
 from skyledger.readings import warehouse
 from skyledger.sources.scratch import materialize, scratch_folder
 from skyledger.sources.table import Table
@@ -33,9 +33,10 @@ def _copy_of_warehouse_table(data: Dataset) -> Table:
 
 
 def _etl_options(data: Dataset) -> EtlOptions:
+    catalog, line_separator = data.text_files("station_lines")
     return EtlOptions(
-        catalog=data.text_files("station_lines"),
-        line_separator=LINE_SEPARATOR,
+        catalog=catalog,
+        line_separator=line_separator,
         observations=data.path("observations"),
         cell_table=_copy_of_cell_table(data).path,
         warehouse_table=_copy_of_warehouse_table(data).path,

@@ -62,7 +62,8 @@ def unmatched_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def count_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the readings whose station has no readable catalog line."""
-    return unmatched_observations(spark, sf_dir).agg(F.count("*").alias("unmatched_rows"))
+    data = Dataset(spark, sf_dir)
+    return enrichment.count_unmatched(data.readings(), data.stations())
 
 
 def unmatched_station_causes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,6 +30,12 @@ def unmatched(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return lookup_join(readings, numbered(stations), ["station_number"], "left_anti")
 
 
+def count_unmatched(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row with the number of ``unmatched_rows``. Readings are counted per station first, so none is joined."""
+    lost = readings.groupBy("station_number").count().join(numbered(stations), "station_number", "left_anti")
+    return lost.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("unmatched_rows"))
+
+
 def screen_observations(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Every observation, unchanged, with its station's columns or else the ``reason`` why it cannot be located.
 
@@ -54,11 +60,6 @@ def is_broken() -> Column:
     return F.col("reason").isNotNull() & ~is_unmatched()
 
 
-def loss_counts() -> list[Column]:
-    """Aggregates over ``screen_observations`` that count the rows which cannot be located."""
-    return [F.count_if(is_broken()).alias("rejected_rows"), F.count_if(is_unmatched()).alias("unmatched_rows")]
-
-
 def locate_by_service_period(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Locate every reading by the catalog line of its own site (station and ``wban_number``) and date.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.catalog.lookup import numbered
 from skyledger.functions.geo import DEFAULT_BOX, Box
 from skyledger.operators.spatial import points_in_areas
-from skyledger.readings.enrichment import locate, loss_counts
+from skyledger.readings.enrichment import is_broken, is_unmatched, locate
 
 
 def _widened_temp() -> Column:
@@ -49,7 +49,8 @@ def run_metrics(box: Box = DEFAULT_BOX) -> list[Column]:
     temp_in_box = F.when(F.col("reason").isNull() & box.contains(), _widened_temp())
     return [
         F.count("*").alias("source_rows"),
-        *loss_counts(),
+        F.count_if(is_broken()).alias("rejected_rows"),
+        F.count_if(is_unmatched()).alias("unmatched_rows"),
         F.count(temp_in_box).alias("box_readings"),
         F.min(temp_in_box).alias("min_temp"),
         F.max(temp_in_box).alias("max_temp"),

@@ -19,6 +19,11 @@ SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the cluster is whichever spark-submit chose."""
     builder = SparkSession.builder.appName("skyledger").config(map={**SETTINGS, **(overrides or {})})

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import is_local
 from skyledger.sources import folders
 
 
@@ -14,7 +15,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()
 
@@ -32,11 +33,11 @@ def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and gives later joins a measured size.
     Spark sizes tasks by bytes, so ``spread`` deals rows that are small but lead to much work over all cores.
     """
-    if spread:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored, cores = spark.read.schema(rows.schema).parquet(path), spark.sparkContext.defaultParallelism
+    return stored.repartition(cores) if spread and len(stored.inputFiles()) < cores else stored
 
 
 @contextmanager

@@ -4,27 +4,40 @@ A job keeps its checkpoint and its tables in one folder. Building it again on th
 repeats the micro-batch that was interrupted, so every write in a micro-batch is one that may safely happen twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.operators.upsert import upsert
+from skyledger.session import is_local
 from skyledger.sources.inputs import read_parquet
 from skyledger.sources.scratch import cached
 from skyledger.sources.table import Table
 
 # No message is too late for these jobs, so their state outgrows the heap. Unless the session says otherwise, it is
-# kept on disk and only its changes are checkpointed.
+# kept on disk, only its changes are checkpointed, and its rows are not counted, which would cost a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream should start with and that the session leaves open."""
+    wanted = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Spark cannot coalesce partitions that hold state, and one machine has no use for its default of 200.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming query that is ready to start, and a function that reads its current ``result``."""
@@ -36,7 +49,7 @@ class StreamJob:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``, such as "1 minute"; without one, stop after the waiting input."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        defaults = {key: value for key, value in STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        defaults = _missing_settings(self.spark)
         for key, value in defaults.items():
             self.spark.conf.set(key, value)
         try:
@@ -52,8 +65,18 @@ class StreamJob:
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. There is no watermark, since one would drop late messages and forget early ones."""
-    return messages.dropDuplicates(["message_id"])
+    """Each message once. There is no watermark, since one would drop late messages and forget early ones.
+
+    On a stream, ``dropDuplicates`` sends every copy of a message to the same task. So that a message stuck in a
+    redelivery loop cannot swamp that task, copies that lie close together are dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_positions = np.unique(batch["message_id"], return_index=True)
+            yield batch.take(first_positions)
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
 
 
 def batch_job(

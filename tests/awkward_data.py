@@ -82,6 +82,7 @@ def _station_lines() -> list[str]:
         catalog_line("000000", ""),
         catalog_line("", "NO ID"),
         catalog_line("A00001", ' padded ""quoted"" '),
+        catalog_line("A00002", "TWO\r\nLINES"),
         catalog_line("000017", "WITH, COMMA"),
         catalog_line("000018", 'LONE " QUOTE' + "G" * 2000),
         *[catalog_line("000019", "BROKEN", lat) for lat in ("", "N/A", "NaN", "1e60", "Infinity", ".")],

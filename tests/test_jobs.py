@@ -134,6 +134,13 @@ def test_compaction_keeps_the_newest_bytes_and_is_final(spark, tmp_path):
         assert rows_of(publishing.compact_cells(table).read(), "ts_ms", "value") == [(2, b"\xff"), (3, b"c")]
 
 
+def test_a_warehouse_table_without_readings_is_empty_but_keeps_its_columns(spark, tmp_path):
+    table = publishing.warehouse_table(spark, str(tmp_path)).replace(frame(spark, schemas.WAREHOUSE_ROW, [OLD_ROW]))
+    publishing.publish_warehouse(table, frame(spark, schemas.LOCATED_READING, []))
+    stored = spark.read.parquet(table.location())
+    assert (stored.count(), set(stored.columns)) == (0, set(schemas.WAREHOUSE_ROW.names))
+
+
 def test_a_backfill_replaces_or_empties_its_year_only(spark, tmp_path):
     stored = [OLD_ROW, ("NO YEAR", None, 1, 1, None), ("STALE", 2007, 1, 1, 1.0), ("STALE", 2008, 1, 1, 1.0)]
     table = publishing.warehouse_table(spark, str(tmp_path)).replace(frame(spark, schemas.WAREHOUSE_ROW, stored))

@@ -29,7 +29,7 @@ def test_every_observation_is_located_unmatched_or_rejected(spark, tmp_path):
     observations, stations = frame(spark, schemas.OBSERVATION, rows), frame(spark, schemas.STATION, STATIONS)
     enriched = enrich(observations, stations, str(tmp_path))
     assert rows_of(enriched.located) == [("000001", 2010, 1, 1, 50.0, "IN THE BOX", 40.5, -74.0)] * 2
-    assert (enriched.quarantine.read().count(), enriched.rejected_rows, enriched.unmatched_rows) == (2, 2, 3)
+    assert (enriched.quarantine.read().count(), enriched.unmatched_rows) == (2, 3)
 
 
 def test_box_extremes_are_widened_floats_and_null_for_an_empty_box(spark):

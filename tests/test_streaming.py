@@ -124,6 +124,15 @@ def test_a_stop_between_two_outputs_loses_and_doubles_no_message(spark, tmp_path
     assert rows_of(set_aside.read(), "message_id", "reason") == [(2, "unknown_station"), (3, "null_field")]
 
 
+def test_a_redelivery_loop_is_thinned_out_before_the_shuffle(spark, tmp_path, feed_folder):
+    write_parquet(feed_folder / "loop.parquet", schemas.MESSAGE, [message(1, 0)] * 30_000 + [message(2, 0)])
+    job = monitoring.route_by_delay(stream_parquet(spark, str(feed_folder), schemas.MESSAGE), str(tmp_path))
+    query = job.start()
+    query.awaitTermination()
+    assert rows_of(job.result(), "message_id") == [(1,), (2,)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_two_streams_can_share_a_cell_table(spark, tmp_path, feed_folder):
     stations = frame(spark, schemas.STATION, [("000001", "HILL", 1.0, 2.0)])
     cells = cell_table(spark, str(tmp_path / "cells")).create_if_missing()
