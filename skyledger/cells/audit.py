@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_number, value_text
 from skyledger.functions.keys import WELL_FORMED_KEY, YEAR_AS_MONTH_KEY, place_text, row_key
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, measured
 from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import DATE_PARTS
 from skyledger.sources.scratch import materialize
@@ -67,24 +67,22 @@ def monthly_totals(records: DataFrame, warehouse: DataFrame, version_ms: int) ->
     )
 
 
-def key_collisions(keyed: DataFrame) -> DataFrame:
+def key_collisions(located: DataFrame) -> DataFrame:
     """The row keys that several readings would write to, by ``kind``: shared_place, conflict or repeat."""
     # Counting distinct values is costly and most keys are unique, so a cheap count of hashes picks the suspects.
-    hashed = keyed.withColumn("key_hash", F.xxhash64("place", *DATE_PARTS))
+    key = ["place", *DATE_PARTS]
+    hashed = located.withColumn("key_hash", F.xxhash64(*key))
     suspects = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
-    per_key = (
-        lookup_join(hashed, suspects, ["key_hash"], "left_semi")
-        .groupBy("row_key")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("station_id").alias("stations"),
-            F.count_distinct("mean_temp").alias("temps"),
-            F.min("mean_temp").alias("min_temp"),
-            F.max("mean_temp").alias("max_temp"),
-        )
+    suspected = lookup_join(hashed, suspects, ["key_hash"], "left_semi")
+    per_key = suspected.groupBy(*key).agg(
+        F.count("*").alias("readings"),
+        F.count_distinct("station_id").alias("stations"),
+        F.count_distinct("mean_temp").alias("temps"),
+        F.min("mean_temp").alias("min_temp"),
+        F.max("mean_temp").alias("max_temp"),
     )
     kind = F.when(F.col("stations") > 1, "shared_place").when(F.col("temps") > 1, "conflict").otherwise("repeat")
-    return per_key.where(F.col("readings") > 1).withColumn("kind", kind)
+    return per_key.where(F.col("readings") > 1).select(row_key().alias("row_key"), "*", kind.alias("kind")).drop(*key)
 
 
 def moved_keys(readings: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -100,7 +98,7 @@ def moved_keys(readings: DataFrame, before: DataFrame, after: DataFrame) -> Data
     has_moved = F.col("old_place") != F.col("new_place")
     vacated = places.where(has_moved).select(F.col("old_place").alias("new_place"), F.lit(True).alias("inherits"))
     marked = lookup_join(places, vacated.distinct(), ["new_place"], "left")
-    involved = marked.where(has_moved | F.col("inherits"))
+    involved = measured(marked.where(has_moved | F.col("inherits")))
 
     days = materialize(locate(readings, involved).groupBy(*involved.columns, *DATE_PARTS).count())
     occupied = days.where("inherits").select(row_key("new_place").alias("old_key"), F.lit(True).alias("still_used"))

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.catalog.lookup import numbered
-from skyledger.climate.series import daily_means, packed_months, unpacked_days
+from skyledger.climate.series import packed_months, unpacked_days
 from skyledger.climate.summaries import full_months, temp_statistics
 from skyledger.functions.geo import DEFAULT_BOX, Box, on_globe
 from skyledger.operators.dedupe import first_per_key
@@ -17,13 +16,11 @@ CLOSEST_M = 1000
 
 
 def box_daily_temps(
-    observations: DataFrame, stations: DataFrame, box: Box = DEFAULT_BOX, average_days: int = 30
+    series: DataFrame, stations: DataFrame, box: Box = DEFAULT_BOX, average_days: int = 30
 ) -> DataFrame:
     """Every date from the first to the last reading in ``box``, with a moving average in which dates weigh alike."""
-    # Other stations' observations are dropped before the series is built, so they are never shuffled.
-    inside = numbered(stations.where(on_globe() & box.contains()))
-    series = daily_means(lookup_join(observations, inside, ["station_number"], "left_semi"))
-    measured = materialize(series.groupBy("obs_date").agg(F.count("*").alias("stations"), *temp_statistics()))
+    inside = series.join(stations.where(on_globe() & box.contains()), "station_id", "left_semi")
+    measured = materialize(inside.groupBy("obs_date").agg(F.count("*").alias("stations"), *temp_statistics()))
 
     calendar = measured.select(F.explode(F.sequence(F.min("obs_date"), F.max("obs_date"))).alias("obs_date"))
     influenced = F.explode(F.sequence("obs_date", F.date_add("obs_date", average_days - 1)))
@@ -76,7 +73,7 @@ def blended_months(series: DataFrame, stations: DataFrame, areas: DataFrame, pas
     histories = full_months(series).groupBy("station_id").agg(history).join(stations, "station_id")
     members = materialize(points_in_areas(histories, areas).select("area_id", "history"))
 
-    # A pass sends each area's levels, one row bounded by the calendar, to its stations. The stations stay put.
+    # A pass sends each area's levels, one row bounded by the calendar, to its stations.
     levels = _levels(members.withColumn("offset", F.lit(0.0)))
     for _ in range(passes - 1):
         levels = _levels(_with_offsets(members, levels))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.sources.scratch import materialize
+
 ROWS_PER_LANE = 50_000
 MAX_LANES = 16_384
 # Only this many of the most frequent keys are split, which bounds the broadcast that lists them. Any other key
@@ -26,6 +28,11 @@ def fits_broadcast(rows: DataFrame, fanout: int = 1) -> bool:
     return stored_bytes * fanout <= limit
 
 
+def measured(selection: DataFrame) -> DataFrame:
+    """A lookup that keeps little of its sources. If those are too large to broadcast, storing it tells its size."""
+    return selection if fits_broadcast(selection) else materialize(selection)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -55,7 +55,7 @@ def reconcile_sinks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def row_key_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the readings that would overwrite each other because they share a row key."""
-    return audit.key_collisions(layout.with_row_key(Dataset(spark, sf_dir).located()))
+    return audit.key_collisions(Dataset(spark, sf_dir).located())
 
 
 def rekey_moved_stations(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def homogenize_station_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 def region_daily_temps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow the default box's temperature day by day, with a 30-day average."""
     data = Dataset(spark, sf_dir)
-    return areas.box_daily_temps(data.table("observations"), data.stations())
+    return areas.box_daily_temps(data.means(), data.stations())
 
 
 def interpolate_area_temps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ BACKFILL_YEAR = 2007
 
 def _copy_of_cell_table(data: Dataset) -> Table:
     table = publishing.cell_table(data.spark, scratch_folder(data.spark))
-    return publishing.replace_cells(table, data.table("stored_cells"))
+    return table.replace(data.table("stored_cells").sortWithinPartitions("row_key"), partition="base")
 
 
 def _copy_of_warehouse_table(data: Dataset) -> Table:

@@ -1,11 +1,10 @@
 """Queries on the raw readings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.catalog.parsing import rejected_lines
 from skyledger.catalog.quoted import site_records
-from skyledger.functions.geo import DEFAULT_BOX, within_tolerance
+from skyledger.functions.geo import DEFAULT_BOX
 from skyledger.functions.keys import reading_label
 from skyledger.jobs.ingestion import enrich, quarantine_observations, store_screened_lines
 from skyledger.plans.dataset import Dataset
@@ -86,8 +85,8 @@ def observation_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_within_tolerance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the located readings in the default box's band of latitude, all around the globe."""
     data = Dataset(spark, sf_dir)
-    in_band = within_tolerance(F.col("lat"), DEFAULT_BOX.center_lat, DEFAULT_BOX.half_width)
-    return enrichment.locate(data.readings(), data.stations().where(in_band))
+    band = ("lat", DEFAULT_BOX.center_lat, DEFAULT_BOX.half_width)
+    return regions.readings_in_band(data.readings(), data.stations(), *band)
 
 
 def filter_geo_box(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ POSITIONS = {
 ODD_TEMPS = [0.0, -0.001, 1e-4, 7.450581e-09, 0.125, -0.375, 9.5, 10.5, 150.0, -150.0, 150.1, 9999.9, 1e7, 123456792.0]
 
 
-def write_awkward_tables(folder: Path) -> Path:
-    dice = random.Random(7)
+def write_awkward_tables(folder: Path, seed: int = 7) -> Path:
+    dice = random.Random(seed)
     tables = {
         "station_lines": [(line,) for line in _station_lines()],
         "station_updates": _station_updates(dice),
