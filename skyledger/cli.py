@@ -72,6 +72,7 @@ def etl(args: Namespace) -> None:
         observations_query=args.observations_query,
         cell_table=args.cell_table,
         warehouse_table=args.warehouse_table,
+        warehouse_view=args.warehouse_view,
         reports=args.reports,
         version_ms=args.version_ms,
         box=Box(*args.box) if args.box else DEFAULT_BOX,
@@ -229,6 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(etl, "catalog cell-table warehouse-table reports", "observations").add_argument
     add("--observations-query", metavar="SQL", help="a query for the observations, instead of a path")
+    add("--warehouse-view", metavar="NAME", help="a view in Spark's catalog to point at the new warehouse table")
     add("--version-ms", type=int, default=time.time_ns() // 10**6, help="the version of the new cells; by default now")
     add("--box", type=float, nargs=3, metavar=("LAT", "LON", "HALF_WIDTH"), help="the box to measure, in degrees")
     add("--strict", action="store_true", help="fail before publishing if any observation is unusable")

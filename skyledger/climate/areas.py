@@ -13,6 +13,7 @@ from skyledger.sources.scratch import materialize
 
 # In a distance weighting, closer stations count as this far away, so that none gets an infinite weight.
 CLOSEST_M = 1000
+NEARNESS = ("distance_m", "station_id")
 
 
 def box_daily_temps(
@@ -34,32 +35,38 @@ def interpolate_at_centers(
 ) -> DataFrame:
     """Estimate each day's temperature at the areas' centres by inverse squared distance.
 
-    It uses the ``count`` nearest stations within ``radius_m`` that reported on that day. Where that many stations
-    have a complete month, no station beyond them can be needed in that month, so most of a dense network is ruled
-    out month by month, before single days are ranked.
+    It uses the ``count`` nearest stations within ``radius_m`` that reported on that day. Areas with the same centre
+    share the work.
     """
     center = ["center_lat", "center_lon"]
-    center_month, nearness = [*center, "year", "month"], ["distance_m", "station_id"]
-    targets = areas.where(on_globe(*center)).select("area_id", *center)
+    centers = areas.where(on_globe(*center)).groupBy(*center).agg(F.min("area_id").alias("center_id"))
     positions = stations.where(on_globe()).select("station_id", "lat", "lon")
-    nearby = points_near_centers(positions, targets.select(*center).distinct(), radius_m)
-    nearby = materialize(nearby.select(*center, *nearness))
-    months = materialize(packed_months(series).join(nearby, "station_id", "left_semi"))
-    offers = lookup_join(months, nearby, ["station_id"])
-
-    is_complete = F.col("days") == F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
-    sufficient = first_per_key(offers.where(is_complete), center_month, nearness, count).where(F.col("rank") == count)
-    horizons = materialize(sufficient.select(*center_month, F.struct(*nearness).alias("horizon")))
-    needed = lookup_join(offers, horizons, center_month, "left_anti", F.struct(*nearness) > F.col("horizon"))
-    taken = first_per_key(unpacked_days(needed), [*center, "obs_date"], nearness, count)
+    nearby = materialize(points_near_centers(positions, centers, radius_m).select("center_id", *NEARNESS))
+    offered_days = unpacked_days(_months_in_contention(series, nearby, count))
+    taken = first_per_key(offered_days, ["center_id", "obs_date"], NEARNESS, count)
 
     weight = F.pow(F.greatest("distance_m", F.lit(CLOSEST_M)), -2)
-    estimates = taken.groupBy(*center, "obs_date").agg(
+    estimates = taken.groupBy("center_id", "obs_date").agg(
         F.count("*").cast("int").alias("stations"),
         F.min("distance_m").alias("nearest_m"),
         (F.sum(weight * F.col("mean_temp")) / F.sum(weight)).alias("temp"),
     )
-    return targets.join(estimates, center).drop(*center)
+    targets = areas.join(centers, center).select("area_id", "center_id")
+    return targets.join(estimates, "center_id").drop("center_id")
+
+
+def _months_in_contention(series: DataFrame, nearby: DataFrame, count: int) -> DataFrame:
+    """Each centre's packed station-months that may be among its ``count`` nearest on some day.
+
+    Where that many stations have a complete month, no station beyond them can be needed in that month. This rules
+    out most of a dense network before single days are ranked.
+    """
+    months = materialize(packed_months(series).join(nearby, "station_id", "left_semi"))
+    offers, center_month = lookup_join(months, nearby, ["station_id"]), ["center_id", "year", "month"]
+    is_complete = F.col("days") == F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    sufficient = first_per_key(offers.where(is_complete), center_month, NEARNESS, count).where(F.col("rank") == count)
+    horizons = materialize(sufficient.select(*center_month, F.struct(*NEARNESS).alias("horizon")))
+    return lookup_join(offers, horizons, center_month, "left_anti", F.struct(*NEARNESS) > F.col("horizon"))
 
 
 def blended_months(series: DataFrame, stations: DataFrame, areas: DataFrame, passes: int = 10) -> DataFrame:

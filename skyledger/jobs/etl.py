@@ -51,6 +51,7 @@ class EtlOptions:
     observations_query: str | None = None
     cell_table: str
     warehouse_table: str
+    warehouse_view: str | None = None
     reports: str
     version_ms: int
     box: Box = DEFAULT_BOX
@@ -90,11 +91,14 @@ def run_etl(spark: SparkSession, options: EtlOptions, after_step: Callable[[str]
     # The archive is read and joined once, and every output is fed from that one result.
     with cached(screen_observations(observations, stations)) as screened:
         metrics = screened.agg(*run_metrics(options.box), _fingerprint().alias("fingerprint")).first().asDict()
+        logger.info("metrics: %s", metrics)
         bad_lines = _write_reports(options, lines, stations, screened)
         after_step("reports")
         publish_cells(cells, located_readings(screened), options.version_ms, metrics["fingerprint"])
         after_step("cells")
         publish_warehouse(warehouse, located_readings(screened))
+        if options.warehouse_view:
+            warehouse.point_view(options.warehouse_view)
         after_step("warehouse")
 
     metrics.update(rejected_lines=bad_lines.count(), stations=stations.count(), warehouse_rows=warehouse.read().count())

@@ -1,5 +1,6 @@
 """Estimating the usual monthly temperature of a place from its position, checked on held-out stations."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +10,15 @@ from skyledger.functions.keys import station_number
 from skyledger.operators.regression import linear_estimate, normal_equations
 from skyledger.sources.scratch import materialize
 
+RIDGE = 0.01
+MODEL = pa.schema({"fold": pa.int32(), "month": pa.int32(), "weights": pa.list_(pa.float64())})
+
 
 def _features() -> list[Column]:
-    """A curve over latitude with a bend at the equator, and one wave around the globe."""
+    """A curve over latitude with a bend at the equator, and one wave around the globe.
+
+    The scales tell the ridge penalty what to give up when stations are few: the wave first, the level last.
+    """
     north, ring = F.col("lat") / 90, F.cos(F.radians("lat"))
     latitude = [F.lit(10.0), north, F.abs(north), north * north, north * F.abs(north)]
     return [*latitude, 0.1 * ring * F.cos(F.radians("lon")), 0.1 * ring * F.sin(F.radians("lon"))]
@@ -33,8 +40,9 @@ def cross_validated_normals(series: DataFrame, stations: DataFrame, folds: int =
         others = {group: equations[group] for group in sorted(equations) if group[0] != held_out}
         training = [sums for group, sums in others.items() if group[1] == month] or list(others.values())
         if training:
-            models.append((held_out, month, sum(training[1:], training[0]).solve(ridge=0.01)))
-    weights = series.sparkSession.createDataFrame(models, "fold int, month int, weights array<double>")
+            fitted = sum(training[1:], training[0]).solve(RIDGE)
+            models.append({"fold": held_out, "month": month, "weights": fitted})
+    weights = series.sparkSession.createDataFrame(pa.Table.from_pylist(models, MODEL))
 
     # The weights have one row per fold and month at most, whatever the size of the data.
     predicted = linear_estimate(_features(), F.col("weights")).alias("predicted")

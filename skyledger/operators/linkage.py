@@ -1,5 +1,6 @@
 """Single-linkage grouping of positions on the globe, without listing the links inside a dense cluster."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ def linked_groups(points: DataFrame, id_column: str, link_m: int) -> DataFrame:
     than per point, and each cube has few neighbours.
     """
     reach = chord_m(link_m + 0.5)
-    side = reach / 1.75
+    side = 0.99 * reach / math.sqrt(3)
     placed = in_space(points.select(id_column, "lat", "lon"))
     sites = materialize(placed.drop(id_column).distinct())
     components = connected_components(_linked_cubes(sites, side, reach, link_m))
@@ -37,9 +38,9 @@ def _linked_cubes(sites: DataFrame, side: float, reach: float, link_m: int) -> D
     pairs = _neighbouring(materialize(_summaries(sites, side)), side, reach)
     links = []
     while True:
-        judged = materialize(_judge(pairs, reach, link_m))
-        links.append(judged.where("linked").select("a", "b"))
-        undecided = judged.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
+        outcomes = materialize(_compare(pairs, reach, link_m))
+        links.append(outcomes.where("linked").select("a", "b"))
+        undecided = outcomes.where(~F.col("linked")).join(links[-1], ["a", "b"], "left_anti")
         side /= 2
         if side < SMALLEST_SIDE_M or undecided.isEmpty():
             return reduce(DataFrame.union, links)
@@ -65,7 +66,7 @@ def _neighbouring(summaries: DataFrame, side: float, reach: float) -> DataFrame:
     return probes.join(summaries.select(F.col("summary.id").alias("b"), F.col("summary").alias("right")), "b")
 
 
-def _judge(pairs: DataFrame, reach: float, link_m: int) -> DataFrame:
+def _compare(pairs: DataFrame, reach: float, link_m: int) -> DataFrame:
     """Drop the pairs that are proven apart, and mark those that are proven ``linked``."""
     left, right = F.col("left"), F.col("right")
 

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in full, so that it means the same from any working directory."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)

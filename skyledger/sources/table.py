@@ -61,6 +61,12 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", location)
         return reader.parquet(*present).select(*self.schema.names)
 
+    def point_view(self, name: str) -> None:
+        """Point a view in Spark's catalog at the folder in force, so that SQL users have one name for the table."""
+        columns = ", ".join(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.read().dtypes)
+        folder = folders.absolute(self.spark, self.location()).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{folder}`")
+
     def create_if_missing(self) -> "Table":
         if not self.exists():
             self.replace(self._no_rows(), partition="empty")

@@ -8,10 +8,11 @@ from skyledger.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

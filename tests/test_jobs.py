@@ -90,6 +90,14 @@ def test_other_readings_under_the_same_version_are_still_added(spark, options):
     assert run_etl(spark, replace(options, observations=None, observations_query=query)).first().live_cells == 5
 
 
+def test_the_warehouse_view_follows_each_run(spark, options):
+    publishing.warehouse_table(spark, options.warehouse_table).point_view("daily_temps")
+    assert rows_of(spark.table("daily_temps")) == [OLD_ROW]
+    run_etl(spark, replace(options, warehouse_view="daily_temps"))
+    view, (_, warehouse) = spark.table("daily_temps"), published(spark, options)
+    assert (view.dtypes, rows_of(view)) == (warehouse.dtypes, rows_of(warehouse))
+
+
 def test_nothing_is_written_without_a_cell_table_or_an_input(spark, options, tmp_path):
     with pytest.raises(MissingTableError):
         run_etl(spark, replace(options, cell_table=str(tmp_path / "absent")))

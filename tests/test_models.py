@@ -1,4 +1,4 @@
-"""Models and estimates, judged on held-out rows of the sample tables against simple baselines."""
+"""Models and estimates, measured on held-out rows of the sample tables against simple baselines."""
 
 import math
 from datetime import date
