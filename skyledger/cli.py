@@ -7,6 +7,7 @@ import sys
 import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from skyledger import schemas
 from skyledger.catalog.lookup import one_per_station
 from skyledger.catalog.parsing import screen_lines, station_records
 from skyledger.catalog.quoted import screen_csv_lines
+from skyledger.cells.audit import disagreements, key_problems
+from skyledger.cells.layout import to_records
 from skyledger.cells.scans import extremes_by_place
 from skyledger.climate.series import daily_means
 from skyledger.functions.geo import DEFAULT_BOX, Box
@@ -23,9 +26,9 @@ from skyledger.jobs.recovery import ReadingStore
 from skyledger.plans.index import all_plans
 from skyledger.readings.export import screen_export_lines
 from skyledger.readings.validation import typed_readings
-from skyledger.session import build_session
+from skyledger.session import build_session, size_shuffles
 from skyledger.sources.inputs import read_lines, read_observations, read_parquet, stream_parquet
-from skyledger.sources.table import Table
+from skyledger.sources.table import Table, store
 from skyledger.streaming import conditions, monitoring
 from skyledger.streaming.job import StreamJob
 from skyledger.streaming.publishing import locate_with_updates, publish_outputs
@@ -44,12 +47,13 @@ LOCATIONS = {
     "observations": "Parquet files of raw observations",
     "output": "the table to write",
     "quarantine": "the table for rows that cannot be used",
-    "reports": "the folder for the run's summary and for what it could not publish",
+    "reports": "the folder for the job's reports, such as the rows it could not use",
     "station-table": "the stored station lookup",
     "summary": "the archive's monthly summary table",
     "updates": "Parquet files of newly issued catalog lines",
     "warehouse-table": "the warehouse table",
 }
+BULK_INPUTS = ("observations", "data", "archive", "feed", "cells", "cell-table")
 LINE_FORMATS = {"catalog": screen_lines, "catalog-csv": screen_csv_lines, "json-export": screen_export_lines}
 STREAM_INPUTS = {
     "publish": ["catalog", "cell-table"],
@@ -64,7 +68,30 @@ STREAM_INPUTS = {
 }
 
 
-def etl(args: Namespace) -> None:
+class Invocation(Namespace):
+    """A command's options, and the session and inputs behind them. Spark starts only once something needs it."""
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        spark = SparkSession.getActiveSession() or build_session(self.master)
+        if self.run is not stream:
+            size_shuffles(spark, filter(None, map(self.location, BULK_INPUTS)))
+        return spark
+
+    def location(self, name: str) -> str | None:
+        return getattr(self, name.replace("-", "_"), None)
+
+    def read_lookup(self) -> DataFrame:
+        return one_per_station(station_records(read_lines(self.spark, self.catalog)))
+
+    def read_observations(self) -> DataFrame:
+        return read_observations(self.spark, self.observations)
+
+    def open_cell_table(self) -> Table:
+        return publishing.cell_table(self.spark, self.cell_table)
+
+
+def etl(args: Invocation) -> None:
     """Run the whole batch job and print its summary as JSON."""
     options = EtlOptions(
         catalog=args.catalog,
@@ -79,136 +106,136 @@ def etl(args: Namespace) -> None:
         strict=args.strict,
     )
     logger.info("if this run stops, finish it by repeating the command with --version-ms %d", options.version_ms)
-    print(json.dumps(run_etl(_spark(args), options).first().asDict()))
+    print(json.dumps(run_etl(args.spark, options).first().asDict()))
 
 
-def create_cell_table(args: Namespace) -> None:
+def create_cell_table(args: Invocation) -> None:
     """Create the cell table, empty or from existing cells."""
-    table = publishing.cell_table(_spark(args), args.cell_table)
+    table = args.open_cell_table()
     if table.exists():
         raise FileExistsError(f"there already is a table at {table.path}")
     if args.cells:
-        publishing.replace_cells(table, read_parquet(table.spark, args.cells, schemas.CELL))
+        publishing.replace_cells(table, read_parquet(args.spark, args.cells, schemas.CELL))
     else:
         table.create_if_missing()
 
 
-def scan(args: Namespace) -> None:
+def scan(args: Invocation) -> None:
     """Report the temperatures per place under a row key prefix."""
-    _deliver(extremes_by_place(publishing.cell_table(_spark(args), args.cell_table).read(), args.prefix), args.output)
+    _deliver(extremes_by_place(args.open_cell_table().read(), args.prefix), args.output)
 
 
-def compact(args: Namespace) -> None:
+def compact(args: Invocation) -> None:
     """Rewrite the cell table without replays and surplus old versions."""
-    publishing.compact_cells(publishing.cell_table(_spark(args), args.cell_table), args.keep_versions)
+    publishing.compact_cells(args.open_cell_table(), args.keep_versions)
 
 
-def snapshot(args: Namespace) -> None:
+def snapshot(args: Invocation) -> None:
     """Write the cell table as it stood at a past moment to a new table."""
-    publishing.snapshot_cells(publishing.cell_table(_spark(args), args.cell_table).read(), args.cutoff_ms, args.output)
+    publishing.snapshot_cells(args.open_cell_table().read(), args.cutoff_ms, args.output)
 
 
-def backfill(args: Namespace) -> None:
+def backfill(args: Invocation) -> None:
     """Reload one year of the warehouse table."""
-    table = publishing.warehouse_table(_spark(args), args.warehouse_table)
-    publishing.backfill_year(table, _observations(args), _lookup(args), args.year)
+    table = publishing.warehouse_table(args.spark, args.warehouse_table)
+    publishing.backfill_year(table, args.read_observations(), args.read_lookup(), args.year)
+
 
+def audit(args: Invocation) -> None:
+    """Check the cell table for damage and against the warehouse table, and print the number of findings as JSON."""
+    cells = args.open_cell_table().read()
+    findings = {"key_problems": key_problems(cells)}
+    if args.warehouse_table:
+        rows = publishing.warehouse_table(args.spark, args.warehouse_table).read()
+        findings["disagreements"] = disagreements(to_records(cells), rows)
+    print(json.dumps({name: store(found, f"{args.reports}/{name}").read().count() for name, found in findings.items()}))
 
-def ingest(args: Namespace) -> None:
+
+def ingest(args: Invocation) -> None:
     """Parse text files into an accepted table and a quarantine."""
-    ingestion.store_screened_lines(LINE_FORMATS[args.format](read_lines(_spark(args), args.lines)), args.folder)
+    ingestion.store_screened_lines(LINE_FORMATS[args.format](read_lines(args.spark, args.lines)), args.folder)
 
 
-def update_stations(args: Namespace) -> None:
+def update_stations(args: Invocation) -> None:
     """Upsert catalog updates into the station table, which --catalog starts if it does not exist."""
-    table = stations.station_table(_spark(args), args.station_table)
+    table = stations.station_table(args.spark, args.station_table)
     if args.catalog and not table.exists():
-        stations.store_stations(_lookup(args), table.path)
-    stations.merge_updates(table, read_parquet(table.spark, args.updates, schemas.STATION_UPDATE), args.quarantine)
+        stations.store_stations(args.read_lookup(), table.path)
+    stations.merge_updates(table, read_parquet(args.spark, args.updates, schemas.STATION_UPDATE), args.quarantine)
 
 
-def recover(args: Namespace) -> None:
+def recover(args: Invocation) -> None:
     """Replay parked readings against the station table. --observations starts the store if it does not exist."""
-    store = ReadingStore(_spark(args), args.folder)
-    lookup = stations.station_table(_spark(args), args.station_table).read()
-    if args.observations and not store.located.exists():
-        store.load(typed_readings(_observations(args)), lookup)
-    print(json.dumps({"recovered": store.replay(lookup).count(), "parked": store.parked.read().count()}))
+    readings = ReadingStore(args.spark, args.folder)
+    lookup = stations.station_table(args.spark, args.station_table).read()
+    if args.observations and not readings.located.exists():
+        readings.load(typed_readings(args.read_observations()), lookup)
+    print(json.dumps({"recovered": readings.replay(lookup).count(), "parked": readings.parked.read().count()}))
 
 
-def merge_feed(args: Namespace) -> None:
+def merge_feed(args: Invocation) -> None:
     """Upsert messages into the archive, which --observations starts if it does not exist, and refresh its summary."""
-    spark = _spark(args)
-    table, messages = archive.archive_table(spark, args.archive), read_parquet(spark, args.feed, schemas.MESSAGE)
+    table = archive.archive_table(args.spark, args.archive)
+    messages = read_parquet(args.spark, args.feed, schemas.MESSAGE)
     if args.observations and not table.exists():
-        archive.store_archive(_observations(args), table.path)
-    archive.merge_feed(table, messages, args.quarantine)
+        ingestion.quarantine_observations(args.read_observations(), f"{args.reports}/rejected_rows")
+        archive.store_archive(args.read_observations(), table.path)
+    archive.merge_feed(table, messages, f"{args.reports}/rejected_messages")
     if args.summary:
-        summary = archive.summary_table(spark, args.summary)
+        summary = archive.summary_table(args.spark, args.summary)
         if summary.exists():
             archive.refresh_summary(summary, table, messages)
         else:
             archive.store_summary(table, summary.path)
 
 
-def stream(args: Namespace) -> None:
+def stream(args: Invocation) -> None:
     """Run a streaming job over the feed, or resume it from its folder."""
-    missing = [f"--{name}" for name in STREAM_INPUTS[args.job] if not getattr(args, name.replace("-", "_"))]
+    missing = [f"--{name}" for name in STREAM_INPUTS[args.job] if not args.location(name)]
     if missing:
         raise ValueError(f"the {args.job} stream needs {' and '.join(missing)}")
-    _stream_job(args).start(args.interval).awaitTermination()
+    job = _stream_job(args)
+    job.start(args.interval).awaitTermination()
+    _deliver(job.result(), args.output)
 
 
-def query(args: Namespace) -> None:
+def query(args: Invocation) -> None:
     """Run one of the ready-made queries on a folder of input tables."""
-    _deliver(all_plans()[args.name](_spark(args), args.data), args.output)
+    _deliver(all_plans()[args.name](args.spark, args.data), args.output)
 
 
-def list_queries(_: Namespace) -> None:
+def list_queries(_: Invocation) -> None:
     """List the ready-made queries."""
     for name, plan in all_plans().items():
         print(f"{name:28} {plan.__doc__}")
 
 
-def _spark(args: Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(args.master)
-
-
-def _lookup(args: Namespace) -> DataFrame:
-    return one_per_station(station_records(read_lines(_spark(args), args.catalog)))
-
-
-def _observations(args: Namespace) -> DataFrame:
-    return read_observations(_spark(args), args.observations)
-
-
 def _deliver(result: DataFrame, output: str | None) -> None:
     """Write a result and print where it is, or without ``output`` show its first rows."""
     if output:
-        print(Table(result.sparkSession, output, result.schema).replace(result).location())
+        print(store(result, output).location())
     else:
         result.show(truncate=False)
 
 
-def _stream_job(args: Namespace) -> StreamJob:
-    spark = _spark(args)
-    feed = stream_parquet(spark, args.feed, schemas.MESSAGE, args.files_per_batch)
+def _stream_job(args: Invocation) -> StreamJob:
+    feed = stream_parquet(args.spark, args.feed, schemas.MESSAGE, args.files_per_batch)
     match args.job:
         case "publish":
-            return publish_outputs(feed, _lookup(args), publishing.cell_table(spark, args.cell_table), args.folder)
+            return publish_outputs(feed, args.read_lookup(), args.open_cell_table(), args.folder)
         case "locate":
-            updates = stream_parquet(spark, args.updates, schemas.STATION_UPDATE, args.files_per_batch)
-            return locate_with_updates(feed, updates, _lookup(args), args.folder)
+            updates = stream_parquet(args.spark, args.updates, schemas.STATION_UPDATE, args.files_per_batch)
+            return locate_with_updates(feed, updates, args.read_lookup(), args.folder)
         case "totals":
-            return monitoring.running_totals(feed, _lookup(args), args.folder)
+            return monitoring.running_totals(feed, args.read_lookup(), args.folder)
         case "health":
-            return monitoring.feed_health(feed, _lookup(args), args.folder)
+            return monitoring.feed_health(feed, args.read_lookup(), args.folder)
         case "conditions":
-            return conditions.current_conditions(feed, _lookup(args), args.folder)
+            return conditions.current_conditions(feed, args.read_lookup(), args.folder)
         case "map":
-            return conditions.daily_map(feed, _lookup(args), args.folder)
+            return conditions.daily_map(feed, args.read_lookup(), args.folder)
         case "alerts":
-            return conditions.record_alerts(feed, daily_means(_observations(args)), args.folder)
+            return conditions.record_alerts(feed, daily_means(args.read_observations()), args.folder)
         case "route":
             return monitoring.route_by_delay(feed, args.folder)
         case _:
@@ -220,7 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[[Namespace], None], needs: str = "", takes: str = "") -> argparse.ArgumentParser:
+    def command(run: Callable[[Invocation], None], needs: str = "", takes: str = "") -> argparse.ArgumentParser:
         """Add a command with the required and the optional ``LOCATIONS`` that these two lists of words name."""
         added = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
@@ -235,20 +262,21 @@ def build_parser() -> argparse.ArgumentParser:
     add("--box", type=float, nargs=3, metavar=("LAT", "LON", "HALF_WIDTH"), help="the box to measure, in degrees")
     add("--strict", action="store_true", help="fail before publishing if any observation is unusable")
 
-    add = command(stream, "feed folder", "catalog cell-table updates observations").add_argument
+    add = command(stream, "feed folder", "catalog cell-table updates observations output").add_argument
     add("job", choices=STREAM_INPUTS)
     add("--interval", help='keep running, with a micro-batch this often, such as "1 minute"')
     add("--files-per-batch", type=int, help="the most files to take into one micro-batch")
 
     command(create_cell_table, "cell-table", "cells")
     command(scan, "cell-table", "output").add_argument("--prefix", default="", help="such as --prefix=-033.")
+    command(audit, "cell-table reports", "warehouse-table")
     command(compact, "cell-table").add_argument("--keep-versions", type=int, default=2)
     command(snapshot, "cell-table output").add_argument("--cutoff-ms", type=int, required=True)
     command(backfill, "catalog observations warehouse-table").add_argument("--year", type=int, required=True)
     command(ingest, "lines folder").add_argument("format", choices=LINE_FORMATS)
     command(update_stations, "station-table updates quarantine", "catalog")
     command(recover, "folder station-table", "observations")
-    command(merge_feed, "archive feed quarantine", "observations summary")
+    command(merge_feed, "archive feed reports", "observations summary")
     command(query, "data", "output").add_argument("name", choices=all_plans(), metavar="NAME")
     command(list_queries)
     return parser
@@ -256,7 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. Bad options, missing inputs and strict rejections end it with a message and status 1."""
-    args = build_parser().parse_args(argv)
+    args = build_parser().parse_args(argv, Invocation())
     logging.basicConfig(format="%(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     try:

@@ -7,7 +7,10 @@ from skyledger.functions.numbers import pad_zeros, padded_integer, two_decimals
 
 STATION_ID_WIDTH = 6
 
-# A row key is a place, a bar and a date: +023.4568|-042.1012|2015-09-28.
+# The published formats. They are assembled from parts, because a place can be formatted once per station.
+#   row key         %+09.4f|%+09.4f|%04d-%02d-%02d    latitude, longitude, year, month, day
+#   station label   %s: %+09.4f|%+09.4f               name, latitude, longitude
+#   reading label   %04d-%02d-%02d: %.2f @ %s         year, month, day, temperature, station label
 PLACE_FORMAT = "%+09.4f|%+09.4f"
 PLACE_LENGTH = 19
 KEY_LENGTH = 30

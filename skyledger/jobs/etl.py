@@ -26,7 +26,7 @@ from skyledger.readings.validation import typed_readings
 from skyledger.sources import folders
 from skyledger.sources.inputs import query_observations, read_lines, read_observations
 from skyledger.sources.scratch import cached, materialize
-from skyledger.sources.table import MissingTableError, Table
+from skyledger.sources.table import MissingTableError, Table, store
 
 logger = logging.getLogger(__name__)
 
@@ -124,10 +124,8 @@ def _read_inputs(spark: SparkSession, options: EtlOptions) -> tuple[DataFrame, D
 
 def _write_reports(options: EtlOptions, lines: DataFrame, stations: DataFrame, screened: DataFrame) -> DataFrame:
     """Write down everything that will not be published, and return the rejected lines."""
-    spark = lines.sparkSession
-    line_report = Table(spark, f"{options.reports}/rejected_lines", schemas.REJECTED_LINE)
-    bad_lines = line_report.replace(rejected_lines(lines)).read()
+    bad_lines = store(rejected_lines(lines), f"{options.reports}/rejected_lines").read()
     unknown = unmatched_causes(typed_readings(screened.where(is_unmatched())), stations, bad_lines)
-    Table(spark, f"{options.reports}/unknown_stations", unknown.schema).replace(unknown)
+    store(unknown, f"{options.reports}/unknown_stations")
     quarantine_observations(screened.where(is_broken()), f"{options.reports}/rejected_rows", options.strict)
     return bad_lines

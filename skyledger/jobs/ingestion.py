@@ -10,7 +10,7 @@ from skyledger.operators.screening import accepted, rejected
 from skyledger.readings.enrichment import count_unmatched, locate
 from skyledger.readings.validation import rejected_observations, typed_readings
 from skyledger.sources.scratch import cached
-from skyledger.sources.table import Table
+from skyledger.sources.table import Table, store
 
 logger = logging.getLogger(__name__)
 
@@ -35,12 +35,10 @@ def store_screened_lines(screened: DataFrame, folder: str) -> Ingested:
 
     ``screened`` comes from ``screen_lines``, ``screen_csv_lines`` or ``screen_export_lines``, and is parsed once.
     """
-    spark = screened.sparkSession
     with cached(screened):
-        sound = accepted(screened)
         return Ingested(
-            Table(spark, f"{folder}/accepted", sound.schema).replace(sound),
-            Table(spark, f"{folder}/quarantine", schemas.REJECTED_LINE).replace(rejected(screened)),
+            store(accepted(screened), f"{folder}/accepted"),
+            store(rejected(screened).select("line", "reason"), f"{folder}/quarantine"),
         )
 
 

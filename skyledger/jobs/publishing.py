@@ -78,7 +78,7 @@ def backfill_year(table: Table, observations: DataFrame, stations: DataFrame, ye
 
 
 def publish_located_series(located_series: DataFrame, path: str) -> Table:
-    """Replace the located series at ``path``: a folder per year, with files clustered by grid cell."""
+    """Replace the located series at ``path``: a folder per year, with files sorted by grid cell."""
     clustered = located_series.withColumn("year", F.year("obs_date")).hint("rebalance", "year")
     ordered = clustered.sortWithinPartitions("year", "grid_lat", "grid_lon", "station_id", "obs_date")
     return Table(located_series.sparkSession, path, record(LOCATED_DAY, year=INT), "year").replace(ordered)

@@ -7,7 +7,7 @@ from skyledger import schemas
 from skyledger.catalog.history import PRECEDENCE, current_stations, station_versions
 from skyledger.catalog.parsing import rejected_lines
 from skyledger.schemas import BIGINT, STRING, TIMESTAMP, record
-from skyledger.sources.table import Table
+from skyledger.sources.table import Table, store
 
 # A stored station remembers the update it came from, so that an older update that arrives later cannot displace it.
 STORED_STATION = record(schemas.STATION, issued_at=TIMESTAMP, update_id=BIGINT)
@@ -34,5 +34,4 @@ def merge_updates(table: Table, updates: DataFrame, quarantine_path: str) -> Tab
 
 def write_history(stations: DataFrame, updates: DataFrame, path: str) -> Table:
     """Replace the table of station versions at ``path``."""
-    versions = station_versions(stations, updates)
-    return Table(stations.sparkSession, path, versions.schema).replace(versions)
+    return store(station_versions(stations, updates), path)

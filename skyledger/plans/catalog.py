@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger import schemas
 from skyledger.catalog import history, lookup, parsing, proximity, quoted
 from skyledger.functions.keys import station_label
 from skyledger.jobs.ingestion import store_screened_lines
@@ -10,7 +9,7 @@ from skyledger.jobs.stations import merge_updates, store_stations, write_history
 from skyledger.operators.screening import accepted
 from skyledger.plans.dataset import Dataset
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.table import Table
+from skyledger.sources.table import store
 
 
 def scan_text_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def ingest_stations_quoted(spark: SparkSession, sf_dir: str) -> DataFrame:
 def station_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the unreadable catalog lines, each with its reason."""
     unreadable = parsing.rejected_lines(Dataset(spark, sf_dir).table("station_lines"))
-    return Table(spark, scratch_folder(spark), schemas.REJECTED_LINE).replace(unreadable).read()
+    return store(unreadable, scratch_folder(spark)).read()
 
 
 def station_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:

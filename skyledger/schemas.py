@@ -27,7 +27,6 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 LINE = record(line=STRING)
-REJECTED_LINE = record(LINE, reason=STRING)
 
 STATION = record(station_id=STRING, name=STRING, lat=FLOAT, lon=FLOAT)
 STATION_UPDATE = record(update_id=BIGINT, issued_at=TIMESTAMP, line=STRING)

@@ -1,32 +1,56 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""The Spark session that the command line uses. The library itself works with any classic session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+from skyledger.sources import folders
+
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # No job adds classes to its session, and without isolation generated code is compiled once instead of twice.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
     # Readings compress to about five bytes a row, so a split of the usual 128 MB would be too much for one task.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
-    # No job adds classes to its session, and without isolation generated code is compiled once instead of twice.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression dominates the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Stored rows take up some fifteen times the space while a task sorts them.
+STORED_BYTES_PER_PARTITION = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the cluster is whichever spark-submit chose."""
-    builder = SparkSession.builder.appName("skyledger").config(map={**SETTINGS, **(overrides or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("skyledger").config(map={**STARTUP_SETTINGS, **(overrides or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_if_missing(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_if_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the ``settings`` that neither the user nor the cluster has chosen, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
+
+
+def size_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> None:
+    """Unless it was chosen, fit the number of shuffle partitions to the inputs. Spark merges those that end small."""
+    needed = sum(folders.stored_bytes(spark, path) for path in input_paths) // STORED_BYTES_PER_PARTITION
+    partitions = min(max(needed, spark.sparkContext.defaultParallelism), MAX_SHUFFLE_PARTITIONS)
+    set_if_missing(spark, {SHUFFLE_PARTITIONS: str(partitions)})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

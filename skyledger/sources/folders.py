@@ -31,6 +31,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below whatever a path or glob pattern matches."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def create_temporary(spark: SparkSession, path: str) -> None:
     """Create a folder that disappears when the application ends. A path that already exists is refused."""
     file_system, location = _resolve(spark, path)

@@ -117,6 +117,11 @@ class Table:
         return self.spark.range(0, numPartitions=1).select(*columns)
 
 
+def store(rows: DataFrame, path: str) -> Table:
+    """Create or replace an unpartitioned table that has the columns of ``rows``."""
+    return Table(rows.sparkSession, path, rows.schema).replace(rows)
+
+
 def _marking(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves the completion marker even on clusters that switch it off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.operators.upsert import upsert
-from skyledger.session import is_local
+from skyledger.session import SHUFFLE_PARTITIONS, is_local, set_if_missing
 from skyledger.sources.inputs import read_parquet
 from skyledger.sources.scratch import cached
 from skyledger.sources.table import Table
@@ -29,15 +29,6 @@ STATE_SETTINGS = {
 }
 
 
-def _missing_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings that a stream should start with and that the session leaves open."""
-    wanted = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # Spark cannot coalesce partitions that hold state, and one machine has no use for its default of 200.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming query that is ready to start, and a function that reads its current ``result``."""
@@ -49,9 +40,11 @@ class StreamJob:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``, such as "1 minute"; without one, stop after the waiting input."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        defaults = _missing_settings(self.spark)
-        for key, value in defaults.items():
-            self.spark.conf.set(key, value)
+        defaults = set_if_missing(self.spark, STATE_SETTINGS)
+        if is_local(self.spark):
+            # Spark cannot merge partitions that hold state, and one machine has no use for its default of 200.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults += set_if_missing(self.spark, {SHUFFLE_PARTITIONS: str(cores)})
         try:
             return self.writer.trigger(**trigger).start()
         finally:

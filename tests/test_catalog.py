@@ -14,9 +14,16 @@ def reasons(spark, screen, lines) -> dict[str, str | None]:
 
 
 def test_a_line_becomes_a_record_with_its_zeros_and_spaces(spark):
-    lines = [catalog_line("010010", " NORTH CAPE (AUTO) ", "+70.933", "-008.667")] * 2
-    record = ("010010", " NORTH CAPE (AUTO) ", float32(70.933), float32(-8.667))
-    assert rows_of(parsing.station_records(lines_frame(spark, lines))) == [record] * 2
+    lines = [
+        catalog_line("010010", "JAN MAYEN(NOR-NAVY)", "+70.933", "-008.667"),
+        catalog_line("999710", "LIBAVA", "+49.670", "+017.480"),
+        *[catalog_line("A1", " padded ", "1", "2")] * 2,
+    ]
+    assert rows_of(parsing.station_records(lines_frame(spark, lines))) == [
+        ("010010", "JAN MAYEN(NOR-NAVY)", float32(70.933), float32(-8.667)),
+        ("999710", "LIBAVA", float32(49.670), float32(17.480)),
+        *[("A1", " padded ", 1.0, 2.0)] * 2,
+    ]
 
 
 def test_each_bad_line_gets_the_first_reason_that_applies(spark):

@@ -40,6 +40,9 @@ def test_load_and_maintain_the_published_tables(spark, run, tmp_path):
     summary = json.loads(run(f"{ETL} --version-ms 7 --box 10 20 0.5"))
     assert (summary["warehouse_rows"], summary["unmatched_rows"], summary["max_temp"]) == (1, 1, 50.0)
 
+    findings = json.loads(run("audit --cell-table @cells --warehouse-table @rows --reports @audit"))
+    assert findings == {"key_problems": 0, "disagreements": 0}
+
     run("compact --cell-table @cells --keep-versions 1")
     run("snapshot --cell-table @cells --cutoff-ms 7 --output @past")
     places = spark.read.parquet(run("scan --cell-table @past --prefix +010. --output @places"))
@@ -64,7 +67,7 @@ def test_repair_the_catalog_and_recover_readings(spark, run, tmp_path):
 
 def test_merge_the_feed_twice(spark, run, tmp_path):
     for _ in range(2):
-        run("merge-feed --archive @archive --observations @observations --feed @feed --quarantine @bad --summary @sum")
+        run("merge-feed --archive @archive --observations @observations --feed @feed --reports @out --summary @sum")
         assert rows_of(spark.read.parquet(f"{tmp_path}/sum/v1"), "station_number", "avg_temp") == [(1, 60), (2, 50)]
 
 

@@ -113,9 +113,9 @@ def test_row_keys(spark):
 
 
 def test_labels(spark):
-    reading = ("000001", 2015, 9, 28, 23.456, "HILL TOP", 23.456789, -42.101234)
+    reading = ("000001", 2015, 9, 28, 23.456, "testStation", 23.456789, -42.101234)
     placed = with_place(frame(spark, schemas.LOCATED_READING, [reading]))
     assert placed.select(keys.station_label(), keys.reading_label()).first() == (
-        "HILL TOP: +023.4568|-042.1012",
-        "2015-09-28: 23.46 @ HILL TOP: +023.4568|-042.1012",
+        "testStation: +023.4568|-042.1012",
+        "2015-09-28: 23.46 @ testStation: +023.4568|-042.1012",
     )

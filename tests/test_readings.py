@@ -41,9 +41,9 @@ def test_box_extremes_are_widened_floats_and_null_for_an_empty_box(spark):
 
 
 def test_warehouse_rows_hold_the_temperature_as_it_was_written(spark):
-    located = frame(spark, schemas.LOCATED_READING, [("000001", 2015, 9, 28, 23.456, "HILL TOP", 1.0, 2.0)])
+    located = frame(spark, schemas.LOCATED_READING, [("000001", 2015, 9, 28, 23.456, "testStation", 1.0, 2.0)])
     row = warehouse.to_warehouse_rows(located).first().asDict()
-    assert row == {"stationName": "HILL TOP", "year": 2015, "month": 9, "day": 28, "meanTemp": 23.456}
+    assert row == {"stationName": "testStation", "year": 2015, "month": 9, "day": 28, "meanTemp": 23.456}
 
 
 def test_a_reading_gets_the_line_in_service_on_its_date(spark):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger import schemas
+from skyledger import schemas, session
 from skyledger.operators.upsert import upsert
 from skyledger.sources import folders, inputs
 from skyledger.sources.scratch import materialize
@@ -73,6 +73,18 @@ def test_an_upsert_that_stopped_in_the_middle_of_a_swap_loses_nothing(spark, tmp
     assert rows_of(table.read()) == [(1, 1), (2, 2), (3, 1)]
 
 
+def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 10)
+    (tmp_path / "input").write_bytes(bytes(50_000))
+    own = spark.newSession()
+    session.size_shuffles(own, [str(tmp_path)])
+    assert own.conf.get(session.SHUFFLE_PARTITIONS) == "8"
+
+    own.conf.unset(session.SHUFFLE_PARTITIONS)
+    session.size_shuffles(own, [str(tmp_path), str(tmp_path / "absent")])
+    assert own.conf.get(session.SHUFFLE_PARTITIONS) == "5000"
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared is None:
