@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_number, value_text
-from skyledger.functions.keys import WELL_FORMED_KEY, YEAR_AS_MONTH_KEY, place_text, row_key
+from skyledger.cells.versions import CELL_ID
+from skyledger.functions.keys import key_fault, place_text, row_key
 from skyledger.operators.joins import lookup_join, measured
 from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import DATE_PARTS
@@ -19,9 +20,8 @@ def key_problems(cells: DataFrame) -> DataFrame:
         F.bool_and(NAME_CELL.matches() | TEMP_CELL.matches()).alias("all_known"),
         F.max("ts_ms").alias("newest_ts_ms"),
     )
-    key = F.col("row_key")
     problems = F.array(
-        F.when(~key.rlike(WELL_FORMED_KEY), F.when(key.rlike(YEAR_AS_MONTH_KEY), "year_as_month").otherwise("bad_key")),
+        key_fault(),
         F.when(F.col("name").isNull(), "missing_name").when(value_text("name.value").isNull(), "bad_name"),
         F.when(F.col("temp").isNull(), "missing_temp").when(value_number("temp.value").isNull(), "bad_temp"),
         F.when(~F.col("all_known"), "unknown_column"),
@@ -67,6 +67,26 @@ def monthly_totals(records: DataFrame, warehouse: DataFrame, version_ms: int) ->
     )
 
 
+def load_conflicts(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The live cells of ``stored`` that the cells of ``load`` contradict, with the ``effect`` of publishing it.
+
+    The load either ``overwrites`` the stored value, or is ``hidden`` by it because the stored version is greater, as
+    it is after a write from a clock that ran ahead. The two sides are stacked, so versions are never paired up.
+    """
+    version = F.struct("ts_ms", "value")
+    stacked = stored.select(*CELL_ID, version.alias("old")).unionByName(
+        load.select(*CELL_ID, version.alias("new")), allowMissingColumns=True
+    )
+    both = stacked.groupBy(*CELL_ID).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return both.where(F.col("old.value") != F.col("new.value")).select(
+        *CELL_ID,
+        F.when(F.col("new") > F.col("old"), "overwrites").otherwise("hidden").alias("effect"),
+        F.col("old.ts_ms").alias("stored_ts_ms"),
+        value_text("old.value").alias("stored_text"),
+        value_text("new.value").alias("new_text"),
+    )
+
+
 def key_collisions(located: DataFrame) -> DataFrame:
     """The row keys that several readings would write to, by ``kind``: shared_place, conflict or repeat."""
     # Counting distinct values is costly and most keys are unique, so a cheap count of hashes picks the suspects.

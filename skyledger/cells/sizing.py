@@ -60,9 +60,7 @@ def key_splits(readings: DataFrame, stations: DataFrame, ranges: int = 32) -> Da
 def hot_places(cells: DataFrame, share: float = 0.01) -> DataFrame:
     """The places that took at least ``share`` of all writes, replays included.
 
-    A frequent-items summary of bounded size is sure to name them, among others; a second pass counts those exactly.
+    The counts are exact. Files are sorted by key, so a task meets few places and sends one number for each.
     """
-    writes = cells.select(key_place().alias("place"))
-    (candidates,) = writes.freqItems(["place"], share).first()
-    counted = writes.where(F.col("place").isin(candidates)).groupBy("place").agg(F.count("*").alias("writes"))
-    return counted.where(F.col("writes") / max(cells.count(), 1) >= share)
+    counts = cells.groupBy(key_place().alias("place")).agg(F.count("*").alias("writes"))
+    return counts.where(F.col("writes") / counts.agg(F.sum("writes")).scalar() >= share)

@@ -18,7 +18,7 @@ from skyledger.catalog.quoted import screen_csv_lines
 from skyledger.cells.audit import disagreements, key_problems
 from skyledger.cells.layout import to_records
 from skyledger.cells.scans import extremes_by_place
-from skyledger.climate.series import daily_means
+from skyledger.climate.months import station_months
 from skyledger.functions.geo import DEFAULT_BOX, Box
 from skyledger.jobs import archive, ingestion, publishing, stations
 from skyledger.jobs.etl import EtlOptions, run_etl
@@ -130,6 +130,11 @@ def compact(args: Invocation) -> None:
     publishing.compact_cells(args.open_cell_table(), args.keep_versions)
 
 
+def repair(args: Invocation) -> None:
+    """Mend decimal commas in the cell table, and move cells with hopeless keys to a quarantine."""
+    publishing.repair_cells(args.open_cell_table(), args.quarantine)
+
+
 def snapshot(args: Invocation) -> None:
     """Write the cell table as it stood at a past moment to a new table."""
     publishing.snapshot_cells(args.open_cell_table().read(), args.cutoff_ms, args.output)
@@ -168,7 +173,7 @@ def recover(args: Invocation) -> None:
     """Replay parked readings against the station table. --observations starts the store if it does not exist."""
     readings = ReadingStore(args.spark, args.folder)
     lookup = stations.station_table(args.spark, args.station_table).read()
-    if args.observations and not readings.located.exists():
+    if args.observations and not readings.exists():
         readings.load(typed_readings(args.read_observations()), lookup)
     print(json.dumps({"recovered": readings.replay(lookup).count(), "parked": readings.parked.read().count()}))
 
@@ -235,7 +240,7 @@ def _stream_job(args: Invocation) -> StreamJob:
         case "map":
             return conditions.daily_map(feed, args.read_lookup(), args.folder)
         case "alerts":
-            return conditions.record_alerts(feed, daily_means(args.read_observations()), args.folder)
+            return conditions.record_alerts(feed, station_months(args.read_observations()), args.folder)
         case "route":
             return monitoring.route_by_delay(feed, args.folder)
         case _:
@@ -271,6 +276,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(scan, "cell-table", "output").add_argument("--prefix", default="", help="such as --prefix=-033.")
     command(audit, "cell-table reports", "warehouse-table")
     command(compact, "cell-table").add_argument("--keep-versions", type=int, default=2)
+    command(repair, "cell-table quarantine")
     command(snapshot, "cell-table output").add_argument("--cutoff-ms", type=int, required=True)
     command(backfill, "catalog observations warehouse-table").add_argument("--year", type=int, required=True)
     command(ingest, "lines folder").add_argument("format", choices=LINE_FORMATS)

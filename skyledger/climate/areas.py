@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.climate.series import packed_months, unpacked_days
-from skyledger.climate.summaries import full_months, temp_statistics
+from skyledger.climate.months import full_months, month_start, unpacked_days
+from skyledger.climate.summaries import temp_statistics
 from skyledger.functions.geo import DEFAULT_BOX, Box, on_globe
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.joins import lookup_join
@@ -17,10 +17,10 @@ NEARNESS = ("distance_m", "station_id")
 
 
 def box_daily_temps(
-    series: DataFrame, stations: DataFrame, box: Box = DEFAULT_BOX, average_days: int = 30
+    months: DataFrame, stations: DataFrame, box: Box = DEFAULT_BOX, average_days: int = 30
 ) -> DataFrame:
     """Every date from the first to the last reading in ``box``, with a moving average in which dates weigh alike."""
-    inside = series.join(stations.where(on_globe() & box.contains()), "station_id", "left_semi")
+    inside = unpacked_days(months.join(stations.where(on_globe() & box.contains()), "station_id", "left_semi"))
     measured = materialize(inside.groupBy("obs_date").agg(F.count("*").alias("stations"), *temp_statistics()))
 
     calendar = measured.select(F.explode(F.sequence(F.min("obs_date"), F.max("obs_date"))).alias("obs_date"))
@@ -31,7 +31,7 @@ def box_daily_temps(
 
 
 def interpolate_at_centers(
-    series: DataFrame, stations: DataFrame, areas: DataFrame, count: int = 4, radius_m: int = 150_000
+    months: DataFrame, stations: DataFrame, areas: DataFrame, count: int = 4, radius_m: int = 150_000
 ) -> DataFrame:
     """Estimate each day's temperature at the areas' centres by inverse squared distance.
 
@@ -42,7 +42,7 @@ def interpolate_at_centers(
     centers = areas.where(on_globe(*center)).groupBy(*center).agg(F.min("area_id").alias("center_id"))
     positions = stations.where(on_globe()).select("station_id", "lat", "lon")
     nearby = materialize(points_near_centers(positions, centers, radius_m).select("center_id", *NEARNESS))
-    offered_days = unpacked_days(_months_in_contention(series, nearby, count))
+    offered_days = unpacked_days(_months_in_contention(months, nearby, count))
     taken = first_per_key(offered_days, ["center_id", "obs_date"], NEARNESS, count)
 
     weight = F.pow(F.greatest("distance_m", F.lit(CLOSEST_M)), -2)
@@ -55,21 +55,21 @@ def interpolate_at_centers(
     return targets.join(estimates, "center_id").drop("center_id")
 
 
-def _months_in_contention(series: DataFrame, nearby: DataFrame, count: int) -> DataFrame:
-    """Each centre's packed station-months that may be among its ``count`` nearest on some day.
+def _months_in_contention(months: DataFrame, nearby: DataFrame, count: int) -> DataFrame:
+    """Each centre's station-months that may be among its ``count`` nearest on some day.
 
     Where that many stations have a complete month, no station beyond them can be needed in that month. This rules
     out most of a dense network before single days are ranked.
     """
-    months = materialize(packed_months(series).join(nearby, "station_id", "left_semi"))
-    offers, center_month = lookup_join(months, nearby, ["station_id"]), ["center_id", "year", "month"]
-    is_complete = F.col("days") == F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    in_reach = materialize(months.drop("total").join(nearby.select("station_id").distinct(), "station_id"))
+    offers, center_month = lookup_join(in_reach, nearby, ["station_id"]), ["center_id", "year", "month"]
+    is_complete = F.col("days") == F.dayofmonth(F.last_day(month_start()))
     sufficient = first_per_key(offers.where(is_complete), center_month, NEARNESS, count).where(F.col("rank") == count)
     horizons = materialize(sufficient.select(*center_month, F.struct(*NEARNESS).alias("horizon")))
     return lookup_join(offers, horizons, center_month, "left_anti", F.struct(*NEARNESS) > F.col("horizon"))
 
 
-def blended_months(series: DataFrame, stations: DataFrame, areas: DataFrame, passes: int = 10) -> DataFrame:
+def blended_months(months: DataFrame, stations: DataFrame, areas: DataFrame, passes: int = 10) -> DataFrame:
     """One monthly series per area that does not jump when a warmer or colder station opens or closes.
 
     Each full station-month is modelled as the area's level in that month plus the station's offset, and the two are
@@ -77,7 +77,7 @@ def blended_months(series: DataFrame, stations: DataFrame, areas: DataFrame, pas
     """
     month_number = (F.col("year") * 12 + F.col("month") - 1).alias("month_number")
     history = F.collect_list(F.struct(month_number, "avg_temp")).alias("history")
-    histories = full_months(series).groupBy("station_id").agg(history).join(stations, "station_id")
+    histories = full_months(months).groupBy("station_id").agg(history).join(stations, "station_id")
     members = materialize(points_in_areas(histories, areas).select("area_id", "history"))
 
     # A pass sends each area's levels, one row bounded by the calendar, to its stations.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.climate.series import by_date, mean_temps
-from skyledger.climate.summaries import percentile_position
+from skyledger.climate.summaries import days_with_normals
 from skyledger.functions.numbers import exceeds
 
 
@@ -56,18 +56,10 @@ def broken_records(series: DataFrame, history_days: int = 365) -> DataFrame:
     return established.select("station_id", "obs_date", "kind", "mean_temp", *broken)
 
 
-def temperature_spells(series: DataFrame, least_days: int = 3) -> DataFrame:
+def temperature_spells(months: DataFrame, least_days: int = 3) -> DataFrame:
     """Runs of consecutive days all above the 90th, or all below the 10th, percentile of their station and month."""
-    month = Window.partitionBy("station_id", "month").orderBy("mean_temp")
-    standing = {
-        "colder_days": F.rank().over(month) - 1,
-        "days_no_warmer": F.count("*").over(month.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-        "days": F.count("*").over(month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    }
-    ranked = mean_temps(series).withColumn("month", F.month("obs_date")).withColumns(standing)
-    is_warm = F.col("colder_days") >= percentile_position(F.col("days"), 90)
-    is_cold = F.col("days_no_warmer") < percentile_position(F.col("days"), 10)
-    unusual = ranked.withColumn("kind", F.when(is_warm, "warm").when(is_cold, "cold")).dropna(subset="kind")
+    kind = F.when(F.col("mean_temp") > F.col("p90"), "warm").when(F.col("mean_temp") < F.col("p10"), "cold")
+    unusual = days_with_normals(months).withColumn("kind", kind).dropna(subset="kind")
 
     mildness = F.when(F.col("kind") == "warm", -F.col("mean_temp")).otherwise(F.col("mean_temp"))
     peak = F.min(F.struct(mildness, "obs_date", "mean_temp"))

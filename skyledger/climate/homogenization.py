@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.climate.series import mean_temps
-from skyledger.climate.summaries import full_months
+from skyledger.climate.months import full_months, month_start, unpacked_days
 from skyledger.functions.geo import on_globe
 from skyledger.functions.numbers import sorted_median
 from skyledger.operators.joins import lookup_join
@@ -37,9 +36,9 @@ class StepCriteria:
     passes: int = 3
 
 
-def find_steps(series: DataFrame, stations: DataFrame, criteria: StepCriteria = StepCriteria()) -> DataFrame:
+def find_steps(months: DataFrame, stations: DataFrame, criteria: StepCriteria = StepCriteria()) -> DataFrame:
     """One row per step: ``step_date``, the first of the month it shows in, its size in degrees and its t-score."""
-    segmented = _relative_series(series, stations, criteria).withColumn("cut", F.lit(None).cast(_CUT))
+    segmented = _relative_series(months, stations, criteria).withColumn("cut", F.lit(None).cast(_CUT))
     for _ in range(criteria.passes):
         segmented = _cut_segments(segmented, criteria)
     levels = segmented.groupBy("station_id", "cut").agg(F.avg("difference").alias("level"))
@@ -47,20 +46,20 @@ def find_steps(series: DataFrame, stations: DataFrame, criteria: StepCriteria =
     return levels.select("station_id", "cut.step_date", step.alias("step"), "cut.score").dropna(subset="step_date")
 
 
-def _relative_series(series: DataFrame, stations: DataFrame, criteria: StepCriteria) -> DataFrame:
+def _relative_series(months: DataFrame, stations: DataFrame, criteria: StepCriteria) -> DataFrame:
     """Each station's monthly ``difference`` from its neighbours, without the seasonal cycle of that difference."""
-    months = materialize(full_months(series))
-    lasting = months.groupBy("station_id").count().where(F.col("count") >= criteria.least_record_months)
+    means = materialize(full_months(months))
+    lasting = means.groupBy("station_id").count().where(F.col("count") >= criteria.least_record_months)
     points = lasting.join(stations.where(on_globe()), "station_id")
     pairs = nearest_neighbours(points, "station_id", criteria.neighbours, max_distance_m=criteria.radius_m)
 
-    theirs = months.withColumnsRenamed({"station_id": "neighbour_id", "avg_temp": "theirs"})
-    shared = lookup_join(lookup_join(months, pairs, ["station_id"]), theirs, ["neighbour_id", "year", "month"])
+    theirs = means.withColumnsRenamed({"station_id": "neighbour_id", "avg_temp": "theirs"})
+    shared = lookup_join(means.join(pairs, "station_id"), theirs, ["neighbour_id", "year", "month"])
     raw, all_years = F.col("avg_temp") - F.col("theirs"), Window.partitionBy("station_id", "neighbour_id", "month")
     # A calendar month that a pair shares only once cannot be told apart from its season.
     paired = shared.withColumn("difference", F.when(F.count("*").over(all_years) > 1, raw - F.avg(raw).over(all_years)))
 
-    monthly = paired.groupBy("station_id", F.make_date("year", "month", F.lit(1)).alias("month_start")).agg(
+    monthly = paired.groupBy("station_id", month_start().alias("month_start")).agg(
         F.sort_array(F.collect_list("difference")).alias("differences")
     )
     median = sorted_median(F.col("differences")).alias("difference")
@@ -96,7 +95,7 @@ def _cut_segments(relative: DataFrame, criteria: StepCriteria) -> DataFrame:
     return summed.withColumn("clearest", clearest).withColumn("cut", cut).select(*relative.columns)
 
 
-def remove_steps(series: DataFrame, steps: DataFrame) -> DataFrame:
+def remove_steps(months: DataFrame, steps: DataFrame) -> DataFrame:
     """Shift every reading by the sum of its station's later steps, so that it matches today's site and sensor."""
     in_order = Window.partitionBy("station_id").orderBy("step_date")
     segments = steps.select(
@@ -105,8 +104,8 @@ def remove_steps(series: DataFrame, steps: DataFrame) -> DataFrame:
         F.col("step_date").alias("until"),
         F.sum("step").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("adjustment"),
     )
-    day = F.col("obs_date")
-    in_segment = (F.col("since").isNull() | (day >= F.col("since"))) & (day < F.col("until"))
-    matched = lookup_join(mean_temps(series), materialize(segments), ["station_id"], "left", in_segment)
-    adjusted = matched.drop("since", "until").fillna(0.0, ["adjustment"])
-    return adjusted.withColumn("adjusted_temp", F.col("mean_temp") + F.col("adjustment"))
+    in_segment = (F.col("since").isNull() | (month_start() >= F.col("since"))) & (month_start() < F.col("until"))
+    matched = lookup_join(months, materialize(segments), ["station_id"], "left", in_segment)
+    days = unpacked_days(matched.fillna(0.0, ["adjustment"]))
+    adjusted_temp = (F.col("mean_temp") + F.col("adjustment")).alias("adjusted_temp")
+    return days.select("station_id", "obs_date", "mean_temp", "adjustment", adjusted_temp)

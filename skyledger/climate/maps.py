@@ -1,10 +1,10 @@
 """Temperatures across the globe: on grids, by latitude, and as a single index."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import mapped_stations
-from skyledger.climate.series import mean_temps, station_months
+from skyledger.climate.months import pooled_mean, unpacked_days, with_normal
 from skyledger.functions.dates import month_label
 from skyledger.functions.geo import wrap_longitude
 from skyledger.functions.numbers import floor_to
@@ -19,7 +19,7 @@ def _on_grid(per_station: DataFrame, stations: DataFrame) -> DataFrame:
     return per_station.join(mapped_stations(stations).select("station_id", "grid_lat", "grid_lon"), "station_id")
 
 
-def grid_time_rollup(series: DataFrame, stations: DataFrame) -> DataFrame:
+def grid_time_rollup(months: DataFrame, stations: DataFrame) -> DataFrame:
     """Statistics for cells of 1 and 10 degrees and the whole globe (360), each by month, by year and overall.
 
     Time is rolled up first, per station. A station then has one row in each group, so counting rows counts stations.
@@ -27,7 +27,8 @@ def grid_time_rollup(series: DataFrame, stations: DataFrame) -> DataFrame:
     extremes = [F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp")]
     periods = F.array(month_label(F.col("year"), F.col("month")), F.col("year").cast("string"), F.lit("all"))
     station_periods = (
-        station_months(series, F.min("mean_temp").alias("min_temp"), F.max("mean_temp").alias("max_temp"))
+        months.withColumns({"min_temp": F.array_min("temps"), "max_temp": F.array_max("temps")})
+        .repartition("station_id")
         .withColumn("period", F.explode(periods))
         .groupBy("station_id", "period")
         .agg(F.sum("days").alias("days"), F.sum("total").alias("total"), *extremes)
@@ -46,21 +47,21 @@ def grid_time_rollup(series: DataFrame, stations: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("stations"),
             F.sum("days").alias("station_days"),
-            (F.sum("total") / F.sum("days")).alias("avg_temp"),
+            pooled_mean().alias("avg_temp"),
             *extremes,
         )
     )
 
 
-def filled_monthly_maps(series: DataFrame, stations: DataFrame, rings: int = 5) -> DataFrame:
+def filled_monthly_maps(months: DataFrame, stations: DataFrame, rings: int = 5) -> DataFrame:
     """Monthly means per one-degree cell, spread outward into empty cells ring by ring.
 
     An empty cell takes the mean of its filled side neighbours, across the date line but not across the poles.
     ``fill_round`` is the ring that filled it, and 0 for a measured cell.
     """
     cell = ["year", "month", "grid_lat", "grid_lon"]
-    measured = _on_grid(station_months(series), stations).groupBy(*cell)
-    filled = measured.agg((F.sum("total") / F.sum("days")).alias("temp"), F.lit(0).alias("fill_round"))
+    measured = _on_grid(months, stations).groupBy(*cell)
+    filled = measured.agg(pooled_mean().alias("temp"), F.lit(0).alias("fill_round"))
 
     stay, *sides = [
         F.struct(F.lit(north).alias("north"), F.lit(east).alias("east"))
@@ -84,16 +85,12 @@ def filled_monthly_maps(series: DataFrame, stations: DataFrame, rings: int = 5)
     return filled
 
 
-def global_anomaly_index(series: DataFrame, stations: DataFrame, least_years: int = 3, cell_size: int = 5) -> DataFrame:
+def global_anomaly_index(months: DataFrame, stations: DataFrame, least_years: int = 3, cell_size: int = 5) -> DataFrame:
     """A monthly global anomaly in which regions count by their area, not by their number of stations.
 
     A station takes part in a calendar month that it has reported in at least ``least_years`` years.
     """
-    all_years = Window.partitionBy("station_id", "month")
-    normal = F.sum("total").over(all_years) / F.sum("days").over(all_years)
-    departures = station_months(series).withColumns(
-        {"anomaly": F.col("total") / F.col("days") - normal, "years": F.count("*").over(all_years)}
-    )
+    departures = with_normal(months).withColumn("anomaly", F.col("total") / F.col("days") - F.col("normal"))
     corner = [floor_to(F.col("grid_lat"), cell_size).alias("south"), floor_to(F.col("grid_lon"), cell_size)]
     cells = (
         _on_grid(departures.where(F.col("years") >= least_years), stations)
@@ -108,10 +105,10 @@ def global_anomaly_index(series: DataFrame, stations: DataFrame, least_years: in
     )
 
 
-def hottest_and_coldest(series: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
+def hottest_and_coldest(months: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
     """Each day's ``count`` hottest and coldest stations on the globe; ties go to the smaller id."""
     mapped = mapped_stations(stations)
-    days = mean_temps(series).join(mapped, "station_id", "left_semi")
+    days = unpacked_days(months.join(mapped.select("station_id"), "station_id"))
     hottest, coldest = (
         first_per_key(days, ["obs_date"], [order, "station_id"], count, "temp_rank").withColumn("kind", F.lit(kind))
         for kind, order in (("hottest", F.desc("mean_temp")), ("coldest", F.asc("mean_temp")))

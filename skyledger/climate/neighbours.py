@@ -4,10 +4,10 @@ A station's month travels as one row with a slot per day. Joins then move a thir
 would, and two stations' days line up by position.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.climate.series import packed_months, slot_date
+from skyledger.climate.months import month_start, with_normal
 from skyledger.climate.summaries import LEAST_SPREAD
 from skyledger.functions.evaluation import once
 from skyledger.functions.geo import on_globe
@@ -17,13 +17,6 @@ from skyledger.operators.nearest import nearest_neighbours
 from skyledger.sources.scratch import materialize
 
 
-def _months_with_normals(series: DataFrame) -> DataFrame:
-    """The packed months, each with the station's ``normal`` for that calendar month."""
-    all_years = Window.partitionBy("station_id", "month")
-    normal = F.sum("total").over(all_years) / F.sum("days").over(all_years)
-    return materialize(packed_months(series).withColumn("normal", normal).drop("total"))
-
-
 def _as_neighbour(months: DataFrame) -> DataFrame:
     theirs = F.struct("temps", "normal").alias("theirs")
     return months.select(F.col("station_id").alias("neighbour_id"), "year", "month", theirs)
@@ -34,7 +27,7 @@ def _anomaly_in_slot(month: Column) -> Column:
 
 
 def disagreeing_readings(
-    series: DataFrame,
+    months: DataFrame,
     stations: DataFrame,
     count: int = 5,
     radius_m: int = 300_000,
@@ -46,7 +39,7 @@ def disagreeing_readings(
     The neighbours are the ``count`` nearest stations within ``radius_m`` that reported in the same year. A reading
     is tested if at least ``least_neighbours`` of them reported on its date.
     """
-    months = _months_with_normals(series)
+    months = materialize(with_normal(months))
     active = months.select("station_id", "year").distinct().join(stations.where(on_globe()), "station_id")
     pairs = nearest_neighbours(active, "station_id", count, ["year"], radius_m)
     surroundings = (
@@ -64,7 +57,7 @@ def disagreeing_readings(
     farthest = F.greatest(F.lit(0.0), *[F.abs(own - anomaly) for anomaly in theirs])
     suspects = days.where(farthest > tolerance - 1).select(
         "station_id",
-        slot_date().alias("obs_date"),
+        F.date_add(month_start(), "slot").alias("obs_date"),
         "mean_temp",
         own.alias("own"),
         once(F.sort_array(F.array(*theirs))).alias("ranked"),
@@ -76,17 +69,17 @@ def disagreeing_readings(
 
 
 def neighbour_correlations(
-    series: DataFrame, stations: DataFrame, count: int = 5, least_days: int = 365, least_shared_days: int = 30
+    months: DataFrame, stations: DataFrame, count: int = 5, least_days: int = 365, least_shared_days: int = 30
 ) -> DataFrame:
     """How closely the anomalies of each long-running station follow those of its nearest long-running neighbours.
 
     ``correlation`` is null if the two share too few days, or if either does not vary on them.
     """
-    months = _months_with_normals(series)
+    months = materialize(with_normal(months))
     lasting = months.groupBy("station_id").agg(F.sum("days").alias("days")).where(F.col("days") >= least_days)
     pairs = nearest_neighbours(lasting.join(stations.where(on_globe()), "station_id"), "station_id", count)
 
-    own_months = lookup_join(months, pairs, ["station_id"])
+    own_months = months.join(pairs, "station_id")
     both = lookup_join(own_months, _as_neighbour(months), ["neighbour_id", "year", "month"], "left")
     days = both.select("*", F.posexplode("temps").alias("slot", "mean_temp"))
     ours, theirs = F.col("mean_temp") - F.col("normal"), _anomaly_in_slot(F.col("theirs"))

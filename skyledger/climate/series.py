@@ -4,33 +4,13 @@ In the archive a single station number may hold a third of all rows. In the seri
 of the supported years, so everything built on the series may work on one station at a time.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.catalog.lookup import mapped_stations
-from skyledger.functions.dates import is_real_date, real_date, year_and_month
-from skyledger.functions.keys import station_id
+from skyledger.climate.months import station_months, unpacked_days
+from skyledger.climate.validity import is_plausible, valid_observations
 from skyledger.readings.validation import with_station_id
 
-PLAUSIBLE_RANGE_F = (-150, 150)
-
-
-def is_plausible(temp: Column) -> Column:
-    """False for NaN and for marks of missing values such as 9999.9; null for null."""
-    return temp.between(*PLAUSIBLE_RANGE_F)
-
-
-def is_valid() -> Column:
-    """Whether an observation has a station, a real date and a plausible mean temperature; never null."""
-    temp = F.col("mean_temp")
-    return F.col("station_number").isNotNull() & temp.isNotNull() & is_plausible(temp) & is_real_date()
-
-
-def valid_observations(observations: DataFrame) -> DataFrame:
-    """The valid observations, with their ``station_id`` and ``obs_date``."""
-    derived = {"station_id": station_id(F.col("station_number")), "obs_date": real_date()}
-    return observations.where(is_valid()).withColumns(derived)
-
 
 def daily_series(observations: DataFrame) -> DataFrame:
     """One row per station and date, taken whole from the valid row with the greatest mean, maximum and minimum.
@@ -56,52 +36,19 @@ def daily_series(observations: DataFrame) -> DataFrame:
 def daily_means(observations: DataFrame) -> DataFrame:
     """The ``mean_temps`` of the ``daily_series``, at a fraction of its cost and already partitioned by station.
 
-    Observations are folded into one row per station and month before anything is shuffled, and are unfolded only
-    where their station's other months are. Windows and groups within a station then need no further shuffle.
+    Only station-months are shuffled, and they are unpacked where their station's other months are. Windows and
+    groups within a station then need no further shuffle.
     """
-    month = [F.col(part).cast("int").alias(part) for part in ("year", "month")]
-    packed = observations.where(is_valid()).groupBy("station_number", *month).agg(_day_slots(F.col("day")))
-    in_order = with_station_id(packed).repartition("station_id").sortWithinPartitions("station_id", "year", "month")
+    months = station_months(observations).select("station_id", "year", "month", "temps")
+    in_order = months.repartition("station_id").sortWithinPartitions("station_id", "year", "month")
     return mean_temps(unpacked_days(in_order))
 
 
-def _day_slots(day: Column) -> Column:
-    """An aggregate over one month: ``temps``, with each day's greatest ``mean_temp`` or null in 31 slots."""
-    return F.array(*[F.max(F.when(day == number, F.col("mean_temp"))) for number in range(1, 32)]).alias("temps")
-
-
-def slot_date() -> Column:
-    """The date of the position ``slot`` in the ``temps`` of a ``year`` and ``month``."""
-    return F.date_add(F.make_date("year", "month", F.lit(1)), "slot")
-
-
-def station_months(series: DataFrame, *further: Column) -> DataFrame:
-    """Per station and month: its ``days``, their ``total`` of ``mean_temp``, and any ``further`` aggregates."""
-    totals = [F.count("*").alias("days"), F.sum("mean_temp").alias("total")]
-    return series.groupBy("station_id", *year_and_month()).agg(*totals, *further)
-
-
-def packed_months(series: DataFrame) -> DataFrame:
-    """``station_months`` that carry their readings along in ``temps``, one slot per day."""
-    return station_months(series, _day_slots(F.dayofmonth("obs_date")))
-
-
-def unpacked_days(months: DataFrame) -> DataFrame:
-    """One row with ``obs_date`` and ``mean_temp`` for every filled slot of ``temps``."""
-    slots = months.select("*", F.posexplode("temps").alias("slot", "mean_temp")).dropna(subset="mean_temp")
-    return slots.withColumn("obs_date", slot_date()).drop("temps", "slot")
-
-
 def mean_temps(series: DataFrame) -> DataFrame:
     """The three columns of the series that most analyses need."""
     return series.select("station_id", "obs_date", "mean_temp")
 
 
-def located_series(series: DataFrame, stations: DataFrame) -> DataFrame:
-    """The series of the stations on the globe, with name, position and grid cell."""
-    return mean_temps(series).join(mapped_stations(stations), "station_id")
-
-
 def by_date() -> WindowSpec:
     """One station's series in the order of time."""
     return Window.partitionBy("station_id").orderBy("obs_date")
@@ -138,9 +85,10 @@ def fill_short_gaps(series: DataFrame, longest_gap: int = 3) -> DataFrame:
     )
 
 
-def coverage(series: DataFrame, stations: DataFrame) -> DataFrame:
+def coverage(months: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's period of record and the share of it with readings, for stations in either input."""
-    records = series.groupBy("station_id").agg(
+    days = unpacked_days(months)
+    records = days.groupBy("station_id").agg(
         F.count("*").alias("days"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
     )
     completeness = F.col("days") / (F.datediff("last_date", "first_date") + 1)

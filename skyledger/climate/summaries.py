@@ -1,16 +1,15 @@
 """What is usual at a station, and how its days and years depart from that."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.climate.series import mean_temps, station_months
+from skyledger.climate.months import full_months, pooled_mean, unpacked_days
 from skyledger.functions.dates import year_and_month
 from skyledger.functions.evaluation import once
 from skyledger.functions.numbers import sorted_median
 
 FREEZING_F = 32
-# A month with fewer readings than this is too incomplete to be compared with other months.
-FULL_MONTH_DAYS = 20
+PERCENTILES = (10, 50, 90)
 # A spread below this is rounding noise, and nothing is divided by it.
 LEAST_SPREAD = 1e-6
 
@@ -35,56 +34,51 @@ def monthly_summary(series: DataFrame, base_temp: float = 65.0) -> DataFrame:
     )
 
 
-def full_months(series: DataFrame) -> DataFrame:
-    """The ``avg_temp`` of each station-month that has enough readings to stand for the month."""
-    months = station_months(series).where(F.col("days") >= FULL_MONTH_DAYS)
-    return months.select("station_id", "year", "month", (F.col("total") / F.col("days")).alias("avg_temp"))
+def normals(months: DataFrame) -> DataFrame:
+    """Mean, spread and exact percentiles per station and calendar month, pooling all years."""
+    return _normals_with_history(months).drop("history")
 
 
-def percentile_position(days: Column, percent: int) -> Column:
-    """Where a percentile stands among ``days`` ascending values, counting from 1."""
-    return F.ceil(days * percent / 100).cast("int")
+def days_with_normals(months: DataFrame) -> DataFrame:
+    """Every day beside the ``normals`` of its station and calendar month, partitioned by station."""
+    return unpacked_days(_normals_with_history(months).select("*", F.inline("history")).drop("history"))
 
 
-def normals(series: DataFrame) -> DataFrame:
-    """Mean, spread and exact percentiles per station and calendar month, pooling all years.
-
-    A group is at most 31 days of each supported year, few enough to sort as one array.
-    """
-    pooled = series.groupBy("station_id", F.month("obs_date").alias("month")).agg(
-        F.count("*").alias("days"),
-        F.size(F.collect_set(F.year("obs_date"))).alias("years"),
-        F.avg("mean_temp").alias("avg_temp"),
-        F.stddev_samp("mean_temp").alias("sd_temp"),
-        F.sort_array(F.collect_list("mean_temp")).alias("temps"),
+def _normals_with_history(months: DataFrame) -> DataFrame:
+    """The normals, each with the ``history`` that it sums up: at most one month of every supported year."""
+    by_station = months.repartition("station_id")
+    pooled = by_station.groupBy("station_id", "month").agg(
+        F.sum("days").alias("days"),
+        F.count("*").cast("int").alias("years"),
+        pooled_mean().alias("avg_temp"),
+        F.collect_list(F.struct("year", "temps")).alias("history"),
     )
-    all_equal = (F.col("days") > 1) & (F.element_at("temps", 1) == F.element_at("temps", -1))
-    percentiles = {f"p{rank}": F.element_at("temps", percentile_position(F.col("days"), rank)) for rank in (10, 50, 90)}
-    sd_temp = F.when(all_equal, 0.0).otherwise(F.col("sd_temp"))
-    return pooled.withColumns({"sd_temp": sd_temp, **percentiles}).drop("temps")
+    listed = pooled.withColumn("values", F.array_compact(F.flatten("history.temps")))
+    ranked = listed.withColumn("ascending", F.sort_array("values"))
 
+    days = F.col("days")
+    squares = F.aggregate("values", F.lit(0.0), lambda so_far, temp: so_far + F.pow(temp - F.col("avg_temp"), 2))
+    varies = F.array_min("values") < F.array_max("values")
+    sd_temp = F.when(varies, F.sqrt(squares / (days - 1))).when(days > 1, 0.0)
+    percentiles = {f"p{rank}": F.element_at("ascending", F.ceil(days * rank / 100).cast("int")) for rank in PERCENTILES}
+    return ranked.withColumns({"sd_temp": sd_temp, **percentiles}).drop("values", "ascending")
 
-def anomalies(series: DataFrame) -> DataFrame:
+
+def anomalies(months: DataFrame) -> DataFrame:
     """Each reading's departure from its station's normal for the calendar month, in degrees and as a z-score."""
-    month = Window.partitionBy("station_id", "month")
-    days = mean_temps(series).withColumn("month", F.month("obs_date"))
-    departures = days.withColumns(
-        {
-            "anomaly": F.col("mean_temp") - F.avg("mean_temp").over(month),
-            "sd_temp": F.stddev_samp("mean_temp").over(month),
-        }
-    )
-    z_score = F.when(F.col("sd_temp") >= LEAST_SPREAD, F.col("anomaly") / F.col("sd_temp"))
-    return departures.withColumn("z_score", z_score).drop("month", "sd_temp")
+    anomaly = F.col("mean_temp") - F.col("avg_temp")
+    z_score = F.when(F.col("sd_temp") >= LEAST_SPREAD, anomaly / F.col("sd_temp"))
+    days = days_with_normals(months)
+    return days.select("station_id", "obs_date", "mean_temp", anomaly.alias("anomaly"), z_score.alias("z_score"))
 
 
-def trends(series: DataFrame, least_pairs: int = 12) -> DataFrame:
+def trends(months: DataFrame, least_pairs: int = 12) -> DataFrame:
     """Each station's rate of warming by the seasonal Sen slope, which seasons and single odd months do not distort.
 
     That is the median slope between any two full months of the same calendar month. The calendar bounds those
     slopes, and they are formed inside the station's own row rather than by a join.
     """
-    calendar = full_months(series).groupBy("station_id", "month")
+    calendar = full_months(months).groupBy("station_id", "month")
     by_month = calendar.agg(F.sort_array(F.collect_list(F.struct("year", "avg_temp"))).alias("years"))
     stations = (
         by_month.groupBy("station_id")

@@ -51,6 +51,12 @@ def key_place(key: str = "row_key") -> Column:
     return F.substring(key, 1, PLACE_LENGTH)
 
 
+def key_fault(key: str = "row_key") -> Column:
+    """What is wrong with a row key: year_as_month, bad_key for any other malformed one, or null."""
+    kind = F.when(F.col(key).rlike(YEAR_AS_MONTH_KEY), "year_as_month").otherwise("bad_key")
+    return F.when(~F.col(key).rlike(WELL_FORMED_KEY), kind)
+
+
 def key_parts(key: str = "row_key") -> dict[str, Column]:
     """The five numbers in a well-formed row key, for ``withColumns``. Adding zero turns minus zero into zero."""
     return {

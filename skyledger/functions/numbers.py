@@ -79,3 +79,13 @@ def shortest_text(number: Column) -> Column:
     scientific = F.printf(F.coalesce(*precise_enough, F.lit("%.8E")), number)
     ordinary = ((F.abs(number) >= 1e-3) & (F.abs(number) < 1e7)) | (number == 0)
     return F.when(ordinary, number.cast("string")).otherwise(F.regexp_replace(scientific, r"E\+?(-?)0*", "E$1"))
+
+
+def shortest_double(number: Column) -> Column:
+    """The double nearest to the ``shortest_text`` of a 32-bit float: 20.1, not 20.100000381469727.
+
+    No two decimals of six digits share a float. So if one such decimal rounds to ``number``, no text is needed.
+    """
+    rounded = F.rint(number.cast("double") * 100) / 100
+    is_short = (F.abs(number) < 1e4) & (rounded.cast("float") == number)
+    return F.when(is_short, rounded).otherwise(shortest_text(number).cast("double"))

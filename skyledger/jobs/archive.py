@@ -16,6 +16,7 @@ from skyledger.operators.joins import lookup_join
 from skyledger.operators.upsert import touched_partitions, upsert
 from skyledger.readings.validation import DATE_PARTS, is_usable, rejected_observations, site_number
 from skyledger.schemas import BIGINT, DOUBLE, INT, TIMESTAMP, record
+from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
 
@@ -76,8 +77,11 @@ def merge_feed(archive: Table, messages: DataFrame, quarantine_path: str) -> Tab
     """Upsert the usable ``messages`` and add the others to a quarantine. Order, batching and repeats do not matter."""
     week = week_label(utc_date(F.col("sent_at")))
     quarantine = Table(archive.spark, quarantine_path, schemas.REJECTED_MESSAGE, "week", week).create_if_missing()
-    upsert(quarantine, rejected_observations(messages), ["message_id"], ["sent_at"])
-    upsert(archive, _site_days(messages), SITE_DAY, ["sent_at", "message_id"])
+    side_by_side(
+        archive.spark,
+        lambda: upsert(quarantine, rejected_observations(messages), ["message_id"], ["sent_at"]),
+        lambda: upsert(archive, _site_days(messages), SITE_DAY, ["sent_at", "message_id"]),
+    )
     return archive
 
 

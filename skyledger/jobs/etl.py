@@ -3,13 +3,16 @@
 The two tables cannot be committed together, so a run is made safe to repeat instead. Its cells go to a load that
 is named after the run's version and contents, which a repeat recognises and skips; the warehouse table keeps its
 old contents until the new ones are complete.
+
+The archive is never cached. Its few compressed columns are cheaper to scan again for each output than its joined rows
+are to hold, and all metrics and the report on unknown stations come from one tally per station.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -19,13 +22,15 @@ from skyledger.cells.versions import count_live_cells
 from skyledger.functions.geo import DEFAULT_BOX, Box
 from skyledger.jobs.ingestion import quarantine_observations
 from skyledger.jobs.publishing import cell_table, publish_cells, publish_warehouse, warehouse_table
-from skyledger.readings.enrichment import is_broken, is_unmatched, located_readings, screen_observations
+from skyledger.operators.joins import fits_broadcast
+from skyledger.readings.enrichment import locate
 from skyledger.readings.quality import unmatched_causes
-from skyledger.readings.regions import run_metrics
+from skyledger.readings.tallies import fingerprint, run_metrics, tally_by_station
 from skyledger.readings.validation import typed_readings
+from skyledger.session import side_by_side
 from skyledger.sources import folders
 from skyledger.sources.inputs import query_observations, read_lines, read_observations
-from skyledger.sources.scratch import cached, materialize
+from skyledger.sources.scratch import materialize
 from skyledger.sources.table import MissingTableError, Table, store
 
 logger = logging.getLogger(__name__)
@@ -87,45 +92,50 @@ def run_etl(spark: SparkSession, options: EtlOptions, after_step: Callable[[str]
         raise MissingTableError(f"there is no cell table at {cells.path}")
     lines, observations = _read_inputs(spark, options)
 
-    stations = materialize(with_place(one_per_station(station_records(lines))))
-    # The archive is read and joined once, and every output is fed from that one result.
-    with cached(screen_observations(observations, stations)) as screened:
-        metrics = screened.agg(*run_metrics(options.box), _fingerprint().alias("fingerprint")).first().asDict()
-        logger.info("metrics: %s", metrics)
-        bad_lines = _write_reports(options, lines, stations, screened)
-        after_step("reports")
-        publish_cells(cells, located_readings(screened), options.version_ms, metrics["fingerprint"])
-        after_step("cells")
-        publish_warehouse(warehouse, located_readings(screened))
-        if options.warehouse_view:
-            warehouse.point_view(options.warehouse_view)
-        after_step("warehouse")
-
-    metrics.update(rejected_lines=bad_lines.count(), stations=stations.count(), warehouse_rows=warehouse.read().count())
-    summary = count_live_cells(cells.read()).withColumns({name: F.lit(value) for name, value in metrics.items()})
+    stations, bad_lines, _ = side_by_side(
+        spark,
+        lambda: materialize(with_place(one_per_station(station_records(lines)))),
+        lambda: store(rejected_lines(lines), f"{options.reports}/rejected_lines").read(),
+        lambda: quarantine_observations(observations, f"{options.reports}/rejected_rows", options.strict),
+    )
+    metrics = _measure(options, tally_by_station(observations, stations), bad_lines)
+    after_step("reports")
+
+    located = locate(typed_readings(observations), stations.select("station_id", "name", "place"))
+    if not fits_broadcast(stations):
+        # This join shuffles the archive, which is too costly to do for each output.
+        located = materialize(located)
+    publish_cells(cells, located, options.version_ms, metrics["fingerprint"])
+    after_step("cells")
+    publish_warehouse(warehouse, located)
+    if options.warehouse_view:
+        warehouse.point_view(options.warehouse_view)
+    after_step("warehouse")
+
+    counted = {"rejected_lines": bad_lines, "stations": stations, "warehouse_rows": warehouse.read()}
+    counts = {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
+    summary = count_live_cells(cells.read()).withColumns(counts | {name: F.lit(metrics[name]) for name in metrics})
     return Table(spark, f"{options.reports}/summary", RUN_SUMMARY).replace(summary).read()
 
 
-def _fingerprint() -> Column:
-    """An aggregate over screened observations that tells runs with different cells apart, in any row order."""
-    row_hash = F.xxhash64("reason", "place", "name", "year", "month", "day", "mean_temp")
-    return F.sum(row_hash.cast("decimal(28, 0)")).cast("string")
-
-
 def _read_inputs(spark: SparkSession, options: EtlOptions) -> tuple[DataFrame, DataFrame]:
     for path in options.input_paths():
         if not folders.matching_names(spark, path):
             raise FileNotFoundError(f"there is no input at {path}")
     lines = read_lines(spark, options.catalog, options.line_separator)
     if options.observations_query:
-        return lines, query_observations(spark, options.observations_query)
+        # A query may be costly or see its tables change, so it runs once and every output is fed from that result.
+        return lines, materialize(query_observations(spark, options.observations_query))
     return lines, read_observations(spark, options.observations)
 
 
-def _write_reports(options: EtlOptions, lines: DataFrame, stations: DataFrame, screened: DataFrame) -> DataFrame:
-    """Write down everything that will not be published, and return the rejected lines."""
-    bad_lines = store(rejected_lines(lines), f"{options.reports}/rejected_lines").read()
-    unknown = unmatched_causes(typed_readings(screened.where(is_unmatched())), stations, bad_lines)
-    store(unknown, f"{options.reports}/unknown_stations")
-    quarantine_observations(screened.where(is_broken()), f"{options.reports}/rejected_rows", options.strict)
-    return bad_lines
+def _measure(options: EtlOptions, tallies: DataFrame, bad_lines: DataFrame) -> dict:
+    """Report the unknown stations, and return the run's named metrics and the ``fingerprint`` of its load."""
+    stored = materialize(tallies)
+    metrics, _ = side_by_side(
+        stored.sparkSession,
+        lambda: stored.agg(*run_metrics(options.box), fingerprint().alias("fingerprint")).first().asDict(),
+        lambda: store(unmatched_causes(stored, bad_lines), f"{options.reports}/unknown_stations"),
+    )
+    logger.info("metrics: %s", metrics)
+    return metrics

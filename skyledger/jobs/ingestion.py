@@ -9,6 +9,7 @@ from skyledger import schemas
 from skyledger.operators.screening import accepted, rejected
 from skyledger.readings.enrichment import count_unmatched, locate
 from skyledger.readings.validation import rejected_observations, typed_readings
+from skyledger.session import side_by_side
 from skyledger.sources.scratch import cached
 from skyledger.sources.table import Table, store
 
@@ -53,8 +54,11 @@ def quarantine_observations(observations: DataFrame, path: str, strict: bool = F
 
 def enrich(observations: DataFrame, stations: DataFrame, quarantine_path: str, strict: bool = False) -> Enriched:
     """Locate raw observations, after quarantining the unusable ones and counting those without a station."""
-    quarantine = quarantine_observations(observations, quarantine_path, strict)
     readings = typed_readings(observations)
-    (unmatched_rows,) = count_unmatched(readings, stations).first()
+    quarantine, (unmatched_rows,) = side_by_side(
+        observations.sparkSession,
+        lambda: quarantine_observations(observations, quarantine_path, strict),
+        lambda: count_unmatched(readings, stations).first(),
+    )
     logger.info("%d readings have no station", unmatched_rows)
     return Enriched(locate(readings, stations), quarantine, unmatched_rows)

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.catalog.lookup import mapped_stations
 from skyledger.cells.layout import in_key_order, to_cells, with_row_key
+from skyledger.cells.repair import screen_cells
 from skyledger.cells.versions import live_at, newest_versions
+from skyledger.climate.months import unpacked_days
+from skyledger.operators.screening import accepted, rejected
 from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import typed_readings
 from skyledger.readings.warehouse import to_warehouse_rows
@@ -16,6 +20,7 @@ from skyledger.sources.table import Table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SNAPSHOT_CELL = record(schemas.CELL, superseded=BOOLEAN)
+REJECTED_CELL = record(schemas.CELL, reason=STRING)
 LOCATED_DAY = record(
     station_id=STRING, obs_date=DATE, mean_temp=DOUBLE, name=STRING, lat=FLOAT, lon=FLOAT, grid_lat=INT, grid_lon=INT
 )
@@ -53,6 +58,18 @@ def compact_cells(table: Table, keep_versions: int = 2) -> Table:
     return replace_cells(table, newest_versions(table.read(), keep_versions))
 
 
+def repair_cells(table: Table, quarantine_path: str) -> Table:
+    """Rewrite a cell table with its decimal commas mended, and move cells with hopeless keys to a quarantine.
+
+    The quarantine is written first, under the number of the table's version, so a repair that stops loses no cell
+    and quarantines none twice when it is repeated. Pause other writers meanwhile.
+    """
+    screened = screen_cells(table.read())
+    quarantine = Table(table.spark, quarantine_path, REJECTED_CELL, "repair").create_if_missing()
+    quarantine.write_partition(table.version(), rejected(screened))
+    return replace_cells(table, accepted(screened))
+
+
 def snapshot_cells(cells: DataFrame, cutoff_ms: int, path: str) -> Table:
     """Write the cells as they stood at ``cutoff_ms`` to a new cell table with the extra column ``superseded``."""
     return replace_cells(Table(cells.sparkSession, path, SNAPSHOT_CELL, "load"), live_at(cells, cutoff_ms))
@@ -77,8 +94,12 @@ def backfill_year(table: Table, observations: DataFrame, stations: DataFrame, ye
     return table
 
 
-def publish_located_series(located_series: DataFrame, path: str) -> Table:
-    """Replace the located series at ``path``: a folder per year, with files sorted by grid cell."""
-    clustered = located_series.withColumn("year", F.year("obs_date")).hint("rebalance", "year")
-    ordered = clustered.sortWithinPartitions("year", "grid_lat", "grid_lon", "station_id", "obs_date")
-    return Table(located_series.sparkSession, path, record(LOCATED_DAY, year=INT), "year").replace(ordered)
+def publish_located_series(months: DataFrame, stations: DataFrame, path: str) -> Table:
+    """Replace the table at ``path`` by the days of the stations on the globe, with name, position and grid cell.
+
+    It has a folder per year, in which each file covers one range of grid cells. Only whole months are shuffled.
+    """
+    layout = ["year", "grid_lat", "grid_lon", "station_id"]
+    ranged = months.join(mapped_stations(stations), "station_id").repartitionByRange(*layout)
+    days = unpacked_days(ranged).sortWithinPartitions(*layout, "obs_date")
+    return Table(months.sparkSession, path, record(LOCATED_DAY, year=INT), "year").replace(days)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.readings.enrichment import locate, unmatched
+from skyledger.session import side_by_side
 from skyledger.sources.table import Table
 
 
@@ -14,10 +15,17 @@ class ReadingStore:
         self.located = Table(spark, f"{folder}/located", schemas.LOCATED_READING, partition_by="load")
         self.parked = Table(spark, f"{folder}/parked", schemas.READING)
 
+    def exists(self) -> bool:
+        """Whether a first load wrote both tables."""
+        return self.located.exists() and self.parked.exists()
+
     def load(self, readings: DataFrame, stations: DataFrame) -> None:
         """Start both tables afresh."""
-        self.parked.replace(unmatched(readings, stations))
-        self.located.replace(locate(readings, stations), partition="first")
+        side_by_side(
+            readings.sparkSession,
+            lambda: self.parked.replace(unmatched(readings, stations)),
+            lambda: self.located.replace(locate(readings, stations), partition="first"),
+        )
 
     def replay(self, stations: DataFrame) -> DataFrame:
         """Move the parked readings that ``stations`` can locate, and return them as stored.

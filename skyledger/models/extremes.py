@@ -1,14 +1,14 @@
 """Estimating a day's minimum and maximum from its mean."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup_join
 from skyledger.sources.scratch import materialize
 
 # How many days of evidence the broader estimate is worth: the network's for a station, the station's for a month.
 NETWORK_WEIGHT = 2
 STATION_WEIGHT = 30
+SIDES = ("below", "above")
 
 
 def estimate_extremes(series: DataFrame, is_training: Column) -> DataFrame:
@@ -18,43 +18,47 @@ def estimate_extremes(series: DataFrame, is_training: Column) -> DataFrame:
     month gets its mean spread, pulled towards the station's, which is pulled towards that of the whole network.
     A station that never reports an extreme thus gets the network's spread.
     """
-    spreads = {
-        "below": F.col("mean_temp") - F.col("min_temperature"),
-        "above": F.col("max_temperature") - F.col("mean_temp"),
-    }
-    training = series.where(is_training).withColumns({"month": F.month("obs_date"), **spreads})
-    evidence = materialize(training.groupBy("station_id").agg(*[_monthly_evidence(side) for side in spreads]))
-    overall = [F.try_divide(F.sum(_all_year(side, "total")), F.sum(_all_year(side, "days"))) for side in spreads]
-    network = evidence.agg(*overall).toDF(*spreads).fillna(0.0).first()
-
-    def usual_spread(side: str) -> Column:
-        station = _pulled(F.col(f"{side}_total"), F.col(f"{side}_days"), network[side], NETWORK_WEIGHT)
-        month = F.get(side, F.month("obs_date") - 1)
-        estimate = F.coalesce(_pulled(month["total"], month["days"], station, STATION_WEIGHT), F.lit(network[side]))
-        return F.greatest(estimate, F.lit(0.0))
-
-    yearly = {f"{side}_{part}": _all_year(side, part) for side in spreads for part in ("total", "days")}
-    return lookup_join(series, evidence.withColumns(yearly), ["station_id"], "left").select(
+    evidence = materialize(_monthly_evidence(series.where(is_training)))
+    overall = [F.try_divide(F.sum(f"{side}.total"), F.sum(f"{side}.days")).alias(side) for side in SIDES]
+    network = evidence.agg(*overall).fillna(0.0).first()
+
+    def spread(side: str) -> Column:
+        in_month = F.try_element_at("by_month", F.month("obs_date"))[side]
+        return F.greatest(F.coalesce(in_month, F.col("all_year")[side], F.lit(network[side])), F.lit(0.0))
+
+    return series.join(_station_spreads(evidence, network), "station_id", "left").select(
         "station_id",
         "obs_date",
         "mean_temp",
         "min_temperature",
         "max_temperature",
-        (F.col("mean_temp") - usual_spread("below")).alias("est_min"),
-        (F.col("mean_temp") + usual_spread("above")).alias("est_max"),
+        (F.col("mean_temp") - spread("below")).alias("est_min"),
+        (F.col("mean_temp") + spread("above")).alias("est_max"),
     )
 
 
-def _monthly_evidence(side: str) -> Column:
-    """An aggregate: for each of the twelve months, the ``total`` of the known spreads and their number of ``days``."""
-    in_month = [F.when(F.col("month") == month, F.col(side)) for month in range(1, 13)]
-    totals = [F.coalesce(F.sum(spread), F.lit(0.0)).alias("total") for spread in in_month]
-    days = [F.count(spread).alias("days") for spread in in_month]
-    return F.array(*map(F.struct, totals, days)).alias(side)
+def _monthly_evidence(training: DataFrame) -> DataFrame:
+    """Per station, calendar month and side: the ``total`` of the known spreads and their number of ``days``."""
+    spreads = [F.col("mean_temp") - F.col("min_temperature"), F.col("max_temperature") - F.col("mean_temp")]
+    sums = [
+        F.struct(F.coalesce(F.sum(spread), F.lit(0.0)).alias("total"), F.count(spread).alias("days")).alias(side)
+        for side, spread in zip(SIDES, spreads)
+    ]
+    return training.groupBy("station_id", F.month("obs_date").alias("month")).agg(*sums)
 
 
-def _all_year(side: str, part: str) -> Column:
-    return F.aggregate(side, F.lit(0.0), lambda so_far, month: so_far + month[part])
+def _station_spreads(evidence: DataFrame, network: Row) -> DataFrame:
+    """One row per station with its spreads on both sides: ``all_year``, and ``by_month`` for months with evidence."""
+    station = Window.partitionBy("station_id")
+    yearly, monthly = [], []
+    for side in SIDES:
+        total, days = F.col(side)["total"], F.col(side)["days"]
+        own = _pulled(F.sum(total).over(station), F.sum(days).over(station), network[side], NETWORK_WEIGHT)
+        yearly.append(own.alias(side))
+        monthly.append(_pulled(total, days, F.col("all_year")[side], STATION_WEIGHT).alias(side))
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct(*monthly))))
+    months = evidence.withColumn("all_year", F.struct(*yearly))
+    return months.groupBy("station_id").agg(F.max("all_year").alias("all_year"), by_month.alias("by_month"))
 
 
 def _pulled(total: Column, count: Column, broader: Column | float, weight: int) -> Column:

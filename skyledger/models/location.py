@@ -4,7 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.climate.summaries import FULL_MONTH_DAYS, normals
+from skyledger.climate.months import FULL_MONTH_DAYS
+from skyledger.climate.summaries import normals
 from skyledger.functions.geo import on_globe
 from skyledger.functions.keys import station_number
 from skyledger.operators.regression import linear_estimate, normal_equations
@@ -24,13 +25,13 @@ def _features() -> list[Column]:
     return [*latitude, 0.1 * ring * F.cos(F.radians("lon")), 0.1 * ring * F.sin(F.radians("lon"))]
 
 
-def cross_validated_normals(series: DataFrame, stations: DataFrame, folds: int = 5) -> DataFrame:
+def cross_validated_normals(months: DataFrame, stations: DataFrame, folds: int = 5) -> DataFrame:
     """Each station's ``actual`` monthly normals, and those ``predicted`` by a model of the other folds' stations.
 
     There is one regression per fold and calendar month. All come from a single pass, because the sums behind a
     regression on several folds are the folds' own sums added up.
     """
-    usual = normals(series).where(F.col("days") >= FULL_MONTH_DAYS).join(stations.where(on_globe()), "station_id")
+    usual = normals(months).where(F.col("days") >= FULL_MONTH_DAYS).join(stations.where(on_globe()), "station_id")
     fold = F.pmod(station_number(F.col("station_id")), folds).cast("int").alias("fold")
     examples = materialize(usual.select("station_id", "month", fold, F.col("avg_temp").alias("actual"), "lat", "lon"))
     equations = normal_equations(examples, _features(), F.col("actual"), ["fold", "month"])
@@ -42,7 +43,7 @@ def cross_validated_normals(series: DataFrame, stations: DataFrame, folds: int =
         if training:
             fitted = sum(training[1:], training[0]).solve(RIDGE)
             models.append({"fold": held_out, "month": month, "weights": fitted})
-    weights = series.sparkSession.createDataFrame(pa.Table.from_pylist(models, MODEL))
+    weights = months.sparkSession.createDataFrame(pa.Table.from_pylist(models, MODEL))
 
     # The weights have one row per fold and month at most, whatever the size of the data.
     predicted = linear_estimate(_features(), F.col("weights")).alias("predicted")

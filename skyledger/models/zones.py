@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.climate.summaries import normals
 from skyledger.operators.sequences import with_running_total
 
 MONTHS = [f"month_{number}" for number in range(1, 13)]
@@ -16,7 +17,7 @@ class _Assignment(NamedTuple):
     moved: int
 
 
-def climate_zones(series: DataFrame, zones: int = 6, tolerance: float = 0.01, max_passes: int = 200) -> DataFrame:
+def climate_zones(months: DataFrame, zones: int = 6, tolerance: float = 0.01, max_passes: int = 200) -> DataFrame:
     """Give each station that has reported in all twelve months a ``zone`` and its ``distance`` to the zone's mean.
 
     Lloyd's algorithm starts from equally large zones in order of mean temperature. That needs no random seed, and
@@ -24,9 +25,9 @@ def climate_zones(series: DataFrame, zones: int = 6, tolerance: float = 0.01, ma
     the share ``tolerance`` of the stations would change zone. Each pass collects one mean profile per zone.
     """
     monthly = [
-        F.avg(F.when(F.col("month") == number, F.col("mean_temp"))).alias(name) for number, name in enumerate(MONTHS, 1)
+        F.max(F.when(F.col("month") == number, F.col("avg_temp"))).alias(name) for number, name in enumerate(MONTHS, 1)
     ]
-    complete = series.withColumn("month", F.month("obs_date")).groupBy("station_id").agg(*monthly).dropna()
+    complete = normals(months).groupBy("station_id").agg(*monthly).dropna()
     ordered = complete.withColumn("warmth", sum(F.col(name) for name in MONTHS))
     profiles, count = with_running_total(ordered, ["warmth", "station_id"], F.lit(1))
     if count == 0:

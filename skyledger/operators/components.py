@@ -34,8 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.toDF("node", "component")
     labels = mappings.pop()
     for mapping in reversed(mappings):
-        labels = materialize(relabel(mapping, "component", labels))
-    return labels
+        labels = relabel(mapping, "component", labels)
+    return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequenc
     copies, and since both are merged, repeating the upsert repairs it.
     """
     touched = touched_partitions(table, changes)
+    if not touched:
+        return
     spare = replace(table, path=f"{table.location()}-spare")
     stored = table.read_partitions(touched)
     if spare.exists():
@@ -33,6 +35,6 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequenc
     merged = greatest_per_key(stored.union(schemas.conform(changes, table.schema)), keys, order)
     if stored.inputFiles():
         spare.create_if_missing().overwrite_partitions(merged)
-        merged = spare.read_partitions(touched)
-    if touched:
+        table.overwrite_partitions(spare.read_partitions(touched), clustered=True)
+    else:
         table.overwrite_partitions(merged)

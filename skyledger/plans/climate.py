@@ -16,8 +16,7 @@ def daily_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 def located_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the daily series with positions and grid cells, laid out by year and place."""
     data = Dataset(spark, sf_dir)
-    located = series.located_series(data.means(), data.stations())
-    return publish_located_series(located, scratch_folder(spark)).read().drop("year")
+    return publish_located_series(data.months(), data.stations(), scratch_folder(spark)).read().drop("year")
 
 
 def reporting_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def fill_short_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def station_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report each station's period of record and completeness, including silent and uncatalogued stations."""
     data = Dataset(spark, sf_dir)
-    return series.coverage(data.means(), data.stations())
+    return series.coverage(data.months(), data.stations())
 
 
 def station_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,17 +42,17 @@ def station_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def station_normals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Describe each station's usual temperature in each calendar month."""
-    return summaries.normals(Dataset(spark, sf_dir).means())
+    return summaries.normals(Dataset(spark, sf_dir).months())
 
 
 def daily_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Express each reading as its departure from the station's normal."""
-    return summaries.anomalies(Dataset(spark, sf_dir).means())
+    return summaries.anomalies(Dataset(spark, sf_dir).months())
 
 
 def station_trends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate each station's warming or cooling per decade."""
-    return summaries.trends(Dataset(spark, sf_dir).means())
+    return summaries.trends(Dataset(spark, sf_dir).months())
 
 
 def suspect_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,72 +67,72 @@ def record_temperatures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def temperature_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find heat waves and cold spells."""
-    return events.temperature_spells(Dataset(spark, sf_dir).means())
+    return events.temperature_spells(Dataset(spark, sf_dir).months())
 
 
 def neighbour_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag readings that disagree with nearby stations on the same day."""
     data = Dataset(spark, sf_dir)
-    return neighbours.disagreeing_readings(data.means(), data.stations())
+    return neighbours.disagreeing_readings(data.months(), data.stations())
 
 
 def neighbour_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how closely nearby long-running stations track each other."""
     data = Dataset(spark, sf_dir)
-    return neighbours.neighbour_correlations(data.means(), data.stations())
+    return neighbours.neighbour_correlations(data.months(), data.stations())
 
 
 def station_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the sudden, lasting steps in each station's series that its neighbours do not share."""
     data = Dataset(spark, sf_dir)
-    return homogenization.find_steps(data.means(), data.stations())
+    return homogenization.find_steps(data.months(), data.stations())
 
 
 def homogenize_station_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Adjust each station's earlier readings for the steps that moves and sensor changes left."""
-    return homogenization.remove_steps(Dataset(spark, sf_dir).means(), station_steps(spark, sf_dir))
+    return homogenization.remove_steps(Dataset(spark, sf_dir).months(), station_steps(spark, sf_dir))
 
 
 def region_daily_temps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow the default box's temperature day by day, with a 30-day average."""
     data = Dataset(spark, sf_dir)
-    return areas.box_daily_temps(data.means(), data.stations())
+    return areas.box_daily_temps(data.months(), data.stations())
 
 
 def interpolate_area_temps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the daily temperature at each target area's centre from the nearest reporting stations."""
     data = Dataset(spark, sf_dir)
-    return areas.interpolate_at_centers(data.means(), data.stations(), data.table("target_areas"))
+    return areas.interpolate_at_centers(data.months(), data.stations(), data.table("target_areas"))
 
 
 def blend_area_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build a monthly series per target area that stations opening and closing do not distort."""
     data = Dataset(spark, sf_dir)
-    return areas.blended_months(data.means(), data.stations(), data.table("target_areas"))
+    return areas.blended_months(data.months(), data.stations(), data.table("target_areas"))
 
 
 def grid_time_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise temperatures on three map grids by month, by year and overall."""
     data = Dataset(spark, sf_dir)
-    return maps.grid_time_rollup(data.means(), data.stations())
+    return maps.grid_time_rollup(data.months(), data.stations())
 
 
 def fill_grid_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extend the monthly temperature maps five cells outward from the measured ones."""
     data = Dataset(spark, sf_dir)
-    return maps.filled_monthly_maps(data.means(), data.stations())
+    return maps.filled_monthly_maps(data.months(), data.stations())
 
 
 def global_anomaly_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compute a monthly global temperature anomaly, weighted by area."""
     data = Dataset(spark, sf_dir)
-    return maps.global_anomaly_index(data.means(), data.stations())
+    return maps.global_anomaly_index(data.months(), data.stations())
 
 
 def daily_hottest_coldest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank each day's three hottest and three coldest stations."""
     data = Dataset(spark, sf_dir)
-    return maps.hottest_and_coldest(data.means(), data.stations())
+    return maps.hottest_and_coldest(data.months(), data.stations())
 
 
 def approx_temp_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

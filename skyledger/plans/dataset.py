@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.catalog.lookup import one_per_station, with_place
 from skyledger.catalog.parsing import station_records
+from skyledger.climate.months import station_months
 from skyledger.climate.series import daily_means, daily_series
 from skyledger.readings.enrichment import locate
+from skyledger.readings.tallies import tally_by_station
 from skyledger.readings.validation import typed_readings
 from skyledger.sources.inputs import read_lines, read_parquet, stream_parquet
 from skyledger.sources.scratch import scratch_folder
@@ -67,8 +69,14 @@ class Dataset:
         """The readings that have a station, with its columns and its ``place``."""
         return locate(self.readings(), with_place(self.stations()))
 
+    def tallies(self) -> DataFrame:
+        return tally_by_station(self.table("observations"), self.stations())
+
     def series(self) -> DataFrame:
         return daily_series(self.table("observations"))
 
     def means(self) -> DataFrame:
         return daily_means(self.table("observations"))
+
+    def months(self) -> DataFrame:
+        return station_months(self.table("observations"))

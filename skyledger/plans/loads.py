@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog.history import current_stations
-from skyledger.cells import layout, versions
-from skyledger.cells.audit import monthly_totals
+from skyledger.cells import audit, layout, versions
 from skyledger.jobs import archive, publishing
 from skyledger.jobs.etl import EtlOptions, run_etl
 from skyledger.jobs.ingestion import quarantine_observations
 from skyledger.jobs.recovery import ReadingStore
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import warehouse
+from skyledger.session import side_by_side
 from skyledger.sources.scratch import materialize, scratch_folder
 from skyledger.sources.table import Table
 
@@ -33,13 +33,18 @@ def _copy_of_warehouse_table(data: Dataset) -> Table:
 
 
 def _etl_options(data: Dataset) -> EtlOptions:
-    catalog, line_separator = data.text_files("station_lines")
+    (catalog, line_separator), cell_table, warehouse_table = side_by_side(
+        data.spark,
+        lambda: data.text_files("station_lines"),
+        lambda: _copy_of_cell_table(data),
+        lambda: _copy_of_warehouse_table(data),
+    )
     return EtlOptions(
         catalog=catalog,
         line_separator=line_separator,
         observations=data.path("observations"),
-        cell_table=_copy_of_cell_table(data).path,
-        warehouse_table=_copy_of_warehouse_table(data).path,
+        cell_table=cell_table.path,
+        warehouse_table=warehouse_table.path,
         reports=scratch_folder(data.spark),
         version_ms=LOAD_VERSION_MS,
     )
@@ -67,12 +72,22 @@ def weather_etl_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_etl(spark, options)
     records = layout.to_records(publishing.cell_table(spark, options.cell_table).read())
     rows = publishing.warehouse_table(spark, options.warehouse_table).read()
-    return monthly_totals(records, rows, options.version_ms)
+    return audit.monthly_totals(records, rows, options.version_ms)
+
+
+def _cells_to_load(data: Dataset) -> DataFrame:
+    return layout.to_cells(layout.with_row_key(data.located()), LOAD_VERSION_MS)
 
 
 def to_wide_column_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show the two cells that a load would write for each located reading."""
-    return versions.as_text(layout.to_cells(layout.with_row_key(Dataset(spark, sf_dir).located()), LOAD_VERSION_MS))
+    return versions.as_text(_cells_to_load(Dataset(spark, sf_dir)))
+
+
+def cell_load_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Before a load, list the stored values that it would overwrite, and those that would hide its own."""
+    data = Dataset(spark, sf_dir)
+    return audit.load_conflicts(data.table("stored_cells"), _cells_to_load(data))
 
 
 def to_warehouse_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,6 +115,12 @@ def compact_cell_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return versions.as_text(kept.withColumn("value_bytes", F.octet_length("value")))
 
 
+def repair_cell_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mend the cell table's decimal commas, quarantine the cells with hopeless keys, and return the live cells."""
+    table = publishing.repair_cells(_copy_of_cell_table(Dataset(spark, sf_dir)), scratch_folder(spark))
+    return versions.as_text(versions.live_cells(table.read()))
+
+
 def publish_warehouse_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the warehouse table by all located readings."""
     data = Dataset(spark, sf_dir)
@@ -125,8 +146,11 @@ def recover_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_observation_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the archive with one row per site and day, and upsert the feed's new and corrected readings."""
     data, folder = Dataset(spark, sf_dir), scratch_folder(spark)
-    quarantine_observations(data.table("observations"), f"{folder}/rejected_rows")
-    table = archive.store_archive(data.table("observations"), f"{folder}/archive")
+    table, _ = side_by_side(
+        spark,
+        lambda: archive.store_archive(data.table("observations"), f"{folder}/archive"),
+        lambda: quarantine_observations(data.table("observations"), f"{folder}/rejected_rows"),
+    )
     archive.merge_feed(table, data.table("observation_feed"), f"{folder}/rejected_messages")
     return table.read().drop("sent_at")
 

@@ -2,7 +2,7 @@
 
 from skyledger.plans.catalog_sql import MERGE_STATION_UPDATES, STATION_LOOKUP, STATION_REJECTS
 from skyledger.plans.cells_sql import records_of
-from skyledger.plans.expressions_sql import USABLE, cells_of, live_cells
+from skyledger.plans.expressions_sql import IS_TEMP_CELL, USABLE, cells_of, live_cells
 from skyledger.plans.readings_sql import ENRICH_OBSERVATIONS, RUN_METRICS, UNMATCHED_OBSERVATIONS
 
 _NEW_CELLS = cells_of(ENRICH_OBSERVATIONS, "1325376000000")
@@ -11,6 +11,17 @@ TO_WIDE_COLUMN_CELLS = f"SELECT row_key, family, qualifier, ts_ms, decode(value)
 
 PUBLISH_CELL_TABLE = live_cells(f"SELECT * FROM stored_cells UNION ALL BY NAME SELECT * FROM ({_NEW_CELLS})")
 
+CELL_LOAD_CONFLICTS = f"""
+    WITH old AS (
+        SELECT * FROM stored_cells
+        QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts_ms DESC, value DESC) = 1
+    ), new AS (SELECT row_key, family, qualifier, ts_ms, max(value) AS value FROM ({_NEW_CELLS}) GROUP BY ALL)
+    SELECT row_key, family, qualifier,
+        if(new.ts_ms > old.ts_ms OR (new.ts_ms = old.ts_ms AND new.value > old.value), 'overwrites', 'hidden')
+            AS effect,
+        old.ts_ms AS stored_ts_ms, try(decode(old.value)) AS stored_text, decode(new.value) AS new_text
+    FROM old JOIN new USING (row_key, family, qualifier) WHERE old.value <> new.value"""
+
 TO_WAREHOUSE_ROWS = f"""
     SELECT name AS stationName, year::BIGINT AS year, month::BIGINT AS month, day::BIGINT AS day,
         mean_temp::VARCHAR::DOUBLE AS meanTemp
@@ -51,6 +62,15 @@ COMPACT_CELL_TABLE = """
     FROM (SELECT row_key, family, qualifier, ts_ms, max(value) AS value FROM stored_cells GROUP BY ALL)
     QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts_ms DESC) <= 2"""
 
+REPAIR_CELL_TABLE = live_cells(rf"""
+    WITH cells AS (
+        SELECT * REPLACE (replace(row_key, ',', '.') AS row_key), try(decode(value)) AS text FROM stored_cells
+    )
+    SELECT row_key, family, qualifier, ts_ms,
+        CASE WHEN {IS_TEMP_CELL} AND regexp_full_match(text, '[+-]?\d+,(\d\d?|\d\d\d\d+)')
+            THEN encode(replace(text, ',', '.')) ELSE value END AS value
+    FROM cells WHERE regexp_full_match(row_key, '([+-]\d\d\d\.\d\d\d\d\|){{2}}\d\d\d\d-\d\d-\d\d')""")
+
 RECOVER_UNMATCHED = f"""
     SELECT station_id, year, month, day, mean_temp, name, lat, lon
     FROM ({UNMATCHED_OBSERVATIONS}) JOIN ({MERGE_STATION_UPDATES}) USING (station_id)"""

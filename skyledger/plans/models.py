@@ -13,7 +13,7 @@ FORECAST_SPLIT_DATE = date(2011, 1, 1)
 
 def climate_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cluster the stations into six zones by their yearly temperature profile."""
-    return zones.climate_zones(Dataset(spark, sf_dir).means())
+    return zones.climate_zones(Dataset(spark, sf_dir).months())
 
 
 def seasonal_cycle_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def forecast_next_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 def estimate_temp_from_location(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each station's monthly normals from its position alone, in five-fold cross-validation."""
     data = Dataset(spark, sf_dir)
-    return location.cross_validated_normals(data.means(), data.stations())
+    return location.cross_validated_normals(data.months(), data.stations())
 
 
 def impute_min_max(spark: SparkSession, sf_dir: str) -> DataFrame:

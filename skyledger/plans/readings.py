@@ -8,7 +8,7 @@ from skyledger.functions.geo import DEFAULT_BOX
 from skyledger.functions.keys import reading_label
 from skyledger.jobs.ingestion import enrich, quarantine_observations, store_screened_lines
 from skyledger.plans.dataset import Dataset
-from skyledger.readings import enrichment, export, quality, regions, validation
+from skyledger.readings import enrichment, export, quality, regions, tallies, validation
 from skyledger.sources.inputs import read_observations
 from skyledger.sources.scratch import scratch_folder
 
@@ -68,7 +68,7 @@ def count_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
 def unmatched_station_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Say which stations lose readings, how many, and whether their catalog line is missing or broken."""
     data = Dataset(spark, sf_dir)
-    return quality.unmatched_causes(data.readings(), data.stations(), rejected_lines(data.table("station_lines")))
+    return quality.unmatched_causes(data.tallies(), rejected_lines(data.table("station_lines")))
 
 
 def observation_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,8 +103,7 @@ def region_temp_extremes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compute the batch job's metrics in a dry run that writes nothing."""
-    data = Dataset(spark, sf_dir)
-    return enrichment.screen_observations(data.table("observations"), data.stations()).agg(*regions.run_metrics())
+    return Dataset(spark, sf_dir).tallies().agg(*tallies.run_metrics())
 
 
 def area_temp_extremes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -63,4 +63,4 @@ def stream_grid_daily_temps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_record_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raise an alert for each reading beyond anything in its station's archive for that calendar month."""
     data = Dataset(spark, sf_dir)
-    return conditions.record_alerts(data.stream(FEED), data.means(), scratch_folder(spark)).catch_up()
+    return conditions.record_alerts(data.stream(FEED), data.months(), scratch_folder(spark)).catch_up()

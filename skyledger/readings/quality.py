@@ -4,17 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import numbered
-from skyledger.climate.series import is_plausible
+from skyledger.climate.validity import is_plausible
 from skyledger.functions.dates import is_real_date
 from skyledger.readings.validation import is_usable, with_station_id
 
 
-def unmatched_causes(readings: DataFrame, stations: DataFrame, rejected_lines: DataFrame) -> DataFrame:
+def unmatched_causes(tallies: DataFrame, rejected_lines: DataFrame) -> DataFrame:
     """The stations that lose readings, and the ``cause``: not_in_catalog, or why their catalog line was rejected."""
-    per_station = readings.groupBy("station_number").agg(
-        F.count("*").alias("readings"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
-    )
-    lost = with_station_id(per_station).join(stations, "station_id", "left_anti")
+    unknown = tallies.where(F.isnull("station_id") & (F.col("readings") > 0))
+    lost = with_station_id(unknown.select("station_number", "readings", "first_year", "last_year"))
     leading_id = F.regexp_extract("line", r'\A"([^"]*+)"', 1).alias("station_id")
     broken = rejected_lines.groupBy(leading_id).agg(
         F.count("*").alias("rejected_lines"), F.min("reason").alias("cause")

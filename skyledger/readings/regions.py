@@ -7,11 +7,7 @@ from skyledger.catalog.lookup import numbered
 from skyledger.functions.geo import DEFAULT_BOX, Box, within_tolerance
 from skyledger.operators.joins import measured
 from skyledger.operators.spatial import points_in_areas
-from skyledger.readings.enrichment import is_broken, is_unmatched, locate
-
-
-def _widened_temp() -> Column:
-    return F.col("mean_temp").cast("float").cast("double")
+from skyledger.readings.enrichment import locate
 
 
 def readings_in_box(readings: DataFrame, stations: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
@@ -26,7 +22,7 @@ def readings_in_band(readings: DataFrame, stations: DataFrame, axis: str, center
 
 def _station_extremes(readings: DataFrame) -> DataFrame:
     """One row per station, so that no reading takes part in a join."""
-    temp = _widened_temp()
+    temp = F.col("mean_temp").cast("double")
     return readings.groupBy("station_number").agg(
         F.count("*").alias("readings"), F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp")
     )
@@ -48,16 +44,3 @@ def area_extremes(readings: DataFrame, stations: DataFrame, areas: DataFrame) ->
     inside = points_in_areas(_station_extremes(readings).join(numbered(stations), "station_number"), areas)
     per_area = inside.groupBy("area_id").agg(F.count("*").alias("stations"), *_combined_extremes())
     return areas.select("area_id").join(per_area, "area_id", "left").fillna(0, ["stations", "readings"])
-
-
-def run_metrics(box: Box = DEFAULT_BOX) -> list[Column]:
-    """The named metrics of a run, as aggregates over ``screen_observations`` for ``agg`` or ``observe``."""
-    temp_in_box = F.when(F.col("reason").isNull() & box.contains(), _widened_temp())
-    return [
-        F.count("*").alias("source_rows"),
-        F.count_if(is_broken()).alias("rejected_rows"),
-        F.count_if(is_unmatched()).alias("unmatched_rows"),
-        F.count(temp_in_box).alias("box_readings"),
-        F.min(temp_in_box).alias("min_temp"),
-        F.max(temp_in_box).alias("max_temp"),
-    ]

@@ -1,7 +1,7 @@
 """Telling usable observations from broken ones, and typing the usable ones as readings.
 
 Only what would stop the job is a fault here. Impossible dates and implausible temperatures pass, because the
-published tables mirror the source; ``skyledger.climate.series`` applies the stricter rules that analyses need.
+published tables mirror the source; ``skyledger.climate.validity`` applies the stricter rules that analyses need.
 """
 
 from collections.abc import Sequence

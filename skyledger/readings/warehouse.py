@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.numbers import shortest_text
+from skyledger.functions.numbers import shortest_double
 
 
 def to_warehouse_rows(located: DataFrame) -> DataFrame:
-    """One five-column row per reading. The temperature is widened through its text: 20.1, not 20.100000381469727."""
-    renamed = located.withColumns({"stationName": F.col("name"), "meanTemp": shortest_text(F.col("mean_temp"))})
+    """One five-column row per reading. The temperature is the decimal that was measured, without binary noise."""
+    renamed = located.withColumns({"stationName": F.col("name"), "meanTemp": shortest_double(F.col("mean_temp"))})
     return schemas.conform(renamed, schemas.WAREHOUSE_ROW)

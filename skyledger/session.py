@@ -1,7 +1,10 @@
 """The Spark session that the command line uses. The library itself works with any classic session."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from skyledger.sources import folders
@@ -20,6 +23,8 @@ DEFAULT_SETTINGS = {
     # Readings compress to about five bytes a row, so a split of the usual 128 MB would be too much for one task.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Where a shuffled lookup proves small in every partition, the readings that it is joined with need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -51,6 +56,16 @@ def size_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> None:
     set_if_missing(spark, {SHUFFLE_PARTITIONS: str(partitions)})
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that small ones do not leave the cluster idle, and return their results.
+
+    They keep the caller's job group and tags. If one fails, its error is raised once all the others have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -48,8 +48,19 @@ class Table:
             raise MissingTableError(f"there is no table at {self.path}")
         return f"{self.path}/v{version}"
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.location()).select(*self.schema.names)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table's rows. A condition ``where`` may mention the label, which makes Spark skip other partitions."""
+        rows = self.spark.read.schema(self.schema).parquet(self.location())
+        if where is not None:
+            # Spark learns of a label from the folder names, of which an empty table has none.
+            is_unlabelled = self.partition_by is not None and self.partition_by not in rows.columns
+            rows = (rows.withColumn(self.partition_by, F.lit(None)) if is_unlabelled else rows).where(where)
+        return rows.select(*self.schema.names)
+
+    def partitions(self) -> list[str]:
+        """The values of the partitions that have a folder, as their names spell them."""
+        names = folders.matching_names(self.spark, f"{self.location()}/{self.partition_by}=*")
+        return [name.partition("=")[2] for name in names]
 
     def read_partitions(self, values: Iterable[str | int]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
@@ -82,9 +93,13 @@ class Table:
         """Add rows. Running this twice adds them twice; ``write_partition`` does not."""
         self._writer(rows).mode("append").parquet(self.location())
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into. They are swapped only after every task has succeeded."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location())
+    def overwrite_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace the partitions that ``rows`` fall into. They are swapped only after every task has succeeded.
+
+        Rows that are already ``clustered`` by partition, like those of a copy of this table, are not shuffled.
+        """
+        writer = self._writer(rows, clustered=clustered)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location())
 
     def write_partition(self, value: str | int, rows: DataFrame) -> None:
         """Make ``rows``, of which there may be none, the contents of one partition."""
@@ -95,13 +110,14 @@ class Table:
         """Whether ``write_partition`` finished writing this partition."""
         return self._is_complete(f"{self.location()}/{self.partition_by}={value}")
 
-    def _writer(self, rows: DataFrame, partition: str | None = None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, partition: str | None = None, clustered: bool = False) -> DataFrameWriter:
         stored = schemas.conform(rows, self.schema)
         if self.partition_by is None:
             return _marking(stored)
         if self.label is not None:
+            stored = stored.withColumn(self.partition_by, self.label)
             # Rebalancing gives each partition few files, yet splits a large partition over many tasks.
-            stored = stored.withColumn(self.partition_by, self.label).hint("rebalance", self.partition_by)
+            stored = stored if clustered else stored.hint("rebalance", self.partition_by)
         elif self.partition_by not in self.schema.names:
             stored = stored.withColumn(self.partition_by, F.lit(partition))
         return _marking(stored).partitionBy(self.partition_by)

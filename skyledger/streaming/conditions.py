@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import mapped_stations
-from skyledger.climate.series import valid_observations
 from skyledger.climate.summaries import temp_statistics
+from skyledger.climate.validity import valid_observations
 from skyledger.functions.dates import utc_date, week_label
 from skyledger.operators.dedupe import greatest_per_key
 from skyledger.operators.joins import lookup_join
@@ -73,13 +73,13 @@ def daily_map(feed: DataFrame, stations: DataFrame, folder: str) -> StreamJob:
     return batch_job(valid, folder, write, lambda: grid.read().drop("batch_id"))
 
 
-def record_alerts(feed: DataFrame, series: DataFrame, folder: str, least_days: int = 60) -> StreamJob:
+def record_alerts(feed: DataFrame, months: DataFrame, folder: str, least_days: int = 60) -> StreamJob:
     """Write one row to ``folder/alerts`` for each message beyond its station's extremes for the calendar month.
 
-    The extremes are those of the daily ``series``, and need ``least_days`` readings behind them.
+    The extremes are those of the archive's station ``months``, and need ``least_days`` readings behind them.
     """
-    extremes = series.groupBy("station_id", F.month("obs_date").alias("calendar_month")).agg(
-        F.min("mean_temp").alias("low"), F.max("mean_temp").alias("high"), F.count("*").alias("days")
+    extremes = months.groupBy("station_id", F.col("month").alias("calendar_month")).agg(
+        F.min(F.array_min("temps")).alias("low"), F.max(F.array_max("temps")).alias("high"), F.sum("days").alias("days")
     )
     established = materialize(extremes.where(F.col("days") >= least_days).drop("days"))
 

@@ -58,18 +58,24 @@ class StreamJob:
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. There is no watermark, since one would drop late messages and forget early ones.
+    """Each message once. There is no watermark, since one would drop late messages and forget early ones."""
+    return first_occurrences(messages, ["message_id"])
 
-    On a stream, ``dropDuplicates`` sends every copy of a message to the same task. So that a message stuck in a
-    redelivery loop cannot swamp that task, copies that lie close together are dropped before the shuffle.
+
+def first_occurrences(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of a stream for each value of ``keys``.
+
+    On a stream, ``dropDuplicates`` sends every row of a key to the same task. So that a busy station or a message
+    stuck in a redelivery loop cannot swamp that task, repeats that lie close together are dropped before the shuffle.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first_positions = np.unique(batch["message_id"], return_index=True)
-            yield batch.take(first_positions)
+            numbered = pa.table(batch.select(keys)).append_column("position", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("position", "min")])
+            yield batch.take(firsts["position_min"].to_numpy())
 
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
 def batch_job(

@@ -2,35 +2,41 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.climate.series import is_valid
+from skyledger.climate.validity import is_valid
 from skyledger.functions.dates import real_date, time_slot, utc_date, week_label
 from skyledger.functions.geo import DEFAULT_BOX, Box
 from skyledger.readings.enrichment import is_broken, is_unmatched, screen_observations
-from skyledger.readings.regions import run_metrics
+from skyledger.readings.tallies import RUN_METRICS, combined_metrics, run_metrics, tally_by_station
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
-from skyledger.streaming.job import StreamJob, append_job, batch_job, first_deliveries, upsert_job
+from skyledger.streaming.job import StreamJob, append_job, batch_job, first_deliveries, first_occurrences, upsert_job
 
 SLOTS_PER_PARTITION = 8
 
 
 def running_totals(feed: DataFrame, stations: DataFrame, folder: str, box: Box = DEFAULT_BOX) -> StreamJob:
-    """Add the run metrics so far to ``folder/totals`` after every micro-batch. The result is the latest totals."""
-    names = {"source_rows": "messages", "rejected_rows": "rejected", "unmatched_rows": "unmatched"}
-    screened = screen_observations(first_deliveries(feed), materialize(stations))
-    totals = screened.agg(*run_metrics(box)).withColumnsRenamed(names)
-    history = Table(feed.sparkSession, f"{folder}/totals", totals.schema).create_if_missing()
+    """Write the run metrics so far to ``folder/totals`` after every micro-batch. The result is the latest totals.
+
+    A micro-batch adds its own metrics to the totals of the one before it, so repeating it gives the same totals.
+    """
+    lookup = materialize(stations)
+    history = Table(feed.sparkSession, f"{folder}/totals", RUN_METRICS, "batch").create_if_missing()
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        added = tally_by_station(messages, lookup).agg(*run_metrics(box))
+        history.write_partition(batch_id, combined_metrics(added.union(history.read_partitions([batch_id - 1]))))
 
     def latest() -> DataFrame:
-        # Every total moves in one direction only, so its extreme is its latest value.
-        counts = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in (*names.values(), "box_readings")]
-        return history.read().agg(*counts, F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp"))
+        written = filter(history.has_partition, sorted(map(int, history.partitions()), reverse=True))
+        names = {"source_rows": "messages", "rejected_rows": "rejected", "unmatched_rows": "unmatched"}
+        return combined_metrics(history.read_partitions(islice(written, 1))).withColumnsRenamed(names)
 
-    return batch_job(totals, folder, lambda current, _: history.append(current), latest, "complete")
+    return batch_job(first_deliveries(feed), folder, write, latest)
 
 
 def feed_health(
@@ -44,7 +50,8 @@ def feed_health(
     start = F.window("sent_at", length, slide).start.alias("window_start")
     screened = screen_observations(first_deliveries(feed), materialize(stations))
     messages = screened.select(start, "message_id", "reason")
-    appearances = feed.dropna(subset="station_number").select(start, "station_number").dropDuplicates()
+    senders = feed.dropna(subset="station_number").select(start, "station_number")
+    appearances = first_occurrences(senders, senders.columns)
     windows = (
         messages.unionByName(appearances, allowMissingColumns=True)
         .groupBy("window_start")

@@ -17,6 +17,7 @@ from skyledger.readings.enrichment import located_readings, screen_observations
 from skyledger.readings.validation import typed_readings, with_station_id
 from skyledger.readings.warehouse import to_warehouse_rows
 from skyledger.schemas import BIGINT, FLOAT, STRING, TIMESTAMP, record
+from skyledger.session import side_by_side
 from skyledger.sources.scratch import cached, materialize
 from skyledger.sources.table import MissingTableError, Table
 from skyledger.streaming.job import StreamJob, batch_job, first_deliveries
@@ -43,10 +44,14 @@ def publish_outputs(feed: DataFrame, stations: DataFrame, cells: Table, folder:
         load = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
         with cached(screen_observations(messages, lookup)) as screened:
             located = located_readings(screened)
-            set_aside.write_partition(load, rejected(screened))
-            warehouse.write_partition(load, to_warehouse_rows(located))
             keyed = with_row_key(located).select("row_key", "name", "mean_temp", "sent_at")
-            cells.write_partition(load, to_cells(in_key_order(keyed), F.unix_millis("sent_at")))
+            # The first write fills the cache, and only one job may update the stream's state.
+            set_aside.write_partition(load, rejected(screened))
+            side_by_side(
+                spark,
+                lambda: warehouse.write_partition(load, to_warehouse_rows(located)),
+                lambda: cells.write_partition(load, to_cells(in_key_order(keyed), F.unix_millis("sent_at"))),
+            )
 
     return batch_job(first_deliveries(feed), folder, write, cells.read)
 
@@ -55,7 +60,8 @@ def locate_with_updates(feed: DataFrame, updates: DataFrame, stations: DataFrame
     """Keep ``folder/located``: each usable message with the station record in force when it was sent, if any.
 
     ``stations`` is the starting lookup and ``updates`` a second stream. An update may arrive after messages that it
-    governs, so the stored messages of its station from its issue time onward are located again.
+    governs, so the stored messages of its station from its issue time onward are located again. Earlier weeks are
+    not read.
     """
     spark = feed.sparkSession
     starting = materialize(stations)
@@ -66,10 +72,10 @@ def locate_with_updates(feed: DataFrame, updates: DataFrame, stations: DataFrame
     def write(batch: DataFrame, _: int) -> None:
         due = batch.where(F.col("message_id").isNotNull()).select(*SENT_READING.names)
         new_updates = batch.where(F.col("update_id").isNotNull()).select(*schemas.STATION_UPDATE.names)
-        (earliest_us,) = new_updates.agg(F.min(F.unix_micros("issued_at"))).first()
-        if earliest_us is not None:
+        (first_day,) = new_updates.agg(F.min(F.unix_date(utc_date(F.col("issued_at"))))).first()
+        if first_day is not None:
             update_log.append(new_updates)
-            recent = located.read().where(F.col("sent_at") >= F.timestamp_micros(F.lit(earliest_us)))
+            recent = located.read(where=F.unix_date(F.col("week").cast("date")) > first_day - 7)
             due = _governed_by(recent, new_updates).unionByName(due)
         records = issued_records(starting, update_log.read())
         with cached(as_of_join(due.distinct(), records, "station_id", "sent_at", "issued_at")) as relocated:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.climate.months import packed_months
 from skyledger.plans.dataset import TABLES
 
 SERIES = schemas.record(station_id=schemas.STRING, obs_date=schemas.DATE, mean_temp=schemas.DOUBLE)
@@ -75,6 +76,11 @@ def series_frame(spark: SparkSession, start: date, **temps: list[float | None])
     return frame(spark, SERIES, rows)
 
 
+def months_frame(spark: SparkSession, start: date, **temps: list[float | None]) -> DataFrame:
+    """The station-months of a ``series_frame``."""
+    return packed_months(series_frame(spark, start, **temps))
+
+
 def great_circle_m(one: tuple[float, float], other: tuple[float, float]) -> int:
     """The distance from the angle between two unit vectors, which is not the formula that the library uses."""
 

@@ -8,9 +8,10 @@ import pytest
 
 from skyledger import schemas
 from skyledger.climate import areas, events, homogenization, maps, series, summaries
+from skyledger.climate.months import packed_months, unpacked_days
 from skyledger.plans.dataset import Dataset
 from tests.awkward_data import write_awkward_tables
-from tests.support import days_from, frame, observation, rows_of, series_frame
+from tests.support import assert_same_table, days_from, frame, months_frame, observation, rows_of, series_frame
 
 START = date(2007, 1, 1)
 FIVE_YEARS = days_from(START, 1826)
@@ -41,6 +42,22 @@ def test_the_fast_means_are_those_of_the_full_series(spark, tmp_path):
     assert rows_of(data.means()) == rows_of(series.mean_temps(data.series()))
 
 
+def test_months_and_days_turn_into_each_other(spark, tmp_path):
+    data = Dataset(spark, str(write_awkward_tables(tmp_path)))
+    days = series.mean_temps(data.series())
+    assert_same_table(series.mean_temps(unpacked_days(data.months())).toArrow(), days.toArrow())
+    assert rows_of(packed_months(days)) == rows_of(data.months())
+
+
+def test_normals_have_no_spread_for_one_day_and_none_at_all_for_equal_days(spark):
+    normals = summaries.normals(months_frame(spark, START, single=[7], steady=[0.1] * 3, varied=[4, None, 1, 7]))
+    assert rows_of(normals, "station_id", "days", "sd_temp", "p10", "p50", "p90") == [
+        ("single", 1, None, 7, 7, 7),
+        ("steady", 3, 0, 0.1, 0.1, 0.1),
+        ("varied", 3, 3, 1, 4, 7),
+    ]
+
+
 def test_short_gaps_are_filled_and_long_ones_reported(spark):
     days = series_frame(spark, START, a=[10, None, None, None, 30, None, None, None, None, 0])
     assert rows_of(series.reporting_gaps(days)) == [("a", january(2), january(4), 3), ("a", january(6), january(9), 4)]
@@ -66,34 +83,34 @@ def test_equalling_a_record_does_not_break_it(spark):
 
 
 def test_a_spell_runs_on_into_the_next_month(spark):
-    spells = events.temperature_spells(series_frame(spark, START, a=[0] * 29 + [7, 9, 9, 8] + [0] * 26))
+    spells = events.temperature_spells(months_frame(spark, START, a=[0] * 29 + [7, 9, 9, 8] + [0] * 26))
     assert rows_of(spells) == [("a", january(30), date(2007, 2, 2), "warm", 4, 9, january(31))]
 
 
 def test_a_trend_ignores_the_seasons_and_one_odd_month(spark):
     temps = [3 * day.month + 0.25 * day.year - 500 + 40 * ((day.year, day.month) == (2011, 6)) for day in FIVE_YEARS]
-    assert rows_of(summaries.trends(series_frame(spark, START, a=temps))) == [("a", 60, 120, pytest.approx(2.5))]
+    assert rows_of(summaries.trends(months_frame(spark, START, a=temps))) == [("a", 60, 120, pytest.approx(2.5))]
 
 
 def test_a_warm_station_opening_does_not_warm_the_blended_series(spark):
-    days = series_frame(spark, START, cold=[10] * 59, warm=[None] * 31 + [30] * 28)
+    history = months_frame(spark, START, cold=[10] * 59, warm=[None] * 31 + [30] * 28)
     area = frame(spark, schemas.AREA, [(1, None, 10.0, 20.0, 1.0)])
-    months = areas.blended_months(days, stations_in_a_row(spark, ["cold", "warm"]), area)
+    months = areas.blended_months(history, stations_in_a_row(spark, ["cold", "warm"]), area)
     (plain_before, before), (plain_after, after) = rows_of(months, "plain_temp", "blended_temp")
     assert (plain_before, plain_after) == (10, 20)
     assert after == pytest.approx(before, abs=1e-3)
 
 
 def test_interpolation_reaches_further_only_on_days_when_nearer_stations_are_silent(spark):
-    days = series_frame(spark, START, near=[1] * 30 + [None], middle=[2] * 31, far=[3] * 32)
+    months = months_frame(spark, START, near=[1] * 30 + [None], middle=[2] * 31, far=[3] * 32)
     area = frame(spark, schemas.AREA, [(1, None, 10.0, 20.0, None)])
-    estimates = areas.interpolate_at_centers(days, stations_in_a_row(spark, ["near", "middle", "far"]), area, count=1)
+    estimates = areas.interpolate_at_centers(months, stations_in_a_row(spark, ["near", "middle", "far"]), area, count=1)
     assert [temp for _, temp in rows_of(estimates, "obs_date", "temp")] == pytest.approx([1] * 30 + [2, 3])
 
 
 def test_maps_fill_across_the_date_line_but_not_across_the_pole(spark):
     station = frame(spark, schemas.STATION, [("a", "POLE", 90.0, 179.5)])
-    filled = maps.filled_monthly_maps(series_frame(spark, START, a=[4, 6]), station, rings=9)
+    filled = maps.filled_monthly_maps(months_frame(spark, START, a=[4, 6]), station, rings=9)
     steps = [(south, east) for south in range(10) for east in range(-9, 10) if south + abs(east) <= 9]
     expected = [(89 - south, (359 + east) % 360 - 180, 5, south + abs(east)) for south, east in steps]
     assert rows_of(filled, "grid_lat", "grid_lon", "temp", "fill_round") == sorted(expected)
@@ -106,12 +123,12 @@ def test_planted_steps_are_found_and_removed_but_a_regional_change_is_not(spark)
     temps = {name: [temp + offset + dice.gauss(0, 1.5) for temp in weather] for offset, name in enumerate(names)}
     shifts = [sum(step for since, step in planted.items() if day >= since) for day in FIVE_YEARS]
     temps["d"] = [temp + shift for temp, shift in zip(temps["d"], shifts)]
-    days = series_frame(spark, START, **temps)
+    months = months_frame(spark, START, **temps)
 
-    steps = homogenization.find_steps(days, stations_in_a_row(spark, names))
+    steps = homogenization.find_steps(months, stations_in_a_row(spark, names))
     expected = [("d", since, pytest.approx(step, abs=0.4)) for since, step in planted.items()]
     assert rows_of(steps, "station_id", "step_date", "step") == expected
 
-    adjusted = rows_of(homogenization.remove_steps(days, steps), "station_id", "obs_date", "adjustment")
+    adjusted = rows_of(homogenization.remove_steps(months, steps), "station_id", "obs_date", "adjustment")
     wanted = [shifts[-1] - shift if name == "d" else 0 for name in names for shift in shifts]
     assert [adjustment for *_, adjustment in adjusted] == pytest.approx(wanted, abs=0.4)

@@ -8,10 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.climate.months import packed_months
 from skyledger.models import extremes, forecast, location, seasonal, zones
 from skyledger.plans import catalog_sql, cells, cells_sql, climate, climate_sql, models, readings_sql
 from skyledger.plans.dataset import Dataset
-from tests.support import days_from, rows_of, run_sql, series_frame
+from tests.support import days_from, months_frame, rows_of, run_sql, series_frame
 
 START = date(2007, 1, 1)
 
@@ -71,7 +72,7 @@ def test_zones_are_stable_and_tighter_than_a_split_by_warmth(spark, folder):
 
 def test_equal_profiles_share_a_zone(spark):
     temps = {f"{kind}{copy}": [temp] * 365 for kind, temp in (("cold", 10), ("warm", 70)) for copy in range(7)}
-    zoned = zones.climate_zones(series_frame(spark, START, partial=[40] * 300, **temps))
+    zoned = zones.climate_zones(months_frame(spark, START, partial=[40] * 300, **temps))
     kinds = zoned.select(F.substring("station_id", 1, 4), "zone", "distance").distinct()
     (cold, cold_zone, cold_distance), (warm, warm_zone, warm_distance) = rows_of(kinds)
     assert (cold, warm, cold_distance, warm_distance) == ("cold", "warm", 0, 0)
@@ -125,7 +126,8 @@ def test_location_halves_the_error_without_seeing_its_own_fold(spark, folder):
 
     data = Dataset(spark, str(folder))
     changed = F.when(F.col("station_id").cast("long") % 5 == 2, 0.0).otherwise(F.col("mean_temp"))
-    again = location.cross_validated_normals(data.means().withColumn("mean_temp", changed), data.stations())
+    other_fold = packed_months(data.means().withColumn("mean_temp", changed))
+    again = location.cross_validated_normals(other_fold, data.stations())
     held_out = months.fold == 2
     np.testing.assert_allclose(table(again, "station_id", "month").predicted[held_out], months.predicted[held_out])
 

@@ -59,9 +59,9 @@ def test_an_upsert_that_stopped_in_the_middle_of_a_swap_loses_nothing(spark, tmp
     upsert(table, frame(spark, VERSIONED, [(2, 1)]), ["id"], ["version"])
     swaps = [Table.overwrite_partitions] * swaps_before_stop
 
-    def swap_or_stop(target, rows):
+    def swap_or_stop(target, rows, **options):
         if swaps:
-            return swaps.pop()(target, rows)
+            return swaps.pop()(target, rows, **options)
         target.write_partition("only", frame(spark, VERSIONED, []))
         raise OSError("stopped with the old files gone and the new ones not yet in place")
 

@@ -59,7 +59,7 @@ JOBS = {
     "STREAM_REPORTING_SESSIONS": lambda box: monitoring.reporting_sessions(box.feed, box.folder),
     "STREAM_CURRENT_CONDITIONS": lambda box: conditions.current_conditions(box.feed, box.stations, box.folder),
     "STREAM_GRID_DAILY_TEMPS": lambda box: conditions.daily_map(box.feed, box.stations, box.folder),
-    "STREAM_RECORD_ALERTS": lambda box: conditions.record_alerts(box.feed, box.data.means(), box.folder),
+    "STREAM_RECORD_ALERTS": lambda box: conditions.record_alerts(box.feed, box.data.months(), box.folder),
 }
 
 
