@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_number, value_text
 from skyledger.cells.versions import CELL_ID
-from skyledger.functions.keys import key_fault, place_text, row_key
-from skyledger.operators.joins import lookup_join, measured
+from skyledger.functions.keys import key_fault, key_month, place_text, row_key
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.sizes import measured
 from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import DATE_PARTS
 from skyledger.sources.scratch import materialize
@@ -71,12 +72,13 @@ def load_conflicts(stored: DataFrame, load: DataFrame) -> DataFrame:
     """The live cells of ``stored`` that the cells of ``load`` contradict, with the ``effect`` of publishing it.
 
     The load either ``overwrites`` the stored value, or is ``hidden`` by it because the stored version is greater, as
-    it is after a write from a clock that ran ahead. The two sides are stacked, so versions are never paired up.
+    it is after a write from a clock that ran ahead. The two sides are stacked, so versions are never paired up, and
+    only the months that occur in both are compared.
     """
-    version = F.struct("ts_ms", "value")
-    stacked = stored.select(*CELL_ID, version.alias("old")).unionByName(
-        load.select(*CELL_ID, version.alias("new")), allowMissingColumns=True
-    )
+    version, month = F.struct("ts_ms", "value"), key_month().alias("month")
+    old, new = stored.select(*CELL_ID, month, version.alias("old")), load.select(*CELL_ID, month, version.alias("new"))
+    shared_months = materialize(old.select("month").distinct().join(new.select("month").distinct(), "month"))
+    stacked = lookup_join(old.unionByName(new, allowMissingColumns=True), shared_months, ["month"], "left_semi")
     both = stacked.groupBy(*CELL_ID).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     return both.where(F.col("old.value") != F.col("new.value")).select(
         *CELL_ID,

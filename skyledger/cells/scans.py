@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.cells.layout import TEMP_CELL, value_number
 from skyledger.functions.keys import KEY_LENGTH, PLACE_LENGTH, key_place
-from skyledger.operators.joins import fits_broadcast, lookup_join
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.sizes import fits_broadcast
 from skyledger.operators.spatial import points_in_areas
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import numbered
 from skyledger.functions.keys import key_place, row_key
-from skyledger.operators.joins import measured
 from skyledger.operators.sequences import with_running_total
+from skyledger.operators.sizes import measured
 from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import DATE_PARTS
 

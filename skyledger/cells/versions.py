@@ -4,7 +4,7 @@ The version with the greatest ``ts_ms`` is live. Of different values under one `
 so neither the order of writes nor replaying one matters.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_text
@@ -16,18 +16,32 @@ CELL_ID = ("row_key", "family", "qualifier")
 
 def live_cells(cells: DataFrame) -> DataFrame:
     """The live version of every cell."""
-    return greatest_per_key(cells, CELL_ID, ["ts_ms", "value"])
+    version, is_name = F.struct("ts_ms", "value"), F.col("is_name")
+    newest = _paired_cells(cells).agg(
+        F.max(F.when(is_name, version)).alias("name"), F.max(F.when(~is_name, version)).alias("other")
+    )
+    other_column = [F.coalesce(part, F.lit(usual)) for part, usual in TEMP_CELL._asdict().items()]
+    both = F.stack(F.lit(2), *map(F.lit, NAME_CELL), "name", *other_column, "other")
+    single = newest.select("row_key", both.alias("family", "qualifier", "live"))
+    return single.where(F.isnotnull("live")).select(*CELL_ID, "live.*")
 
 
 def count_live_cells(cells: DataFrame) -> DataFrame:
-    """One row with the number of ``live_cells``. The two usual cells of a key cross the shuffle as a single row."""
-    is_name, is_temp = NAME_CELL.matches(), TEMP_CELL.matches()
-    other_column = [F.when(~(is_name | is_temp), F.col(part)) for part in ("family", "qualifier")]
-    has_both = (F.bool_or(is_name) & F.bool_or(is_temp)).alias("has_both")
-    groups = cells.groupBy("row_key", *other_column).agg(has_both)
+    """One row with the number of ``live_cells``."""
+    groups = _paired_cells(cells).agg((F.bool_or("is_name") & ~F.bool_and("is_name")).alias("has_both"))
     return groups.agg((F.count("*") + F.count_if("has_both")).alias("live_cells"))
 
 
+def _paired_cells(cells: DataFrame) -> GroupedData:
+    """Group versions by cell, except that a key's name and temperature share a group, which halves the shuffle.
+
+    That group has a null family and qualifier, and ``is_name`` tells its two cells apart.
+    """
+    is_unusual = ~(NAME_CELL.matches() | TEMP_CELL.matches())
+    column = {part: F.when(is_unusual, F.col(part)) for part in ("family", "qualifier")}
+    return cells.withColumns({**column, "is_name": NAME_CELL.matches()}).groupBy(*CELL_ID)
+
+
 def as_text(cells: DataFrame) -> DataFrame:
     """Replace the binary ``value`` by ``value_text``."""
     return cells.withColumn("value", value_text()).withColumnRenamed("value", "value_text")

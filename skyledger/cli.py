@@ -12,11 +12,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.catalog.lookup import one_per_station
+from skyledger.catalog.lookup import one_per_station, with_place
 from skyledger.catalog.parsing import screen_lines, station_records
 from skyledger.catalog.quoted import screen_csv_lines
-from skyledger.cells.audit import disagreements, key_problems
-from skyledger.cells.layout import to_records
+from skyledger.cells.audit import disagreements, key_problems, load_conflicts
+from skyledger.cells.layout import to_cells, to_records, with_row_key
 from skyledger.cells.scans import extremes_by_place
 from skyledger.climate.months import station_months
 from skyledger.functions.geo import DEFAULT_BOX, Box
@@ -24,6 +24,7 @@ from skyledger.jobs import archive, ingestion, publishing, stations
 from skyledger.jobs.etl import EtlOptions, run_etl
 from skyledger.jobs.recovery import ReadingStore
 from skyledger.plans.index import all_plans
+from skyledger.readings.enrichment import locate
 from skyledger.readings.export import screen_export_lines
 from skyledger.readings.validation import typed_readings
 from skyledger.session import build_session, size_shuffles
@@ -109,6 +110,13 @@ def etl(args: Invocation) -> None:
     print(json.dumps(run_etl(args.spark, options).first().asDict()))
 
 
+def preview(args: Invocation) -> None:
+    """List the stored cell values that a run of etl would overwrite, and those that would hide its own."""
+    located = locate(typed_readings(args.read_observations()), with_place(args.read_lookup()))
+    load = to_cells(with_row_key(located), args.version_ms)
+    _deliver(load_conflicts(args.open_cell_table().read(), load), args.output)
+
+
 def create_cell_table(args: Invocation) -> None:
     """Create the cell table, empty or from existing cells."""
     table = args.open_cell_table()
@@ -260,10 +268,12 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{name}", required=name in needs.split(), metavar="PATH", help=LOCATIONS[name])
         return added
 
+    version = {"type": int, "default": time.time_ns() // 10**6, "help": "the version of the new cells; by default now"}
+
     add = command(etl, "catalog cell-table warehouse-table reports", "observations").add_argument
     add("--observations-query", metavar="SQL", help="a query for the observations, instead of a path")
     add("--warehouse-view", metavar="NAME", help="a view in Spark's catalog to point at the new warehouse table")
-    add("--version-ms", type=int, default=time.time_ns() // 10**6, help="the version of the new cells; by default now")
+    add("--version-ms", **version)
     add("--box", type=float, nargs=3, metavar=("LAT", "LON", "HALF_WIDTH"), help="the box to measure, in degrees")
     add("--strict", action="store_true", help="fail before publishing if any observation is unusable")
 
@@ -272,6 +282,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--interval", help='keep running, with a micro-batch this often, such as "1 minute"')
     add("--files-per-batch", type=int, help="the most files to take into one micro-batch")
 
+    command(preview, "catalog observations cell-table", "output").add_argument("--version-ms", **version)
     command(create_cell_table, "cell-table", "cells")
     command(scan, "cell-table", "output").add_argument("--prefix", default="", help="such as --prefix=-033.")
     command(audit, "cell-table reports", "warehouse-table")

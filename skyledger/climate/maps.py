@@ -107,16 +107,32 @@ def global_anomaly_index(months: DataFrame, stations: DataFrame, least_years: in
 
 def hottest_and_coldest(months: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
     """Each day's ``count`` hottest and coldest stations on the globe; ties go to the smaller id."""
-    mapped = mapped_stations(stations)
-    days = unpacked_days(months.join(mapped.select("station_id"), "station_id"))
-    hottest, coldest = (
-        first_per_key(days, ["obs_date"], [order, "station_id"], count, "temp_rank").withColumn("kind", F.lit(kind))
-        for kind, order in (("hottest", F.desc("mean_temp")), ("coldest", F.asc("mean_temp")))
-    )
-    named = hottest.union(coldest).join(mapped, "station_id")
+    mapped = materialize(mapped_stations(stations))
+    contenders = _extreme_days(unpacked_days(months.join(mapped.select("station_id"), "station_id")), count)
+    entered = contenders.withColumn("kind", F.explode(F.lit(["hottest", "coldest"])))
+    mildness = F.when(F.col("kind") == "hottest", -F.col("mean_temp")).otherwise(F.col("mean_temp"))
+    ranked = first_per_key(entered, ["obs_date", "kind"], [mildness, "station_id"], count, "temp_rank")
+    named = ranked.join(mapped, "station_id")
     return named.select("obs_date", "kind", "temp_rank", "station_id", "name", "lat", "lon", "mean_temp")
 
 
+def _extreme_days(days: DataFrame, count: int) -> DataFrame:
+    """Drop, without sorting, most rows that cannot be among the ``count`` hottest or coldest of their date.
+
+    Stations are dealt into a few heats. If the winners of ``count`` heats are hotter than a row, it has lost. The
+    bars to clear are one row per date, so the calendar bounds their broadcast.
+    """
+    temp = F.col("mean_temp")
+    heats = days.groupBy("obs_date", F.pmod(F.hash("station_id"), 4 * count))
+    winners = heats.agg(F.max(temp).alias("high"), F.min(temp).alias("low"))
+    bars = winners.groupBy("obs_date").agg(
+        F.get(F.sort_array(F.collect_list("high"), asc=False), count - 1).alias("high"),
+        F.get(F.sort_array(F.collect_list("low")), count - 1).alias("low"),
+    )
+    clears_bar = F.isnull("high") | (temp >= F.col("high")) | (temp <= F.col("low"))
+    return days.join(F.broadcast(bars), "obs_date").where(clears_bar)
+
+
 def latitude_quantiles(readings: DataFrame, stations: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimate the 1st, 50th and 99th percentile of the raw readings per ten-degree band and calendar month.
 

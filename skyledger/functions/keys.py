@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import pad_zeros, padded_integer, two_decimals
+from skyledger.functions.numbers import padded_integer, two_decimals
 
 STATION_ID_WIDTH = 6
 
@@ -20,8 +20,10 @@ YEAR_AS_MONTH_KEY = rf"\A{PLACE_PATTERN}\|(\d{{4}})-\1-\d\d\z"
 
 
 def station_id(number: Column) -> Column:
-    """A station number spelled as the catalog spells it: 994 is 000994."""
-    return pad_zeros(number.cast("string"), STATION_ID_WIDTH)
+    """A station number spelled as the catalog spells it: 994 is 000994. Longer numbers are never cut."""
+    text = number.cast("string")
+    is_short = (number > -(10 ** (STATION_ID_WIDTH - 2))) & (number < 10 ** (STATION_ID_WIDTH - 1))
+    return F.when(is_short, F.lpad(text, STATION_ID_WIDTH, "0")).otherwise(text)
 
 
 def station_number(identifier: Column) -> Column:
@@ -51,6 +53,11 @@ def key_place(key: str = "row_key") -> Column:
     return F.substring(key, 1, PLACE_LENGTH)
 
 
+def key_month(key: str = "row_key") -> Column:
+    """The part of a row key that spells the year and month if the key is well-formed, such as 2015-09."""
+    return F.substring(key, PLACE_LENGTH + 2, 7)
+
+
 def key_fault(key: str = "row_key") -> Column:
     """What is wrong with a row key: year_as_month, bad_key for any other malformed one, or null."""
     kind = F.when(F.col(key).rlike(YEAR_AS_MONTH_KEY), "year_as_month").otherwise("bad_key")

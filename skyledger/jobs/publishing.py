@@ -1,6 +1,7 @@
 """Writing and maintaining the published tables."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from skyledger.schemas import BOOLEAN, DATE, DOUBLE, FLOAT, INT, STRING, record
 from skyledger.sources.table import Table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Sorted keys differ only in their last characters, which is all that Parquet's newer encoding stores of them.
+SORTED_KEY_OPTIONS = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary#row_key": "false"}
 SNAPSHOT_CELL = record(schemas.CELL, superseded=BOOLEAN)
 REJECTED_CELL = record(schemas.CELL, reason=STRING)
 LOCATED_DAY = record(
@@ -28,7 +31,7 @@ LOCATED_DAY = record(
 
 def cell_table(spark: SparkSession, path: str) -> Table:
     """The cell table at ``path``. Every load has a folder of its own, with files sorted by row key."""
-    return Table(spark, path, schemas.CELL, partition_by="load")
+    return Table(spark, path, schemas.CELL, partition_by="load", options=SORTED_KEY_OPTIONS)
 
 
 def warehouse_table(spark: SparkSession, path: str) -> Table:
@@ -72,7 +75,8 @@ def repair_cells(table: Table, quarantine_path: str) -> Table:
 
 def snapshot_cells(cells: DataFrame, cutoff_ms: int, path: str) -> Table:
     """Write the cells as they stood at ``cutoff_ms`` to a new cell table with the extra column ``superseded``."""
-    return replace_cells(Table(cells.sparkSession, path, SNAPSHOT_CELL, "load"), live_at(cells, cutoff_ms))
+    snapshot = replace(cell_table(cells.sparkSession, path), schema=SNAPSHOT_CELL)
+    return replace_cells(snapshot, live_at(cells, cutoff_ms))
 
 
 def publish_warehouse(table: Table, located: DataFrame) -> Table:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.scratch import materialize
+from skyledger.operators.sizes import fits_broadcast
 
 ROWS_PER_LANE = 50_000
 MAX_LANES = 16_384
@@ -16,23 +16,6 @@ MAX_SPLIT_KEYS = 10_000
 STREAM_LANES = 16
 
 
-def fits_broadcast(rows: DataFrame, fanout: int = 1) -> bool:
-    """Whether the data that ``rows`` is read from, times ``fanout``, is within the session's broadcast limit.
-
-    The stored size of the sources is a measurement, whereas Spark's estimate of a derived table is a guess. It
-    bounds ``rows`` provided that no source row yields more than ``fanout`` rows. A source of unknown size never fits.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored_bytes * fanout <= limit
-
-
-def measured(selection: DataFrame) -> DataFrame:
-    """A lookup that keeps little of its sources. If those are too large to broadcast, storing it tells its size."""
-    return selection if fits_broadcast(selection) else materialize(selection)
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -49,7 +32,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")
-    if fits_broadcast(lookup, fanout):
+    if fits_broadcast(lookup, fanout, joined_with=rows):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
     rows, lookup = _with_lanes(rows, lookup, keys)
     return _join(rows, lookup, [*keys, "_lane"], how, condition).drop("_lane")

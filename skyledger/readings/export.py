@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import once
-from skyledger.functions.keys import station_id
-from skyledger.functions.numbers import parse_number
+from skyledger.functions.keys import STATION_ID_WIDTH
+from skyledger.functions.numbers import pad_zeros, parse_number
 from skyledger.readings.validation import DATE_PARTS
 from skyledger.schemas import STRING, record
 
@@ -33,8 +33,9 @@ def screen_export_lines(lines: DataFrame) -> DataFrame:
     line, text = F.col("line"), F.col("text")
     parsed = lines.withColumn("text", once(F.from_json(line, record(EXPORT_RECORD, damage=STRING), STRICT_JSON)))
     is_one_object = line.rlike(r"\A\s*+\{") & text["damage"].isNull() & _is_single_value(line)
+    number = text["station_number"]
     values = {
-        "station_id": F.when(text["station_number"].rlike(r"\A\d++\z"), station_id(text["station_number"])),
+        "station_id": F.when(number.rlike(r"\A\d++\z"), pad_zeros(number, STATION_ID_WIDTH)),
         **{part: F.when(text[part].rlike(r"\A[+-]?\d++\z"), text[part].try_cast("int")) for part in DATE_PARTS},
         "mean_temp": parse_number(text["mean_temp"]),
     }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import numbered
 from skyledger.functions.geo import DEFAULT_BOX, Box, within_tolerance
-from skyledger.operators.joins import measured
+from skyledger.operators.sizes import measured
 from skyledger.operators.spatial import points_in_areas
 from skyledger.readings.enrichment import locate
 

@@ -1,7 +1,7 @@
 """Output tables: Parquet folders whose contents can be replaced while they are being read."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ class Table:
     are left for the owner's retention policy.
 
     ``partition_by`` is a column of ``schema`` or the name of a text label that only exists as a folder name. A
-    label is either derived from each row by ``label`` or given to ``write_partition``.
+    label is either derived from each row by ``label`` or given to ``write_partition``. ``options`` are passed to
+    Spark's Parquet writer.
     """
 
     spark: SparkSession
@@ -32,6 +33,7 @@ class Table:
     schema: StructType
     partition_by: str | None = None
     label: Column | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def version(self) -> int | None:
         """The number of the folder in force, or None if the table does not exist."""
@@ -104,7 +106,7 @@ class Table:
     def write_partition(self, value: str | int, rows: DataFrame) -> None:
         """Make ``rows``, of which there may be none, the contents of one partition."""
         stored = schemas.conform(rows, self.schema).drop(self.partition_by)
-        _marking(stored).mode("overwrite").parquet(f"{self.location()}/{self.partition_by}={value}")
+        self._marking(stored).mode("overwrite").parquet(f"{self.location()}/{self.partition_by}={value}")
 
     def has_partition(self, value: str | int) -> bool:
         """Whether ``write_partition`` finished writing this partition."""
@@ -113,14 +115,18 @@ class Table:
     def _writer(self, rows: DataFrame, partition: str | None = None, clustered: bool = False) -> DataFrameWriter:
         stored = schemas.conform(rows, self.schema)
         if self.partition_by is None:
-            return _marking(stored)
+            return self._marking(stored)
         if self.label is not None:
             stored = stored.withColumn(self.partition_by, self.label)
             # Rebalancing gives each partition few files, yet splits a large partition over many tasks.
             stored = stored if clustered else stored.hint("rebalance", self.partition_by)
         elif self.partition_by not in self.schema.names:
             stored = stored.withColumn(self.partition_by, F.lit(partition))
-        return _marking(stored).partitionBy(self.partition_by)
+        return self._marking(stored).partitionBy(self.partition_by)
+
+    def _marking(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that leaves the completion marker even on clusters that switch it off."""
+        return rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
     def _folder_numbers(self) -> list[int]:
         return [int(name[1:]) for name in folders.matching_names(self.spark, f"{self.path}/v*") if name[1:].isdigit()]
@@ -129,15 +135,10 @@ class Table:
         return folders.exists(self.spark, f"{folder}/_SUCCESS")
 
     def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
         return self.spark.range(0, numPartitions=1).select(*columns)
 
 
 def store(rows: DataFrame, path: str) -> Table:
     """Create or replace an unpartitioned table that has the columns of ``rows``."""
     return Table(rows.sparkSession, path, rows.schema).replace(rows)
-
-
-def _marking(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves the completion marker even on clusters that switch it off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -2,7 +2,7 @@
 
 from skyledger import schemas
 from skyledger.catalog.lookup import with_place
-from skyledger.cells import audit, layout, scans, sizing, versions
+from skyledger.cells import audit, layout, repair, scans, sizing, versions
 from tests.support import frame, rows_of
 
 PLACE = "+040.5000|-074.0000"
@@ -48,6 +48,36 @@ def test_the_audit_lists_every_problem_of_a_key(spark):
     assert rows_of(audit.key_problems(frame(spark, schemas.CELL, writes))) == [(damaged, kind, 4) for kind in problems]
 
 
+def test_unusual_columns_stay_apart_from_a_keys_name_and_temperature(spark):
+    writes = [temp(1, b"5"), (KEY, "location", "mean_temp", 2, b"6"), (KEY, "", "", 3, b"7"), name(4, b"HILL", "lone")]
+    cells = frame(spark, schemas.CELL, writes * 2)
+    assert rows_of(versions.live_cells(cells)) == sorted(writes)
+    assert rows_of(versions.count_live_cells(cells)) == [(4,)]
+
+
+def test_only_unambiguous_decimal_commas_are_mended(spark):
+    with_commas, lost = KEY.replace(".", ","), f"{PLACE}|2010-2010-02"
+    cases = {
+        temp(1, b"41,5", with_commas): (*temp(1, b"41.5"), None),
+        temp(2, b"1,234"): (*temp(2, b"1,234"), None),
+        temp(3, b"\xff,5"): (*temp(3, b"\xff,5"), None),
+        name(4, b"12,5", with_commas): (*name(4, b"12,5"), None),
+        temp(5, b"41,5", lost): (*temp(5, b"41,5", lost), "year_as_month"),
+        temp(6, b"1", "a,b"): (*temp(6, b"1", "a,b"), "bad_key"),
+    }
+    assert rows_of(repair.screen_cells(frame(spark, schemas.CELL, cases))) == sorted(cases.values())
+
+
+def test_a_load_overwrites_older_values_and_is_hidden_by_later_ones(spark):
+    same, fresh = f"{PLACE}|2010-01-03", f"{PLACE}|2010-02-01"
+    stored = frame(spark, schemas.CELL, [temp(1, b"7.0"), temp(2, b"5.0"), name(99, b"AHEAD"), temp(1, b"1.0", same)])
+    load = frame(spark, schemas.CELL, [temp(9, b"7.0"), name(9, b"HILL"), temp(9, b"1.0", same), temp(9, b"2", fresh)])
+    assert rows_of(audit.load_conflicts(stored, load), "effect", "row_key", "stored_text", "new_text") == [
+        ("hidden", KEY, "AHEAD", "HILL"),
+        ("overwrites", KEY, "5.0", "7.0"),
+    ]
+
+
 def test_an_old_key_is_still_used_only_on_dates_that_another_station_reports(spark):
     readings = frame(spark, schemas.READING, [(1, 2010, 1, 2, 5.0), (1, 2010, 1, 3, 5.0), (2, 2010, 1, 2, 5.0)])
     before = frame(spark, schemas.STATION, [("000001", "MOVES", 40.5, -74.0), ("000002", "STAYS", 40.5, -74.0)])

@@ -43,6 +43,11 @@ def test_load_and_maintain_the_published_tables(spark, run, tmp_path):
     findings = json.loads(run("audit --cell-table @cells --warehouse-table @rows --reports @audit"))
     assert findings == {"key_problems": 0, "disagreements": 0}
 
+    write_parquet(tmp_path / "reissued", schemas.OBSERVATION, [observation(1, mean=51.0)])
+    conflicts = run("preview --catalog @catalog --observations @reissued --cell-table @cells --output @conflicts")
+    assert rows_of(spark.read.parquet(conflicts), "stored_text", "new_text") == [("50.0", "51.0")]
+
+    run("repair --cell-table @cells --quarantine @lost")
     run("compact --cell-table @cells --keep-versions 1")
     run("snapshot --cell-table @cells --cutoff-ms 7 --output @past")
     places = spark.read.parquet(run("scan --cell-table @past --prefix +010. --output @places"))

@@ -116,6 +116,19 @@ def test_maps_fill_across_the_date_line_but_not_across_the_pole(spark):
     assert rows_of(filled, "grid_lat", "grid_lon", "temp", "fill_round") == sorted(expected)
 
 
+def test_daily_rankings_are_exact_among_many_ties_and_on_days_with_few_stations(spark):
+    dice = random.Random(8)
+    temps = {f"{number:02d}": [dice.randrange(12) for _ in range(1 + number % 40)] for number in range(60)}
+    ranked = maps.hottest_and_coldest(months_frame(spark, START, **temps), stations_in_a_row(spark, temps))
+
+    expected = []
+    for index, day in enumerate(days_from(START, 40)):
+        for kind, sign in (("coldest", 1), ("hottest", -1)):
+            order = sorted((sign * own[index], station) for station, own in temps.items() if index < len(own))
+            expected += [(day, kind, rank, station) for rank, (_, station) in enumerate(order[:3], 1)]
+    assert rows_of(ranked, "obs_date", "kind", "temp_rank", "station_id") == expected
+
+
 def test_planted_steps_are_found_and_removed_but_a_regional_change_is_not(spark):
     dice, names = random.Random(6), list("abcdefg")
     planted = {date(2008, 6, 1): 3.0, date(2010, 3, 1): -2.0}

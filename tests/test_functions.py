@@ -44,6 +44,14 @@ def test_shortest_text_has_no_surplus_digit_at_any_magnitude(spark):
     assert all(digits(text) <= digits(str(value)) for text, value in zip(texts, values))
 
 
+def test_shortest_double_is_the_value_of_the_shortest_text(spark):
+    dice = np.random.default_rng(2)
+    decimals = [dice.integers(-size, size, 500) / scale for size in (10**3, 10**6, 10**8) for scale in (10, 100, 1000)]
+    values = np.concatenate([*decimals, [0.0, 1e-4, 9999.99, 1e4, 3e38]]).astype(np.float32)
+    doubles = evaluate(spark, "value float", values.tolist(), numbers.shortest_double(F.col("value")))
+    assert doubles == [float(str(value)) for value in values]
+
+
 def test_two_decimals_rounds_the_exact_value_away_from_zero(spark):
     values = [float32(step / 200) for step in range(-400, 400)] + [-0.0, float32(-0.001), 9999.875, float32(3e12)]
     expected = [str(Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in values]
@@ -93,6 +101,7 @@ def test_distance_crosses_the_date_line_and_the_poles(spark):
 
 def test_station_ids_are_padded_but_never_cut(spark):
     cases = {994: "000994", 0: "000000", 7654321: "7654321", -5: "0000-5", -(2**63): str(-(2**63))}
+    cases |= {99999: "099999", 100000: "100000", -9999: "0-9999", -10000: "-10000"}
     check(spark, "number long", cases, keys.station_id(F.col("number")))
 
     no_number = dict.fromkeys(["994", "0000994", "A00001", "+00994", " 00994", "", "9" * 30])

@@ -142,6 +142,23 @@ def test_compaction_keeps_the_newest_bytes_and_is_final(spark, tmp_path):
         assert rows_of(publishing.compact_cells(table).read(), "ts_ms", "value") == [(2, b"\xff"), (3, b"c")]
 
 
+def test_a_repair_that_stopped_loses_no_cell_and_quarantines_none_twice(spark, tmp_path, monkeypatch):
+    # The damaged keys are made up for the test.
+    writes = [(KEY, 1, b"1.0"), (KEY.replace(".", ","), 2, b"2,5"), ("hopeless", 3, b"3.0")]
+    cells = frame(spark, schemas.CELL, [(key, "weather", "mean_temp", *version) for key, *version in writes])
+    table = publishing.replace_cells(publishing.cell_table(spark, str(tmp_path / "cells")), cells)
+    quarantine = Table(spark, str(tmp_path / "quarantine"), publishing.REJECTED_CELL)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(publishing, "replace_cells", stop)
+        publishing.repair_cells(table, quarantine.path)
+    assert rows_of(table.read()) == rows_of(cells)
+
+    for _ in range(2):
+        publishing.repair_cells(table, quarantine.path)
+        assert rows_of(table.read(), "row_key", "ts_ms", "value") == [(KEY, 1, b"1.0"), (KEY, 2, b"2.5")]
+        assert rows_of(quarantine.read(), "row_key", "reason") == [("hopeless", "bad_key")]
+
+
 def test_a_warehouse_table_without_readings_is_empty_but_keeps_its_columns(spark, tmp_path):
     table = publishing.warehouse_table(spark, str(tmp_path)).replace(frame(spark, schemas.WAREHOUSE_ROW, [OLD_ROW]))
     publishing.publish_warehouse(table, frame(spark, schemas.LOCATED_READING, []))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import sequences
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import fits_broadcast, lookup_join
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.periods import period_join
 from skyledger.operators.regression import normal_equations
+from skyledger.operators.sizes import fits_broadcast
 from skyledger.sources.scratch import materialize
 from tests.support import frame, rows_of
 
@@ -45,6 +46,19 @@ def test_only_a_side_of_known_small_size_is_broadcast(spark):
     assert not fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long"))
 
 
+def test_a_lookup_just_over_the_limit_is_measured_before_a_large_table_is_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    narrow, archive = session.range(1000), session.range(10**9)
+    assert not fits_broadcast(narrow)
+    assert fits_broadcast(narrow, joined_with=archive)
+    assert not fits_broadcast(narrow, joined_with=session.range(2000))
+    assert not fits_broadcast(narrow.withColumn("name", F.lit("x" * 100)), joined_with=archive)
+
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert not fits_broadcast(narrow, joined_with=archive)
+
+
 def test_pieced_sequences_equal_plain_windows(spark):
     dice = random.Random(1)
     steps = [(key, at) for key in ("a", "b", None) for at in dice.sample(range(-200, 200), 90)] + [("single", 5)]

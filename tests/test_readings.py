@@ -3,9 +3,10 @@
 import math
 
 from skyledger import schemas
+from skyledger.catalog.lookup import with_place
 from skyledger.catalog.quoted import site_records
 from skyledger.jobs.ingestion import enrich
-from skyledger.readings import enrichment, export, regions, validation, warehouse
+from skyledger.readings import enrichment, export, regions, tallies, validation, warehouse
 from tests.support import catalog_line, float32, frame, lines_frame, observation, rows_of
 
 STATIONS = [("000001", "IN THE BOX", 40.5, -74.0), ("000002", "ELSEWHERE", 0.0, 0.0), ("3", "UNPADDED", 0.0, 0.0)]
@@ -40,6 +41,30 @@ def test_box_extremes_are_widened_floats_and_null_for_an_empty_box(spark):
     assert rows_of(regions.box_extremes(readings, stations.where("lat = 0"))) == [(0, None, None)]
 
 
+def test_the_metrics_of_parts_combine_into_those_of_the_whole(spark):
+    rows = [observation(1, mean=20.5), observation(1, year=None, mean=99.0), observation(None), observation(3)]
+    rows += [observation(1, mean=-4.0), observation(2, mean=120.0)]
+
+    def metrics(part):
+        tallied = tallies.tally_by_station(frame(spark, schemas.OBSERVATION, part), stations)
+        return tallied.agg(*tallies.run_metrics())
+
+    stations = frame(spark, schemas.STATION, STATIONS)
+    parts = metrics(rows[:4]).union(metrics(rows[4:])).union(metrics([]))
+    assert rows_of(tallies.combined_metrics(parts)) == rows_of(metrics(rows)) == [(6, 2, 1, 2, -4.0, 20.5)]
+
+
+def test_a_fingerprint_ignores_row_order_but_not_copies_or_renamed_stations(spark):
+    def fingerprint(means, name="HILL"):
+        observations = frame(spark, schemas.OBSERVATION, [observation(mean=mean) for mean in means])
+        stations = with_place(frame(spark, schemas.STATION, [("000001", name, 1.0, 2.0)]))
+        return tallies.tally_by_station(observations, stations).agg(tallies.fingerprint()).first()[0]
+
+    original = fingerprint([1.0, 2.0, 2.0])
+    assert fingerprint([2.0, 1.0, 2.0]) == original
+    assert original not in (fingerprint([1.0]), fingerprint([1.0, 3.0, 3.0]), fingerprint([1.0, 2.0, 2.0], "DALE"))
+
+
 def test_warehouse_rows_hold_the_temperature_as_it_was_written(spark):
     located = frame(spark, schemas.LOCATED_READING, [("000001", 2015, 9, 28, 23.456, "testStation", 1.0, 2.0)])
     row = warehouse.to_warehouse_rows(located).first().asDict()

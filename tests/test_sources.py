@@ -1,4 +1,6 @@
-"""Inputs, tables and scratch folders."""
+"""Inputs, tables, scratch folders and the session."""
+
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from skyledger.operators.upsert import upsert
 from skyledger.sources import folders, inputs
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import MissingTableError, Table
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 NUMBERS = schemas.record(id=schemas.BIGINT)
 VERSIONED = schemas.record(NUMBERS, version=schemas.INT)
@@ -43,6 +45,15 @@ def test_a_failed_replacement_leaves_the_old_contents(spark, tmp_path):
     assert rows_of(table.replace(table.read().where("id = 1")).read()) == [(1,)]
 
 
+def test_a_condition_on_the_label_skips_the_other_partitions(spark, tmp_path):
+    table = Table(spark, str(tmp_path), NUMBERS, "tens", F.floor(F.col("id") / 10).cast("string")).create_if_missing()
+    assert (table.partitions(), rows_of(table.read(where=F.col("tens") > 1))) == ([], [])
+
+    later = table.replace(spark.range(22)).read(where=F.col("tens") > 1)
+    assert (sorted(table.partitions()), rows_of(later)) == (["0", "1", "2"], [(20,), (21,)])
+    assert "PartitionFilters: [isnotnull(tens" in physical_plan(later)
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = Table(spark, str(tmp_path), VERSIONED, "tens", F.floor(F.col("id") / 10).cast("string"))
     table.replace(frame(spark, VERSIONED, [(1, 1), (11, 1), (12, 5)]))
@@ -85,6 +96,28 @@ def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark, tmp_path,
     assert own.conf.get(session.SHUFFLE_PARTITIONS) == "5000"
 
 
+def test_actions_run_at_once_under_the_callers_job_tags(spark):
+    both_started = threading.Barrier(2, timeout=30)
+
+    def action(name):
+        both_started.wait()
+        return name, set(spark.sparkContext.getJobTags())
+
+    spark.sparkContext.addJobTag("nightly")
+    try:
+        results = session.side_by_side(spark, lambda: action("first"), lambda: action("second"))
+    finally:
+        spark.sparkContext.clearJobTags()
+    assert results == [("first", {"nightly"}), ("second", {"nightly"})]
+
+
+def test_a_failed_action_leaves_none_running(spark):
+    counted = []
+    with pytest.raises(ZeroDivisionError):
+        session.side_by_side(spark, lambda: 1 / 0, lambda: counted.append(spark.range(5).count()))
+    assert counted == [5]
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared is None:

@@ -17,7 +17,7 @@ from skyledger.sources.inputs import stream_parquet
 from skyledger.sources.table import Table
 from skyledger.streaming import conditions, monitoring, publishing
 from tests.awkward_data import write_awkward_tables
-from tests.support import assert_same_table, frame, observation, rows_of, run_sql, write_parquet
+from tests.support import assert_same_table, catalog_line, frame, observation, rows_of, run_sql, write_parquet
 
 DELIVERIES = 3
 
@@ -133,6 +133,40 @@ def test_a_redelivery_loop_is_thinned_out_before_the_shuffle(spark, tmp_path, fe
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_busy_station_is_thinned_out_before_its_windows_are_shuffled(spark, tmp_path, feed_folder):
+    write_parquet(feed_folder / "busy.parquet", schemas.MESSAGE, [message(number, 0) for number in range(5000)])
+    stations = frame(spark, schemas.STATION, [("000001", "HILL", 1.0, 2.0)])
+    job = monitoring.feed_health(stream_parquet(spark, str(feed_folder), schemas.MESSAGE), stations, str(tmp_path))
+    query = job.start()
+    query.awaitTermination()
+    assert rows_of(job.result(), "messages", "stations") == [(5000, 1)] * 4
+    assert sum(step.customMetrics.get("numDroppedDuplicateRows", 0) for step in query.lastProgress.stateOperators) < 50
+
+
+def test_a_late_update_relocates_stored_messages_without_reading_earlier_weeks(spark, tmp_path, feed_folder):
+    stations, update_folder = frame(spark, schemas.STATION, [("000001", "HILL", 1.0, 2.0)]), tmp_path / "issued"
+    update_folder.mkdir()
+
+    def catch_up():
+        feed = stream_parquet(spark, str(feed_folder), schemas.MESSAGE)
+        updates = stream_parquet(spark, str(update_folder), schemas.STATION_UPDATE)
+        return publishing.locate_with_updates(feed, updates, stations, str(tmp_path)).catch_up()
+
+    messages = [message(number, 24 * day) for number, day in enumerate((0, 13, 14, 30))]
+    write_parquet(feed_folder / "first.parquet", schemas.MESSAGE, messages)
+    catch_up()
+
+    # The first week's file is made unreadable on purpose while the update is applied.
+    (early_file,) = (tmp_path / "located" / "v1" / "week=2011-12-26").glob("*.parquet")
+    intact = early_file.read_bytes()
+    early_file.write_bytes(bytes(len(intact)))
+    update = (1, messages[2][1], catalog_line("000001", "MOVED"))
+    write_parquet(update_folder / "late.parquet", schemas.STATION_UPDATE, [update])
+    located = catch_up()
+    early_file.write_bytes(intact)
+    assert rows_of(located, "message_id", "name") == [(0, "HILL"), (1, "HILL"), (2, "MOVED"), (3, "MOVED")]
+
+
 def test_two_streams_can_share_a_cell_table(spark, tmp_path, feed_folder):
     stations = frame(spark, schemas.STATION, [("000001", "HILL", 1.0, 2.0)])
     cells = cell_table(spark, str(tmp_path / "cells")).create_if_missing()
