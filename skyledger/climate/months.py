@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.climate.validity import is_valid
 from skyledger.functions.dates import year_and_month
+from skyledger.functions.numbers import array_sum
 from skyledger.readings.validation import with_station_id
 
 # A month with fewer readings than this is too incomplete to be compared with other months.
@@ -36,8 +37,7 @@ def _pack(days: DataFrame, station: str) -> DataFrame:
     slots = ", ".join(f"max(if(day = {number}, mean_temp, null))" for number in range(1, 32))
     packed = days.groupBy(station, "year", "month").agg(F.expr(f"array({slots})").alias("temps"))
     filled = F.array_compact("temps")
-    total = F.aggregate(filled, F.lit(0.0), lambda so_far, temp: so_far + temp)
-    return packed.withColumns({"days": F.size(filled), "total": total})
+    return packed.withColumns({"days": F.size(filled), "total": array_sum(filled)})
 
 
 def unpacked_days(months: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def exceeds(difference: Column, threshold: float) -> Column:
     return (difference > threshold - 1e-6) & (F.round(difference, 6) > threshold)
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of doubles; 0 if it is empty."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def sorted_median(values: Column) -> Column:
     """The median of a sorted array; null if it is empty."""
     count = F.size(values)
@@ -45,7 +50,7 @@ def pad_zeros(text: Column, width: int) -> Column:
 def padded_integer(number: Column, width: int) -> Column:
     """An integer as at least ``width`` characters, zero-padded after any minus sign."""
     # The formatter is slow, so it only gets what is neither as small as a day of the month nor already wide enough.
-    small = F.get(F.lit([f"{value:0{width}d}" for value in range(32)]), number)
+    small = F.get(F.split(F.lit(" ".join(f"{value:0{width}d}" for value in range(32))), " "), number)
     wide_enough = number >= 10 ** (width - 1)
     spelled = F.when(wide_enough, number.cast("string")).when(~wide_enough, F.format_string(f"%0{width}d", number))
     return F.coalesce(small, spelled)

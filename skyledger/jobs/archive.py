@@ -1,6 +1,7 @@
 """An archive with one row per site and day, and its monthly summary, both kept current from the feed.
 
-Both tables have a folder per month, so a feed load reads and rewrites only the months that it touches.
+The archive has a folder per month and the far smaller summary one per year, so a feed load reads and rewrites only
+the periods that it touches.
 """
 
 from datetime import UTC, datetime
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.climate.summaries import temp_statistics
-from skyledger.functions.dates import is_real_month, month_label, utc_date, week_label
+from skyledger.functions.dates import is_real_month, month_label, utc_date
 from skyledger.operators.dedupe import greatest_per_key
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.upsert import touched_partitions, upsert
@@ -48,17 +49,17 @@ SUMMARY_ROW = record(
 )
 
 
-def _period() -> Column:
-    """A row's month. Impossible months share one label, so bad dates cannot multiply the folders."""
-    return F.when(is_real_month(), month_label(F.col("year"), F.col("month"))).otherwise("undated")
+def _period(label: Column) -> Column:
+    """A row's ``label``. Impossible months share one of their own, so bad dates cannot multiply the folders."""
+    return F.when(is_real_month(), label).otherwise("undated")
 
 
 def archive_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, ARCHIVE_ROW, "period", _period())
+    return Table(spark, path, ARCHIVE_ROW, "period", _period(month_label(F.col("year"), F.col("month"))))
 
 
 def summary_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, SUMMARY_ROW, "period", _period())
+    return Table(spark, path, SUMMARY_ROW, "period", _period(F.col("year").cast("string")))
 
 
 def _site_days(observations: DataFrame) -> DataFrame:
@@ -75,8 +76,9 @@ def store_archive(observations: DataFrame, path: str) -> Table:
 
 def merge_feed(archive: Table, messages: DataFrame, quarantine_path: str) -> Table:
     """Upsert the usable ``messages`` and add the others to a quarantine. Order, batching and repeats do not matter."""
-    week = week_label(utc_date(F.col("sent_at")))
-    quarantine = Table(archive.spark, quarantine_path, schemas.REJECTED_MESSAGE, "week", week).create_if_missing()
+    sent = utc_date(F.col("sent_at"))
+    month = month_label(F.year(sent), F.month(sent))
+    quarantine = Table(archive.spark, quarantine_path, schemas.REJECTED_MESSAGE, "sent_in", month).create_if_missing()
     side_by_side(
         archive.spark,
         lambda: upsert(quarantine, rejected_observations(messages), ["message_id"], ["sent_at"]),

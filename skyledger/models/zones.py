@@ -1,14 +1,16 @@
 """Climate zones: k-means over the stations' yearly temperature profiles."""
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.climate.summaries import normals
+from skyledger.functions.numbers import array_sum
 from skyledger.operators.sequences import with_running_total
 
-MONTHS = [f"month_{number}" for number in range(1, 13)]
+MONTHS = 12
 
 
 class _Assignment(NamedTuple):
@@ -24,24 +26,18 @@ def climate_zones(months: DataFrame, zones: int = 6, tolerance: float = 0.01, ma
     since no pass raises the squared error, the result is never worse than that simple split. It stops once at most
     the share ``tolerance`` of the stations would change zone. Each pass collects one mean profile per zone.
     """
-    monthly = [
-        F.max(F.when(F.col("month") == number, F.col("avg_temp"))).alias(name) for number, name in enumerate(MONTHS, 1)
-    ]
-    complete = normals(months).groupBy("station_id").agg(*monthly).dropna()
-    ordered = complete.withColumn("warmth", sum(F.col(name) for name in MONTHS))
-    profiles, count = with_running_total(ordered, ["warmth", "station_id"], F.lit(1))
+    profiles, count = with_running_total(_profiles(months), ["warmth", "station_id"], F.lit(1))
     if count == 0:
         return profiles.select("station_id", F.lit(0).alias("zone"), F.lit(0.0).alias("distance"))
+    mean = F.array(*[F.avg(F.col("profile")[index]) for index in range(MONTHS)]).alias("mean")
 
     def assign(zone: Column, before: Column) -> _Assignment:
-        mean = F.array(*[F.avg(name) for name in MONTHS]).alias("mean")
         zoned = profiles.withColumns({"zone": zone, "before": before}).groupBy("zone")
         rows = zoned.agg(mean, F.count_if(F.col("zone") != F.col("before")).alias("moved")).collect()
         return _Assignment(zone, {row.zone: row.mean for row in rows}, sum(row.moved for row in rows))
 
     def improve(assignment: _Assignment) -> _Assignment:
-        squares = _squared_distances(assignment.means)
-        return assign((F.array_position(squares, F.array_min(squares)) - 1).cast("int"), assignment.zone)
+        return assign(_nearest_zone(assignment.means), assignment.zone)
 
     equal_split = _equal_split(F.col("running_total") - 1, count, zones)
     current = improve(assign(equal_split, equal_split))
@@ -51,10 +47,17 @@ def climate_zones(months: DataFrame, zones: int = 6, tolerance: float = 0.01, ma
             break
         current = improved
 
-    distance = F.sqrt(F.get(_squared_distances(current.means), "zone"))
+    distance = F.filter(_distances(current.means), lambda to: to["zone"] == F.col("zone"))[0]["distance"]
     return profiles.withColumn("zone", current.zone).select("station_id", "zone", distance.alias("distance"))
 
 
+def _profiles(months: DataFrame) -> DataFrame:
+    """The stations that have a normal for every calendar month: their ``profile`` of those, and its sum, ``warmth``."""
+    profile = F.sort_array(F.collect_list(F.struct("month", "avg_temp")))["avg_temp"].alias("profile")
+    complete = normals(months).groupBy("station_id").agg(profile).where(F.size("profile") == MONTHS)
+    return complete.withColumn("warmth", array_sum("profile"))
+
+
 def _equal_split(index: Column, count: int, zones: int) -> Column:
     """Cut the indexes below ``count`` into equal groups, the earlier groups taking the remainder."""
     size, remainder = divmod(count, zones)
@@ -62,10 +65,20 @@ def _equal_split(index: Column, count: int, zones: int) -> Column:
     return F.when(in_larger_group, index / (size + 1)).otherwise((index - remainder) / max(size, 1)).cast("int")
 
 
-def _squared_distances(means: dict[int, list[float]]) -> Column:
-    """An array of a profile's squared distance to each zone's mean; null for a zone without stations."""
-    squares = {
-        zone: " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(MONTHS, mean))
-        for zone, mean in means.items()
-    }
-    return F.array(*[F.expr(squares.get(zone, "null")) for zone in range(max(means) + 1)])
+def _nearest_zone(means: dict[int, list[float]]) -> Column:
+    """The zone whose mean is nearest to ``profile``; of equally near ones, the smallest."""
+    return F.array_min(_distances(means))["zone"]
+
+
+def _distances(means: dict[int, list[float]]) -> Column:
+    """An array with the ``distance`` from ``profile`` to the mean of each ``zone``.
+
+    The means travel as one constant, so that every pass runs the same generated code.
+    """
+    listed = json.dumps([{"zone": zone, "mean": mean} for zone, mean in means.items()])
+
+    def distance_to(center: Column) -> Column:
+        squares = F.zip_with("profile", center["mean"], lambda own, usual: F.pow(own - usual, 2))
+        return F.struct(F.sqrt(array_sum(squares)).alias("distance"), center["zone"].alias("zone"))
+
+    return F.transform(F.from_json(F.lit(listed), "array<struct<zone: int, mean: array<double>>>"), distance_to)

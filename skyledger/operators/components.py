@@ -1,11 +1,19 @@
 """Connected components of a graph."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
 from skyledger.sources.scratch import materialize
 
+# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+BATCHES_PER_CHUNK = 100
+
 
 def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace each value of ``column`` that is a ``node`` of ``mapping`` by its ``component``."""
@@ -17,25 +25,50 @@ def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``node`` and ``component`` row for every node that an edge (``a``, ``b``) links to another node.
 
-    The component is named by one of its nodes. This is randomised contraction (Bögeholz, Brand and Todor, 2020):
-    every node merges into whichever of itself and its neighbours hashes lowest. The graph shrinks by a constant
-    factor each time, so even a chain of a million nodes takes about twenty passes of falling cost.
+    Nodes are numbers or texts, and a component is named by one of its nodes. This is randomised contraction (Bögeholz,
+    Brand and Todor, 2020): every node merges into the lowest-hashing node that it is seen to be linked to, which
+    shrinks any graph by a constant factor per pass. A task follows whole chains among its own edges, so a graph whose
+    neighbours have similar names needs only a few passes.
     """
     mappings = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        both_ways = edges.union(edges.select("b", "a"))
-        ranked = [F.struct(F.xxhash64(end, F.lit(len(mappings))), F.col(end).alias("id")) for end in ("a", "b")]
-        lowest = F.min(F.least(*ranked))["id"].alias("component")
-        mappings.append(materialize(both_ways.groupBy(F.col("a").alias("node")).agg(lowest)))
+        offers = _local_components(edges.repartitionByRange("a", "b"), seed=len(mappings))
+        lowest = F.min(F.struct("rank", "component"))["component"].alias("component")
+        mappings.append(materialize(offers.groupBy("node").agg(lowest)))
         edges = _simplified(relabel(relabel(edges, "a", mappings[-1]), "b", mappings[-1]))
 
     if not mappings:
         return edges.toDF("node", "component")
     labels = mappings.pop()
     for mapping in reversed(mappings):
-        labels = relabel(mapping, "component", labels)
-    return materialize(labels)
+        labels = materialize(relabel(mapping, "component", labels))
+    return labels
+
+
+def _local_components(edges: DataFrame, seed: int) -> DataFrame:
+    """For each chunk of edges and each ``node`` in it: the connected node of lowest ``rank``, as its ``component``."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk])
+            numbers = ends.field("node").dictionary_encode().indices.to_numpy()
+            # Nodes are numbered in order of rank, so that hooking each tree onto a smaller root finds the lowest.
+            _, first, numbers = np.unique(
+                np.rec.fromarrays([ends.field("rank"), numbers]), return_index=True, return_inverse=True
+            )
+            roots, pairs = np.arange(len(first)), numbers.reshape(2, -1)
+            while (pairs[0] != pairs[1]).any():
+                np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                pairs = roots[pairs]
+            columns = [ends.field("node").take(first), *ends.take(first[roots]).flatten()]
+            yield pa.record_batch(columns, names=["node", "component", "rank"])
+
+    ranked = [F.struct(F.col(end).alias("node"), F.xxhash64(end, F.lit(seed)).alias("rank")).alias(end) for end in "ab"]
+    kind = dict(edges.dtypes)["a"]
+    return edges.select(*ranked).mapInArrow(contract, f"node {kind}, component {kind}, rank bigint")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

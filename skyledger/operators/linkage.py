@@ -29,8 +29,9 @@ def linked_groups(points: DataFrame, id_column: str, link_m: int) -> DataFrame:
     side = 0.99 * reach / math.sqrt(3)
     placed = in_space(points.select(id_column, "lat", "lon"))
     sites = materialize(placed.drop(id_column).distinct())
-    components = connected_components(_linked_cubes(sites, side, reach, link_m))
-    return relabel(with_cube(placed, side).select(id_column, F.struct(*CUBE).alias("group")), "group", components)
+    links = _linked_cubes(sites, side, reach, link_m).select(F.col("a").cast("string"), F.col("b").cast("string"))
+    members = with_cube(placed, side).select(id_column, F.struct(*CUBE).cast("string").alias("group"))
+    return relabel(members, "group", connected_components(links))
 
 
 def _linked_cubes(sites: DataFrame, side: float, reach: float, link_m: int) -> DataFrame:

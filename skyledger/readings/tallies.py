@@ -20,7 +20,8 @@ def tally_by_station(observations: DataFrame, stations: DataFrame) -> DataFrame:
 
     The columns of ``stations`` follow, and are null if the lookup lacks the station.
     """
-    typed = {name: F.when(is_usable(), value) for name, value in reading_columns().items()}
+    usable = is_usable()
+    typed = {name: F.when(usable, value) for name, value in reading_columns().items()}
     readings = observations.withColumns(typed).withColumn("hash", F.xxhash64(*typed))
     # Pairs of copies cancel out of the XOR but not out of the sum, which takes too few bits to ever overflow.
     checksum = F.xxhash64(F.bit_xor("hash"), F.sum(F.col("hash").bitwiseAND(0xFFFF)), F.count("*"))

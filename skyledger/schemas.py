@@ -23,7 +23,10 @@ def record(*parents: T.StructType, **columns: T.DataType) -> T.StructType:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
-    return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    present = {field.name: field.dataType for field in rows.schema}
+    differing = [field for field in schema if present.get(field.name) != field.dataType]
+    cast = rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in differing})
+    return cast.selectExpr(*[f"`{name}`" for name in schema.names])
 
 
 LINE = record(line=STRING)

@@ -135,8 +135,8 @@ class Table:
         return folders.exists(self.spark, f"{folder}/_SUCCESS")
 
     def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return self.spark.range(0, numPartitions=1).select(*columns)
+        columns = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
+        return self.spark.range(0, numPartitions=1).selectExpr(*columns)
 
 
 def store(rows: DataFrame, path: str) -> Table:

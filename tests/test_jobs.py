@@ -212,16 +212,21 @@ def test_a_correction_withdraws_an_extreme_and_an_older_message_cannot_undo_it(s
         return frame(spark, schemas.MESSAGE, [(number, sent_at, *observation(mean=mean, wban=None))])
 
     rows = [observation(mean=99.0, high=105.0), observation(day=2, mean=20.0), observation(2), observation(month=2)]
+    rows.append(observation(year=2011, month=3))
     table = archive.store_archive(frame(spark, schemas.OBSERVATION, rows), str(tmp_path / "archive"))
     summary = archive.store_summary(table, str(tmp_path / "summary"))
-    february = [stored.read_partitions(["2010-02"]).inputFiles() for stored in (table, summary)]
 
+    def untouched_files():
+        return table.read_partitions(["2010-02"]).inputFiles(), summary.read_partitions(["2011"]).inputFiles()
+
+    before = untouched_files()
     for messages in (message(2, 10.0), message(1, 77.0)):
         archive.refresh_summary(summary, archive.merge_feed(table, messages, str(tmp_path / "quarantine")), messages)
     assert rows_of(table.read().dropna(subset="message_id"), "mean_temp", "max_temperature") == [(10.0, None)]
     assert rows_of(summary.read().select("station_number", "month", "max_temp", F.isnotnull("refreshed_at"))) == [
         (1, 1, 20.0, True),
         (1, 2, 50.0, False),
+        (1, 3, 50.0, False),
         (2, 1, 50.0, False),
     ]
-    assert [stored.read_partitions(["2010-02"]).inputFiles() for stored in (table, summary)] == february
+    assert all(before) and untouched_files() == before

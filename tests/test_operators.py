@@ -112,13 +112,31 @@ def test_period_join_counts_and_ranks_overlapping_periods(spark):
     assert rows_of(joined) == [expected(*probe) for probe in probes]
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     edges = [(node, node + 1) for node in range(300)] + [(1000, 1001 + leaf) for leaf in range(50)] + [(2000, 2000)]
-    components = connected_components(frame(spark, "a long, b long", edges))
+    components = connected_components(frame(session, "a long, b long", edges))
     groups = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert rows_of(groups) == [(0, 300, 301), (1000, 1050, 51)]
 
 
+def test_components_of_a_random_graph_that_is_spread_over_tasks(spark):
+    session, dice = spark.newSession(), random.Random(9)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    edges = [tuple(map(str, dice.sample(range(1500), 2))) for _ in range(900)]
+    expected = {node: {node} for edge in edges for node in edge}
+    for one, other in edges:
+        merged = expected[one] | expected[other]
+        expected.update(dict.fromkeys(merged, merged))
+
+    components = connected_components(frame(session, "a string, b string", edges))
+    groups = components.groupBy("component").agg(F.collect_list("node")).collect()
+    assert {frozenset(nodes) for _, nodes in groups} == set(map(frozenset, expected.values()))
+    assert all(name in nodes for name, nodes in groups)
+
+
 def test_normal_equations_of_parts_add_up_to_the_whole_fit(spark):
     x = F.col("id").cast("double")
     rows = spark.range(50).withColumn("part", F.col("id") % 2)
