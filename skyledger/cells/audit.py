@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.catalog.lookup import numbered
 from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_number, value_text
 from skyledger.cells.versions import CELL_ID
 from skyledger.functions.keys import key_fault, key_month, place_text, row_key
@@ -89,16 +90,16 @@ def load_conflicts(stored: DataFrame, load: DataFrame) -> DataFrame:
     )
 
 
-def key_collisions(located: DataFrame) -> DataFrame:
-    """The row keys that several readings would write to, by ``kind``: shared_place, conflict or repeat."""
-    # Counting distinct values is costly and most keys are unique, so a cheap count of hashes picks the suspects.
+def key_collisions(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The row keys that several readings would write to, by ``kind``: shared_place, conflict or repeat.
+
+    ``stations`` must have their ``place``.
+    """
     key = ["place", *DATE_PARTS]
-    hashed = located.withColumn("key_hash", F.xxhash64(*key))
-    suspects = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count"))
-    suspected = lookup_join(hashed, suspects, ["key_hash"], "left_semi")
+    suspected = _possible_collisions(readings, stations)
     per_key = suspected.groupBy(*key).agg(
         F.count("*").alias("readings"),
-        F.count_distinct("station_id").alias("stations"),
+        F.count_distinct("station_number").alias("stations"),
         F.count_distinct("mean_temp").alias("temps"),
         F.min("mean_temp").alias("min_temp"),
         F.max("mean_temp").alias("max_temp"),
@@ -107,6 +108,29 @@ def key_collisions(located: DataFrame) -> DataFrame:
     return per_key.where(F.col("readings") > 1).select(row_key().alias("row_key"), "*", kind.alias("kind")).drop(*key)
 
 
+def _possible_collisions(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The readings that share their row key, and few others, with their ``place``.
+
+    Most keys are unique, and proving it needs no row per key. A place's month is summed up in two bit sets: the days
+    ``seen`` at all, and those seen an ``odd`` number of times. If the days seen an even number of times account for
+    all surplus readings, only they collide. Otherwise the whole month is suspect.
+    """
+    station_month, place_month = ["station_number", "year", "month"], ["place", "year", "month"]
+    # Impossible days wrap around and may share a bit, which can only add suspects.
+    day_bit = F.expr("shiftleft(1L, day)")
+    months = readings.groupBy(*station_month).agg(
+        F.count("*").alias("rows"), F.bit_or(day_bit).alias("seen"), F.bit_xor(day_bit).alias("odd")
+    )
+    placed = materialize(months.join(numbered(stations).select("station_number", "place"), "station_number"))
+
+    seen = F.bit_or("seen")
+    even, surplus = seen.bitwiseXOR(F.bit_xor("odd")), F.sum("rows") - F.bit_count(seen)
+    suspect_days = F.when(surplus == F.bit_count(even), even).otherwise(seen).alias("suspect_days")
+    crowded = placed.groupBy(*place_month).agg(suspect_days).where(F.col("suspect_days") != 0)
+    suspects = measured(lookup_join(placed, crowded, place_month).select(*station_month, "place", "suspect_days"))
+    return lookup_join(readings, suspects, station_month, condition=day_bit.bitwiseAND(F.col("suspect_days")) != 0)
+
+
 def moved_keys(readings: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The row keys that change when the lookup ``before`` becomes ``after``, per station.
 

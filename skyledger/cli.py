@@ -105,6 +105,7 @@ def etl(args: Invocation) -> None:
         version_ms=args.version_ms,
         box=Box(*args.box) if args.box else DEFAULT_BOX,
         strict=args.strict,
+        count_cells=not args.skip_cell_count,
     )
     logger.info("if this run stops, finish it by repeating the command with --version-ms %d", options.version_ms)
     print(json.dumps(run_etl(args.spark, options).first().asDict()))
@@ -276,6 +277,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--version-ms", **version)
     add("--box", type=float, nargs=3, metavar=("LAT", "LON", "HALF_WIDTH"), help="the box to measure, in degrees")
     add("--strict", action="store_true", help="fail before publishing if any observation is unusable")
+    add("--skip-cell-count", action="store_true", help="do not read the whole cell table to count its live cells")
 
     add = command(stream, "feed folder", "catalog cell-table updates observations output").add_argument
     add("job", choices=STREAM_INPUTS)

@@ -49,7 +49,10 @@ RUN_SUMMARY = schemas.record(
 
 @dataclass(frozen=True, kw_only=True)
 class EtlOptions:
-    """Where a run reads and writes. The archive is either Parquet at ``observations`` or an ``observations_query``."""
+    """Where a run reads and writes. The archive is either Parquet at ``observations`` or an ``observations_query``.
+
+    Counting the live cells reads the whole cell table, which a small load may skip with ``count_cells=False``.
+    """
 
     catalog: str
     observations: str | None = None
@@ -61,6 +64,7 @@ class EtlOptions:
     version_ms: int
     box: Box = DEFAULT_BOX
     strict: bool = False
+    count_cells: bool = True
     line_separator: str | None = None
 
     def __post_init__(self) -> None:
@@ -114,7 +118,8 @@ def run_etl(spark: SparkSession, options: EtlOptions, after_step: Callable[[str]
 
     counted = {"rejected_lines": bad_lines, "stations": stations, "warehouse_rows": warehouse.read()}
     counts = {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
-    summary = count_live_cells(cells.read()).withColumns(counts | {name: F.lit(metrics[name]) for name in metrics})
+    counts["live_cells"] = count_live_cells(cells.read()).scalar() if options.count_cells else F.lit(None)
+    summary = spark.range(0, 1, numPartitions=1).withColumns(counts | {name: F.lit(metrics[name]) for name in metrics})
     return Table(spark, f"{options.reports}/summary", RUN_SUMMARY).replace(summary).read()
 
 

@@ -91,10 +91,11 @@ def publish_warehouse(table: Table, located: DataFrame) -> Table:
 def backfill_year(table: Table, observations: DataFrame, stations: DataFrame, year: int) -> Table:
     """Reload one year of an existing warehouse table. Other years are neither read nor rewritten."""
     rows = to_warehouse_rows(locate(typed_readings(observations.where(F.col("year") == year)), stations))
-    if rows.isEmpty():
-        table.write_partition(year, rows)
-    else:
-        table.overwrite_partitions(rows)
+    old_files = set(table.read_partitions([year]).inputFiles())
+    table.overwrite_partitions(rows)
+    if old_files.intersection(table.read_partitions([year]).inputFiles()):
+        # Spark swaps only the partitions that receive rows, so a year without readings has to be emptied.
+        table.write_partition(year, rows.limit(0))
     return table
 
 

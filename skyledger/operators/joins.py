@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.sizes import fits_broadcast
+from skyledger.operators.sizes import fits_broadcast, source_bytes
+from skyledger.sources.inputs import micro_batch_bytes
 
 ROWS_PER_LANE = 50_000
 MAX_LANES = 16_384
 # Only this many of the most frequent keys are split, which bounds the broadcast that lists them. Any other key
 # holds less than a ten-thousandth of the rows and is joined in a single lane.
 MAX_SPLIT_KEYS = 10_000
-# A stream cannot be counted in advance, so all of its keys are split alike.
-STREAM_LANES = 16
+LEAST_STREAM_LANES = 16
 
 
 def lookup_join(
@@ -48,7 +48,8 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, con
 
 def _with_lanes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     if rows.isStreaming:
-        rows, lookup = (side.withColumn("_lanes", F.lit(STREAM_LANES)) for side in (rows, lookup))
+        everywhere = F.lit(_stream_lanes(lookup))
+        rows, lookup = (side.withColumn("_lanes", everywhere) for side in (rows, lookup))
     else:
         frequent = F.broadcast(_frequent_keys(rows, keys))
         same_key = F.struct(*keys) == F.col("_key")
@@ -61,6 +62,16 @@ def _with_lanes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tupl
     return dealt.drop("_lanes"), copied.drop("_lanes")
 
 
+def _stream_lanes(lookup: DataFrame) -> int:
+    """A stream cannot be counted in advance, so all of its keys are split alike.
+
+    They get a lane per core, or fewer if the copies of the lookup would outweigh a full micro-batch.
+    """
+    spark = lookup.sparkSession
+    affordable = micro_batch_bytes(spark) // max(source_bytes(lookup), 1)
+    return max(LEAST_STREAM_LANES, min(affordable, spark.sparkContext.defaultParallelism))
+
+
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several lanes. They are compared as structs, so a frequent null is split as well."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_LANE)

@@ -19,10 +19,10 @@ def fits_broadcast(lookup: DataFrame, fanout: int = 1, joined_with: DataFrame |
     instead. A source of unknown size never fits.
     """
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    stored = _source_bytes(lookup) * fanout
+    stored = source_bytes(lookup) * fanout
     if stored <= limit:
         return True
-    if joined_with is None or stored > EXPANSION * limit or _source_bytes(joined_with) < WORTH_MEASURING * stored:
+    if joined_with is None or stored > EXPANSION * limit or source_bytes(joined_with) < WORTH_MEASURING * stored:
         return False
     return _row_bytes(lookup) <= EXPANSION * limit
 
@@ -32,7 +32,7 @@ def measured(selection: DataFrame) -> DataFrame:
     return selection if fits_broadcast(selection) else materialize(selection)
 
 
-def _source_bytes(rows: DataFrame) -> int:
+def source_bytes(rows: DataFrame) -> int:
     """The size of the files and tables that ``rows`` are read from, which PySpark has no public call for."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

@@ -55,7 +55,8 @@ def reconcile_sinks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def row_key_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the readings that would overwrite each other because they share a row key."""
-    return audit.key_collisions(Dataset(spark, sf_dir).located())
+    data = Dataset(spark, sf_dir)
+    return audit.key_collisions(data.readings(), with_place(data.stations()))
 
 
 def rekey_moved_stations(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,5 +47,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).parquet(path)
+
+
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """The size of the files in a full micro-batch on this cluster."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -1,5 +1,8 @@
 """Reading the cell table. The damaged keys and values are made up for the tests."""
 
+import random
+from collections import Counter
+
 from skyledger import schemas
 from skyledger.catalog.lookup import with_place
 from skyledger.cells import audit, layout, repair, scans, sizing, versions
@@ -78,6 +81,21 @@ def test_a_load_overwrites_older_values_and_is_hidden_by_later_ones(spark):
     ]
 
 
+def test_every_collision_is_found_whatever_its_size_or_day(spark):
+    dice, latitudes = random.Random(10), {1: 1.0, 2: 1.0, 3: 2.0}
+    days = [*range(1, 32), 0, -1, 63, 65, 2**31 - 1]
+    rows = [(dice.randint(1, 4), 2010, dice.randint(1, 60), dice.choice(days), 5.0) for _ in range(900)]
+    rows += [(3, 2011, copies, 1, 5.0) for copies in range(1, 7) for _ in range(copies)]
+    stations = frame(spark, schemas.STATION, [(f"{number:06d}", "", lat, 0.0) for number, lat in latitudes.items()])
+    keys = Counter(
+        f"{latitudes[number]:+09.4f}|+000.0000|{year}-{month:02d}-{day:02d}"
+        for number, year, month, day, _ in rows
+        if number in latitudes
+    )
+    found = audit.key_collisions(frame(spark, schemas.READING, rows), with_place(stations))
+    assert rows_of(found, "row_key", "readings") == sorted(item for item in keys.items() if item[1] > 1)
+
+
 def test_an_old_key_is_still_used_only_on_dates_that_another_station_reports(spark):
     readings = frame(spark, schemas.READING, [(1, 2010, 1, 2, 5.0), (1, 2010, 1, 3, 5.0), (2, 2010, 1, 2, 5.0)])
     before = frame(spark, schemas.STATION, [("000001", "MOVES", 40.5, -74.0), ("000002", "STAYS", 40.5, -74.0)])

@@ -77,7 +77,8 @@ def test_a_run_that_stopped_between_its_outputs_is_finished_without_doubling(spa
     assert cells.count() == len(OLD_CELLS) + 4
     assert rows_of(warehouse) == [OLD_ROW]
 
-    run_etl(spark, options)
+    summary = run_etl(spark, replace(options, count_cells=False)).first()
+    assert (summary.warehouse_rows, summary.live_cells) == (2, None)
     cells_after, warehouse_after = published(spark, options)
     assert sorted(cells_after.inputFiles()) == sorted(cells.inputFiles())
     assert warehouse_after.count() == 2
