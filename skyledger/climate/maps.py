@@ -73,6 +73,9 @@ def filled_monthly_maps(months: DataFrame, stations: DataFrame, rings: int = 5)
     }
     is_own = (F.col("north") == 0) & (F.col("east") == 0)
     for ring in range(1, rings + 1):
+        if ring % RINGS_PER_CHECKPOINT == 1:
+            # The globe bounds a month's map, so it can stay in one task, where the rings need no shuffle.
+            filled = filled.repartition(months.sparkSession.sparkContext.defaultParallelism, "year", "month")
         # Only the last ring borders on empty cells. It offers its values to all sides, and filled cells decline.
         steps = F.when(F.col("fill_round") == ring - 1, F.array(stay, *sides)).otherwise(F.array(stay))
         offers = filled.select("*", F.inline(steps)).withColumns(target).where(F.col("grid_lat").between(-90, 89))

@@ -30,7 +30,7 @@ def nearest_neighbours(
     """
     site = [*within, "lat", "lon"]
     wanted = count + 1
-    placed = in_space(points.select(*site, id_column))
+    placed = in_space(materialize(points.select(*site, id_column)))
 
     # However many points share a site, only its smallest ids can be anybody's neighbours.
     contenders = first_per_key(placed, site, [id_column], wanted)

@@ -23,8 +23,6 @@ DEFAULT_SETTINGS = {
     # Readings compress to about five bytes a row, so a split of the usual 128 MB would be too much for one task.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
-    # Where a shuffled lookup proves small in every partition, the readings that it is joined with need no sorting.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
