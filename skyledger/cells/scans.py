@@ -55,7 +55,7 @@ def answer_prefix_scans(records: DataFrame, scans: DataFrame) -> DataFrame:
     place_count = F.when(F.length("key_prefix") <= PLACE_LENGTH, F.count("*")).otherwise(1)
     answers = short.unionByName(long).groupBy("key_prefix").agg(place_count.alias("places"), *_merged_summary())
 
-    answered = lookup_join(scans, answers, ["key_prefix"], "left", fanout=len(lengths))
+    answered = lookup_join(scans, answers, ["key_prefix"], "left")
     columns = ["scan_id", "records", "places", "first_key", "last_key", "min_temp", "max_temp"]
     return answered.select(*columns).fillna(0, ["records", "places"])
 

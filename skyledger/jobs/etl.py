@@ -22,7 +22,7 @@ from skyledger.cells.versions import count_live_cells
 from skyledger.functions.geo import DEFAULT_BOX, Box
 from skyledger.jobs.ingestion import quarantine_observations
 from skyledger.jobs.publishing import cell_table, publish_cells, publish_warehouse, warehouse_table
-from skyledger.operators.sizes import fits_broadcast
+from skyledger.operators.sizes import fits_broadcast, measured
 from skyledger.readings.enrichment import locate
 from skyledger.readings.quality import unmatched_causes
 from skyledger.readings.tallies import fingerprint, run_metrics, tally_by_station
@@ -98,7 +98,7 @@ def run_etl(spark: SparkSession, options: EtlOptions, after_step: Callable[[str]
 
     stations, bad_lines, _ = side_by_side(
         spark,
-        lambda: materialize(with_place(one_per_station(station_records(lines)))),
+        lambda: measured(with_place(one_per_station(station_records(lines)))),
         lambda: store(rejected_lines(lines), f"{options.reports}/rejected_lines").read(),
         lambda: quarantine_observations(observations, f"{options.reports}/rejected_rows", options.strict),
     )
@@ -106,7 +106,7 @@ def run_etl(spark: SparkSession, options: EtlOptions, after_step: Callable[[str]
     after_step("reports")
 
     located = locate(typed_readings(observations), stations.select("station_id", "name", "place"))
-    if not fits_broadcast(stations, joined_with=observations):
+    if not fits_broadcast(stations):
         # This join shuffles the archive, which is too costly to do for each output.
         located = materialize(located)
     publish_cells(cells, located, options.version_ms, metrics["fingerprint"])

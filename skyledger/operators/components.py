@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.sizes import measured, renamed
 from skyledger.sources.scratch import materialize
 
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
@@ -17,8 +18,7 @@ BATCHES_PER_CHUNK = 100
 
 def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace each value of ``column`` that is a ``node`` of ``mapping`` by its ``component``."""
-    targets = mapping.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    mapped = lookup_join(rows, targets, [column], "left")
+    mapped = lookup_join(rows, renamed(mapping, node=column, component="_target"), [column], "left")
     return mapped.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
@@ -35,17 +35,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         offers = _local_components(edges.repartitionByRange("a", "b"), seed=len(mappings))
         lowest = F.min(F.struct("rank", "component"))["component"].alias("component")
-        mappings.append(materialize(offers.groupBy("node").agg(lowest)))
+        mappings.append(measured(offers.groupBy("node").agg(lowest)))
         edges = _simplified(relabel(relabel(edges, "a", mappings[-1]), "b", mappings[-1]))
 
     if not mappings:
         return edges.toDF("node", "component")
     labels = mappings.pop()
     for mapping in reversed(mappings):
-        labels = materialize(relabel(mapping, "component", labels))
+        labels = measured(relabel(mapping, "component", labels))
     return labels
 
 
+def lowest_connected(count: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count`` - 1, the lowest node that the edges in the columns of ``pairs`` lead to."""
+    roots = np.arange(count)
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        pairs = roots[pairs]
+    return roots
+
+
 def _local_components(edges: DataFrame, seed: int) -> DataFrame:
     """For each chunk of edges and each ``node`` in it: the connected node of lowest ``rank``, as its ``component``."""
 
@@ -57,12 +68,7 @@ def _local_components(edges: DataFrame, seed: int) -> DataFrame:
             _, first, numbers = np.unique(
                 np.rec.fromarrays([ends.field("rank"), numbers]), return_index=True, return_inverse=True
             )
-            roots, pairs = np.arange(len(first)), numbers.reshape(2, -1)
-            while (pairs[0] != pairs[1]).any():
-                np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
-                pairs = roots[pairs]
+            roots = lowest_connected(len(first), numbers.reshape(2, -1))
             columns = [ends.field("node").take(first), *ends.take(first[roots]).flatten()]
             yield pa.record_batch(columns, names=["node", "component", "rank"])
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.sizes import fits_broadcast, source_bytes
+from skyledger.operators.sizes import fits_broadcast, measured_if_small, source_bytes
 from skyledger.sources.inputs import micro_batch_bytes
 
 ROWS_PER_LANE = 50_000
@@ -22,19 +22,21 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
-    fanout: int = 1,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with ``lookup`` on equal ``keys`` and an optional further ``condition``.
 
     A lookup that ``fits_broadcast`` is broadcast, and ``rows`` are not shuffled at all. Otherwise both sides are
     shuffled, with the rows of each frequent key dealt into lanes and its lookup rows copied to every lane.
-    ``how`` is inner, left, left_semi or left_anti.
+    A small lookup that is drawn from large sources is only known to fit if the caller has ``measured`` it.
+    ``how`` is inner, left, left_semi or left_anti. ``key_counts``, the ``count`` of rows per key, spares a scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")
-    if fits_broadcast(lookup, fanout, joined_with=rows):
+    lookup = measured_if_small(lookup)
+    if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
-    rows, lookup = _with_lanes(rows, lookup, keys)
+    rows, lookup = _with_lanes(rows, lookup, keys, key_counts or rows.groupBy(*keys).count())
     return _join(rows, lookup, [*keys, "_lane"], how, condition).drop("_lane")
 
 
@@ -46,12 +48,14 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, con
     return rows.join(lookup.withColumnsRenamed(theirs), tests, how).drop(*theirs.values())
 
 
-def _with_lanes(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _with_lanes(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], key_counts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     if rows.isStreaming:
         everywhere = F.lit(_stream_lanes(lookup))
         rows, lookup = (side.withColumn("_lanes", everywhere) for side in (rows, lookup))
     else:
-        frequent = F.broadcast(_frequent_keys(rows, keys))
+        frequent = F.broadcast(_frequent_keys(key_counts, keys))
         same_key = F.struct(*keys) == F.col("_key")
         rows, lookup = (side.join(frequent, same_key, "left").drop("_key") for side in (rows, lookup))
     lanes = F.coalesce("_lanes", F.lit(1))
@@ -72,9 +76,9 @@ def _stream_lanes(lookup: DataFrame) -> int:
     return max(LEAST_STREAM_LANES, min(affordable, spark.sparkContext.defaultParallelism))
 
 
-def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _frequent_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several lanes. They are compared as structs, so a frequent null is split as well."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > ROWS_PER_LANE)
-    lanes = F.least(F.ceil(F.col("_rows") / ROWS_PER_LANE), F.lit(MAX_LANES)).cast("int")
-    most_frequent = counts.orderBy(F.desc("_rows"), *keys).limit(MAX_SPLIT_KEYS)
+    counts = key_counts.where(F.col("count") > ROWS_PER_LANE)
+    lanes = F.least(F.ceil(F.col("count") / ROWS_PER_LANE), F.lit(MAX_LANES)).cast("int")
+    most_frequent = counts.orderBy(F.desc("count"), *keys).limit(MAX_SPLIT_KEYS)
     return most_frequent.select(F.struct(*keys).alias("_key"), lanes.alias("_lanes"))

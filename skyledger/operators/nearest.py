@@ -46,7 +46,7 @@ def nearest_neighbours(
     shortlists = closest.groupBy(*site).agg(ranked.alias("shortlist"))
 
     others = F.slice(F.filter("shortlist", lambda entry: entry.neighbour_id != F.col(id_column)), 1, count)
-    listed = lookup_join(placed, shortlists, site, fanout=wanted).select(*within, id_column, F.posexplode(others))
+    listed = lookup_join(placed, shortlists, site).select(*within, id_column, F.posexplode(others))
     rank = (F.col("pos") + 1).alias("neighbour_rank")
     return materialize(listed.select(*within, id_column, rank, "col.neighbour_id", "col.distance_m"), spread=True)
 
@@ -66,11 +66,11 @@ def _sites_in_reach(sites: DataFrame, within: Sequence[str], wanted: int, max_re
         [F.greatest(F.col(axis) - F.col("low")[axis], F.col("high")[axis] - F.col(axis)) for axis in AXES]
     )
     reach = F.least(F.min(farthest_corner), F.lit(max_reach)) + TIE_MARGIN_M
-    surroundings = lookup_join(members, full_cubes, cube, "left", fanout=top_level)
+    surroundings = lookup_join(members, full_cubes, cube, "left")
     searches = materialize(surroundings.groupBy(*site).agg(reach.alias("reach")))
 
     level = F.least(F.ceil(F.log2("reach")), F.lit(top_level)).cast("int")
     probes = with_cubes_in_reach(searches.withColumn("level", level), side, F.col("reach"))
     others = members.select(*cube, F.struct("lat", "lon", *AXES, "ids").alias("other"))
     is_in_reach = diagonal([F.col(axis) - F.col("other")[axis] for axis in AXES]) <= F.col("reach")
-    return lookup_join(others, probes, cube, condition=is_in_reach, fanout=27)
+    return lookup_join(others, probes, cube, condition=is_in_reach)

@@ -1,35 +1,45 @@
-"""Deciding, by measurement rather than by estimate, whether a table may be broadcast."""
+"""Deciding, by the uncompressed size of its rows, whether a table may be broadcast.
 
-from pyspark.sql import DataFrame
+The size of files says little: a million stations that share one long name take less than a megabyte on disk.
+"""
+
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from skyledger.sources.scratch import materialize
 
-# The session's broadcast limit applies to compressed files, whose rows may take up this many times the space.
-EXPANSION = 20
-# Measuring a lookup's rows takes a job, which pays if it may spare shuffling a table this many times as large.
-WORTH_MEASURING = 10
+_ROW_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """Store ``lookup`` and note the size of its rows as they are written. Doing so again costs nothing."""
+    if lookup in _ROW_BYTES:
+        return lookup
+    size = Observation()
+    stored = materialize(lookup.observe(size, F.sum(_value_bytes(F.struct("*"), lookup.schema)).alias("bytes")))
+    _ROW_BYTES[stored] = size.get["bytes"] or 0
+    return stored
 
 
-def fits_broadcast(lookup: DataFrame, fanout: int = 1, joined_with: DataFrame | None = None) -> bool:
-    """Whether ``lookup`` is known to be within what ``spark.sql.autoBroadcastJoinThreshold`` allows.
+def measured_if_small(lookup: DataFrame) -> DataFrame:
+    """``lookup``, ``measured`` unless its sources are beyond the broadcast limit even as they are stored."""
+    return measured(lookup) if source_bytes(lookup) <= _broadcast_limit(lookup) else lookup
 
-    The stored size of its sources, times ``fanout``, bounds it provided that no source row yields more than ``fanout``
-    rows. If that is somewhat over the limit and the table it is ``joined_with`` is far larger, its rows are measured
-    instead. A source of unknown size never fits.
-    """
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    stored = source_bytes(lookup) * fanout
-    if stored <= limit:
-        return True
-    if joined_with is None or stored > EXPANSION * limit or source_bytes(joined_with) < WORTH_MEASURING * stored:
-        return False
-    return _row_bytes(lookup) <= EXPANSION * limit
 
+def renamed(lookup: DataFrame, **new_names: str) -> DataFrame:
+    """``lookup`` with some columns renamed, and still ``measured`` if it was."""
+    result = lookup.toDF(*[new_names.get(name, name) for name in lookup.columns])
+    if lookup in _ROW_BYTES:
+        _ROW_BYTES[result] = _ROW_BYTES[lookup]
+    return result
 
-def measured(selection: DataFrame) -> DataFrame:
-    """A lookup that keeps little of its sources. If those are too large to broadcast, storing it tells its size."""
-    return selection if fits_broadcast(selection) else materialize(selection)
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether ``lookup`` was ``measured`` and is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return lookup in _ROW_BYTES and _ROW_BYTES[lookup] <= _broadcast_limit(lookup)
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -38,7 +48,18 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def _row_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of ``rows``. As JSON a row is about as long as it is in memory, whatever its schema."""
-    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()
-    return size or 0
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes in one of Spark's rows: a slot of eight bytes, and its contents if their length varies."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, one: total + _value_bytes(one, kind.elementType)), slot)
+    return slot + F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else slot

@@ -10,7 +10,6 @@ from skyledger.operators.joins import lookup_join
 
 # A box is entered in the finest of these grids, in degrees, where it is at most four tiles wide.
 TILE_SIZES = (0.125, 0.5, 2.0, 8.0, 32.0, 128.0)
-MAX_TILES_PER_BOX = 25
 
 
 def _tile(degrees: Column) -> Column:
@@ -35,7 +34,7 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     tiled = points.withColumn("tile_size", F.explode(F.lit(list(TILE_SIZES))))
     tiled = tiled.withColumns({"tile_lat": _tile(F.col("lat")), "tile_lon": _tile(F.col("lon"))})
     tile = ["tile_size", "tile_lat", "tile_lon"]
-    inside = lookup_join(tiled, covers, tile, condition=box.contains(), fanout=MAX_TILES_PER_BOX)
+    inside = lookup_join(tiled, covers, tile, condition=box.contains())
     return inside.select("area_id", *points.columns)
 
 
@@ -48,6 +47,6 @@ def points_near_centers(points: DataFrame, centers: DataFrame, radius_m: int) ->
     probes = centers.withColumns({"lat": F.col("center_lat"), "lon": F.col("center_lon")}).withColumns(cartesian())
     probes = with_cubes_in_reach(probes, reach, reach).select(*centers.columns, *CUBE)
     members = with_cube(points.withColumns(cartesian()), reach).drop(*AXES)
-    pairs = lookup_join(members, probes, CUBE, fanout=27).drop(*CUBE)
+    pairs = lookup_join(members, probes, CUBE).drop(*CUBE)
     measured = pairs.withColumn("distance_m", distance_m("lat", "lon", "center_lat", "center_lon"))
     return measured.where(F.col("distance_m") <= radius_m)

@@ -37,7 +37,7 @@ def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     stored, cores = spark.read.schema(rows.schema).parquet(path), spark.sparkContext.defaultParallelism
-    return stored.repartition(cores) if spread and len(stored.inputFiles()) < cores else stored
+    return stored.repartition(cores) if spread and stored.rdd.getNumPartitions() < cores else stored
 
 
 @contextmanager
