@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.sizes import measured, renamed
+from skyledger.session import ship_library
 from skyledger.sources.scratch import materialize
 
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
@@ -30,6 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks any graph by a constant factor per pass. A task follows whole chains among its own edges, so a graph whose
     neighbours have similar names needs only a few passes.
     """
+    ship_library(edges.sparkSession)
     mappings = []
     edges = _simplified(edges)
     while not edges.isEmpty():

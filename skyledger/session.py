@@ -1,10 +1,15 @@
 """The Spark session that the command line uses. The library itself works with any classic session."""
 
+import tempfile
+import threading
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from skyledger.sources import folders
@@ -30,6 +35,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STORED_BYTES_PER_PARTITION = 32 * 2**20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+_SHIPPED: WeakKeyDictionary[SparkContext, tempfile.TemporaryDirectory] = WeakKeyDictionary()
+_SHIPPING = threading.Lock()
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the cluster is whichever spark-submit chose."""
@@ -64,6 +72,19 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Have Spark send this package to the executors, once, so that tasks can import it without an installation."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        if context not in _SHIPPED:
+            folder = tempfile.TemporaryDirectory()
+            with zipfile.ZipFile(f"{folder.name}/{package.name}-tasks.zip", "w", strict_timestamps=False) as archive:
+                for source in package.rglob("*.py"):
+                    archive.write(source, source.relative_to(package.parent))
+            context.addPyFile(archive.filename)
+            _SHIPPED[context] = folder
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.partition("[")[0] == "local"
