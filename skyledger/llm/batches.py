@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.session import ship_library
+
 # Arrays derived from this much text stay in the processor's cache.
 SLICE_BYTES = 2**19
 # Only this many rows at a time are turned into Python objects.
@@ -22,12 +24,14 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """Just ``doc_id``, a ``text`` that is never null, and ``more``."""
+    """What tasks need of ``docs``: just ``doc_id``, a ``text`` that is never null, and ``more``."""
+    ship_library(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *more)
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``function`` as tuples, for work that is large per row. Arrow carries them."""
+    ship_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import ids_and_texts, text_or_empty, text_slices
 from skyledger.llm.byte_network import ByteNetwork, fit_network
+from skyledger.session import ship_library
 
 KEEP_THRESHOLD = 0.3
 
@@ -43,6 +44,7 @@ def with_quality_score(docs: DataFrame, model: ByteNetwork, name: str = "score")
 
     A null text is scored as an empty one. Nothing is shuffled.
     """
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
