@@ -22,13 +22,13 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 class TextEncoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` does, for a tokenizer's JSON.
 
-    A byte-level tokenizer never merges across certain pairs of bytes. Texts are cut there into pieces, and only pieces
+    A byte-level tokenizer never merges across certain places. Texts are cut there into pieces, and only pieces
     that this encoder does not remember go to the tokenizer. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._is_boundary = _boundaries(json.loads(definition))
+        self._marks_cut = _cut_marks(json.loads(definition))
         self._pieces = pa.array([], pa.large_string())
         self._piece_ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -40,7 +40,10 @@ class TextEncoder:
         """The ids of all ``texts`` end to end, and the offsets at which each text's ids start and the last end."""
         data, bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._is_boundary[data[:-1], data[1:]]
+        marks = np.flatnonzero(self._marks_cut[data[:-1], data[1:]])
+        is_cut[marks + (data[marks] != ord(" "))] = True
+        # A pair that straddles two texts says nothing about the first.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._ids_of(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
@@ -71,18 +74,18 @@ class TextEncoder:
         return piece_ids.take(numbered.indices[known:])
 
 
-def _boundaries(definition: dict) -> np.ndarray:
-    """For each pair of bytes, whether the tokenizer treats what stands before and after it independently."""
-    is_boundary = np.zeros((256, 256), bool)
+def _cut_marks(definition: dict) -> np.ndarray:
+    """The pairs of bytes at which a text may be cut: before a space that opens a word, or after a word's last letter."""
+    marks_cut = np.zeros((256, 256), bool)
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
     looks_around = any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
     if is_plain and not looks_around and not definition.get("normalizer"):
         visible = [byte for byte in (*range(0x21, 0x7F), *range(0xC2, 0xF5)) if byte not in _WIDE_SPACE_LEADS]
-        is_boundary[ord(" "), visible] = True
+        marks_cut[ord(" "), visible] = True
         letters, others = string.ascii_letters, string.digits + string.punctuation + string.whitespace
-        is_boundary[np.ix_(list(letters.encode()), list(others.encode()))] = True
+        marks_cut[np.ix_(list(letters.encode()), list(others.encode()))] = True
         for token in added:
             for pair in pairwise(token["content"].encode()):
-                is_boundary[pair] = False
-    return is_boundary
+                marks_cut[pair] = False
+    return marks_cut
