@@ -2,10 +2,12 @@
 
 Weather cancels out of the difference between a station and a neighbour, and a step in either remains. The median
 over several neighbours keeps only the station's own steps. That relative series is cut where the means before and
-after differ most clearly, and the parts are cut again in the same way (binary segmentation).
+after differ most clearly, and the parts are cut again in the same way until none has a step left (binary
+segmentation).
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from skyledger.functions.geo import on_globe
 from skyledger.functions.numbers import sorted_median
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.nearest import nearest_neighbours
+from skyledger.operators.sizes import measured
 from skyledger.sources.scratch import materialize
 
 # Monthly differences are never trusted beyond this variance, so that a perfectly steady series has a finite score.
@@ -24,7 +27,7 @@ _CUT = "struct<score: double, step_date: date>"
 
 @dataclass(frozen=True)
 class StepCriteria:
-    """Which stations are compared, and what counts as a step. ``passes`` cuts find up to 2**passes - 1 steps."""
+    """Which stations are compared, and what counts as a step."""
 
     least_record_months: int = 24
     neighbours: int = 5
@@ -33,15 +36,29 @@ class StepCriteria:
     least_segment_months: int = 4
     least_step: float = 1.0
     least_score: float = 5.0
-    passes: int = 3
 
 
 def find_steps(months: DataFrame, stations: DataFrame, criteria: StepCriteria = StepCriteria()) -> DataFrame:
     """One row per step: ``step_date``, the first of the month it shows in, its size in degrees and its t-score."""
-    segmented = _relative_series(months, stations, criteria).withColumn("cut", F.lit(None).cast(_CUT))
-    for _ in range(criteria.passes):
-        segmented = _cut_segments(segmented, criteria)
-    levels = segmented.groupBy("station_id", "cut").agg(F.avg("difference").alias("level"))
+    return _steps_in(_relative_series(months, stations, criteria), criteria)
+
+
+def homogenize(months: DataFrame, stations: DataFrame, criteria: StepCriteria = StepCriteria()) -> DataFrame:
+    """Find the steps and remove them. A station that is too short, unlocated or isolated to be ``tested`` is left as is."""
+    relative = materialize(_relative_series(months, stations, criteria))
+    compared = relative.groupBy("station_id").agg((F.count("*") >= 2 * criteria.least_segment_months).alias("tested"))
+    marked = lookup_join(months, measured(compared), ["station_id"], "left").fillna(False, ["tested"])
+    return remove_steps(marked, _steps_in(relative, criteria), "tested")
+
+
+def _steps_in(relative: DataFrame, criteria: StepCriteria) -> DataFrame:
+    """Each pass looks only at the segments that the pass before it made."""
+    unsettled, passes = relative.withColumn("cut", F.lit(None).cast(_CUT)), []
+    while not passes or not unsettled.isEmpty():
+        passes.append(materialize(_cut_segments(unsettled, criteria)))
+        unsettled = passes[-1].where("was_cut")
+    settled = reduce(DataFrame.union, passes).where(~F.col("was_cut"))
+    levels = settled.groupBy("station_id", "cut").agg(F.avg("difference").alias("level"))
     step = F.col("level") - F.lag("level").over(Window.partitionBy("station_id").orderBy("cut.step_date"))
     return levels.select("station_id", "cut.step_date", step.alias("step"), "cut.score").dropna(subset="step_date")
 
@@ -92,10 +109,12 @@ def _cut_segments(relative: DataFrame, criteria: StepCriteria) -> DataFrame:
     )
     clearest = F.max(F.when(is_step, F.struct(score, "month_start").cast(_CUT))).over(whole)
     cut = F.when(F.col("month_start") >= F.col("clearest.step_date"), F.col("clearest")).otherwise(F.col("cut"))
-    return summed.withColumn("clearest", clearest).withColumn("cut", cut).select(*relative.columns)
+    return summed.withColumn("clearest", clearest).select(
+        "station_id", "month_start", "difference", cut.alias("cut"), F.isnotnull("clearest").alias("was_cut")
+    )
 
 
-def remove_steps(months: DataFrame, steps: DataFrame) -> DataFrame:
+def remove_steps(months: DataFrame, steps: DataFrame, *keep: str) -> DataFrame:
     """Shift every reading by the sum of its station's later steps, so that it matches today's site and sensor."""
     in_order = Window.partitionBy("station_id").orderBy("step_date")
     segments = steps.select(
@@ -105,7 +124,7 @@ def remove_steps(months: DataFrame, steps: DataFrame) -> DataFrame:
         F.sum("step").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("adjustment"),
     )
     in_segment = (F.col("since").isNull() | (month_start() >= F.col("since"))) & (month_start() < F.col("until"))
-    matched = lookup_join(months, materialize(segments), ["station_id"], "left", in_segment)
+    matched = lookup_join(months, measured(segments), ["station_id"], "left", in_segment)
     days = unpacked_days(matched.fillna(0.0, ["adjustment"]))
     adjusted_temp = (F.col("mean_temp") + F.col("adjustment")).alias("adjusted_temp")
-    return days.select("station_id", "obs_date", "mean_temp", "adjustment", adjusted_temp)
+    return days.select("station_id", "obs_date", "mean_temp", "adjustment", adjusted_temp, *keep)

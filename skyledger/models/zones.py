@@ -19,11 +19,11 @@ class _Assignment(NamedTuple):
     moved: int
 
 
-def climate_zones(months: DataFrame, zones: int = 6, tolerance: float = 0.01, max_passes: int = 200) -> DataFrame:
+def climate_zones(months: DataFrame, zones: int = 6, tolerance: float = 0.01) -> DataFrame:
     """Give each station that has reported in all twelve months a ``zone`` and its ``distance`` to the zone's mean.
 
     Lloyd's algorithm starts from equally large zones in order of mean temperature. That needs no random seed, and
-    since no pass raises the squared error, the result is never worse than that simple split. It stops once at most
+    since no pass raises the squared error, the result is never worse than that simple split. It runs until at most
     the share ``tolerance`` of the stations would change zone. Each pass collects one mean profile per zone.
     """
     profiles, count = with_running_total(_profiles(months), ["warmth", "station_id"], F.lit(1))
@@ -41,10 +41,7 @@ def climate_zones(months: DataFrame, zones: int = 6, tolerance: float = 0.01, ma
 
     equal_split = _equal_split(F.col("running_total") - 1, count, zones)
     current = improve(assign(equal_split, equal_split))
-    for _ in range(max_passes):
-        improved = improve(current)
-        if improved.moved <= tolerance * count:
-            break
+    while (improved := improve(current)).moved > tolerance * count:
         current = improved
 
     distance = F.filter(_distances(current.means), lambda to: to["zone"] == F.col("zone"))[0]["distance"]

@@ -3,13 +3,16 @@
 import math
 import random
 from datetime import date
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.climate import areas, events, homogenization, maps, series, summaries
 from skyledger.climate.months import packed_months, unpacked_days
 from skyledger.plans.dataset import Dataset
+from skyledger.sources.scratch import materialize
 from tests.awkward_data import write_awkward_tables
 from tests.support import assert_same_table, days_from, frame, months_frame, observation, rows_of, series_frame
 
@@ -145,3 +148,18 @@ def test_planted_steps_are_found_and_removed_but_a_regional_change_is_not(spark)
     adjusted = rows_of(homogenization.remove_steps(months, steps), "station_id", "obs_date", "adjustment")
     wanted = [shifts[-1] - shift if name == "d" else 0 for name in names for shift in shifts]
     assert [adjustment for *_, adjustment in adjusted] == pytest.approx(wanted, abs=0.4)
+
+
+def test_every_step_of_a_long_record_is_found_and_untested_stations_are_marked(spark):
+    dice, names, days = random.Random(7), list("abcdefg"), days_from(date(1980, 1, 1), 10_958)
+    planted = [date(1980 + months // 12, months % 12 + 1, 1) for months in range(30, 360, 30)]
+    temps = {name: [dice.gauss(50, 1) for _ in days] for name in names}
+    temps["d"] = [temp + 3.0 * sum(day >= since for since in planted) for temp, day in zip(temps["d"], days)]
+    months = materialize(months_frame(spark, days[0], **temps, short=[50] * 400, unlocated=temps["d"]))
+    stations = stations_in_a_row(spark, [*names, "short"])
+
+    adjusted = homogenization.homogenize(months, stations).groupBy("station_id", "tested", "adjustment")
+    segments = rows_of(adjusted.agg(F.min("obs_date").alias("since")), "station_id", "since", "tested", "adjustment")
+    assert {name: tested for name, _, tested, _ in segments} == {name: name in names for name in [*names, "short", "unlocated"]}
+    steps = [(later[:2], earlier[3] - later[3]) for earlier, later in pairwise(segments) if earlier[0] == later[0]]
+    assert len(planted) == 11 and steps == [(("d", since), pytest.approx(3.0, abs=0.4)) for since in planted]
