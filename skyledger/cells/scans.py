@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skyledger.cells.layout import TEMP_CELL, value_number
 from skyledger.functions.keys import KEY_LENGTH, PLACE_LENGTH, key_place
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.sizes import fits_broadcast
+from skyledger.operators.sizes import measured
 from skyledger.operators.spatial import points_in_areas
+from skyledger.sources.scratch import materialize
 
 
 def extremes_by_place(cells: DataFrame, prefix: str = "") -> DataFrame:
@@ -29,17 +30,14 @@ def extremes_by_place(cells: DataFrame, prefix: str = "") -> DataFrame:
 def answer_prefix_scans(records: DataFrame, scans: DataFrame) -> DataFrame:
     """Summarise the records under each scan's literal ``key_prefix``. A null prefix matches nothing.
 
-    Records are grouped by their own prefixes, in the lengths that the scans use, and each scan looks up one group.
-    The cost is therefore the same however much the scans overlap.
+    Records are grouped by their own prefixes, and each scan looks up one group, so the cost is the same however much the
+    scans overlap. A prefix longer than a place stays within it, and only the records of such places are repeated, for
+    the lengths asked there. A shorter prefix covers whole places, and adds up their summaries.
     """
-    prefixes = scans.select("key_prefix").where(F.length("key_prefix") <= KEY_LENGTH)
-    lengths = [length for (length,) in prefixes.select(F.length("key_prefix")).distinct().collect()]
-
-    def under_prefixes(rows: DataFrame, text: str, wanted: list[int]) -> DataFrame:
-        repeated = rows.withColumn("length", F.explode(F.lit(wanted).cast("array<int>")))
-        cut = repeated.withColumn("key_prefix", F.left(text, "length"))
-        return cut.join(F.broadcast(prefixes), "key_prefix", "left_semi") if fits_broadcast(prefixes) else cut
-
+    length = F.length("key_prefix")
+    prefixes = measured(scans.select("key_prefix").where(length <= KEY_LENGTH).distinct())
+    short_lengths = [short for (short,) in prefixes.where(length <= PLACE_LENGTH).select(length).distinct().collect()]
+    asked = prefixes.where(length > PLACE_LENGTH).groupBy(key_place("key_prefix").alias("place"))
     singles = records.select(
         "place",
         F.lit(1).alias("records"),
@@ -48,12 +46,16 @@ def answer_prefix_scans(records: DataFrame, scans: DataFrame) -> DataFrame:
         F.col("mean_temp").alias("min_temp"),
         F.col("mean_temp").alias("max_temp"),
     )
-    # A short prefix covers whole places, so it adds up their summaries; a longer one stays within a single place.
-    places = singles.groupBy("place").agg(*_merged_summary())
-    short = under_prefixes(places, "place", [length for length in lengths if length <= PLACE_LENGTH])
-    long = under_prefixes(singles, "first_key", [length for length in lengths if length > PLACE_LENGTH])
-    place_count = F.when(F.length("key_prefix") <= PLACE_LENGTH, F.count("*")).otherwise(1)
-    answers = short.unionByName(long).groupBy("key_prefix").agg(place_count.alias("places"), *_merged_summary())
+
+    def under_prefixes(rows: DataFrame, lengths: Column) -> DataFrame:
+        return rows.withColumn("length", F.explode(lengths)).withColumn("key_prefix", F.left("first_key", "length"))
+
+    marked = lookup_join(singles, measured(asked.agg(F.collect_set(length).alias("asked"))), ["place"], "left")
+    own_lengths = F.concat(F.lit([PLACE_LENGTH]), F.coalesce("asked", F.array()))
+    within_places = materialize(under_prefixes(marked, own_lengths).groupBy("key_prefix").agg(*_merged_summary()))
+    wider_lengths = F.when(length > PLACE_LENGTH, F.array(length)).otherwise(F.lit(short_lengths))
+    wanted = lookup_join(under_prefixes(within_places, wider_lengths), prefixes, ["key_prefix"], "left_semi")
+    answers = wanted.groupBy("key_prefix").agg(F.count("*").alias("places"), *_merged_summary())
 
     answered = lookup_join(scans, answers, ["key_prefix"], "left")
     columns = ["scan_id", "records", "places", "first_key", "last_key", "min_temp", "max_temp"]
