@@ -1,14 +1,11 @@
 """The catalog over time: a starting lookup followed by a log of newly issued lines."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalog.parsing import station_records
-from skyledger.functions.dates import time_slot
 from skyledger.operators.dedupe import greatest_per_key
-from skyledger.operators.sequences import with_following, with_position, with_previous
+from skyledger.operators.sequences import in_pieces, with_following, with_position, with_previous
 
 DETAILS = ("name", "lat", "lon")
 # The later line wins, and of lines issued together, the one logged later. Starting records have nulls here.
@@ -46,8 +43,9 @@ def station_versions(stations: DataFrame, updates: DataFrame) -> DataFrame:
 
     A null bound is open. A line that restates the record in force starts no version.
     """
-    timeline = (["station_id"], "issued_at", time_slot(F.col("issued_at"), timedelta(hours=1)))
-    compared = with_previous(issued_records(stations, updates), *timeline, F.struct(*DETAILS))
+    timeline = (["station_id"], "issued_at", F.col("piece"))
+    records = in_pieces(issued_records(stations, updates), "station_id", "issued_at")
+    compared = with_previous(records, *timeline, F.struct(*DETAILS))
     changes = compared.where(~F.col("previous").eqNullSafe(F.struct(*DETAILS))).drop("previous")
     versions = with_following(with_position(changes, *timeline), *timeline, F.col("issued_at"))
     return versions.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_text
 from skyledger.operators.dedupe import first_per_key
-from skyledger.operators.sequences import with_previous
+from skyledger.operators.sequences import in_pieces, with_previous
 
 CELL_ID = ("row_key", "family", "qualifier")
 
@@ -71,9 +71,8 @@ def newest_versions(cells: DataFrame, keep: int) -> DataFrame:
 
 def revisions(cells: DataFrame) -> DataFrame:
     """Every version whose bytes differ from those of the version before it, with both values as text."""
-    # A piece of a cell's history spans 2**22 milliseconds, about an hour, so it has at most that many versions.
-    piece = F.shiftright("ts_ms", 22)
-    compared = with_previous(distinct_versions(cells), CELL_ID, "ts_ms", piece, F.struct("ts_ms", "value"))
+    versions = in_pieces(distinct_versions(cells), *CELL_ID, "ts_ms")
+    compared = with_previous(versions, CELL_ID, "ts_ms", F.col("piece"), F.struct("ts_ms", "value"))
     return compared.where(F.col("value") != F.col("previous.value")).select(
         *CELL_ID,
         "ts_ms",

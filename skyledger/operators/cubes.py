@@ -28,6 +28,17 @@ def with_cubes_in_reach(points: DataFrame, side: Column | float, reach: Column |
     return points
 
 
+def z_order() -> Column:
+    """A position's place on a curve that finishes each cube of any size before the next: its bits, interleaved."""
+    # 21 bits per axis tell steps of eight metres apart.
+    bits = [
+        f"shiftleft(bigint({axis} / 8) & {2**bit}, {2 * bit + index})"
+        for index, axis in enumerate(AXES)
+        for bit in range(21)
+    ]
+    return F.expr(" | ".join(bits))
+
+
 def bounding_box() -> list[Column]:
     """Aggregates for the ``low`` and ``high`` corner of the box around a group of points."""
     return [

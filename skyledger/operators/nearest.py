@@ -3,17 +3,20 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import chord_m, distance_m
-from skyledger.operators.cubes import AXES, CUBE, bounding_box, diagonal, in_space, with_cube, with_cubes_in_reach
+from skyledger.operators.cubes import AXES, CUBE, diagonal, in_space, with_cube, with_cubes_in_reach, z_order
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.sequences import in_pieces
 from skyledger.sources.scratch import materialize
 
 # Distances are compared in whole metres, so a point slightly beyond the last neighbour may still tie with it.
 TIE_MARGIN_M = 1.1
+# Crowded cubes are recognised from one site in so many. That steers how the join is split, never its rows.
+SAMPLING = 50
 
 
 def nearest_neighbours(
@@ -24,9 +27,9 @@ def nearest_neighbours(
     ``points`` has a unique id per group and a ``lat`` and ``lon`` on the globe. Returns the ``within`` columns, the
     id, ``neighbour_rank``, ``neighbour_id`` and ``distance_m``.
 
-    Points at one position search once, as a site. Sites are counted in grids of doubling cube size. The smallest
-    cube around a site that holds enough points proves how far away its neighbours can be, and the site is compared
-    only with the sites in that reach: metres in a dense cluster, a hemisphere on a remote island.
+    Points at one position search once, as a site. The few sites before and after it on a space-filling curve prove
+    how far away its neighbours can be at most. It is compared only with the sites in that reach, in a grid of cubes to
+    match: metres in a dense cluster, a hemisphere on a remote island.
     """
     site = [*within, "lat", "lon"]
     wanted = count + 1
@@ -34,9 +37,9 @@ def nearest_neighbours(
 
     # However many points share a site, only its smallest ids can be anybody's neighbours.
     contenders = first_per_key(placed, site, [id_column], wanted)
-    sites = materialize(contenders.groupBy(*site, *AXES).agg(F.collect_list(id_column).alias("ids")), spread=True)
+    sites = contenders.groupBy(*site, *AXES).agg(F.collect_list(id_column).alias("ids"))
 
-    pairs = _sites_in_reach(sites, within, wanted, chord_m(max_distance_m))
+    pairs = _sites_in_reach(materialize(_with_reach(sites, within, wanted, chord_m(max_distance_m)), spread=True), within)
     measured = pairs.withColumn("distance_m", distance_m("lat", "lon", "other.lat", "other.lon"))
     candidates = measured.where(F.col("distance_m") <= max_distance_m).select(
         *site, "distance_m", F.explode("other.ids").alias("neighbour_id")
@@ -51,26 +54,29 @@ def nearest_neighbours(
     return materialize(listed.select(*within, id_column, rank, "col.neighbour_id", "col.distance_m"), spread=True)
 
 
-def _sites_in_reach(sites: DataFrame, within: Sequence[str], wanted: int, max_reach: float) -> DataFrame:
-    """Pair each site with every ``other`` site, itself included, that may hold one of its ``wanted`` nearest points."""
-    site = [*within, "lat", "lon", *AXES]
-    cube = [*within, "level", *CUBE]
-    top_level = math.ceil(math.log2(max_reach + TIE_MARGIN_M))
-    side = F.pow(2.0, "level")
+def _with_reach(sites: DataFrame, within: Sequence[str], wanted: int, max_reach: float) -> DataFrame:
+    """Add a ``reach`` that holds a site's ``wanted`` nearest points, and the ``level`` of the cubes that are as wide."""
+    ordered = in_pieces(sites.withColumn("curve", z_order()), *within, "curve", *AXES)
+    along = Window.partitionBy(*within, "piece").orderBy("curve", *AXES)
+    adjacent = F.array(*[F.lag(F.struct(*AXES), step).over(along) for step in range(1 - wanted, wanted)])
+    distances = F.transform("adjacent", lambda other: diagonal([F.col(axis) - other[axis] for axis in AXES]))
+    # The first distance is the site's own, and a null one stands for a site beyond the end of the curve.
+    reach = F.least(F.get(F.array_sort(distances), wanted - F.size("ids")), F.lit(max_reach)) + TIE_MARGIN_M
+    reaching = ordered.withColumn("adjacent", adjacent).select(*sites.columns, reach.alias("reach"))
+    return reaching.withColumn("level", F.ceil(F.log2("reach")).cast("int"))
 
-    members = with_cube(sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(top_level)))), side)
-    population = F.sum(F.size("ids")).alias("population")
-    full_cubes = members.groupBy(*cube).agg(population, *bounding_box()).where(F.col("population") >= wanted)
 
-    farthest_corner = diagonal(
-        [F.greatest(F.col(axis) - F.col("low")[axis], F.col("high")[axis] - F.col(axis)) for axis in AXES]
-    )
-    reach = F.least(F.min(farthest_corner), F.lit(max_reach)) + TIE_MARGIN_M
-    surroundings = lookup_join(members, full_cubes, cube, "left")
-    searches = materialize(surroundings.groupBy(*site).agg(reach.alias("reach")))
+def _sites_in_reach(sites: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Pair each site with every ``other`` site within its reach, itself included."""
+    cube, side = [*within, "level", *CUBE], F.pow(2.0, "level")
+    levels = F.lit([level for (level,) in sites.select("level").distinct().collect()]).cast("array<int>")
+
+    def in_cubes(chosen: DataFrame) -> DataFrame:
+        return with_cube(chosen.withColumn("level", F.explode(levels)), side)
 
-    level = F.least(F.ceil(F.log2("reach")), F.lit(top_level)).cast("int")
-    probes = with_cubes_in_reach(searches.withColumn("level", level), side, F.col("reach"))
-    others = members.select(*cube, F.struct("lat", "lon", *AXES, "ids").alias("other"))
+    probes = with_cubes_in_reach(sites.drop("ids"), side, F.col("reach"))
+    others = in_cubes(sites).select(*cube, F.struct("lat", "lon", *AXES, "ids").alias("other"))
+    sampled = in_cubes(sites.where(F.hash(*AXES) % SAMPLING == 0))
+    crowds = sampled.groupBy(*cube).agg((F.count("*") * SAMPLING).alias("count"))
     is_in_reach = diagonal([F.col(axis) - F.col("other")[axis] for axis in AXES]) <= F.col("reach")
-    return lookup_join(others, probes, cube, condition=is_in_reach)
+    return lookup_join(others, probes, cube, condition=is_in_reach, key_counts=crowds)

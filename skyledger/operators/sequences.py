@@ -1,8 +1,8 @@
 """Order-dependent operators for sequences that may be too long for one task.
 
 A plain window sends all rows of a key to one task. Here the caller supplies ``piece``, an expression that never
-decreases along the order, such as the hour of a timestamp. Rows are sorted within their piece only, and just a row
-or two per piece meets the other pieces of its key.
+decreases along the order, such as the one that ``in_pieces`` adds. Rows are sorted within their piece only, and just a
+row or two per piece meets the other pieces of its key.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,12 @@ from skyledger.functions.dates import time_slot
 from skyledger.sources.scratch import materialize
 
 
+def in_pieces(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``piece``, which numbers ranges of ``order`` that hold about equally many rows, however bursty those are."""
+    # Range boundaries are sampled, so they are fixed by storing the rows before anything relies on them twice.
+    return materialize(rows.repartitionByRange(*order).withColumn("piece", F.spark_partition_id()))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, piece: Column, value: Column) -> DataFrame:
     """Add ``previous``: the non-null ``value`` of the row before, or null for a key's first row.
 
@@ -57,14 +63,13 @@ def with_running_total(rows: DataFrame, order: Sequence[str], weight: Column) ->
 
     ``order`` must be unique. Also returns the grand total. Only one subtotal per partition is collected.
     """
-    # Range boundaries are sampled, so they are fixed by storing the rows before anything relies on them twice.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    subtotals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    ranged = in_pieces(rows, *order)
+    subtotals = dict(ranged.groupBy("piece").agg(F.sum(weight)).collect())
     ranges = range(max(subtotals, default=0) + 1)
     offsets = list(accumulate((subtotals.get(number, 0) for number in ranges), initial=0))
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.get(F.lit(offsets), "_range") + F.sum(weight).over(so_far)
-    return ranged.withColumn("running_total", total).drop("_range"), offsets[-1]
+    so_far = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.get(F.lit(offsets), "piece") + F.sum(weight).over(so_far)
+    return ranged.withColumn("running_total", total).drop("piece"), offsets[-1]
 
 
 def as_of_join(

@@ -14,9 +14,9 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.periods import period_join
 from skyledger.operators.regression import normal_equations
-from skyledger.operators.sizes import fits_broadcast
+from skyledger.operators.sizes import fits_broadcast, measured, measured_if_small, source_bytes
 from skyledger.sources.scratch import materialize
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -39,24 +39,26 @@ def test_exact_copies_of_one_key_are_spread_over_tasks(spark, without_broadcast,
 
 
 def test_only_a_side_of_known_small_size_is_broadcast(spark):
-    stored = materialize(spark.range(1000))
-    assert fits_broadcast(stored)
-    assert not fits_broadcast(stored, fanout=10**6)
-    assert not fits_broadcast(spark.range(10**12).select(F.lit(True)).distinct())
-    assert not fits_broadcast(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long"))
+    assert fits_broadcast(measured_if_small(spark.range(1000)))
+    assert not fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(measured_if_small(spark.range(10**12).select(F.lit(True)).distinct()))
+    assert not fits_broadcast(measured_if_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long")))
 
 
-def test_a_lookup_just_over_the_limit_is_measured_before_a_large_table_is_shuffled(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
-    narrow, archive = session.range(1000), session.range(10**9)
-    assert not fits_broadcast(narrow)
-    assert fits_broadcast(narrow, joined_with=archive)
-    assert not fits_broadcast(narrow, joined_with=session.range(2000))
-    assert not fits_broadcast(narrow.withColumn("name", F.lit("x" * 100)), joined_with=archive)
+@pytest.mark.parametrize("shape", ["{}", "array(struct({} AS text))", "map(1, {})"])
+def test_a_lookup_that_is_tiny_on_disk_and_large_in_memory_is_not_broadcast(spark, shape):
+    lookup = materialize(spark.range(20_000).withColumn("name", F.expr(shape.format("repeat('x', 1000)"))))
+    assert source_bytes(lookup) < 2**20 and not fits_broadcast(measured(lookup))
+    joined = lookup_join(spark.range(19_999, 20_001), lookup, ["id"], "left")
+    assert "SortMergeJoin" in physical_plan(joined)
+    assert rows_of(joined.select("id", F.isnull("name"))) == [(19_999, False), (20_000, True)]
 
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert not fits_broadcast(narrow, joined_with=archive)
+
+def test_a_burst_on_one_key_is_cut_into_even_pieces(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    burst = session.range(8000).withColumn("key", F.when(F.col("id") > 10, "busy"))
+    assert max(size for _, size in sequences.in_pieces(burst, "key", "id").groupBy("piece").count().collect()) < 2000
 
 
 def test_pieced_sequences_equal_plain_windows(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import linkage
 from skyledger.operators.nearest import nearest_neighbours
-from skyledger.operators.spatial import points_near_centers
+from skyledger.operators.spatial import points_in_areas, points_near_centers
 from tests.support import float32, frame, great_circle_m, rows_of
 
 
@@ -96,3 +96,25 @@ def test_points_near_centers_are_exact(spark, positions):
     pairs = [(*center, name, great_circle_m(center, point)) for center in centers for name, point in positions.items()]
     expected = sorted(pair for pair in pairs if pair[-1] <= 1500)
     assert rows_of(found, "center_lat", "center_lon", "id", "distance_m") == expected
+
+
+def test_nearest_neighbours_stay_exact_when_the_curve_is_cut_into_pieces(spark, positions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert rows_of(nearest_neighbours(points_frame(session, positions), "id", 3)) == brute_force_neighbours(positions, 3)
+
+
+def test_points_in_areas_of_every_size_are_exact(spark, positions):
+    dice = random.Random(5)
+    centres = dice.sample(sorted(positions.values()), 60) + [(9.0, 10.0), (95.0, 0.0), (0.0, 181.0)]
+    widths = [-1.0, 0.0, 1e-4, 0.25, 1.0, 4.0, 30.0, 400.0]
+    areas = [(*centre, width) for centre in centres for width in widths]
+
+    def holds(area, point):
+        return all(float32(mid - float32(area[2])) < at < float32(mid + float32(area[2])) for mid, at in zip(area, point))
+
+    schema = "area_id long, center_lat double, center_lon double, half_width double"
+    found = points_in_areas(points_frame(spark, positions), frame(spark, schema, [(n, *a) for n, a in enumerate(areas)]))
+    expected = [(n, name) for n, area in enumerate(areas) for name, point in positions.items() if holds(area, point)]
+    assert rows_of(found, "area_id", "id") == sorted(expected)
