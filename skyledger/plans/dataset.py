@@ -17,6 +17,9 @@ from skyledger.readings.validation import typed_readings
 from skyledger.sources.inputs import read_lines, read_parquet, stream_parquet
 from skyledger.sources.scratch import scratch_folder
 
+# Spark numbers the rows of each partition from a multiple of this.
+ROWS_PER_PARTITION_ID = 2**33
+
 TABLES = {
     "station_lines": schemas.LINE,
     "station_updates": schemas.STATION_UPDATE,
@@ -53,7 +56,10 @@ class Dataset:
         """
         lines, path = self.table(name), f"{scratch_folder(self.spark)}/{name}"
         separator = None if lines.where(F.col("line").rlike(r"[\r\n]")).isEmpty() else f"<{uuid.uuid4()}>\n"
-        lines.write.text(path, lineSep=separator)
+        # Readers drop a byte order mark at the start of a file, so each file gets one and its first line stays whole.
+        opens_file = F.monotonically_increasing_id() % ROWS_PER_PARTITION_ID == 0
+        marked = lines.select(F.concat(F.when(opens_file, "\ufeff").otherwise(""), "line"))
+        marked.write.option("maxRecordsPerFile", 0).text(path, lineSep=separator)
         return path, separator
 
     def text_lines(self, name: str) -> DataFrame:

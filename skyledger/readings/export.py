@@ -12,6 +12,8 @@ from skyledger.schemas import STRING, record
 # Exports write numbers with or without quotes, so every field is read as text and typed afterwards.
 EXPORT_RECORD = record(station_number=STRING, year=STRING, month=STRING, day=STRING, mean_temp=STRING)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+# Everything up to a number -0 that stands outside strings and exponents.
+_UP_TO_MINUS_ZERO = r'\G((?:"(?:[^"\\]++|\\.)*+"|[eE]-|[^"-]|-(?!0[\s,}]))*+)-0'
 
 
 def _any_null(values: list[Column]) -> Column:
@@ -28,10 +30,16 @@ def _is_single_value(line: Column) -> Column:
     return alone.eqNullSafe(1) & followed.eqNullSafe(2)
 
 
+def _with_minus_zero_quoted(line: Column) -> Column:
+    """Spark's parser renders the number -0 as 0, and only as a string does it keep its sign."""
+    return F.when(line.contains("-0"), F.regexp_replace(line, _UP_TO_MINUS_ZERO, '$1"-0"')).otherwise(line)
+
+
 def screen_export_lines(lines: DataFrame) -> DataFrame:
     """Every ``line`` with its typed reading, or with a ``reason``: bad_json, null_field or bad_value."""
     line, text = F.col("line"), F.col("text")
-    parsed = lines.withColumn("text", once(F.from_json(line, record(EXPORT_RECORD, damage=STRING), STRICT_JSON)))
+    fields = F.from_json(_with_minus_zero_quoted(line), record(EXPORT_RECORD, damage=STRING), STRICT_JSON)
+    parsed = lines.withColumn("text", once(fields))
     is_one_object = line.rlike(r"\A\s*+\{") & text["damage"].isNull() & _is_single_value(line)
     number = text["station_number"]
     values = {
