@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from skyledger.catalog.lookup import numbered
 from skyledger.functions.keys import key_place, row_key
 from skyledger.operators.sequences import with_running_total
-from skyledger.operators.sizes import measured
 from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import DATE_PARTS
 
@@ -49,7 +48,7 @@ def key_splits(readings: DataFrame, stations: DataFrame, ranges: int = 32) -> Da
     holds_cut = first_cut <= last_cut
 
     cut_places = [place for (place,) in places.where(holds_cut).select("key").collect()]
-    at_cuts = locate(readings, measured(stations.where(F.col("place").isin(cut_places))))
+    at_cuts = locate(readings, stations.where(F.col("place").isin(cut_places)))
     per_key = at_cuts.groupBy(row_key().alias("key")).count()
     other_places = places.where(~holds_cut).select("key", "count")
     keys, _ = with_running_total(per_key.union(other_places), ["key"], F.col("count"))

@@ -14,7 +14,7 @@ from skyledger.climate.summaries import temp_statistics
 from skyledger.functions.dates import is_real_month, month_label, utc_date
 from skyledger.operators.dedupe import greatest_per_key
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.upsert import touched_partitions, upsert
+from skyledger.operators.upsert import replace_keys, touched_partitions, upsert
 from skyledger.readings.validation import DATE_PARTS, is_usable, rejected_observations, site_number
 from skyledger.schemas import BIGINT, DOUBLE, INT, TIMESTAMP, record
 from skyledger.session import side_by_side
@@ -106,5 +106,5 @@ def refresh_summary(summary: Table, archive: Table, messages: DataFrame) -> Tabl
     touched = _site_days(messages).select(*STATION_MONTH)
     stored_days = archive.read_partitions(touched_partitions(archive, touched))
     changed_days = lookup_join(stored_days, touched.distinct(), STATION_MONTH, "left_semi")
-    upsert(summary, materialize(_summarise(changed_days, datetime.now(UTC))), STATION_MONTH, ["refreshed_at"])
+    replace_keys(summary, materialize(_summarise(changed_days, datetime.now(UTC))), STATION_MONTH)
     return summary

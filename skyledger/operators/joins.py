@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.sizes import fits_broadcast, measured_if_small, source_bytes
-from skyledger.sources.inputs import micro_batch_bytes
+from skyledger.operators.sizes import fits_broadcast, measured_if_small
 
 ROWS_PER_LANE = 50_000
 MAX_LANES = 16_384
 # Only this many of the most frequent keys are split, which bounds the broadcast that lists them. Any other key
 # holds less than a ten-thousandth of the rows and is joined in a single lane.
 MAX_SPLIT_KEYS = 10_000
-LEAST_STREAM_LANES = 16
 
 
 def lookup_join(
@@ -51,13 +49,9 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, con
 def _with_lanes(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], key_counts: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    if rows.isStreaming:
-        everywhere = F.lit(_stream_lanes(lookup))
-        rows, lookup = (side.withColumn("_lanes", everywhere) for side in (rows, lookup))
-    else:
-        frequent = F.broadcast(_frequent_keys(key_counts, keys))
-        same_key = F.struct(*keys) == F.col("_key")
-        rows, lookup = (side.join(frequent, same_key, "left").drop("_key") for side in (rows, lookup))
+    frequent = F.broadcast(_frequent_keys(key_counts, keys))
+    same_key = F.struct(*keys) == F.col("_key")
+    rows, lookup = (side.join(frequent, same_key, "left").drop("_key") for side in (rows, lookup))
     lanes = F.coalesce("_lanes", F.lit(1))
     # A row's partition, unlike a random number, is the same when a task is retried; and unlike a hash of the
     # row, it also separates exact copies.
@@ -66,16 +60,6 @@ def _with_lanes(
     return dealt.drop("_lanes"), copied.drop("_lanes")
 
 
-def _stream_lanes(lookup: DataFrame) -> int:
-    """A stream cannot be counted in advance, so all of its keys are split alike.
-
-    They get a lane per core, or fewer if the copies of the lookup would outweigh a full micro-batch.
-    """
-    spark = lookup.sparkSession
-    affordable = micro_batch_bytes(spark) // max(source_bytes(lookup), 1)
-    return max(LEAST_STREAM_LANES, min(affordable, spark.sparkContext.defaultParallelism))
-
-
 def _frequent_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several lanes. They are compared as structs, so a frequent null is split as well."""
     counts = key_counts.where(F.col("count") > ROWS_PER_LANE)

@@ -1,14 +1,20 @@
-"""Merging rows into a stored table."""
+"""Merging rows into a stored table: by rewriting the partitions they touch, or by appending them to a log."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from skyledger import schemas
 from skyledger.operators.dedupe import greatest_per_key
+from skyledger.sources import folders
 from skyledger.sources.table import Table
 
+RESTORED_MARKER = "_RESTORED"
+# A change log looks at its size after this many appends.
+APPENDS_PER_REVIEW = 32
+
 
 def touched_partitions(table: Table, rows: DataFrame) -> list[str]:
     """The labels of the partitions that ``rows`` fall into: one short text per folder, however many rows there are."""
@@ -20,21 +26,65 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequenc
 
     Only partitions with changes are read and rewritten, so all rows of a key must have the same label. Changes
     may be applied in any order, in any batches and more than once. They are evaluated twice.
+    """
+    changes = schemas.conform(changes, table.schema)
+    _rewrite(table, changes, lambda stored: greatest_per_key(stored.union(changes), keys, order))
+
+
+def replace_keys(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Like ``upsert``, but ``changes`` displace the stored rows of their keys, which are never null, unconditionally."""
+    changes = schemas.conform(changes, table.schema)
+    _rewrite(table, changes, lambda stored: stored.join(changes, list(keys), "left_anti").unionByName(changes))
+
+
+def pending_spares(table: Table) -> list[Table]:
+    """The complete spare copies that a stopped rewrite left, and that the next one will restore."""
+    names = folders.matching_names(table.spark, f"{table.location()}-spare-*")
+    spares = [replace(table, path=f"{table.path}/{name}") for name in names]
+    return [one for one in spares if one.exists() and not folders.exists(one.spark, f"{one.path}/{RESTORED_MARKER}")]
+
+
+def _rewrite(table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the partitions that ``changes`` touch by the ``merge`` of their stored rows.
 
     Spark swaps a partition by removing it and then moving its successor in, so a stop in between would lose stored
-    rows. The merged partitions therefore go to a spare copy first. A stop can then damage only one of the two
-    copies, and since both are merged, repeating the upsert repairs it.
+    rows. The merged partitions therefore go to a spare copy first, which is dropped after a good swap.
     """
+    for spare in pending_spares(table):
+        table.overwrite_partitions(spare.read(), clustered=True)
+        folders.touch(table.spark, f"{spare.path}/{RESTORED_MARKER}")
     touched = touched_partitions(table, changes)
-    if not touched:
-        return
-    spare = replace(table, path=f"{table.location()}-spare")
-    stored = table.read_partitions(touched)
-    if spare.exists():
-        stored = stored.union(spare.read_partitions(touched))
-    merged = greatest_per_key(stored.union(schemas.conform(changes, table.schema)), keys, order)
-    if stored.inputFiles():
-        spare.create_if_missing().overwrite_partitions(merged)
-        table.overwrite_partitions(spare.read_partitions(touched), clustered=True)
-    else:
+    merged = merge(table.read_partitions(touched))
+    if not set(touched).isdisjoint(table.partitions()):
+        with folders.removed_on_success(table.spark, f"{table.location()}-spare-{uuid.uuid4().hex}") as path:
+            table.overwrite_partitions(replace(table, path=path).replace(merged).read(), clustered=True)
+    elif touched:
         table.overwrite_partitions(merged)
+
+
+@dataclass
+class ChangeLog:
+    """A table of the greatest row by ``order`` for each key, for changes that are frequent and scattered.
+
+    Changes are appended and resolved on reading, so they cost what they hold, and adding them twice is harmless. The
+    log is compacted whenever it has doubled, which at most doubles that cost.
+    """
+
+    table: Table
+    keys: Sequence[str]
+    order: Sequence[str]
+    _appends: int = 0
+    _compacted_bytes: int = 0
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        return greatest_per_key(self.table.read(where), self.keys, self.order)
+
+    def add(self, changes: DataFrame) -> None:
+        self.table.append(changes)
+        self._appends += 1
+        if self._appends % APPENDS_PER_REVIEW == 0 and self._stored_bytes() >= 2 * self._compacted_bytes:
+            self.table.replace(self.read())
+            self._compacted_bytes = self._stored_bytes()
+
+    def _stored_bytes(self) -> int:
+        return folders.stored_bytes(self.table.spark, self.table.location())

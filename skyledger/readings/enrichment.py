@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import numbered
@@ -10,6 +10,7 @@ from skyledger.functions.dates import FIRST_YEAR, LAST_YEAR, real_date
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.periods import period_join
 from skyledger.operators.screening import accepted, flag
+from skyledger.operators.sizes import measured
 from skyledger.readings.validation import fault, reading_columns, with_station_id
 
 UNKNOWN_STATION = "unknown_station"
@@ -18,16 +19,21 @@ FIRST_DAY = date(FIRST_YEAR, 1, 1)
 DAY_COUNT = (date(LAST_YEAR + 1, 1, 1) - FIRST_DAY).days
 
 
-def locate(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def station_index(stations: DataFrame) -> DataFrame:
+    """The lookup as joins need it: numbered, stored and measured. Make it once if it serves several joins."""
+    return measured(stations if "station_number" in stations.columns else numbered(stations))
+
+
+def locate(readings: DataFrame, stations: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
     """The readings whose station is in the lookup, with that station's columns in place of its number."""
-    matched = lookup_join(readings, numbered(stations), ["station_number"])
+    matched = lookup_join(readings, station_index(stations), ["station_number"], key_counts=key_counts)
     others = [name for name in matched.columns if name not in ("station_id", "station_number")]
     return matched.select("station_id", *others)
 
 
 def unmatched(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The readings whose station is not in the lookup."""
-    return lookup_join(readings, numbered(stations), ["station_number"], "left_anti")
+    return lookup_join(readings, station_index(stations), ["station_number"], "left_anti")
 
 
 def count_unmatched(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def screen_observations(observations: DataFrame, stations: DataFrame) -> DataFra
 
     Jobs that need the located, the unmatched and the broken rows get all three from this single pass.
     """
-    matched = lookup_join(observations, numbered(stations), ["station_number"], "left")
+    matched = lookup_join(observations, station_index(stations), ["station_number"], "left")
     return flag(matched.withColumn("reason", fault()), F.col("station_id").isNull(), UNKNOWN_STATION)
 
 
@@ -50,16 +56,6 @@ def located_readings(screened: DataFrame) -> DataFrame:
     return accepted(screened).withColumns(reading_columns())
 
 
-def is_unmatched() -> Column:
-    """Whether a row of ``screen_observations`` is usable but has no station."""
-    return F.col("reason").eqNullSafe(UNKNOWN_STATION)
-
-
-def is_broken() -> Column:
-    """Whether a row of ``screen_observations`` is not usable."""
-    return F.col("reason").isNotNull() & ~is_unmatched()
-
-
 def locate_by_service_period(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Locate every reading by the catalog line of its own site (station and ``wban_number``) and date.
 

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import numbered
 from skyledger.functions.geo import DEFAULT_BOX, Box, within_tolerance
-from skyledger.operators.sizes import measured
 from skyledger.operators.spatial import points_in_areas
 from skyledger.readings.enrichment import locate
 
 
 def readings_in_box(readings: DataFrame, stations: DataFrame, box: Box = DEFAULT_BOX) -> DataFrame:
     """The located readings inside ``box``. The box is tested once per station, not once per reading."""
-    return locate(readings, measured(stations.where(box.contains())))
+    return locate(readings, stations.where(box.contains()))
 
 
 def readings_in_band(readings: DataFrame, stations: DataFrame, axis: str, center: float, tolerance: float) -> DataFrame:
     """The located readings whose ``axis``, lat or lon, lies strictly within ``tolerance`` of ``center``."""
-    return locate(readings, measured(stations.where(within_tolerance(F.col(axis), center, tolerance))))
+    return locate(readings, stations.where(within_tolerance(F.col(axis), center, tolerance)))
 
 
 def _station_extremes(readings: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Looking at folders on whichever file system a path names: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -38,10 +41,29 @@ def stored_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def create_temporary(spark: SparkSession, path: str) -> None:
     """Create a folder that disappears when the application ends. A path that already exists is refused."""
+    file_system, location = _create_new(spark, path)
+    file_system.deleteOnExit(location)
+
+
+@contextmanager
+def removed_on_success(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder for the block, and remove it again unless the block fails. An existing path is refused."""
+    file_system, location = _create_new(spark, path)
+    yield path
+    file_system.delete(location, True)
+
+
+def _create_new(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    return file_system, location

@@ -4,6 +4,7 @@ import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
@@ -26,13 +27,23 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    """The eight declared columns of the Parquet archive at ``path``."""
-    return spark.sql(OBSERVATION_QUERY, source=spark.read.schema(schemas.OBSERVATION).parquet(path))
+    """The eight declared columns of the Parquet archive at ``path``, which must have them all."""
+    return _declared_observations(spark.read.parquet(path))
 
 
 def query_observations(spark: SparkSession, query: str) -> DataFrame:
     """Observations from any SQL query that yields the eight declared columns, such as one on a catalog table."""
-    return schemas.conform(spark.sql(query), schemas.OBSERVATION)
+    return _declared_observations(spark.sql(query))
+
+
+def _declared_observations(source: DataFrame) -> DataFrame:
+    """A value that does not convert to its declared type becomes null, so a row that needs it is quarantined."""
+    present = {field.name.lower(): field.dataType for field in source.schema}
+    if missing := [name for name in schemas.OBSERVATION.names if name not in present]:
+        raise ValueError(f"the observations lack the columns {', '.join(missing)}")
+    differing = [field for field in schemas.OBSERVATION if present[field.name] != field.dataType]
+    typed = source.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in differing})
+    return source.sparkSession.sql(OBSERVATION_QUERY, source=typed)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -47,9 +58,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)).parquet(path)
-
-
-def micro_batch_bytes(spark: SparkSession) -> int:
-    """The size of the files in a full micro-batch on this cluster."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism).parquet(path)

@@ -1,15 +1,18 @@
 """Output tables: Parquet folders whose contents can be replaced while they are being read."""
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.sources import folders
 
+_TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs was never written."""
@@ -40,6 +43,10 @@ class Table:
         newest_first = sorted(self._folder_numbers(), reverse=True)
         return next((number for number in newest_first if self._is_complete(f"{self.path}/v{number}")), None)
 
+    def versions(self) -> list[int]:
+        """The numbers of all complete folders, newest first."""
+        return [n for n in sorted(self._folder_numbers(), reverse=True) if self._is_complete(f"{self.path}/v{n}")]
+
     def exists(self) -> bool:
         return self.version() is not None
 
@@ -80,27 +87,53 @@ class Table:
         folder = folders.absolute(self.spark, self.location()).replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{folder}`")
 
+    def check_name(self, name: str) -> None:
+        """Refuse a catalog name that is malformed, or taken by anything but an external table with these columns."""
+        if not _TABLE_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not a table name such as weather.daily_temps")
+        if self.spark.catalog.tableExists(name):
+            is_external = self.spark.catalog.getTable(name).tableType == "EXTERNAL"
+            if not is_external or self.spark.table(name).dtypes != self._no_rows().dtypes:
+                raise ValueError(f"the name {name} belongs to another kind of table")
+
+    def register(self, name: str) -> None:
+        """Make the folder in force the contents of a table in Spark's catalog, which is created if it is missing.
+
+        Only the table's location changes, so its users see the old rows or the new ones and never a mixture.
+        """
+        self.check_name(name)
+        folder = folders.absolute(self.spark, self.location())
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
+            return
+        if dataset := name.rpartition(".")[0]:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset}")
+        self.spark.catalog.createTable(name, folder, "parquet", self.schema, recursiveFileLookup="true")
+
     def create_if_missing(self) -> "Table":
         if not self.exists():
             self.replace(self._no_rows(), partition="empty")
         return self
 
-    def replace(self, rows: DataFrame, partition: str | None = None) -> "Table":
-        """Create the table, or replace all of its contents. ``partition`` labels rows that yield no label."""
+    def replace(self, rows: DataFrame, partition: str | None = None, written: Observation | None = None) -> "Table":
+        """Create the table, or replace all of its contents.
+
+        ``partition`` labels rows that yield no label, and ``written`` is told the number of ``rows``.
+        """
         folder = f"{self.path}/v{max(self._folder_numbers(), default=0) + 1}"
-        self._writer(rows, partition).parquet(folder)
+        self._writer(rows, partition, written=written).parquet(folder)
         return self
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Running this twice adds them twice; ``write_partition`` does not."""
         self._writer(rows).mode("append").parquet(self.location())
 
-    def overwrite_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
+    def overwrite_partitions(self, rows: DataFrame, clustered: bool = False, written: Observation | None = None) -> None:
         """Replace the partitions that ``rows`` fall into. They are swapped only after every task has succeeded.
 
         Rows that are already ``clustered`` by partition, like those of a copy of this table, are not shuffled.
         """
-        writer = self._writer(rows, clustered=clustered)
+        writer = self._writer(rows, clustered=clustered, written=written)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location())
 
     def write_partition(self, value: str | int, rows: DataFrame) -> None:
@@ -112,17 +145,18 @@ class Table:
         """Whether ``write_partition`` finished writing this partition."""
         return self._is_complete(f"{self.location()}/{self.partition_by}={value}")
 
-    def _writer(self, rows: DataFrame, partition: str | None = None, clustered: bool = False) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, partition: str | None = None, clustered: bool = False, written: Observation | None = None
+    ) -> DataFrameWriter:
         stored = schemas.conform(rows, self.schema)
-        if self.partition_by is None:
-            return self._marking(stored)
         if self.label is not None:
             stored = stored.withColumn(self.partition_by, self.label)
             # Rebalancing gives each partition few files, yet splits a large partition over many tasks.
             stored = stored if clustered else stored.hint("rebalance", self.partition_by)
-        elif self.partition_by not in self.schema.names:
+        elif self.partition_by not in (None, *self.schema.names):
             stored = stored.withColumn(self.partition_by, F.lit(partition))
-        return self._marking(stored).partitionBy(self.partition_by)
+        writer = self._marking(stored.observe(written, F.count("*").alias("rows")) if written else stored)
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def _marking(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that leaves the completion marker even on clusters that switch it off."""

@@ -9,13 +9,14 @@ from skyledger.climate.validity import valid_observations
 from skyledger.functions.dates import utc_date, week_label
 from skyledger.operators.dedupe import greatest_per_key
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.upsert import touched_partitions, upsert
-from skyledger.readings.enrichment import locate
+from skyledger.operators.sizes import measured
+from skyledger.operators.upsert import ChangeLog, touched_partitions, upsert
+from skyledger.readings.enrichment import locate, station_index
 from skyledger.readings.validation import site_number
 from skyledger.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, record
-from skyledger.sources.scratch import cached, materialize
+from skyledger.sources.scratch import cached
 from skyledger.sources.table import Table
-from skyledger.streaming.job import StreamJob, append_job, batch_job, first_deliveries
+from skyledger.streaming.job import StreamJob, batch_job, first_deliveries
 
 # Of two messages about the same thing, the one sent later counts.
 RECENCY = ("sent_at", "message_id")
@@ -28,24 +29,24 @@ MAPPED_MESSAGE = record(
     CELL_DAY, station_id=STRING, wban_number=BIGINT, mean_temp=DOUBLE, sent_at=TIMESTAMP, message_id=BIGINT
 )
 MAP_ROW = record(CELL_DAY, readings=BIGINT, avg_temp=DOUBLE, min_temp=DOUBLE, max_temp=DOUBLE, batch_id=BIGINT)
+ALERT = record(message_id=BIGINT, station_id=STRING, obs_date=DATE, mean_temp=DOUBLE, kind=STRING, record_temp=DOUBLE)
 
 
-def current_conditions(feed: DataFrame, stations: DataFrame, folder: str, buckets: int = 8) -> StreamJob:
+def current_conditions(feed: DataFrame, stations: DataFrame, folder: str) -> StreamJob:
     """Keep ``folder/conditions``: each station's reading of the latest date, as last corrected.
 
-    Readings dated after the day they were sent are ignored. ``buckets`` must not change between restarts.
+    Readings dated after the day they were sent are ignored. The table is a ``ChangeLog``.
     """
-    names = materialize(stations.select("station_id", "name"))
-    bucket = F.pmod(F.xxhash64("station_id"), buckets).cast("string")
-    table = Table(feed.sparkSession, f"{folder}/conditions", CONDITIONS, "bucket", bucket).create_if_missing()
-    order = ["obs_date", *RECENCY]
+    names, order = measured(stations.select("station_id", "name")), ["obs_date", *RECENCY]
+    table = Table(feed.sparkSession, f"{folder}/conditions", CONDITIONS).create_if_missing()
+    conditions = ChangeLog(table, ["station_id"], order)
 
     def write(changed: DataFrame, _: int) -> None:
-        upsert(table, changed.join(names, "station_id", "left"), ["station_id"], order)
+        conditions.add(lookup_join(changed, names, ["station_id"], "left"))
 
     credible = valid_observations(feed).where(F.col("obs_date") <= utc_date(F.col("sent_at")))
     latest = greatest_per_key(credible.select("station_id", "mean_temp", *order), ["station_id"], order)
-    return batch_job(latest, folder, write, table.read, "update")
+    return batch_job(latest, folder, write, conditions.read, "update")
 
 
 def daily_map(feed: DataFrame, stations: DataFrame, folder: str) -> StreamJob:
@@ -57,7 +58,7 @@ def daily_map(feed: DataFrame, stations: DataFrame, folder: str) -> StreamJob:
     spark, week = feed.sparkSession, week_label(F.col("obs_date"))
     log = Table(spark, f"{folder}/messages", MAPPED_MESSAGE, "week", week).create_if_missing()
     grid = Table(spark, f"{folder}/map", MAP_ROW, "week", week).create_if_missing()
-    lookup = materialize(mapped_stations(stations).select("station_id", "grid_lat", "grid_lon"))
+    lookup = station_index(mapped_stations(stations).select("station_id", "grid_lat", "grid_lon"))
 
     def write(messages: DataFrame, batch_id: int) -> None:
         arrived = locate(messages, lookup)
@@ -81,17 +82,19 @@ def record_alerts(feed: DataFrame, months: DataFrame, folder: str, least_days: i
     extremes = months.groupBy("station_id", F.col("month").alias("calendar_month")).agg(
         F.min(F.array_min("temps")).alias("low"), F.max(F.array_max("temps")).alias("high"), F.sum("days").alias("days")
     )
-    established = materialize(extremes.where(F.col("days") >= least_days).drop("days"))
+    established = measured(extremes.where(F.col("days") >= least_days).drop("days"))
 
-    messages = valid_observations(feed).withColumn("calendar_month", F.month("obs_date"))
+    alerts = Table(feed.sparkSession, f"{folder}/alerts", ALERT, "batch").create_if_missing()
     is_high, is_low = F.col("mean_temp") > F.col("high"), F.col("mean_temp") < F.col("low")
-    alerts = lookup_join(messages, established, ["station_id", "calendar_month"], condition=is_high | is_low).select(
-        "message_id",
-        "station_id",
-        "obs_date",
-        "mean_temp",
-        F.when(is_high, "high").otherwise("low").alias("kind"),
-        F.when(is_high, F.col("high")).otherwise(F.col("low")).alias("record_temp"),
-    )
-    # Redeliveries are dropped last, so only the ids of alerts are remembered.
-    return append_job(first_deliveries(alerts), folder, "alerts")
+    details = {
+        "kind": F.when(is_high, "high").otherwise("low"),
+        "record_temp": F.when(is_high, F.col("high")).otherwise(F.col("low")),
+    }
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        dated = messages.withColumn("calendar_month", F.month("obs_date"))
+        beyond = lookup_join(dated, established, ["station_id", "calendar_month"], condition=is_high | is_low)
+        alerts.write_partition(batch_id, beyond.withColumns(details))
+
+    valid = valid_observations(feed).select("message_id", "station_id", "obs_date", "mean_temp")
+    return batch_job(first_deliveries(valid), folder, write, alerts.read)

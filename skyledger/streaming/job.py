@@ -59,14 +59,14 @@ class StreamJob:
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each message once. There is no watermark, since one would drop late messages and forget early ones."""
-    return first_occurrences(messages, ["message_id"])
+    return messages.dropDuplicates(["message_id"])
 
 
-def first_occurrences(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """The first row of a stream for each value of ``keys``.
+def thinned_out(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the repeats of ``keys`` that lie close together in the input.
 
-    On a stream, ``dropDuplicates`` sends every row of a key to the same task. So that a busy station or a message
-    stuck in a redelivery loop cannot swamp that task, repeats that lie close together are dropped before the shuffle.
+    On a stream, ``dropDuplicates`` sends every row of a key to the same task, and this keeps a busy key from swamping
+    it. The rows pass through Python, which only pays where keys repeat heavily.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,7 @@ def first_occurrences(stream: DataFrame, keys: list[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("position", "min")])
             yield batch.take(firsts["position_min"].to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin_out, stream.schema)
 
 
 def batch_job(

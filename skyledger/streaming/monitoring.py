@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.climate.validity import is_valid
-from skyledger.functions.dates import real_date, time_slot, utc_date, week_label
+from skyledger.functions.dates import real_date, time_slot, utc_date
 from skyledger.functions.geo import DEFAULT_BOX, Box
-from skyledger.readings.enrichment import is_broken, is_unmatched, screen_observations
+from skyledger.readings.enrichment import station_index
 from skyledger.readings.tallies import RUN_METRICS, combined_metrics, run_metrics, tally_by_station
+from skyledger.readings.validation import is_usable
+from skyledger.schemas import BIGINT, TIMESTAMP, record
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import Table
-from skyledger.streaming.job import StreamJob, append_job, batch_job, first_deliveries, first_occurrences, upsert_job
+from skyledger.streaming.job import StreamJob, append_job, batch_job, first_deliveries, thinned_out, upsert_job
 
 SLOTS_PER_PARTITION = 8
+WINDOW_HEALTH = record(window_start=TIMESTAMP, messages=BIGINT, stations=BIGINT, rejected=BIGINT, unmatched=BIGINT)
 
 
 def running_totals(feed: DataFrame, stations: DataFrame, folder: str, box: Box = DEFAULT_BOX) -> StreamJob:
@@ -45,26 +48,31 @@ def feed_health(
     """Keep ``folder/windows``: messages, distinct stations, and rejected and unmatched messages per sliding window.
 
     Streams have no exact distinct count. Instead, a station's first appearance in a window becomes a row of its own
-    and is counted along with the messages, so that no window's state is a set of stations.
+    and is counted along with the messages, so that no window's state is a set of stations. Each micro-batch stores what
+    it adds to the windows, and the result sums that up. Messages are counted per station before they meet the catalog.
     """
     start = F.window("sent_at", length, slide).start.alias("window_start")
-    screened = screen_observations(first_deliveries(feed), materialize(stations))
-    messages = screened.select(start, "message_id", "reason")
-    senders = feed.dropna(subset="station_number").select(start, "station_number")
-    appearances = first_occurrences(senders, senders.columns)
-    windows = (
-        messages.unionByName(appearances, allowMissingColumns=True)
-        .groupBy("window_start")
-        .agg(
-            F.count("message_id").alias("messages"),
-            F.count("station_number").alias("stations"),
-            F.count_if(is_broken()).alias("rejected"),
-            F.count_if(is_unmatched()).alias("unmatched"),
+    lookup, counts = station_index(stations.select("station_id")), WINDOW_HEALTH.names[1:]
+    increments = Table(feed.sparkSession, f"{folder}/windows", WINDOW_HEALTH, "batch").create_if_missing()
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start").agg(*[F.sum(name).alias(name) for name in counts])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        per_station = batch.groupBy("window_start", "station_number").agg(
+            F.count("is_usable").alias("messages"),
+            F.count_if(F.isnull("is_usable")).alias("stations"),
+            F.count_if(~F.col("is_usable")).alias("rejected"),
         )
-    )
-    week = week_label(utc_date(F.col("window_start")))
-    table = Table(feed.sparkSession, f"{folder}/windows", windows.schema, "week", week)
-    return upsert_job(windows, folder, table, ["window_start"], ["messages"])
+        unmatched = F.when(F.isnull("station_id"), F.col("messages") - F.col("rejected")).otherwise(0)
+        matched = per_station.join(lookup, "station_number", "left").withColumn("unmatched", unmatched)
+        increments.write_partition(batch_id, per_window(matched))
+
+    judged = feed.select("message_id", "sent_at", "station_number", is_usable().alias("is_usable"))
+    messages = first_deliveries(judged).select(start, "station_number", "is_usable")
+    senders = feed.dropna(subset="station_number").select(start, "station_number")
+    events = messages.unionByName(thinned_out(senders, senders.columns).distinct(), allowMissingColumns=True)
+    return batch_job(events, folder, write, lambda: per_window(increments.read()))
 
 
 def route_by_delay(feed: DataFrame, folder: str, grace_days: int = 3) -> StreamJob:

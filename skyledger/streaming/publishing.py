@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.catalog.history import PRECEDENCE, issued_records
+from skyledger.catalog.history import PRECEDENCE
 from skyledger.catalog.lookup import with_place
 from skyledger.catalog.parsing import station_records
 from skyledger.cells.layout import in_key_order, to_cells, with_row_key
 from skyledger.functions.dates import utc_date, week_label
+from skyledger.jobs.stations import STORED_STATION
+from skyledger.operators.dedupe import greatest_per_key
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.screening import rejected
 from skyledger.operators.sequences import as_of_join
-from skyledger.operators.upsert import upsert
-from skyledger.readings.enrichment import located_readings, screen_observations
+from skyledger.operators.sizes import measured
+from skyledger.operators.upsert import ChangeLog
+from skyledger.readings.enrichment import located_readings, screen_observations, station_index
 from skyledger.readings.validation import typed_readings, with_station_id
 from skyledger.readings.warehouse import to_warehouse_rows
 from skyledger.schemas import BIGINT, FLOAT, STRING, TIMESTAMP, record
@@ -35,7 +38,7 @@ def publish_outputs(feed: DataFrame, stations: DataFrame, cells: Table, folder:
     if not cells.exists():
         raise MissingTableError(f"there is no cell table at {cells.path}")
     spark = feed.sparkSession
-    lookup = materialize(with_place(stations))
+    lookup = station_index(with_place(stations))
     warehouse = Table(spark, f"{folder}/warehouse", schemas.WAREHOUSE_ROW, "load").create_if_missing()
     set_aside = Table(spark, f"{folder}/set_aside", schemas.REJECTED_MESSAGE, "load").create_if_missing()
 
@@ -61,32 +64,40 @@ def locate_with_updates(feed: DataFrame, updates: DataFrame, stations: DataFrame
 
     ``stations`` is the starting lookup and ``updates`` a second stream. An update may arrive after messages that it
     governs, so the stored messages of its station from its issue time onward are located again. Earlier weeks are
-    not read.
+    not read, only the records of the stations concerned are shuffled, and only changed rows are written, to a
+    ``ChangeLog``.
     """
     spark = feed.sparkSession
     starting = materialize(stations)
-    update_log = Table(spark, f"{folder}/updates", schemas.STATION_UPDATE).create_if_missing()
+    issued = Table(spark, f"{folder}/records", STORED_STATION).create_if_missing()
     week = week_label(utc_date(F.col("sent_at")))
-    located = Table(spark, f"{folder}/located", LOCATED_MESSAGE, "week", week).create_if_missing()
+    table = Table(spark, f"{folder}/located", LOCATED_MESSAGE, "week", week).create_if_missing()
+    located = ChangeLog(table, ["message_id"], PRECEDENCE)
 
     def write(batch: DataFrame, _: int) -> None:
         due = batch.where(F.col("message_id").isNotNull()).select(*SENT_READING.names)
-        new_updates = batch.where(F.col("update_id").isNotNull()).select(*schemas.STATION_UPDATE.names)
-        (first_day,) = new_updates.agg(F.min(F.unix_date(utc_date(F.col("issued_at"))))).first()
+        new_records = station_records(batch.where(F.col("update_id").isNotNull()).select(*schemas.STATION_UPDATE.names))
+        (first_day,) = new_records.agg(F.min(F.unix_date(utc_date(F.col("issued_at"))))).first()
+        governed = table.read_partitions([])
         if first_day is not None:
-            update_log.append(new_updates)
-            recent = located.read(where=F.unix_date(F.col("week").cast("date")) > first_day - 7)
-            due = _governed_by(recent, new_updates).unionByName(due)
-        records = issued_records(starting, update_log.read())
-        with cached(as_of_join(due.distinct(), records, "station_id", "sent_at", "issued_at")) as relocated:
-            upsert(located, relocated, ["message_id"], PRECEDENCE)
+            issued.append(new_records)
+            governed = _governed_by(table.read(F.unix_date(F.col("week").cast("date")) > first_day - 7), new_records)
+        known = governed.select(*SENT_READING.names, F.struct(*PRECEDENCE).alias("known"))
+        due = greatest_per_key(due.unionByName(known, allowMissingColumns=True), ["message_id"], ["known"])
+
+        concerned = measured(batch.select("station_id").union(new_records.select("station_id")).distinct())
+        history = starting.unionByName(issued.read(), allowMissingColumns=True)
+        records = lookup_join(history, concerned, ["station_id"], "left_semi")
+        versions = greatest_per_key(records, ["station_id", "issued_at"], ["update_id"])
+        relocated = as_of_join(due, versions, "station_id", "sent_at", "issued_at")
+        located.add(relocated.where(~F.col("known").eqNullSafe(F.struct(*PRECEDENCE))))
 
     messages = with_station_id(typed_readings(feed, keep=["message_id", "sent_at"])).select(*SENT_READING.names)
     return batch_job(messages.unionByName(updates, allowMissingColumns=True), folder, write, located.read)
 
 
-def _governed_by(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored messages that were sent at or after one of ``updates`` to their station."""
-    changed = station_records(updates).groupBy("station_id").agg(F.min("issued_at").alias("changed_at"))
+def _governed_by(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The stored messages that were sent at or after one of the ``records`` of their station was issued."""
+    changed = records.groupBy("station_id").agg(F.min("issued_at").alias("changed_at"))
     sent_since = F.col("sent_at") >= F.col("changed_at")
-    return lookup_join(stored.select(*SENT_READING.names), changed, ["station_id"], "left_semi", sent_since)
+    return lookup_join(stored, measured(changed), ["station_id"], "left_semi", sent_since)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas, session
-from skyledger.operators.upsert import upsert
+from skyledger.jobs.retention import expired_folders
+from skyledger.operators.upsert import ChangeLog, replace_keys, upsert
 from skyledger.sources import folders, inputs
 from skyledger.sources.scratch import materialize
 from skyledger.sources.table import MissingTableError, Table
@@ -64,25 +65,50 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.read_partitions([0]).inputFiles() == untouched
 
 
-@pytest.mark.parametrize("swaps_before_stop", [0, 1])
-def test_an_upsert_that_stopped_in_the_middle_of_a_swap_loses_nothing(spark, tmp_path, monkeypatch, swaps_before_stop):
+@pytest.mark.parametrize("stops", [["replace"], ["overwrite_partitions"], ["overwrite_partitions"] * 2 + ["replace"]])
+def test_an_upsert_that_stopped_in_the_middle_of_a_swap_loses_nothing(spark, tmp_path, monkeypatch, stops):
     table = Table(spark, str(tmp_path), VERSIONED, "part", F.lit("only")).replace(frame(spark, VERSIONED, [(1, 1)]))
     upsert(table, frame(spark, VERSIONED, [(2, 1)]), ["id"], ["version"])
-    swaps = [Table.overwrite_partitions] * swaps_before_stop
+    assert [folder.name for folder in tmp_path.iterdir()] == ["v1"]
 
-    def swap_or_stop(target, rows, **options):
-        if swaps:
-            return swaps.pop()(target, rows, **options)
-        target.write_partition("only", frame(spark, VERSIONED, []))
+    def stop(target, *_, **__):
+        if target.exists():
+            target.write_partition("only", frame(spark, VERSIONED, []))
         raise OSError("stopped with the old files gone and the new ones not yet in place")
 
     changes = frame(spark, VERSIONED, [(2, 2), (3, 1)])
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "overwrite_partitions", swap_or_stop)
-        upsert(table, changes, ["id"], ["version"])
+    for write in stops:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(Table, write, stop)
+            upsert(table, changes, ["id"], ["version"])
+        assert bool(expired_folders(table)) == (write == "replace")
     upsert(table, changes, ["id"], ["version"])
     assert rows_of(table.read()) == [(1, 1), (2, 2), (3, 1)]
 
+    replace_keys(table, frame(spark, VERSIONED, [(2, 0)]), ["id"])
+    assert rows_of(table.read()) == [(1, 1), (2, 0), (3, 1)]
+    assert len(expired_folders(table)) == len(set(stops))
+
+
+def test_only_superseded_versions_expire(spark, tmp_path):
+    table = Table(spark, str(tmp_path), NUMBERS)
+    with pytest.raises(MissingTableError):
+        expired_folders(table)
+    for _ in range(3):
+        table.replace(spark.range(1))
+    for name in ("v4", "various notes"):
+        (tmp_path / name).mkdir()
+    assert list(expired_folders(table)) == [f"{tmp_path}/v1", f"{tmp_path}/v2"]
+    assert list(expired_folders(table, keep_versions=2)) == [f"{tmp_path}/v1"]
+
+
+def test_a_change_log_is_resolved_on_reading_and_compacted_when_it_has_doubled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.upsert.APPENDS_PER_REVIEW", 3)
+    log = ChangeLog(Table(spark, str(tmp_path), VERSIONED).create_if_missing(), ["id"], ["version"])
+    for stored_rows, change in ((1, (1, 5)), (2, (1, 4)), (1, (1, 5)), (2, (1, 3))):
+        log.add(frame(spark, VERSIONED, [change]))
+        assert (rows_of(log.read()), log.table.read().count()) == ([(1, 5)], stored_rows)
+
 
 def test_shuffles_are_sized_by_the_input_unless_the_user_chose(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 10)

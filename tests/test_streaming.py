@@ -16,6 +16,7 @@ from skyledger.plans.dataset import Dataset
 from skyledger.sources.inputs import stream_parquet
 from skyledger.sources.table import Table
 from skyledger.streaming import conditions, monitoring, publishing
+from skyledger.streaming.job import thinned_out
 from tests.awkward_data import write_awkward_tables
 from tests.support import assert_same_table, catalog_line, frame, observation, rows_of, run_sql, write_parquet
 
@@ -124,9 +125,10 @@ def test_a_stop_between_two_outputs_loses_and_doubles_no_message(spark, tmp_path
     assert rows_of(set_aside.read(), "message_id", "reason") == [(2, "unknown_station"), (3, "null_field")]
 
 
-def test_a_redelivery_loop_is_thinned_out_before_the_shuffle(spark, tmp_path, feed_folder):
+def test_a_redelivery_loop_can_be_thinned_out_before_the_shuffle(spark, tmp_path, feed_folder):
     write_parquet(feed_folder / "loop.parquet", schemas.MESSAGE, [message(1, 0)] * 30_000 + [message(2, 0)])
-    job = monitoring.route_by_delay(stream_parquet(spark, str(feed_folder), schemas.MESSAGE), str(tmp_path))
+    feed = thinned_out(stream_parquet(spark, str(feed_folder), schemas.MESSAGE), ["message_id"])
+    job = monitoring.route_by_delay(feed, str(tmp_path))
     query = job.start()
     query.awaitTermination()
     assert rows_of(job.result(), "message_id") == [(1,), (2,)]
@@ -166,6 +168,21 @@ def test_a_late_update_relocates_stored_messages_without_reading_earlier_weeks(s
     early_file.write_bytes(intact)
     assert rows_of(located, "message_id", "name") == [(0, "HILL"), (1, "HILL"), (2, "MOVED"), (3, "MOVED")]
 
+    # An earlier update decides only the one message before the later update, and only that row is written.
+    write_parquet(update_folder / "later.parquet", schemas.STATION_UPDATE, [(2, messages[1][1], catalog_line("000001", "X"))])
+    assert [name for _, name in rows_of(catch_up(), "message_id", "name")] == ["HILL", "X", "MOVED", "MOVED"]
+    assert spark.read.parquet(f"{tmp_path}/located/v1").count() == 4 + 2 + 1
+
+
+def test_a_small_batch_on_many_stations_writes_only_its_own_rows(spark, tmp_path, feed_folder):
+    stations = frame(spark, schemas.STATION, [("000001", "HILL", 1.0, 2.0)])
+    for name, numbers in (("all", range(1000)), ("few", range(1000, 1010))):
+        write_parquet(feed_folder / name, schemas.MESSAGE, [message(number, 0, number % 1000) for number in numbers])
+        feed = stream_parquet(spark, str(feed_folder), schemas.MESSAGE)
+        current = conditions.current_conditions(feed, stations, str(tmp_path)).catch_up()
+    assert rows_of(current, "message_id") == [(number,) for number in range(10, 1010)]
+    assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / "conditions").rglob("*.parquet")) == 1010
+
 
 def test_two_streams_can_share_a_cell_table(spark, tmp_path, feed_folder):
     stations = frame(spark, schemas.STATION, [("000001", "HILL", 1.0, 2.0)])
