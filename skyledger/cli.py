@@ -9,6 +9,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
@@ -23,6 +24,7 @@ from skyledger.functions.geo import DEFAULT_BOX, Box
 from skyledger.jobs import archive, ingestion, publishing, stations
 from skyledger.jobs.etl import EtlOptions, run_etl
 from skyledger.jobs.recovery import ReadingStore
+from skyledger.jobs.retention import expired_folders
 from skyledger.plans.index import all_plans
 from skyledger.readings.enrichment import locate
 from skyledger.readings.export import screen_export_lines
@@ -31,7 +33,7 @@ from skyledger.session import build_session, size_shuffles
 from skyledger.sources.inputs import read_lines, read_observations, read_parquet, stream_parquet
 from skyledger.sources.table import Table, store
 from skyledger.streaming import conditions, monitoring
-from skyledger.streaming.job import StreamJob
+from skyledger.streaming.job import StreamJob, thinned_out
 from skyledger.streaming.publishing import locate_with_updates, publish_outputs
 
 logger = logging.getLogger("skyledger")
@@ -51,6 +53,7 @@ LOCATIONS = {
     "reports": "the folder for the job's reports, such as the rows it could not use",
     "station-table": "the stored station lookup",
     "summary": "the archive's monthly summary table",
+    "table": "any table that a command has written",
     "updates": "Parquet files of newly issued catalog lines",
     "warehouse-table": "the warehouse table",
 }
@@ -100,6 +103,7 @@ def etl(args: Invocation) -> None:
         observations_query=args.observations_query,
         cell_table=args.cell_table,
         warehouse_table=args.warehouse_table,
+        warehouse_name=args.warehouse_name,
         warehouse_view=args.warehouse_view,
         reports=args.reports,
         version_ms=args.version_ms,
@@ -165,6 +169,12 @@ def audit(args: Invocation) -> None:
     print(json.dumps({name: store(found, f"{args.reports}/{name}").read().count() for name, found in findings.items()}))
 
 
+def retention(args: Invocation) -> None:
+    """Print the size and path of each folder of a table that is superseded and safe to remove."""
+    for path, size in expired_folders(Table(args.spark, args.table, schemas.record()), args.keep_versions).items():
+        print(size, path, sep="\t")
+
+
 def ingest(args: Invocation) -> None:
     """Parse text files into an accepted table and a quarantine."""
     ingestion.store_screened_lines(LINE_FORMATS[args.format](read_lines(args.spark, args.lines)), args.folder)
@@ -234,6 +244,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _stream_job(args: Invocation) -> StreamJob:
     feed = stream_parquet(args.spark, args.feed, schemas.MESSAGE, args.files_per_batch)
+    if args.thin_redeliveries:
+        feed = thinned_out(feed, ["message_id"])
     match args.job:
         case "publish":
             return publish_outputs(feed, args.read_lookup(), args.open_cell_table(), args.folder)
@@ -273,6 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(etl, "catalog cell-table warehouse-table reports", "observations").add_argument
     add("--observations-query", metavar="SQL", help="a query for the observations, instead of a path")
+    add("--warehouse-name", metavar="NAME", help="a table in Spark's catalog to create or replace, such as weather.temps")
     add("--warehouse-view", metavar="NAME", help="a view in Spark's catalog to point at the new warehouse table")
     add("--version-ms", **version)
     add("--box", type=float, nargs=3, metavar=("LAT", "LON", "HALF_WIDTH"), help="the box to measure, in degrees")
@@ -283,12 +296,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("job", choices=STREAM_INPUTS)
     add("--interval", help='keep running, with a micro-batch this often, such as "1 minute"')
     add("--files-per-batch", type=int, help="the most files to take into one micro-batch")
+    add("--thin-redeliveries", action="store_true", help="drop repeats before the shuffle, for a bus that loops")
 
     command(preview, "catalog observations cell-table", "output").add_argument("--version-ms", **version)
     command(create_cell_table, "cell-table", "cells")
     command(scan, "cell-table", "output").add_argument("--prefix", default="", help="such as --prefix=-033.")
     command(audit, "cell-table reports", "warehouse-table")
     command(compact, "cell-table").add_argument("--keep-versions", type=int, default=2)
+    command(retention, "table").add_argument("--keep-versions", type=int, default=1)
     command(repair, "cell-table quarantine")
     command(snapshot, "cell-table output").add_argument("--cutoff-ms", type=int, required=True)
     command(backfill, "catalog observations warehouse-table").add_argument("--year", type=int, required=True)
@@ -302,13 +317,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. Bad options, missing inputs and strict rejections end it with a message and status 1."""
+    """Run a command. Bad options, bad or missing inputs and strict rejections end it with a message and status 1."""
     args = build_parser().parse_args(argv, Invocation())
     logging.basicConfig(format="%(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     try:
         args.run(args)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         print(f"skyledger: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,11 +4,14 @@ The two tables cannot be committed together, so a run is made safe to repeat ins
 is named after the run's version and contents, which a repeat recognises and skips; the warehouse table keeps its
 old contents until the new ones are complete.
 
-The archive is never cached. Its few compressed columns are cheaper to scan again for each output than its joined rows
-are to hold, and all metrics and the report on unknown stations come from one tally per station.
+The archive is scanned three times and never cached, since its few compressed columns are cheaper to read again than its
+joined rows are to hold: once to take stock, before anything is published, and once for each table. Spark's listeners
+get the metrics that are observed on the way to the warehouse table. The summary takes them from the tallies, which a
+retried task cannot inflate.
 """
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,12 +23,11 @@ from skyledger.catalog.lookup import one_per_station, with_place
 from skyledger.catalog.parsing import rejected_lines, station_records
 from skyledger.cells.versions import count_live_cells
 from skyledger.functions.geo import DEFAULT_BOX, Box
-from skyledger.jobs.ingestion import quarantine_observations
+from skyledger.jobs.fan_out import fan_out
+from skyledger.jobs.ingestion import store_rejects
 from skyledger.jobs.publishing import cell_table, publish_cells, publish_warehouse, warehouse_table
-from skyledger.operators.sizes import fits_broadcast, measured
-from skyledger.readings.enrichment import locate
 from skyledger.readings.quality import unmatched_causes
-from skyledger.readings.tallies import fingerprint, run_metrics, tally_by_station
+from skyledger.readings.tallies import fingerprint, run_metrics, take_stock
 from skyledger.readings.validation import typed_readings
 from skyledger.session import side_by_side
 from skyledger.sources import folders
@@ -51,6 +53,7 @@ RUN_SUMMARY = schemas.record(
 class EtlOptions:
     """Where a run reads and writes. The archive is either Parquet at ``observations`` or an ``observations_query``.
 
+    ``warehouse_name`` and ``warehouse_view`` publish the warehouse table in Spark's catalog, as a table or a view.
     Counting the live cells reads the whole cell table, which a small load may skip with ``count_cells=False``.
     """
 
@@ -59,6 +62,7 @@ class EtlOptions:
     observations_query: str | None = None
     cell_table: str
     warehouse_table: str
+    warehouse_name: str | None = None
     warehouse_view: str | None = None
     reports: str
     version_ms: int
@@ -72,6 +76,8 @@ class EtlOptions:
             raise ValueError("give either a path or a query for the observations")
         if self.version_ms < 0:
             raise ValueError("the version must not be negative")
+        if not (abs(self.box.center_lat) <= 90 and abs(self.box.center_lon) <= 180 and 0 < self.box.half_width < math.inf):
+            raise ValueError("the box needs a centre on the globe and a finite, positive half-width")
         outputs = [self.cell_table, self.warehouse_table, self.reports]
         paths = [path.rstrip("/") for path in self.input_paths() + outputs]
         if not all(paths) or len(set(paths)) < len(paths):
@@ -94,24 +100,29 @@ def run_etl(spark: SparkSession, options: EtlOptions, after_step: Callable[[str]
     cells, warehouse = cell_table(spark, options.cell_table), warehouse_table(spark, options.warehouse_table)
     if not cells.exists():
         raise MissingTableError(f"there is no cell table at {cells.path}")
+    if options.warehouse_name:
+        warehouse.check_name(options.warehouse_name)
     lines, observations = _read_inputs(spark, options)
 
-    stations, bad_lines, _ = side_by_side(
+    stations, bad_lines = side_by_side(
         spark,
-        lambda: measured(with_place(one_per_station(station_records(lines)))),
+        lambda: materialize(with_place(one_per_station(station_records(lines)))),
         lambda: store(rejected_lines(lines), f"{options.reports}/rejected_lines").read(),
-        lambda: quarantine_observations(observations, f"{options.reports}/rejected_rows", options.strict),
     )
-    metrics = _measure(options, tally_by_station(observations, stations), bad_lines)
+    tallies, rejects = take_stock(observations, stations)
+    outputs, metrics, *_ = side_by_side(
+        spark,
+        lambda: fan_out(typed_readings(observations), tallies, options.version_ms, options.box),
+        lambda: tallies.agg(*run_metrics(options.box), fingerprint().alias("fingerprint")).first().asDict(),
+        lambda: store_rejects(rejects, f"{options.reports}/rejected_rows", options.strict),
+        lambda: store(unmatched_causes(tallies, bad_lines), f"{options.reports}/unknown_stations"),
+    )
+    logger.info("metrics: %s", metrics)
     after_step("reports")
 
-    located = locate(typed_readings(observations), stations.select("station_id", "name", "place"))
-    if not fits_broadcast(stations):
-        # This join shuffles the archive, which is too costly to do for each output.
-        located = materialize(located)
-    publish_cells(cells, located, options.version_ms, metrics["fingerprint"])
+    publish_cells(cells, outputs.cells, options.version_ms, metrics["fingerprint"])
     after_step("cells")
-    publish_warehouse(warehouse, located)
+    publish_warehouse(warehouse, outputs.warehouse_rows, options.warehouse_name)
     if options.warehouse_view:
         warehouse.point_view(options.warehouse_view)
     after_step("warehouse")
@@ -132,15 +143,3 @@ def _read_inputs(spark: SparkSession, options: EtlOptions) -> tuple[DataFrame, D
         # A query may be costly or see its tables change, so it runs once and every output is fed from that result.
         return lines, materialize(query_observations(spark, options.observations_query))
     return lines, read_observations(spark, options.observations)
-
-
-def _measure(options: EtlOptions, tallies: DataFrame, bad_lines: DataFrame) -> dict:
-    """Report the unknown stations, and return the run's named metrics and the ``fingerprint`` of its load."""
-    stored = materialize(tallies)
-    metrics, _ = side_by_side(
-        stored.sparkSession,
-        lambda: stored.agg(*run_metrics(options.box), fingerprint().alias("fingerprint")).first().asDict(),
-        lambda: store(unmatched_causes(stored, bad_lines), f"{options.reports}/unknown_stations"),
-    )
-    logger.info("metrics: %s", metrics)
-    return metrics

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from skyledger import schemas
 from skyledger.operators.screening import accepted, rejected
-from skyledger.readings.enrichment import count_unmatched, locate
+from skyledger.readings.enrichment import locate, station_index
+from skyledger.readings.tallies import reading_counts, run_metrics, take_stock
 from skyledger.readings.validation import rejected_observations, typed_readings
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import cached
@@ -45,8 +46,12 @@ def store_screened_lines(screened: DataFrame, folder: str) -> Ingested:
 
 def quarantine_observations(observations: DataFrame, path: str, strict: bool = False) -> Table:
     """Write the unusable observations to ``path``. If ``strict`` and there are any, fail after writing them."""
-    quarantine = Table(observations.sparkSession, path, schemas.REJECTED_OBSERVATION)
-    quarantine.replace(rejected_observations(observations))
+    return store_rejects(rejected_observations(observations), path, strict)
+
+
+def store_rejects(rejects: DataFrame, path: str, strict: bool = False) -> Table:
+    """``quarantine_observations`` for rows that are already known to be unusable."""
+    quarantine = Table(rejects.sparkSession, path, schemas.REJECTED_OBSERVATION).replace(rejects)
     if strict and (count := quarantine.read().count()):
         raise UnusableRowsError(f"{count} observations are unusable; they are listed in {quarantine.location()}")
     return quarantine
@@ -54,11 +59,13 @@ def quarantine_observations(observations: DataFrame, path: str, strict: bool = F
 
 def enrich(observations: DataFrame, stations: DataFrame, quarantine_path: str, strict: bool = False) -> Enriched:
     """Locate raw observations, after quarantining the unusable ones and counting those without a station."""
-    readings = typed_readings(observations)
-    quarantine, (unmatched_rows,) = side_by_side(
+    index = station_index(stations)
+    tallies, rejects = take_stock(observations, index.select("station_id", "lat", "lon"))
+    quarantine, metrics = side_by_side(
         observations.sparkSession,
-        lambda: quarantine_observations(observations, quarantine_path, strict),
-        lambda: count_unmatched(readings, stations).first(),
+        lambda: store_rejects(rejects, quarantine_path, strict),
+        lambda: tallies.agg(*run_metrics()).first(),
     )
-    logger.info("%d readings have no station", unmatched_rows)
-    return Enriched(locate(readings, stations), quarantine, unmatched_rows)
+    logger.info("%d readings have no station", metrics.unmatched_rows)
+    located = locate(typed_readings(observations), index, reading_counts(tallies))
+    return Enriched(located, quarantine, metrics.unmatched_rows)

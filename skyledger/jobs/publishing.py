@@ -3,15 +3,16 @@
 import uuid
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.catalog.lookup import mapped_stations
-from skyledger.cells.layout import in_key_order, to_cells, with_row_key
+from skyledger.cells.layout import in_key_order
 from skyledger.cells.repair import screen_cells
 from skyledger.cells.versions import live_at, newest_versions
 from skyledger.climate.months import unpacked_days
+from skyledger.functions.dates import FIRST_YEAR, LAST_YEAR
 from skyledger.operators.screening import accepted, rejected
 from skyledger.readings.enrichment import locate
 from skyledger.readings.validation import typed_readings
@@ -19,7 +20,7 @@ from skyledger.readings.warehouse import to_warehouse_rows
 from skyledger.schemas import BOOLEAN, DATE, DOUBLE, FLOAT, INT, STRING, record
 from skyledger.sources.table import Table
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+UNDATED = "undated"
 # Sorted keys differ only in their last characters, which is all that Parquet's newer encoding stores of them.
 SORTED_KEY_OPTIONS = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary#row_key": "false"}
 SNAPSHOT_CELL = record(schemas.CELL, superseded=BOOLEAN)
@@ -35,8 +36,9 @@ def cell_table(spark: SparkSession, path: str) -> Table:
 
 
 def warehouse_table(spark: SparkSession, path: str) -> Table:
-    """The warehouse table at ``path``, with a folder per year."""
-    return Table(spark, path, schemas.WAREHOUSE_ROW, partition_by="year")
+    """The warehouse table at ``path``, with a folder per year. Null and impossible years share one."""
+    period = F.when(F.col("year").between(FIRST_YEAR, LAST_YEAR), F.col("year").cast("string")).otherwise(UNDATED)
+    return Table(spark, path, schemas.WAREHOUSE_ROW, "period", period)
 
 
 def replace_cells(table: Table, cells: DataFrame) -> Table:
@@ -44,16 +46,14 @@ def replace_cells(table: Table, cells: DataFrame) -> Table:
     return table.replace(in_key_order(cells), partition="base")
 
 
-def publish_cells(table: Table, located: DataFrame, version_ms: int, load_id: str | None = None) -> None:
-    """Add the cells of located readings, which need their ``place``, to a cell table that must already exist.
+def publish_cells(table: Table, cells: DataFrame, version_ms: int, load_id: str | None = None) -> None:
+    """Add a load of ``cells``, which are in key order, to a cell table that must already exist.
 
-    Publishing the same readings again never changes a live cell. With the same ``load_id`` it writes nothing.
+    Publishing the same cells again never changes a live one. With the same ``load_id`` it writes nothing.
     """
     load = f"{version_ms}-{load_id or uuid.uuid4().hex}"
     if not table.has_partition(load):
-        # Readings are sorted before they become two cells each, which halves the rows in the shuffle.
-        keyed = with_row_key(located).select("row_key", "name", "mean_temp")
-        table.write_partition(load, to_cells(in_key_order(keyed), version_ms))
+        table.write_partition(load, cells)
 
 
 def compact_cells(table: Table, keep_versions: int = 2) -> Table:
@@ -79,21 +79,26 @@ def snapshot_cells(cells: DataFrame, cutoff_ms: int, path: str) -> Table:
     return replace_cells(snapshot, live_at(cells, cutoff_ms))
 
 
-def publish_warehouse(table: Table, located: DataFrame) -> Table:
-    """Replace the warehouse table by the located readings, creating it if need be."""
-    stored = table.replace(to_warehouse_rows(located)).read()
-    if not stored.inputFiles():
+def publish_warehouse(table: Table, rows: DataFrame, name: str | None = None) -> Table:
+    """Replace the warehouse table by ``rows``, creating it if need be, and publish it under a catalog ``name``."""
+    written = Observation()
+    table.replace(rows, written=written)
+    if not written.get["rows"]:
         # Without rows Spark writes no file, and other Parquet readers would find no schema.
-        table.write_partition(NULL_PARTITION, stored)
+        table.write_partition(UNDATED, rows.limit(0))
+    if name:
+        table.register(name)
     return table
 
 
 def backfill_year(table: Table, observations: DataFrame, stations: DataFrame, year: int) -> Table:
     """Reload one year of an existing warehouse table. Other years are neither read nor rewritten."""
+    if not FIRST_YEAR <= year <= LAST_YEAR:
+        raise ValueError(f"only the years {FIRST_YEAR} to {LAST_YEAR} can be reloaded alone")
     rows = to_warehouse_rows(locate(typed_readings(observations.where(F.col("year") == year)), stations))
-    old_files = set(table.read_partitions([year]).inputFiles())
-    table.overwrite_partitions(rows)
-    if old_files.intersection(table.read_partitions([year]).inputFiles()):
+    written = Observation()
+    table.overwrite_partitions(rows, written=written)
+    if not written.get["rows"]:
         # Spark swaps only the partitions that receive rows, so a year without readings has to be emptied.
         table.write_partition(year, rows.limit(0))
     return table

@@ -1,21 +1,25 @@
 """Queries that run the loading and maintenance jobs on copies of the stored tables, and read the outcome back."""
 
+import uuid
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog.history import current_stations
+from skyledger.catalog.lookup import with_place
 from skyledger.cells import audit, layout, versions
 from skyledger.jobs import archive, publishing
+from skyledger.jobs import fan_out as fanning
 from skyledger.jobs.etl import EtlOptions, run_etl
 from skyledger.jobs.ingestion import quarantine_observations
 from skyledger.jobs.recovery import ReadingStore
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import warehouse
+from skyledger.readings.tallies import tally_by_station
 from skyledger.session import side_by_side
-from skyledger.sources.scratch import materialize, scratch_folder
-from skyledger.sources.table import Table
+from skyledger.sources.scratch import cached, materialize, scratch_folder
+from skyledger.sources.table import Table, store
 
 # 2012-01-01 00:00 UTC and 2006-12-03 02:15 UTC, in epoch milliseconds.
 LOAD_VERSION_MS = 1_325_376_000_000
@@ -95,11 +99,33 @@ def to_warehouse_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.to_warehouse_rows(Dataset(spark, sf_dir).located())
 
 
+def _outputs(data: Dataset, readings: DataFrame) -> fanning.Outputs:
+    tallies = tally_by_station(readings, with_place(data.stations())).drop("checksum")
+    return fanning.fan_out(readings, materialize(tallies), LOAD_VERSION_MS)
+
+
+def fan_out(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write cells and warehouse rows from one read of the archive, and list both with the metrics taken on the way."""
+    data, folder = Dataset(spark, sf_dir), scratch_folder(spark)
+    with cached(data.readings()) as readings:
+        outputs = _outputs(data, readings)
+        cells, rows = side_by_side(
+            spark,
+            lambda: publishing.cell_table(spark, f"{folder}/cells").replace(outputs.cells, partition="base"),
+            lambda: store(outputs.warehouse_rows, f"{folder}/warehouse"),
+        )
+    values = [(name, None if value is None else float(value)) for name, value in outputs.metrics.get.items()]
+    metrics = spark.createDataFrame(values, "metric string, metric_value double")
+    parts = {"cells": versions.as_text(cells.read()), "warehouse": rows.read(), "metrics": metrics}
+    first, second, third = (part.select(F.lit(name).alias("output"), "*") for name, part in parts.items())
+    return first.unionByName(second, allowMissingColumns=True).unionByName(third, allowMissingColumns=True)
+
+
 def publish_cell_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add all located readings to the cell table, and return its live cells."""
     data = Dataset(spark, sf_dir)
-    table = _copy_of_cell_table(data)
-    publishing.publish_cells(table, data.located(), LOAD_VERSION_MS)
+    table, outputs = side_by_side(spark, lambda: _copy_of_cell_table(data), lambda: _outputs(data, data.readings()))
+    publishing.publish_cells(table, outputs.cells, LOAD_VERSION_MS)
     return versions.as_text(versions.live_cells(table.read()))
 
 
@@ -124,7 +150,25 @@ def repair_cell_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_warehouse_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the warehouse table by all located readings."""
     data = Dataset(spark, sf_dir)
-    return publishing.publish_warehouse(_copy_of_warehouse_table(data), data.located()).read()
+    table, rows = side_by_side(spark, lambda: _copy_of_warehouse_table(data), lambda: to_warehouse_rows(spark, sf_dir))
+    return publishing.publish_warehouse(table, rows).read()
+
+
+def publish_named_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the stored rows and then the located readings under one table name, and query that name after each."""
+    table, name = publishing.warehouse_table(spark, scratch_folder(spark)), f"weather.daily_temps_{uuid.uuid4().hex}"
+    temps = [F.count("*").alias("readings"), F.min("meanTemp").alias("min_temp"), F.max("meanTemp").alias("max_temp")]
+
+    def load(number: int, rows: DataFrame) -> DataFrame:
+        publishing.publish_warehouse(table, rows, name)
+        found = spark.table(name).groupBy("stationName", "year").agg(*temps)
+        return materialize(found.select(F.lit(number).alias("load_no"), "*"))
+
+    try:
+        return load(1, Dataset(spark, sf_dir).table("stored_temps")).union(load(2, to_warehouse_rows(spark, sf_dir)))
+    finally:
+        # The name must not outlive the scratch folder that it points to.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def backfill_warehouse_year(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,9 +182,9 @@ def recover_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Park the readings without a station, then recover those that the catalog updates give one."""
     data = Dataset(spark, sf_dir)
     stations = materialize(data.stations())
-    store = ReadingStore(spark, scratch_folder(spark))
-    store.load(data.readings(), stations)
-    return store.replay(materialize(current_stations(stations, data.table("station_updates"))))
+    readings = ReadingStore(spark, scratch_folder(spark))
+    readings.load(data.readings(), stations)
+    return readings.replay(materialize(current_stations(stations, data.table("station_updates"))))
 
 
 def merge_observation_feed(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,6 +29,18 @@ TO_WAREHOUSE_ROWS = f"""
 
 PUBLISH_WAREHOUSE_TABLE = TO_WAREHOUSE_ROWS
 
+PUBLISH_NAMED_WAREHOUSE = f"""
+    SELECT load_no, stationName, year, count(*) AS readings, min(meanTemp) AS min_temp, max(meanTemp) AS max_temp
+    FROM (SELECT 2 AS load_no, * FROM ({TO_WAREHOUSE_ROWS}) UNION ALL SELECT 1, * FROM stored_temps) GROUP BY ALL"""
+
+FAN_OUT = f"""
+    SELECT 'cells' AS output, * FROM ({TO_WIDE_COLUMN_CELLS})
+    UNION ALL BY NAME SELECT 'warehouse' AS output, * FROM ({TO_WAREHOUSE_ROWS})
+    UNION ALL BY NAME
+    SELECT 'metrics' AS output, unnest(['unmatched_rows', 'min_temp', 'max_temp']) AS metric,
+        unnest([unmatched_rows::DOUBLE, min_temp, max_temp]) AS metric_value
+    FROM ({RUN_METRICS})"""
+
 BACKFILL_WAREHOUSE_YEAR = f"""
     SELECT * FROM ({TO_WAREHOUSE_ROWS}) WHERE year = 2007
     UNION ALL

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import numbered
 from skyledger.functions.geo import DEFAULT_BOX, Box
-from skyledger.readings.validation import is_usable, reading_columns
-from skyledger.schemas import BIGINT, DOUBLE, record
+from skyledger.readings.validation import fault, is_usable, reading_columns
+from skyledger.schemas import BIGINT, DOUBLE, OBSERVATION, record
+from skyledger.sources.scratch import materialize
 
 RUN_COUNTS = record(source_rows=BIGINT, rejected_rows=BIGINT, unmatched_rows=BIGINT, box_readings=BIGINT)
 RUN_METRICS = record(RUN_COUNTS, min_temp=DOUBLE, max_temp=DOUBLE)
 
 
-def tally_by_station(observations: DataFrame, stations: DataFrame) -> DataFrame:
+def tally_by_station(observations: DataFrame, stations: DataFrame, *further_keys: str) -> DataFrame:
     """Per ``station_number``: its ``source_rows``, the usable ``readings`` among them, and their range and checksum.
 
     The columns of ``stations`` follow, and are null if the lookup lacks the station.
@@ -25,7 +26,7 @@ def tally_by_station(observations: DataFrame, stations: DataFrame) -> DataFrame:
     readings = observations.withColumns(typed).withColumn("hash", F.xxhash64(*typed))
     # Pairs of copies cancel out of the XOR but not out of the sum, which takes too few bits to ever overflow.
     checksum = F.xxhash64(F.bit_xor("hash"), F.sum(F.col("hash").bitwiseAND(0xFFFF)), F.count("*"))
-    tallies = readings.groupBy("station_number").agg(
+    tallies = readings.groupBy("station_number", *further_keys).agg(
         F.count("*").alias("source_rows"),
         F.count("mean_temp").alias("readings"),
         F.min("year").alias("first_year"),
@@ -37,6 +38,25 @@ def tally_by_station(observations: DataFrame, stations: DataFrame) -> DataFrame:
     return tallies.join(numbered(stations), "station_number", "left")
 
 
+def take_stock(observations: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored tallies, and the unusable observations with their ``reason``, both from one scan.
+
+    Each unusable row is a tally of its own, without readings, that remembers the row.
+    """
+    # As text, minus zero survives the grouping; and counting copies per input partition keeps a flood of them apart.
+    remembered = {"unusable": F.to_json(F.struct(*OBSERVATION.names)), "origin": F.spark_partition_id()}
+    marked = observations.withColumns({name: F.when(~is_usable(), value) for name, value in remembered.items()})
+    tallies = materialize(tally_by_station(marked, stations, *remembered))
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("source_rows").cast("int")))
+    rejects = tallies.dropna(subset="unusable").select(F.from_json("unusable", OBSERVATION).alias("row"), copies)
+    return tallies, rejects.select("row.*").withColumn("reason", fault())
+
+
+def reading_counts(tallies: DataFrame) -> DataFrame:
+    """The ``key_counts`` for a join of the tallied readings with their stations."""
+    return tallies.select("station_number", F.col("readings").alias("count"))
+
+
 def run_metrics(box: Box = DEFAULT_BOX) -> list[Column]:
     """The ``RUN_METRICS``, as aggregates over tallies. The temperatures are the extremes inside ``box``."""
     return [
@@ -57,7 +77,8 @@ def combined_metrics(metrics: DataFrame) -> DataFrame:
 
 def fingerprint() -> Column:
     """An aggregate over tallies that tells loads with different readings or stations apart, in any row order."""
-    return F.hex(F.coalesce(F.bit_xor(F.xxhash64("station_number", "checksum", "name", "place")), F.lit(0)))
+    station = F.when(F.col("readings") > 0, F.xxhash64("station_number", "checksum", "name", "place"))
+    return F.hex(F.coalesce(F.bit_xor(station), F.lit(0)))
 
 
 def _total(count: Column) -> Column:

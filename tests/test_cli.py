@@ -4,6 +4,7 @@ import json
 import shlex
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger import schemas
@@ -56,6 +57,28 @@ def test_load_and_maintain_the_published_tables(spark, run, tmp_path):
     run("backfill --catalog @catalog --observations @observations --warehouse-table @rows --year 2010")
     assert spark.read.parquet(f"{tmp_path}/rows/v1").count() == 1
 
+    expired = [line.split("\t")[1] for line in run("retention --table @cells").splitlines()]
+    assert expired == [f"{tmp_path}/cells/v1", f"{tmp_path}/cells/v2"]
+
+
+def test_a_bad_source_or_box_leaves_both_tables_untouched(spark, run, tmp_path):
+    run("create-cell-table --cell-table @cells")
+    columns = "* EXCEPT (mean_temp), if(station_number = 1, '50.5', 'N/A') AS mean_temp"
+    by_query = ETL.replace("--observations @observations", '--observations-query "SELECT {} FROM parquet.`@observations`"')
+    summary = json.loads(run(by_query.format(columns)))
+    assert (summary["warehouse_rows"], summary["rejected_rows"]) == (1, 1)
+
+    renamed = pq.read_table(tmp_path / "observations").rename_columns({"mean_temp": "temp"})
+    pq.write_table(renamed, tmp_path / "renamed")
+    files = set(tmp_path.rglob("*"))
+    assert "mean_temp" in run(ETL.replace("@observations", "@renamed"), status=1)
+    assert "mean_temp" in run(by_query.format("* EXCEPT (mean_temp)"), status=1)
+    backfill = "backfill --catalog @catalog --observations @renamed --warehouse-table @rows --year 2010"
+    assert "mean_temp" in run(backfill, status=1)
+    for box in ("nan 0 1", "0 0 -1", "0 0 inf", "91 0 1"):
+        assert "box" in run(f"{ETL} --box {box}", status=1)
+    assert set(tmp_path.rglob("*")) == files
+
 
 def test_repair_the_catalog_and_recover_readings(spark, run, tmp_path):
     run("ingest catalog --lines @catalog --folder @parsed")

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.catalog.lookup import with_place
 from skyledger.cells.versions import as_text, live_cells
-from skyledger.jobs import archive, publishing, stations
+from skyledger.jobs import archive, fan_out, publishing, stations
 from skyledger.jobs.etl import EtlOptions, run_etl
 from skyledger.jobs.ingestion import UnusableRowsError
 from skyledger.jobs.recovery import ReadingStore
+from skyledger.readings.tallies import tally_by_station
 from skyledger.sources.table import MissingTableError, Table
 from tests.support import catalog_line, frame, observation, rows_of, write_parquet
 
@@ -99,6 +101,47 @@ def test_the_warehouse_view_follows_each_run(spark, options):
     assert (view.dtypes, rows_of(view)) == (warehouse.dtypes, rows_of(warehouse))
 
 
+def test_the_named_warehouse_is_created_and_then_replaced_all_at_once(spark, options):
+    name, table = "weather.named_temps", publishing.warehouse_table(spark, options.warehouse_table)
+    table.register(name)
+    with pytest.raises(Exception, match="lost"):
+        publishing.publish_warehouse(table, table.read().withColumn("day", F.raise_error("lost")), name)
+    assert rows_of(spark.table(name)) == [OLD_ROW]
+
+    run_etl(spark, replace(options, warehouse_name=name))
+    assert rows_of(spark.sql(f"SELECT meanTemp FROM {name}")) == [(9.5,), (10.5,)]
+    publishing.publish_warehouse(table, frame(spark, schemas.WAREHOUSE_ROW, []), name)
+    assert (spark.table(name).schema, spark.table(name).count()) == (schemas.WAREHOUSE_ROW, 0)
+
+
+def test_a_malformed_or_foreign_warehouse_name_is_refused_before_any_write(spark, options):
+    spark.range(1).write.saveAsTable("somebody_elses")
+    for name in ("somebody_elses", "a; DROP TABLE b"):
+        with pytest.raises(ValueError, match="name"):
+            run_etl(spark, replace(options, warehouse_name=name))
+    assert not Path(options.reports).exists()
+
+
+def test_many_tasks_and_dirty_years_leave_few_files_and_folders(spark, tmp_path):
+    year = F.when(F.col("id") % 3 == 0, F.col("id") + 3000).when(F.col("id") > 9, F.col("id") % 2 + 2009)
+    rows = spark.range(0, 3000, numPartitions=30).withColumns(dict(zip(schemas.WAREHOUSE_ROW.names, map(F.lit, OLD_ROW))))
+    table = publishing.publish_warehouse(publishing.warehouse_table(spark, str(tmp_path)), rows.withColumn("year", year))
+    assert sorted(table.partitions()) == ["2009", "2010", "undated"]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert rows_of(table.read(), "year") == rows_of(rows.select(year))
+
+
+def test_a_load_gets_even_key_ranges_even_if_one_key_holds_half_of_it(spark, monkeypatch):
+    monkeypatch.setattr(fan_out, "LEAST_READINGS_PER_RANGE", 1)
+    lookup = with_place(frame(spark, schemas.STATION, [(f"{n:06d}", "HILL", n / 2, 1.0) for n in range(100)]))
+    station = "if(id % 2 = 0, 50, id div 2 % 100) AS station_number"
+    readings = spark.range(0, 8000, 1, 40).selectExpr(station, "2010 AS year", "1 AS month", "1 AS day", "1F AS mean_temp")
+    cells = fan_out.fan_out(readings, tally_by_station(readings, lookup), 0).cells
+    ranges = rows_of(cells.groupBy(F.spark_partition_id()).agg(F.min("row_key"), F.max("row_key"), F.count("*")))
+    assert sum(size for *_, size in ranges) == 16_000 and max(size for *_, size in ranges) < 4000
+    assert all(earlier[2] <= later[1] for earlier, later in pairwise(ranges))
+
+
 def test_nothing_is_written_without_a_cell_table_or_an_input(spark, options, tmp_path):
     with pytest.raises(MissingTableError):
         run_etl(spark, replace(options, cell_table=str(tmp_path / "absent")))
@@ -162,9 +205,9 @@ def test_a_repair_that_stopped_loses_no_cell_and_quarantines_none_twice(spark, t
 
 def test_a_warehouse_table_without_readings_is_empty_but_keeps_its_columns(spark, tmp_path):
     table = publishing.warehouse_table(spark, str(tmp_path)).replace(frame(spark, schemas.WAREHOUSE_ROW, [OLD_ROW]))
-    publishing.publish_warehouse(table, frame(spark, schemas.LOCATED_READING, []))
+    publishing.publish_warehouse(table, frame(spark, schemas.WAREHOUSE_ROW, []))
     stored = spark.read.parquet(table.location())
-    assert (stored.count(), set(stored.columns)) == (0, set(schemas.WAREHOUSE_ROW.names))
+    assert (stored.count(), set(stored.columns)) == (0, {*schemas.WAREHOUSE_ROW.names, "period"})
 
 
 def test_a_backfill_replaces_or_empties_its_year_only(spark, tmp_path):

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from skyledger.cells.scans import extremes_by_place
+from skyledger.cells import scans
+from skyledger.cells.versions import distinct_versions
 from skyledger.plans import cells, climate, readings
 from skyledger.plans.dataset import Dataset
 from tests.support import physical_plan
@@ -23,7 +24,7 @@ def operators(result) -> list[str]:
 def test_readings_are_not_shuffled_to_meet_a_small_lookup(spark, folder):
     names = operators(readings.enrich_observations(spark, folder))
     assert "BroadcastHashJoin" in names
-    assert names.count("Exchange") == 1
+    assert "Exchange" not in names
 
 
 def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, folder, without_broadcast):
@@ -37,11 +38,21 @@ def test_unused_columns_are_not_read(spark, folder):
 
 def test_a_year_and_a_key_prefix_reach_the_reader(spark, folder):
     assert "EqualTo(year,2010)" in physical_plan(readings.preview_observations(spark, folder))
-    scan = extremes_by_place(Dataset(spark, folder).table("stored_cells"), "+040.")
+    scan = scans.extremes_by_place(Dataset(spark, folder).table("stored_cells"), "+040.")
     assert "StringStartsWith(row_key,+040.)" in physical_plan(scan)
 
 
-@pytest.mark.parametrize("plan", [cells.latest_cells, cells.cell_revisions, climate.daily_series])
+def test_unasked_prefixes_are_left_out_even_without_broadcasts(spark, folder, without_broadcast, monkeypatch):
+    monkeypatch.setattr(scans, "materialize", lambda rows: rows)
+    plan = physical_plan(cells.batch_prefix_scans(spark, folder))
+    assert "SortMergeJoin LeftSemi" in plan and re.search(r"explode\(concat\(.*asked", plan)
+
+
+def cell_versions(spark, folder):
+    return distinct_versions(Dataset(spark, folder).table("stored_cells"))
+
+
+@pytest.mark.parametrize("plan", [cells.latest_cells, cell_versions, climate.daily_series])
 def test_rows_are_reduced_before_the_first_shuffle(spark, folder, plan):
     names = operators(plan(spark, folder))
     assert names[names.index("Exchange") - 1].endswith("Aggregate")

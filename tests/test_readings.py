@@ -115,3 +115,18 @@ def test_an_export_line_must_be_exactly_one_json_object(spark):
     results = {row.line: tuple(row)[1:] for row in screened.collect()}
     assert results.pop(line) == (None, "000994", 2012, 4, 7, 48.5)
     assert results == dict.fromkeys(malformed, ("bad_json", None, None, None, None, None))
+
+
+def test_the_number_minus_zero_is_judged_by_its_literal(spark):
+    line = '{"note":"\\":-0,","station_number":%s,"year":-0 ,"month":4,"day":7,"other":[-0,1e-0],"mean_temp":-0}'
+    lines = [line % number for number in ("-0", "0", "-00")]
+    results = {row.line: row for row in export.screen_export_lines(lines_frame(spark, lines)).collect()}
+    assert [results[line].reason for line in lines] == ["bad_value", None, "bad_json"]
+    assert (results[lines[1]].year, str(results[lines[1]].mean_temp)) == (0, "-0.0")
+
+
+def test_taking_stock_returns_unusable_rows_unchanged_and_as_often_as_they_came(spark):
+    unusable = [observation(mean=math.nan, low=-0.0, high=-math.inf)] * 3 + [(None,) * 8, observation(day=2**62, mean=0.1)]
+    observations = frame(spark, schemas.OBSERVATION, [*unusable, observation()]).coalesce(2)
+    _, rejects = tallies.take_stock(observations, frame(spark, schemas.STATION, STATIONS))
+    assert sorted(map(repr, rows_of(rejects.drop("reason")))) == sorted(map(repr, unusable))
