@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.climate import areas, events, homogenization, maps, neighbours, series, summaries
+from skyledger.climate import areas, events, heat, homogenization, maps, neighbours, series, summaries
 from skyledger.jobs.publishing import publish_located_series
 from skyledger.plans.dataset import Dataset
 from skyledger.sources.scratch import scratch_folder
@@ -70,6 +70,12 @@ def temperature_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     return events.temperature_spells(Dataset(spark, sf_dir).months())
 
 
+def track_heat_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Follow regions that are ten degrees warmer than usual across the map and through time."""
+    data = Dataset(spark, sf_dir)
+    return heat.heat_events(heat.cell_anomalies(data.months(), data.stations()))
+
+
 def neighbour_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag readings that disagree with nearby stations on the same day."""
     data = Dataset(spark, sf_dir)
@@ -90,7 +96,8 @@ def station_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def homogenize_station_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Adjust each station's earlier readings for the steps that moves and sensor changes left."""
-    return homogenization.remove_steps(Dataset(spark, sf_dir).months(), station_steps(spark, sf_dir))
+    data = Dataset(spark, sf_dir)
+    return homogenization.homogenize(data.months(), data.stations())
 
 
 def region_daily_temps(spark: SparkSession, sf_dir: str) -> DataFrame:

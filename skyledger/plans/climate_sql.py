@@ -251,3 +251,23 @@ DAILY_HOTTEST_COLDEST = f"""
             AS temp_rank,
         station_id, name, lat, lon, mean_temp
     FROM (SELECT *, unnest(['hottest', 'coldest']) AS kind FROM ({LOCATED_SERIES})) QUALIFY temp_rank <= 3"""
+
+TRACK_HEAT_EVENTS = f"""
+    WITH RECURSIVE hot AS MATERIALIZED (
+        SELECT obs_date, grid_lat, grid_lon, avg(anomaly) AS warmth,
+            row_number() OVER (ORDER BY obs_date, grid_lat, grid_lon) AS id
+        FROM ({LOCATED_SERIES}) JOIN ({DAILY_ANOMALIES}) USING (station_id, obs_date)
+        GROUP BY obs_date, grid_lat, grid_lon HAVING round(warmth, 6) >= 10
+    ), touching AS MATERIALIZED (
+        SELECT a.id AS one, b.id AS other
+        FROM (SELECT *, obs_date + unnest([-1, 0, 1]) AS near_date FROM hot) a JOIN hot b ON b.obs_date = near_date
+        WHERE abs(a.grid_lat - b.grid_lat) <= 1 AND abs(a.grid_lon - b.grid_lon) IN (0, 1, 359)
+    ), reached (first, id) AS (
+        SELECT one, one FROM touching GROUP BY one HAVING min(other) = one
+        UNION
+        SELECT first, other FROM reached JOIN touching ON id = one
+    )
+    SELECT arg_min(obs_date, id) AS start_date, arg_min(grid_lat, id) AS start_lat, arg_min(grid_lon, id) AS start_lon,
+        max(obs_date) AS end_date, count(*) AS cell_days, count(DISTINCT (grid_lat, grid_lon)) AS cells,
+        max(warmth) AS peak_anomaly
+    FROM hot JOIN (SELECT id, min(first) AS event FROM reached GROUP BY id) USING (id) GROUP BY event"""

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.models import extremes, forecast, location, seasonal, zones
+from skyledger.climate.heat import cell_anomalies
+from skyledger.models import extremes, forecast, location, patterns, seasonal, whereabouts, zones
 from skyledger.plans.dataset import Dataset
 
 FORECAST_SPLIT_DATE = date(2011, 1, 1)
@@ -35,3 +36,15 @@ def estimate_temp_from_location(spark: SparkSession, sf_dir: str) -> DataFrame:
 def impute_min_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate every day's minimum and maximum, learning from odd days so that even days can test the result."""
     return extremes.estimate_extremes(Dataset(spark, sf_dir).series(), F.dayofmonth("obs_date") % 2 == 1)
+
+
+def leading_anomaly_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the three map patterns that explain most of the daily anomalies."""
+    data = Dataset(spark, sf_dir)
+    return patterns.leading_patterns(cell_anomalies(data.months(), data.stations()))
+
+
+def locate_unknown_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place the stations that the catalog cannot by their weather, and every fifth known one to test the method."""
+    data = Dataset(spark, sf_dir)
+    return whereabouts.locate_by_weather(data.months(), data.stations(), F.col("station_number") % 5 == 0)

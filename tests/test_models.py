@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.climate.months import packed_months
-from skyledger.models import extremes, forecast, location, seasonal, zones
+from skyledger.models import extremes, forecast, location, patterns, seasonal, whereabouts, zones
 from skyledger.plans import catalog_sql, cells, cells_sql, climate, climate_sql, models, readings_sql
 from skyledger.plans.dataset import Dataset
-from tests.support import days_from, months_frame, rows_of, run_sql, series_frame
+from tests.support import days_from, frame, great_circle_m, months_frame, rows_of, run_sql, series_frame
 
 START = date(2007, 1, 1)
 
@@ -156,3 +156,41 @@ def test_most_steps_found_are_moves_that_the_catalog_records(spark, data_root):
     confirmed = len(paired[is_close].drop_duplicates(["station_id", "step_date"]))
     assert confirmed >= 25
     assert confirmed >= 0.75 * len(steps)
+
+
+def test_leading_patterns_are_the_singular_vectors_of_the_weighted_anomalies(spark, folder):
+    values = run_sql(
+        folder,
+        f"""SELECT grid_lat, grid_lon, obs_date, avg(anomaly) * sqrt(cos(radians(grid_lat + 0.5))) AS value
+        FROM ({climate_sql.LOCATED_SERIES}) JOIN ({climate_sql.DAILY_ANOMALIES}) USING (station_id, obs_date)
+        GROUP BY grid_lat, grid_lon, obs_date""",
+    ).to_pandas()
+    matrix = values.pivot(index=["grid_lat", "grid_lon"], columns="obs_date", values="value").sort_index().fillna(0)
+    found = table(models.leading_anomaly_patterns(spark, str(folder)), "mode", "grid_lat", "grid_lon")
+    loadings, explained = found.loading.to_numpy().reshape(3, -1), found.groupby("mode").explained.first().to_numpy()
+    variances = np.linalg.svd(matrix, compute_uv=False) ** 2
+    assert loadings @ loadings.T == pytest.approx(np.eye(3), abs=1e-9)
+    assert explained == pytest.approx(variances[:3] / variances.sum(), rel=1e-5)
+    assert explained == pytest.approx(((loadings @ matrix.to_numpy()) ** 2).sum(axis=1) / variances.sum(), rel=1e-9)
+
+
+def test_patterns_without_variance_give_no_rows(spark):
+    rows = [(0, lon, day, lon * sign) for lon in (0, 3, 4) for day, sign in zip(days_from(START, 2), (1.0, -1.0))]
+    found = patterns.leading_patterns(frame(spark, "grid_lat int, grid_lon int, obs_date date, anomaly double", rows))
+    expected = [pytest.approx((1, loading, 1)) for loading in (0, 0.6, 0.8)]
+    assert rows_of(found.select("mode", F.abs("loading"), "explained")) == expected
+
+
+def test_held_out_stations_are_placed_by_their_weather_alone(spark, folder):
+    data, is_test = Dataset(spark, str(folder)), F.col("station_id").try_cast("long") % 5 == 0
+    found = table(models.locate_unknown_stations(spark, str(folder)), "station_id")
+    known = run_sql(folder, f"SELECT DISTINCT station_id, lat, lon FROM ({climate_sql.LOCATED_SERIES})").to_pandas()
+    centre = known[known.station_id.astype(int) % 5 > 0][["lat", "lon"]].median()
+    tested = found[found.role == "test"].merge(known)
+    baseline = np.median([great_circle_m(centre, position) for position in zip(tested.lat, tested.lon)])
+    assert len(tested) >= 20 and tested.error_m.median() <= baseline / 20
+    assert found.est_lat.notna().all() and found.error_m.isna().equals(found.role == "unknown")
+
+    misplaced = data.stations().withColumn("lat", F.when(is_test, -F.col("lat")).otherwise(F.col("lat")))
+    again = table(whereabouts.locate_by_weather(data.months(), misplaced, is_test), "station_id")
+    assert again.est_lat.to_numpy() == pytest.approx(found.est_lat.to_numpy())
