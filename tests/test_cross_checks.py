@@ -17,6 +17,21 @@ SQL = {
     for name in PLANS
     if hasattr(module, name.upper())
 }
+# The columns that identify a row of each plan that has no SQL.
+KEYS = {
+    "preview_observations": [],
+    "approx_distinct_counts": ["period"],
+    "approx_temp_quantiles": ["band", "month"],
+    "station_steps": ["station_id", "step_date"],
+    "homogenize_station_series": ["station_id", "obs_date"],
+    "climate_zones": ["station_id"],
+    "seasonal_cycle_fit": ["station_id"],
+    "forecast_next_day": ["station_id", "obs_date"],
+    "estimate_temp_from_location": ["station_id", "month"],
+    "impute_min_max": ["station_id", "obs_date"],
+    "leading_anomaly_patterns": ["mode", "grid_lat", "grid_lon"],
+    "locate_unknown_stations": ["station_id"],
+}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -53,7 +68,16 @@ def test_plan_agrees_with_its_sql(outcomes, name):
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in SQL])
-def test_plan_without_sql_copes_with_the_tables(outcomes, name):
+def test_plan_without_sql_has_unique_keys_and_invents_no_station_or_reading(outcomes, name):
     folder, results = outcomes
-    result = results[name].result()
-    assert result.num_rows <= run_sql(folder, "SELECT station_number FROM observations").num_rows
+    result, series = results[name].result(), run_sql(folder, climate_sql.DAILY_SERIES)
+
+    def distinct(rows, columns):
+        return set(zip(*rows.select(columns).to_pydict().values()))
+
+    if keys := KEYS[name]:
+        assert len([key for key in distinct(result, keys) if None not in key]) == result.num_rows
+        shared = [column for column in ("station_id", "obs_date", "mean_temp") if column in result.column_names]
+        assert distinct(result, shared) <= distinct(series, shared)
+    else:
+        assert result.num_rows == run_sql(folder, "SELECT 1 FROM observations WHERE year = 2010 LIMIT 1000").num_rows
