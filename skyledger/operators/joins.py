@@ -35,7 +35,8 @@ def lookup_join(
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
     rows, lookup = _with_lanes(rows, lookup, keys, key_counts or rows.groupBy(*keys).count())
-    return _join(rows, lookup, [*keys, "_lane"], how, condition).drop("_lane")
+    # Without the hint, Spark would still broadcast a lookup that is small only as compressed files.
+    return _join(rows, lookup.hint("merge"), [*keys, "_lane"], how, condition).drop("_lane")
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
