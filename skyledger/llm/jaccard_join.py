@@ -2,7 +2,7 @@
 
 1. Documents with equal shingle sets become one node, so copies cost nothing further.
 2. Prefix tokens of the first order are shuffled. Nodes that meet under a token, with sizes and positions that allow a
-   link, form a neighbourhood. Only these nodes' texts go on.
+   link, form a neighbourhood. Only the texts of nodes that have enough such meetings go on.
 3. A neighbourhood is cut into blocks of bounded size, and a task compares two blocks: a pair must share a prefix token
    under every order before its sets are intersected. No pair leaves the task, only a spanning forest and link counts.
 """
@@ -20,13 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import ids_and_texts, map_rows, ranges, text_or_empty, text_slices
+from skyledger.llm.batches import ids_and_texts, map_rows, text_or_empty, text_slices
 from skyledger.llm.frequent import most_frequent
 from skyledger.llm.shingles import FREQUENT, PrefixFilter, set_digest, shingle_sets
 from skyledger.operators.components import connected_components, lowest_connected, relabel
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.sizes import measured
-from skyledger.session import side_by_side
+from skyledger.session import SHUFFLE_PARTITIONS, side_by_side
 from skyledger.sources.scratch import materialize
 
 # Shingles that recur within this much text are counted as frequent. Frequencies only steer the orders, never the result.
@@ -34,6 +34,8 @@ COUNTING_BYTES = 2**23
 BLOCK_BYTES = 2**21
 BLOCK_NODES = 512
 
+_POSTING = "doc_id long, token long, size long, largest_partner long, needed long, anchor long"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,7 +84,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     post = partial(_postings, similarity.shingle_words, prefix_filter, broadcast(anchors))
-    postings = named.mapInArrow(post, "doc_id long, size long, token long, largest_partner long, anchor long")
+    postings = named.mapInArrow(post, _POSTING)
     members = _neighbourhoods(postings, nodes, named)
     compare = partial(_compare_blocks, similarity.shingle_words, prefix_filter)
     if count_links:
@@ -163,21 +165,10 @@ def _postings(
 ) -> Iterator[pa.RecordBatch]:
     """A row per document and prefix token of the first order. A frequent token already knows its ``anchor``."""
     for rows in text_slices(batches):
-        sets = shingle_sets(rows["text"], shingle_words)
-        (prefixes,) = prefix_filter.value.prefixes(sets, orders=1)
-        lengths, tokens = np.array([len(prefix) for prefix in prefixes]), np.concatenate(prefixes)
-        sizes, is_frequent = np.repeat([len(one) for one in sets], lengths), tokens >= FREQUENT
-        anchor = np.zeros(len(tokens), np.int64)
-        anchor[is_frequent] = anchors.value[tokens[is_frequent] - FREQUENT]
-        yield pa.record_batch(
-            {
-                "doc_id": np.repeat(rows["doc_id"].to_numpy(), lengths),
-                "size": sizes,
-                "token": tokens,
-                "largest_partner": prefix_filter.value.largest_partners(sizes, ranges(np.zeros_like(lengths), lengths)),
-                "anchor": pa.array(anchor, mask=~is_frequent),
-            }
-        )
+        owner, columns = prefix_filter.value.postings(shingle_sets(rows["text"], shingle_words))
+        rank = columns["token"] - FREQUENT
+        anchor = pa.array(anchors.value).take(pa.array(rank, mask=rank < 0))
+        yield pa.record_batch({"doc_id": rows["doc_id"].take(owner), **columns, "anchor": anchor})
 
 
 def _neighbourhoods(postings: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -197,8 +188,11 @@ def _neighbourhoods(postings: DataFrame, nodes: DataFrame, texts: DataFrame) ->
     paired = spread.withColumn("fits", fits_smaller | fits_larger).where(F.col("fits") | F.col("alone").isNotNull())
     anchored = paired.withColumn("anchor", F.coalesce("anchor", F.min("doc_id").over(bucket)))
 
-    grouped = anchored.repartition("doc_id").groupBy("doc_id", "anchor").agg(F.collect_set("token").alias("tokens"))
-    members = materialize(grouped.join(nodes, "doc_id"))
+    grouped = anchored.repartition("doc_id").groupBy("doc_id", "anchor").agg(
+        F.collect_set("token").alias("tokens"), F.min("needed").alias("needed")
+    )
+    meetings = grouped.withColumn("met", F.sum(F.size("tokens")).over(Window.partitionBy("doc_id")))
+    members = materialize(meetings.where(F.col("met") >= F.col("needed")).drop("met", "needed").join(nodes, "doc_id"))
     shared = measured(members.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     with_texts = lookup_join(members, shared, ["anchor"], "left_semi").join(texts, "doc_id").distinct()
     weight = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_NODES))
@@ -250,7 +244,7 @@ def _compare_blocks(shingle_words: int, prefix_filter: Broadcast, members: DataF
     tile = F.array("anchor", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = copied.withColumn("tile", tile).select(*_Member._fields)
     # A tile is few bytes for its work, so Spark must not merge these partitions by size.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, tile_members in groupby(map(_Member._make, rows), key=lambda member: member.tile):

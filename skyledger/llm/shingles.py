@@ -9,11 +9,13 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-from skyledger.llm.batches import offsets_of, owners_of, sorted_distinct
+from skyledger.llm.batches import offsets_of, owners_of, ranges, sorted_distinct
 from skyledger.llm.words import mix, ngram_hashes, split_words
 
 # A token is a shingle's place in one order. Those of frequent shingles begin here, after all others.
 FREQUENT = 2**62
+# A set's postings run on beyond its prefix by one token, and one more for so many of the prefix.
+TOKENS_PER_EXTRA = 5
 # Pairs are compared in chunks whose bit sets hold this many 64-bit words.
 WORDS_AT_A_TIME = 2**17
 
@@ -45,10 +47,10 @@ class PrefixFilter:
         self.shared, self.whole = threshold.as_integer_ratio()
         self.orders, self.frequent = orders, pd.Index(frequent)
 
-    def prefixes(self, sets: Sequence[np.ndarray], orders: int) -> list[list[np.ndarray]]:
+    def prefixes(self, sets: Sequence[np.ndarray], orders: int, extra: np.ndarray | int = 0) -> list[list[np.ndarray]]:
         """For each of the first ``orders`` orders and each set, its lowest tokens, sorted."""
         sizes, shingles = np.array([len(one) for one in sets]), np.concatenate(sets)
-        spans = list(zip(pairwise(offsets_of(sizes)), sizes + (-sizes * self.shared // self.whole) + 1))
+        spans = list(zip(pairwise(offsets_of(sizes)), sizes - self._least_overlap(sizes) + 1 + extra))
         rank = self.frequent.get_indexer(shingles)
         result = []
         for order in range(orders):
@@ -57,9 +59,25 @@ class PrefixFilter:
             result.append([np.sort(tokens[start:end])[:length] for (start, end), length in spans])
         return result
 
-    def largest_partners(self, sizes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The size of the largest set that a set can be linked to if the first token they share is at this position."""
-        return (sizes - positions) * (self.whole + self.shared) // self.shared - sizes
+    def postings(self, sets: Sequence[np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """A row per token of each set's extended prefix in the first order: the set's number, and four columns.
+
+        Prefixes that are longer by n tokens must share n more (Wang, Li and Feng, 2012), which chance hardly brings
+        about. So a set has a link only if ``needed`` of its tokens meet a set whose ``size`` is within the token's
+        ``largest_partner``, and the other way round.
+        """
+        sizes = np.array([len(one) for one in sets])
+        extra = self._extra_tokens(sizes * self.whole // self.shared)
+        (prefixes,) = self.prefixes(sets, 1, extra)
+        lengths = np.array([len(prefix) for prefix in prefixes])
+        owner = owners_of(offsets_of(lengths))
+        overlap = sizes[owner] - np.maximum(ranges(-extra, lengths), 0)
+        return owner, {
+            "token": np.concatenate(prefixes),
+            "size": sizes[owner],
+            "largest_partner": overlap * (self.whole + self.shared) // self.shared - sizes[owner],
+            "needed": np.minimum(self._extra_tokens(sizes) + 1, self._least_overlap(sizes))[owner],
+        }
 
     def linked_pairs(self, sets: Sequence[np.ndarray], pairs: np.ndarray, own_tokens: np.ndarray) -> np.ndarray:
         """Those ``pairs`` of set numbers that pass the filters of all orders and then prove similar enough.
@@ -83,6 +101,12 @@ class PrefixFilter:
         common = _compare(_bit_sets(sets)[1], pairs, _bit_count)
         return pairs[:, common * self.whole >= (sizes[pairs].sum(axis=0) - common) * self.shared]
 
+    def _least_overlap(self, sizes: np.ndarray) -> np.ndarray:
+        return -(-sizes * self.shared // self.whole)
+
+    def _extra_tokens(self, sizes: np.ndarray) -> np.ndarray:
+        return (sizes - self._least_overlap(sizes)) // TOKENS_PER_EXTRA + 1
+
 
 def _bit_sets(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The values that several of the ``sets`` hold, ascending, and for each set a row of bits that says which it has."""
