@@ -1,7 +1,7 @@
 """A BM25 inverted index that finds every entry above a threshold by block-max WAND (Ding and Suel, 2011).
 
-A whole batch of queries takes each step of the search together, as arrays. Blocks are fixed ranges of entry numbers, the
-same for all terms, so a query's bound for a block is one sum.
+A whole batch of queries takes each step of the search together, as arrays. Blocks are fixed ranges of entry numbers,
+the same for all terms, so a query's bound for a block is one sum.
 """
 
 from collections.abc import Iterator, Sequence
@@ -44,7 +44,7 @@ class Bm25Index:
         self.block_offsets = offsets_of(np.bincount(blocks // self.block_count))
 
     def search(self, queries: np.ndarray, words: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Every (query, entry, score) that reaches ``threshold``. ``queries`` numbers the query of each of ``words``."""
+        """Every (query, entry, score) that reaches ``threshold``. ``queries`` says whose each of ``words`` is."""
         terms = self.terms.get_indexer(words)
         queries, terms = np.divmod(sorted_distinct((queries * len(self.terms) + terms)[terms >= 0]), len(self.terms))
         offsets = np.flatnonzero(np.diff(queries, prepend=-1, append=-1))

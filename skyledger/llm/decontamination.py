@@ -4,7 +4,6 @@ The items are indexed, the index is broadcast, and every passage of every docume
 is read but never shuffled. Retrieval ignores word order; what it finds is verified by runs of words.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,12 +21,14 @@ from skyledger.llm.bm25 import Bm25Index
 from skyledger.llm.words import AT_PUNCTUATION, Words, ngram_hashes, split_words
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.sizes import measured
+from skyledger.schemas import BIGINT, DOUBLE, record
 from skyledger.sources.scratch import materialize
 
 # One index holds items of about this many bytes. A larger benchmark is searched in several passes over the corpus.
 INDEX_BYTES = 16 * 2**20
 
-_LEAK = "doc_id long, text_hash long, item_id long, bm25 double, question_overlap double, answer_overlap double"
+_MEASURES = record(bm25=DOUBLE, question_overlap=DOUBLE, answer_overlap=DOUBLE)
+_LEAK = record(record(doc_id=BIGINT, text_hash=BIGINT, item_id=BIGINT), _MEASURES)
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class LeakRule:
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """Cut each ``text`` into ``question`` and ``answer``: at an "Answer:", after a question mark, or near the middle."""
+    """Cut each ``text`` into ``question`` and ``answer``: at an "Answer:", after a question mark, or halfway."""
     text = text_or_empty()
     middle = F.floor(F.length(text) / 2).cast("int") + 1
     marks = [
@@ -87,7 +88,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
     ``bm25``, ``question_overlap`` and ``answer_overlap`` are the greatest among those items, or 0 without any.
     """
-    measures = ("bm25", "question_overlap", "answer_overlap")
+    measures = _MEASURES.names
     leaks = find_leaks(docs, items, rule).groupBy(F.struct("doc_id", "text_hash").alias("document"))
     summary = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), *[F.max(m).alias(m) for m in measures])
     flagged = lookup_join(_identified(docs).select("document"), measured(summary), ["document"], "left").fillna(0)
@@ -111,7 +112,7 @@ def _search(finder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         if leaks := list(finder.value.leaks(rows["text"])):
             row, item, *measures = map(pa.array, zip(*leaks))
             columns = [rows["doc_id"].take(row), rows["text_hash"].take(row), finder.value.item_ids.take(item)]
-            yield pa.record_batch([*columns, *measures], names=re.findall(r"(\w+) ", _LEAK))
+            yield pa.record_batch([*columns, *measures], names=_LEAK.names)
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -152,7 +153,8 @@ class _LeakFinder:
         text, start = owners_of(offsets_of(counts)), ranges(np.zeros_like(counts), counts) * stride
         lengths = np.minimum(words.counts[text] - start, 2 * stride)
         passage_words = words.hashes[ranges(words.offsets[text] + start, lengths)]
-        for passage, entry, score in self.index.search(owners_of(offsets_of(lengths)), passage_words, self.rule.least_bm25):
+        queries = owners_of(offsets_of(lengths))
+        for passage, entry, score in self.index.search(queries, passage_words, self.rule.least_bm25):
             hits = retrieved[text[passage], self.item_of[entry]]
             hits[start[passage]] = max(score, hits.get(start[passage], 0))
         return retrieved

@@ -26,11 +26,11 @@ def normalised(text: Column) -> Column:
 def find_exact_copies(docs: DataFrame) -> DataFrame:
     """A row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are equal if they are ``normalised`` alike, and null equals empty. Of equal texts exactly one row is kept, also
-    if it is repeated: the one with the smallest id, where a null id counts as the greatest.
+    Texts are equal if they are ``normalised`` alike, and null equals empty. Of equal texts exactly one row is kept,
+    also if it is repeated: the one with the smallest id, where a null id counts as the greatest.
 
-    Sampled splitters cut the normalised bytes into ranges, Spark sorts each range on disk, and every text is compared in
-    full with the one before. A checksum and the id settle ties between texts that begin like a splitter, so a large
+    Sampled splitters cut the normalised bytes into ranges, Spark sorts each range on disk, and every text is compared
+    in full with the one before. A checksum and the id settle ties between texts that begin like a splitter, so a large
     group of copies is spread over many ranges. Its pieces are joined by comparing the texts at the ends of the ranges.
     """
     contents = ids_and_texts(docs).select(normalised(F.col("text")).cast("binary").alias("content"), "doc_id")
@@ -42,9 +42,11 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
     is_edge = F.col("edge_content").isNotNull()
     spanning = runs.where(is_edge).groupBy("edge_content").agg(F.sort_array(F.collect_set("run")).alias("runs"))
-    continued = spanning.where(F.size("runs") > 1).select(F.explode("runs").alias("run"), F.get("runs", 0).alias("first"))
+    pieces = [F.explode("runs").alias("run"), F.get("runs", 0).alias("group")]
+    continued = spanning.where(F.size("runs") > 1).select(*pieces)
     # A range continues only the groups at its two ends, so this list is as long as the ranges are many.
-    rows = runs.where(~is_edge).join(F.broadcast(continued), "run", "left").withColumn("group", F.coalesce("first", "run"))
+    rows = runs.where(~is_edge).join(F.broadcast(continued), "run", "left")
+    rows = rows.withColumn("group", F.coalesce("group", "run"))
     groups = rows.groupBy("group").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return lookup_join(rows, measured(groups.where(F.col("group_size") > 1)), ["group"], "left").select(
         "doc_id",

@@ -38,8 +38,8 @@ PIECE_ROWS = 128
 class Vocabulary:
     """The training tokens, with absolute discounting: a count c stands for c - ``discount`` + ``floor``.
 
-    What the discounts free is spread evenly over the known tokens and an estimate of the unseen ones (Chao, 1984), each of
-    which thus counts as ``floor``.
+    What the discounts free is spread evenly over the known tokens and an estimate of the unseen ones (Chao, 1984), each
+    of which thus counts as ``floor``.
     """
 
     total: int
@@ -70,8 +70,8 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """A row per input row: ``doc_id``, ``n_tokens``, ``n_known``, and the text's log10 probability twice.
 
-        ``score`` is the model's, and ``base_score`` that of unigram counts with ``BASE_SMOOTHING``. A null or empty text is
-        just the end token. Rows with a null or repeated id are scored like any other.
+        ``score`` is the model's, and ``base_score`` that of unigram counts with ``BASE_SMOOTHING``. A null or empty
+        text is just the end token. Rows with a null or repeated id are scored like any other.
         """
         shared, words = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.maxent)), self.vocabulary
         schema = "doc_id long, n_tokens long, known long, base double, model double, rare array<long>"
@@ -103,8 +103,8 @@ def fit_language_model(
     """Train on every row of ``docs`` for which ``is_training`` holds, each taking part in one of ``steps`` updates.
 
     Tokens are the words of a text, with A to Z lower-cased, and one end token. Without training rows, all tokens are
-    unknown and equally unlikely. The ``head_tokens`` that are broadcast are the most frequent in all of ``docs``, so that
-    no token that is frequent only in the other rows can swamp a task when those are scored.
+    unknown and equally unlikely. The ``head_tokens`` that are broadcast are the most frequent in all of ``docs``, so
+    that no token that is frequent only in the other rows can swamp a task when those are scored.
     """
     if weight_rows < PIECE_ROWS or weight_rows % PIECE_ROWS:
         raise ValueError(f"the weight table needs a multiple of {PIECE_ROWS} rows")
@@ -117,7 +117,8 @@ def fit_language_model(
 
     context = docs.sparkSession.sparkContext
     shared_vocabulary = context.broadcast(vocabulary)
-    tasks = min(vocabulary.total // (steps * TOKENS_PER_GRADIENT) + 1, GRADIENT_TASKS_PER_CORE * context.defaultParallelism)
+    most_tasks = GRADIENT_TASKS_PER_CORE * context.defaultParallelism
+    tasks = min(vocabulary.total // (steps * TOKENS_PER_GRADIENT) + 1, most_tasks)
     for step in range(steps):
         batch = texts.where(F.col("is_training") & (F.pmod(F.xxhash64("doc_id"), steps) == step)).coalesce(tasks)
         model = context.broadcast(optimiser.model)
@@ -157,14 +158,15 @@ def _outcome_prior(counts: DataFrame, words: Vocabulary) -> np.ndarray:
     mass = np.zeros(OUTCOMES)
     mass[:own] = words.head_counts[:own] + adjustment
     others = counts.where(~F.col("token").isin(words.head[:own].to_numpy().view(np.int64).tolist()))
-    for outcome, total, distinct in others.groupBy(F.pmod("token", OUTCOMES - own)).agg(F.sum("count"), F.count("*")).collect():
+    shared = others.groupBy(F.pmod("token", OUTCOMES - own)).agg(F.sum("count"), F.count("*"))
+    for outcome, total, distinct in shared.collect():
         mass[own + outcome] = total + distinct * adjustment
     mass[own:] += (max(words.total, 1) - mass.sum()) / (OUTCOMES - own)
     return mass / mass.sum()
 
 
 def _summed_gradient(texts: DataFrame, vocabulary: Broadcast, model: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient over all ``texts`` and the visits per row. Tasks' tables are summed piece by piece on the cluster."""
+    """The gradient over all ``texts`` and the visits per row. The cluster sums the tasks' tables piece by piece."""
     schema = "piece long, gradient binary, visits binary"
     pieces = texts.select("text").mapInArrow(partial(_gradient_pieces, vocabulary, model), schema)
     sums = map_rows(pieces.repartition("piece").sortWithinPartitions("piece"), _sum_pieces, schema)
@@ -175,7 +177,9 @@ def _summed_gradient(texts: DataFrame, vocabulary: Broadcast, model: Broadcast)
     return gradient, visits
 
 
-def _gradient_pieces(vocabulary: Broadcast, model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gradient_pieces(
+    vocabulary: Broadcast, model: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     gradient, visits = np.zeros(model.value.weights.shape, np.float32), np.zeros(len(model.value.weights), np.int64)
     for rows in text_slices(batches):
         tokens = _tokens(rows["text"]).hashes
@@ -184,10 +188,8 @@ def _gradient_pieces(vocabulary: Broadcast, model: Broadcast, batches: Iterator[
     # Per visit a gradient lies between -1 and 1, so half precision carries it.
     means = (gradient / np.maximum(visits, 1, dtype=np.float32)[:, None]).astype(np.float16)
     count = len(visits) // PIECE_ROWS
-    tables = {"gradient": means, "visits": visits}
-    yield pa.record_batch(
-        {"piece": np.arange(count), **{name: list(map(bytes, table.reshape(count, -1))) for name, table in tables.items()}}
-    )
+    pieces = [pa.array(map(bytes, table.reshape(count, -1))) for table in (means, visits)]
+    yield pa.record_batch([np.arange(count), *pieces], names=["piece", "gradient", "visits"])
 
 
 def _sum_pieces(rows: Iterator[tuple]) -> Iterator[tuple]:

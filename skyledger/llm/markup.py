@@ -17,7 +17,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-NEVER_CONTENT = frozenset("aside button dialog footer label menu nav object select svg template".split())
+NEVER_CONTENT = frozenset("aside button dialog footer form label menu nav object select svg template".split())
 # Words in a class, id or role that mark page furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -116,13 +116,12 @@ def _child(parent: _Element, name: str, attributes: str) -> _Element:
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")) if name not in ("html", "body") else ""
     own_labels = " ".join(label for label in labels.split() if not label.startswith(("has-", "no-", "with-")))
     is_furniture = (
-        name in NEVER_CONTENT
-        or name == "form"
+        parent.is_furniture
+        or name in NEVER_CONTENT
         or (name == "header" and not parent.landmark)
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
         or not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", own_labels))
     )
-    return _Element(
-        name, parent.is_furniture or is_furniture, max(parent.landmark, landmark), parent.is_prose or name in PROSE
-    )
+    is_prose = parent.is_prose or name in PROSE
+    return _Element(name, is_furniture and name != "main", max(parent.landmark, landmark), is_prose)

@@ -1,7 +1,8 @@
 """A maximum-entropy model of the next token with hashed features and a class-factored softmax (Mikolov et al., 2011).
 
-There are ``WIDTH`` classes of ``WIDTH`` outcomes each. A feature of the history hashes to one row of the weight table for
-choosing the class, and together with the class to another for choosing within it, so a token touches a few rows only.
+There are ``WIDTH`` classes of ``WIDTH`` outcomes each. A feature of the history hashes to one row of the weight table
+for choosing the class, and together with the class to another for choosing within it, so a token touches a few rows
+only.
 """
 
 from collections.abc import Iterator
@@ -55,7 +56,8 @@ class MaxEnt:
         """The weights in working precision, and the log prior within each class followed by that of the classes."""
         by_class = self.prior.reshape(WIDTH, WIDTH)
         totals = by_class.sum(axis=1)
-        return self.weights.astype(np.float32), np.log(np.vstack([by_class / totals[:, None], totals]), dtype=np.float32)
+        biases = np.log(np.vstack([by_class / totals[:, None], totals]), dtype=np.float32)
+        return self.weights.astype(np.float32), biases
 
     def _predictions(self, tokens: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple]:
         """For each span of tokens and each softmax: the rows used, the true choices, and all choices' probabilities."""

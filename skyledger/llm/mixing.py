@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +24,22 @@ BUCKET_BITS = 10
 MAX_SOURCES = 100_000
 
 Source = str | None
-_PLAN_KEY = ["source", "budget", "source_size", "target", "epochs"]
+_PLAN = {
+    "source": pa.string(),
+    "budget": pa.float64(),
+    "source_size": pa.int64(),
+    "target": pa.float64(),
+    "epochs": pa.int32(),
+}
+_SEARCH = pa.schema({**_PLAN, "missing": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Mixture:
     """``sizes`` has ``doc_id``, ``source``, ``size`` and ``draw`` for each document.
 
-    ``plan`` has, for each ``source`` and ``budget``, the ``source_size``, the ``target``, the number of whole ``epochs``
-    and the ``threshold`` below which a draw is taken once more.
+    ``plan`` has, for each ``source`` and ``budget``, the ``source_size``, the ``target``, the number of whole
+    ``epochs`` and the ``threshold`` below which a draw is taken once more.
     """
 
     sizes: DataFrame
@@ -40,7 +48,8 @@ class Mixture:
 
     def decisions(self, budget: float) -> DataFrame:
         """A row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and its ``copies``."""
-        return self._with_copies(self.sizes, budget).select("doc_id", "source", "size", "source_size", "target", "copies")
+        decided = self._with_copies(self.sizes, budget)
+        return decided.select("doc_id", "source", "size", "source_size", "target", "copies")
 
     def take(self, docs: DataFrame, budget: float) -> DataFrame:
         """The rows of the ``docs`` that were planned for, unchanged, each as often as the mix takes it."""
@@ -83,8 +92,8 @@ def plan_mixture(
         for source, target in capped_targets(totals, weights, budget, max_epochs).items():
             epochs, missing = divmod(target, totals[source] or 1)
             wanted.append((source, float(budget), totals[source], float(target), epochs, float(missing)))
-    schema = "source string, budget double, source_size long, target double, epochs int, missing double"
-    return Mixture(sizes, _with_thresholds(docs.sparkSession.createDataFrame(wanted, schema), sizes), tuple(budgets))
+    searches = pa.Table.from_pylist([dict(zip(_SEARCH.names, row)) for row in wanted], _SEARCH)
+    return Mixture(sizes, _with_thresholds(docs.sparkSession.createDataFrame(searches), sizes), tuple(budgets))
 
 
 def capped_targets(
@@ -109,17 +118,17 @@ def _draw() -> Column:
 def _with_thresholds(wanted: DataFrame, sizes: DataFrame) -> DataFrame:
     """Find for each row the ``threshold`` below which its source's draws hold nearest to its ``missing`` words.
 
-    Each pass sums the words by hash bucket, but only inside the bucket in which the last pass reached the amount. A search
-    ends when that bucket holds a single draw.
+    Each pass sums the words by hash bucket, but only inside the bucket in which the last pass reached the amount. A
+    search ends when that bucket holds a single draw.
     """
     searches = wanted.withColumn("bucket", F.lit(0).cast("long"))
-    found = searches.where(F.col("missing") == 0).select(*_PLAN_KEY, F.col("bucket").alias("threshold"))
+    found = searches.where(F.col("missing") == 0).select(*_PLAN, F.col("bucket").alias("threshold"))
     searches = searches.where(F.col("missing") > 0)
     for shift in range(DRAW_BITS, 0, -BUCKET_BITS):
         boundaries = materialize(_boundary_buckets(searches, sizes, shift))
         is_single = F.col("least_draw") == F.col("greatest_draw")
         threshold = F.col("least_draw") + (2 * F.col("missing") >= F.col("words")).cast("long")
-        found = found.union(boundaries.where(is_single).select(*_PLAN_KEY, threshold))
+        found = found.union(boundaries.where(is_single).select(*_PLAN, threshold))
         searches = boundaries.where(~is_single).select(searches.columns)
         if searches.isEmpty():
             break
@@ -131,7 +140,7 @@ def _boundary_buckets(searches: DataFrame, sizes: DataFrame, shift: int) -> Data
     drawn = sizes.select(F.col("source").alias("origin"), "size", "draw")
     inside = F.col("origin").eqNullSafe(F.col("source")) & (F.shiftright("draw", shift) == F.col("bucket"))
     finer = F.shiftright("draw", shift - BUCKET_BITS).alias("bucket")
-    histogram = drawn.join(F.broadcast(searches), inside).groupBy(*_PLAN_KEY, "missing", finer).agg(
+    histogram = drawn.join(F.broadcast(searches), inside).groupBy(*_PLAN, "missing", finer).agg(
         F.sum("size").alias("words"), F.min("draw").alias("least_draw"), F.max("draw").alias("greatest_draw")
     )
     below = F.sum("words").over(Window.partitionBy("source", "budget").orderBy("bucket")) - F.col("words")

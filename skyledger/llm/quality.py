@@ -1,15 +1,17 @@
 """A quality classifier that reads raw bytes, so it needs no tokenizer, word list or language."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import ids_and_texts, text_or_empty, text_slices
 from skyledger.llm.byte_network import ByteNetwork, fit_network
 from skyledger.session import ship_library
+from skyledger.sources.scratch import materialize
 
 KEEP_THRESHOLD = 0.3
 
@@ -29,13 +31,13 @@ def fit_quality_model(
     gives every text 0.5.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    draw = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
-    drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*draw).limit(sample_rows)
-    examples = ids_and_texts(docs).join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(
-        F.min("text").alias("text")
-    )
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy(F.col("doc_id").isNull()).orderBy(*draw))
-    sample = examples.withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes).toArrow().sort_by("doc_id")
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = present.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).orderBy("draw").limit(sample_rows)
+    labelled = ids_and_texts(docs).join(F.broadcast(drawn), "doc_id").groupBy("draw", "label")
+    examples = materialize(labelled.agg(F.min("text").alias("text")))
+    sizes = sorted(examples.select("draw", F.octet_length("text").alias("bytes")).collect())
+    fitting = [row.draw for row, total in zip(sizes, accumulate(row.bytes for row in sizes)) if total <= sample_bytes]
+    sample = examples.where(F.col("draw") <= max(fitting, default=None)).toArrow().sort_by("draw")
     return fit_network(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
 
 

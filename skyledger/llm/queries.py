@@ -23,7 +23,7 @@ from skyledger.sources.scratch import scratch_folder
 SHARDS = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-# The mix: weights that repeat over the sources, its words as a multiple of the corpus, and the most passes over a source.
+# The mix: weights that repeat over the sources, its size relative to the corpus, and the most passes over a source.
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
@@ -102,7 +102,8 @@ def stored_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes a benchmark item."""
-    return flag_contaminated(read_table(spark, folder, "documents"), split_items(read_table(spark, folder, "benchmark")))
+    items = split_items(read_table(spark, folder, "benchmark"))
+    return flag_contaminated(read_table(spark, folder, "documents"), items)
 
 
 def similarity_components(spark: SparkSession, folder: str) -> DataFrame:

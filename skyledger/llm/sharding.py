@@ -69,6 +69,12 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     return distinct.join(plan, "identity").select("row.*", "shard", "slot")
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the result of ``shard_documents`` to a new Parquet table: a folder per shard, in slot order."""
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(path, partitionBy="shard")
+
+
 def minimax_cuts(runs: Sequence[Run], shards: int) -> list[int]:
     """The running sizes at which the shards end, under the smallest capacity with which greedy filling succeeds."""
     bounds = list(accumulate((run.size for run in runs), initial=0))

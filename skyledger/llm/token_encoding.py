@@ -75,7 +75,7 @@ class TextEncoder:
 
 
 def _cut_marks(definition: dict) -> np.ndarray:
-    """The pairs of bytes at which a text may be cut: before a space that opens a word, or after a word's last letter."""
+    """The pairs of bytes at which a text may be cut: before a space that opens a word, or after a last letter."""
     marks_cut = np.zeros((256, 256), bool)
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]

@@ -5,8 +5,8 @@ A store is a folder that holds:
 - ``shard-*.bin``: nothing but ids, little-endian, in 16 bits if the vocabulary allows it and else in 32.
 - ``index-*.mph``: for the keys that hash to this part, the pilots of their perfect hash and then an ``ENTRY`` per slot.
 - ``keys/``: a Parquet table that lists the documents, since a perfect hash cannot name its keys.
-- ``manifest.json``: the id type and the files that count. Every task attempt writes under a new name and the manifest is
-  written last, so a lost executor or a stopped job never leaves a half-written store that looks whole.
+- ``manifest.json``: the id type and the files that count. Every task attempt writes under a new name and the manifest
+  is written last, so a lost executor or a stopped job never leaves a half-written store that looks whole.
 
 A key is a ``doc_id`` and an ``occurrence``, which numbers the rows that share an id from 0 in the order of their texts.
 """

@@ -81,7 +81,8 @@ def test_one_unchanged_row_of_each_group_stays(spark):
 
 
 def test_no_documents_give_no_rows_and_senseless_settings_are_refused(spark):
-    assert similar_documents(documents(spark, [])).collect() == drop_near_duplicates(documents(spark, [])).collect() == []
+    empty = documents(spark, [])
+    assert similar_documents(empty).collect() == drop_near_duplicates(empty).collect() == []
     assert rows_of(similar_documents(documents(spark, [(1, None)])).drop("text_hash")) == [(1, 0, 1, 0)]
     with pytest.raises(ValueError):
         Similarity(threshold=0)

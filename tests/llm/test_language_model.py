@@ -33,7 +33,8 @@ def test_the_gradient_agrees_with_finite_differences(maxent):
     gradient, visits = np.zeros(maxent.weights.shape, np.float32), np.zeros(256, np.int64)
     maxent.add_gradient(tokens, outcomes, gradient, visits)
     step = 1e-4 * gradient
-    above, below = (-MaxEnt(maxent.prior, maxent.weights + s * step).log_ratios(tokens, outcomes).sum() for s in (1, -1))
+    moved = [MaxEnt(maxent.prior, maxent.weights + side * step) for side in (1, -1)]
+    above, below = (-model.log_ratios(tokens, outcomes).sum() for model in moved)
     assert (above - below) / 2 == pytest.approx((gradient * step).sum(), rel=1e-3)
     assert visits.sum() == 301 * 6
 

@@ -4,12 +4,13 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import sharding
-from skyledger.llm.sharding import Run, minimax_cuts, plan_shards, shard_documents
+from skyledger.llm.sharding import Run, minimax_cuts, plan_shards, shard_documents, write_shards
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import rows_of
 
@@ -46,7 +47,8 @@ def test_refining_a_summary_finds_the_cuts_that_all_groups_would_give(scattered,
         sizes[row.shard] += row.size
     assert [row.doc_id for row in plan] == sum(groups.values(), [])
     assert list(sizes.values()) == shard_sizes([(len(text) + 1) * len(ids) for text, ids in groups.items()], 7)
-    assert [row.slot for row in plan] == [slot for n in Counter(row.shard for row in plan).values() for slot in range(n)]
+    counts = Counter(row.shard for row in plan).values()
+    assert [row.slot for row in plan] == [slot for count in counts for slot in range(count)]
 
 
 def test_odd_rows_each_get_a_slot_of_their_own(spark):
@@ -61,6 +63,12 @@ def test_odd_rows_each_get_a_slot_of_their_own(spark):
     assert len({(row.text or "", row.shard) for row in sharded}) == len({content for _, content in contents})
 
 
+def test_the_files_of_a_shard_hold_its_rows_in_slot_order(scattered, tmp_path):
+    write_shards(scattered.range(200).selectExpr("id % 2 AS shard", "99 - id div 2 AS slot"), str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    assert len(files) > 1 and sum((pq.read_table(file)["slot"].to_pylist() for file in files), []) == list(range(100))
+
+
 def test_no_documents_give_no_rows_and_no_shards_are_refused(spark):
     assert shard_documents(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
