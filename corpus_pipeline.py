@@ -5,6 +5,8 @@ and ``benchmark``. All but the last return rows of their input unchanged, whatev
 nulls, empty texts and repeated rows is stated by the operator that a stage calls; no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import drop_contaminated, split_items
@@ -12,7 +14,8 @@ from skyledger.llm.jaccard_join import drop_near_duplicates
 from skyledger.llm.mixing import plan_mixture
 from skyledger.llm.quality import keep_good_documents
 from skyledger.llm.queries import MAX_EPOCHS, MIX_BUDGET, SHARDS, SOURCE_WEIGHTS, quality_model, read_table
-from skyledger.llm.sharding import shard_documents
+from skyledger.llm.sharding import shard_documents, write_shards
+from skyledger.session import build_session, size_shuffles
 from skyledger.sources.scratch import materialize
 
 
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    args, spark = parser.parse_args(), SparkSession.getActiveSession() or build_session()
+    size_shuffles(spark, [f"{args.data}/documents.parquet"])
+    write_shards(run(spark, args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
