@@ -30,9 +30,9 @@ def extremes_by_place(cells: DataFrame, prefix: str = "") -> DataFrame:
 def answer_prefix_scans(records: DataFrame, scans: DataFrame) -> DataFrame:
     """Summarise the records under each scan's literal ``key_prefix``. A null prefix matches nothing.
 
-    Records are grouped by their own prefixes, and each scan looks up one group, so the cost is the same however much the
-    scans overlap. A prefix longer than a place stays within it, and only the records of such places are repeated, for
-    the lengths asked there. A shorter prefix covers whole places, and adds up their summaries.
+    Records are grouped by their own prefixes, and each scan looks up one group, so the cost is the same however much
+    the scans overlap. A prefix longer than a place stays within it, and only the records of such places are repeated,
+    for the lengths asked there. A shorter prefix covers whole places, and adds up their summaries.
     """
     length = F.length("key_prefix")
     prefixes = measured(scans.select("key_prefix").where(length <= KEY_LENGTH).distinct())

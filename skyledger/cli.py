@@ -285,7 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(etl, "catalog cell-table warehouse-table reports", "observations").add_argument
     add("--observations-query", metavar="SQL", help="a query for the observations, instead of a path")
-    add("--warehouse-name", metavar="NAME", help="a table in Spark's catalog to create or replace, such as weather.temps")
+    add("--warehouse-name", metavar="NAME", help="a table in Spark's catalog to create or replace, like weather.temps")
     add("--warehouse-view", metavar="NAME", help="a view in Spark's catalog to point at the new warehouse table")
     add("--version-ms", **version)
     add("--box", type=float, nargs=3, metavar=("LAT", "LON", "HALF_WIDTH"), help="the box to measure, in degrees")

@@ -44,7 +44,7 @@ def find_steps(months: DataFrame, stations: DataFrame, criteria: StepCriteria =
 
 
 def homogenize(months: DataFrame, stations: DataFrame, criteria: StepCriteria = StepCriteria()) -> DataFrame:
-    """Find the steps and remove them. A station that is too short, unlocated or isolated to be ``tested`` is left as is."""
+    """Find the steps and remove them. Stations that are too short, unlocated or isolated are not ``tested``."""
     relative = materialize(_relative_series(months, stations, criteria))
     compared = relative.groupBy("station_id").agg((F.count("*") >= 2 * criteria.least_segment_months).alias("tested"))
     marked = lookup_join(months, measured(compared), ["station_id"], "left").fillna(False, ["tested"])

@@ -76,7 +76,8 @@ class EtlOptions:
             raise ValueError("give either a path or a query for the observations")
         if self.version_ms < 0:
             raise ValueError("the version must not be negative")
-        if not (abs(self.box.center_lat) <= 90 and abs(self.box.center_lon) <= 180 and 0 < self.box.half_width < math.inf):
+        is_on_globe = abs(self.box.center_lat) <= 90 and abs(self.box.center_lon) <= 180
+        if not (is_on_globe and 0 < self.box.half_width < math.inf):
             raise ValueError("the box needs a centre on the globe and a finite, positive half-width")
         outputs = [self.cell_table, self.warehouse_table, self.reports]
         paths = [path.rstrip("/") for path in self.input_paths() + outputs]

@@ -29,9 +29,9 @@ class Outputs(NamedTuple):
 def fan_out(readings: DataFrame, tallies: DataFrame, version_ms: int, box: Box = DEFAULT_BOX) -> Outputs:
     """Two cells and a warehouse row for each of the ``readings`` that has a station, inside the box or not.
 
-    ``tallies`` are those of the same readings, with the stations' ``place``. They tell which stations are busy and where
-    the key ranges of the cell files should end, so the readings are neither counted nor sampled. Each output reads them
-    once; cache them to share that read.
+    ``tallies`` are those of the same readings, with the stations' ``place``. They tell which stations are busy and
+    where the key ranges of the cell files should end, so the readings are neither counted nor sampled. Each output
+    reads them once; cache them to share that read.
     """
     stations, ranges = _with_key_ranges(tallies.where(F.isnotnull("station_id") & (F.col("readings") > 0)))
     lookup = stations.select("station_number", "name", "place", box.contains().alias("in_box"), "first_range", "ranges")
@@ -52,7 +52,7 @@ def fan_out(readings: DataFrame, tallies: DataFrame, version_ms: int, box: Box =
 
 
 def _with_key_ranges(stations: DataFrame) -> tuple[DataFrame, int]:
-    """Cut the places into ranges of equally many readings. Add each station's ``first_range`` and number of ``ranges``."""
+    """Cut the places into ranges of equally many readings. A station spans ``ranges`` from ``first_range`` on."""
     readings = F.col("readings")
     totalled, total = with_running_total(stations, ["place", "station_number"], readings)
     count = min(total // LEAST_READINGS_PER_RANGE + 1, int(stations.sparkSession.conf.get(SHUFFLE_PARTITIONS)))

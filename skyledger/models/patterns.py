@@ -1,8 +1,8 @@
 """The leading patterns of the daily anomaly maps: empirical orthogonal functions.
 
-The matrix of cells by dates stays on the cluster, a sparse row per cell. Its leading singular vectors are found by block
-Lanczos iteration with thick restarts. Each pass multiplies the rows by a few dozen time series and collects as many,
-whose length the calendar bounds.
+The matrix of cells by dates stays on the cluster, a sparse row per cell. Its leading singular vectors are found by
+block Lanczos iteration with thick restarts. Each pass multiplies the rows by a few dozen time series and collects as
+many, whose length the calendar bounds.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,8 +26,8 @@ SPARE_SERIES = 29
 def leading_patterns(anomalies: DataFrame, modes: int = 3, tolerance: float = 1e-4) -> DataFrame:
     """For each ``mode`` from 1 and each cell of ``cell_anomalies``: its ``loading``, and the share ``explained``.
 
-    Cells weigh by the square root of their area, and a missing day counts as no anomaly. Loadings have unit length and are
-    orthogonal. Iteration ends when each mode's variance is certain to within the share ``tolerance``.
+    Cells weigh by the square root of their area, and a missing day counts as no anomaly. Loadings have unit length and
+    are orthogonal. Iteration ends when each mode's variance is certain to within the share ``tolerance``.
     """
     spark = anomalies.sparkSession
     ship_library(spark)
@@ -46,7 +46,8 @@ def leading_patterns(anomalies: DataFrame, modes: int = 3, tolerance: float = 1e
     days = F.transform("entries", lambda entry: entry.day - first_day).alias("days")
     rows = cells.select("grid_lat", "grid_lon", days, F.col("entries.value").alias("values"))
 
-    variances, series, images = _leading_series(partial(_gram_product, rows), last_day - first_day + 1, modes, tolerance)
+    multiply = partial(_gram_product, rows)
+    variances, series, images = _leading_series(multiply, last_day - first_day + 1, modes, tolerance)
     exists = variances >= LEAST_VARIANCE
     shares = (images[:, exists] ** 2).sum(axis=0) / variances[exists] / total
     scaled = spark.sparkContext.broadcast(series[:, exists] / np.sqrt(variances[exists]))
@@ -98,7 +99,8 @@ def _gram_product(rows: DataFrame, series: np.ndarray) -> np.ndarray:
 
 def _loadings(series: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        loadings = pa.array([values @ series.value[days] for days, values in _sparse_rows(batch)], pa.list_(pa.float64()))
+        products = [values @ series.value[days] for days, values in _sparse_rows(batch)]
+        loadings = pa.array(products, pa.list_(pa.float64()))
         yield batch.select(["grid_lat", "grid_lon"]).append_column("loadings", loadings)
 
 

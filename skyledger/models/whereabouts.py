@@ -27,7 +27,7 @@ SHARPNESS = 30
 
 
 def locate_by_weather(months: DataFrame, stations: DataFrame, is_held_out: Column, least_days: int = 90) -> DataFrame:
-    """Estimate ``est_lat`` and ``est_lon`` for the stations with ``least_days`` readings whose position is not to be used.
+    """Estimate ``est_lat`` and ``est_lon`` for unplaced and held-out stations that have ``least_days`` readings.
 
     Their ``role`` is unknown if the lookup has none on the globe, and test if ``is_held_out``, which may mention
     ``station_number``. A test station's position serves only for ``error_m``. A station that shares no weather with any
@@ -36,7 +36,8 @@ def locate_by_weather(months: DataFrame, stations: DataFrame, is_held_out: Colum
     changes = materialize(_daily_changes(months))
     records = changes.groupBy("station_id").agg(F.sum("days").alias("days"))
     role = F.when(F.isnull("lat"), "unknown").when(is_held_out, "test")
-    roles = materialize(records.join(numbered(mapped_stations(stations)), "station_id", "left").withColumn("role", role))
+    placed = records.join(numbered(mapped_stations(stations)), "station_id", "left")
+    roles = materialize(placed.withColumn("role", role))
     sought = roles.where(F.isnotnull("role") & (F.col("days") >= least_days))
 
     region = floor_to(F.col("grid_lat"), REGION_DEGREES) * 360 + floor_to(F.col("grid_lon"), REGION_DEGREES)

@@ -38,8 +38,9 @@ def nearest_neighbours(
     # However many points share a site, only its smallest ids can be anybody's neighbours.
     contenders = first_per_key(placed, site, [id_column], wanted)
     sites = contenders.groupBy(*site, *AXES).agg(F.collect_list(id_column).alias("ids"))
+    searches = materialize(_with_reach(sites, within, wanted, chord_m(max_distance_m)), spread=True)
 
-    pairs = _sites_in_reach(materialize(_with_reach(sites, within, wanted, chord_m(max_distance_m)), spread=True), within)
+    pairs = _sites_in_reach(searches, within)
     measured = pairs.withColumn("distance_m", distance_m("lat", "lon", "other.lat", "other.lon"))
     candidates = measured.where(F.col("distance_m") <= max_distance_m).select(
         *site, "distance_m", F.explode("other.ids").alias("neighbour_id")
@@ -55,7 +56,7 @@ def nearest_neighbours(
 
 
 def _with_reach(sites: DataFrame, within: Sequence[str], wanted: int, max_reach: float) -> DataFrame:
-    """Add a ``reach`` that holds a site's ``wanted`` nearest points, and the ``level`` of the cubes that are as wide."""
+    """Add a ``reach`` that holds a site's ``wanted`` nearest points, and the ``level`` of cubes that are as wide."""
     ordered = in_pieces(sites.withColumn("curve", z_order()), *within, "curve", *AXES)
     along = Window.partitionBy(*within, "piece").orderBy("curve", *AXES)
     adjacent = F.array(*[F.lag(F.struct(*AXES), step).over(along) for step in range(1 - wanted, wanted)])

@@ -61,5 +61,6 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
         keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
         return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
     if isinstance(kind, ArrayType):
-        return F.coalesce(F.aggregate(value, slot, lambda total, one: total + _value_bytes(one, kind.elementType)), slot)
+        filled = F.aggregate(value, slot, lambda total, one: total + _value_bytes(one, kind.elementType))
+        return F.coalesce(filled, slot)
     return slot + F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else slot

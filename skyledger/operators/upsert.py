@@ -32,7 +32,7 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequenc
 
 
 def replace_keys(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Like ``upsert``, but ``changes`` displace the stored rows of their keys, which are never null, unconditionally."""
+    """Like ``upsert``, but ``changes`` always displace the stored rows of their keys, which must not be null."""
     changes = schemas.conform(changes, table.schema)
     _rewrite(table, changes, lambda stored: stored.join(changes, list(keys), "left_anti").unionByName(changes))
 

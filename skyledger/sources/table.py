@@ -128,7 +128,9 @@ class Table:
         """Add rows. Running this twice adds them twice; ``write_partition`` does not."""
         self._writer(rows).mode("append").parquet(self.location())
 
-    def overwrite_partitions(self, rows: DataFrame, clustered: bool = False, written: Observation | None = None) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, clustered: bool = False, written: Observation | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` fall into. They are swapped only after every task has succeeded.
 
         Rows that are already ``clustered`` by partition, like those of a copy of this table, are not shuffled.

@@ -1,4 +1,4 @@
-"""How often the jobs read the archive, by Spark's event log. That takes an application, and so a process, of its own."""
+"""How often the jobs read the archive, by Spark's event log. That takes a process of its own."""
 
 import json
 import subprocess

@@ -64,7 +64,7 @@ def test_load_and_maintain_the_published_tables(spark, run, tmp_path):
 def test_a_bad_source_or_box_leaves_both_tables_untouched(spark, run, tmp_path):
     run("create-cell-table --cell-table @cells")
     columns = "* EXCEPT (mean_temp), if(station_number = 1, '50.5', 'N/A') AS mean_temp"
-    by_query = ETL.replace("--observations @observations", '--observations-query "SELECT {} FROM parquet.`@observations`"')
+    by_query = ETL.replace(" @observations", '-query "SELECT {} FROM parquet.`@observations`"')
     summary = json.loads(run(by_query.format(columns)))
     assert (summary["warehouse_rows"], summary["rejected_rows"]) == (1, 1)
 

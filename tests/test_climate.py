@@ -160,6 +160,6 @@ def test_every_step_of_a_long_record_is_found_and_untested_stations_are_marked(s
 
     adjusted = homogenization.homogenize(months, stations).groupBy("station_id", "tested", "adjustment")
     segments = rows_of(adjusted.agg(F.min("obs_date").alias("since")), "station_id", "since", "tested", "adjustment")
-    assert {name: tested for name, _, tested, _ in segments} == {name: name in names for name in [*names, "short", "unlocated"]}
+    assert [name for name, _, tested, _ in segments if not tested] == ["short", "unlocated"]
     steps = [(later[:2], earlier[3] - later[3]) for earlier, later in pairwise(segments) if earlier[0] == later[0]]
     assert len(planted) == 11 and steps == [(("d", since), pytest.approx(3.0, abs=0.4)) for since in planted]

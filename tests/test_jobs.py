@@ -124,8 +124,9 @@ def test_a_malformed_or_foreign_warehouse_name_is_refused_before_any_write(spark
 
 def test_many_tasks_and_dirty_years_leave_few_files_and_folders(spark, tmp_path):
     year = F.when(F.col("id") % 3 == 0, F.col("id") + 3000).when(F.col("id") > 9, F.col("id") % 2 + 2009)
-    rows = spark.range(0, 3000, numPartitions=30).withColumns(dict(zip(schemas.WAREHOUSE_ROW.names, map(F.lit, OLD_ROW))))
-    table = publishing.publish_warehouse(publishing.warehouse_table(spark, str(tmp_path)), rows.withColumn("year", year))
+    values = dict(zip(schemas.WAREHOUSE_ROW.names, map(F.lit, OLD_ROW)), year=year)
+    rows = spark.range(0, 3000, numPartitions=30).withColumns(values)
+    table = publishing.publish_warehouse(publishing.warehouse_table(spark, str(tmp_path)), rows)
     assert sorted(table.partitions()) == ["2009", "2010", "undated"]
     assert len(list(tmp_path.rglob("*.parquet"))) == 3
     assert rows_of(table.read(), "year") == rows_of(rows.select(year))
@@ -135,7 +136,8 @@ def test_a_load_gets_even_key_ranges_even_if_one_key_holds_half_of_it(spark, mon
     monkeypatch.setattr(fan_out, "LEAST_READINGS_PER_RANGE", 1)
     lookup = with_place(frame(spark, schemas.STATION, [(f"{n:06d}", "HILL", n / 2, 1.0) for n in range(100)]))
     station = "if(id % 2 = 0, 50, id div 2 % 100) AS station_number"
-    readings = spark.range(0, 8000, 1, 40).selectExpr(station, "2010 AS year", "1 AS month", "1 AS day", "1F AS mean_temp")
+    same_reading = ["2010 AS year", "1 AS month", "1 AS day", "1F AS mean_temp"]
+    readings = spark.range(0, 8000, numPartitions=40).selectExpr(station, *same_reading)
     cells = fan_out.fan_out(readings, tally_by_station(readings, lookup), 0).cells
     ranges = rows_of(cells.groupBy(F.spark_partition_id()).agg(F.min("row_key"), F.max("row_key"), F.count("*")))
     assert sum(size for *_, size in ranges) == 16_000 and max(size for *_, size in ranges) < 4000

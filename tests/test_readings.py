@@ -126,7 +126,8 @@ def test_the_number_minus_zero_is_judged_by_its_literal(spark):
 
 
 def test_taking_stock_returns_unusable_rows_unchanged_and_as_often_as_they_came(spark):
-    unusable = [observation(mean=math.nan, low=-0.0, high=-math.inf)] * 3 + [(None,) * 8, observation(day=2**62, mean=0.1)]
+    unusable = [observation(mean=math.nan, low=-0.0, high=-math.inf)] * 3
+    unusable += [(None,) * 8, observation(day=2**62, mean=0.1)]
     observations = frame(spark, schemas.OBSERVATION, [*unusable, observation()]).coalesce(2)
     _, rejects = tallies.take_stock(observations, frame(spark, schemas.STATION, STATIONS))
     assert sorted(map(repr, rows_of(rejects.drop("reason")))) == sorted(map(repr, unusable))

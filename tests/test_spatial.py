@@ -102,7 +102,8 @@ def test_nearest_neighbours_stay_exact_when_the_curve_is_cut_into_pieces(spark,
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert rows_of(nearest_neighbours(points_frame(session, positions), "id", 3)) == brute_force_neighbours(positions, 3)
+    found = nearest_neighbours(points_frame(session, positions), "id", 3)
+    assert rows_of(found) == brute_force_neighbours(positions, 3)
 
 
 def test_points_in_areas_of_every_size_are_exact(spark, positions):
@@ -112,9 +113,11 @@ def test_points_in_areas_of_every_size_are_exact(spark, positions):
     areas = [(*centre, width) for centre in centres for width in widths]
 
     def holds(area, point):
-        return all(float32(mid - float32(area[2])) < at < float32(mid + float32(area[2])) for mid, at in zip(area, point))
+        half = float32(area[2])
+        return all(float32(mid - half) < at < float32(mid + half) for mid, at in zip(area, point))
 
     schema = "area_id long, center_lat double, center_lon double, half_width double"
-    found = points_in_areas(points_frame(spark, positions), frame(spark, schema, [(n, *a) for n, a in enumerate(areas)]))
+    boxes = frame(spark, schema, [(number, *area) for number, area in enumerate(areas)])
+    found = points_in_areas(points_frame(spark, positions), boxes)
     expected = [(n, name) for n, area in enumerate(areas) for name, point in positions.items() if holds(area, point)]
     assert rows_of(found, "area_id", "id") == sorted(expected)

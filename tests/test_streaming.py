@@ -169,7 +169,8 @@ def test_a_late_update_relocates_stored_messages_without_reading_earlier_weeks(s
     assert rows_of(located, "message_id", "name") == [(0, "HILL"), (1, "HILL"), (2, "MOVED"), (3, "MOVED")]
 
     # An earlier update decides only the one message before the later update, and only that row is written.
-    write_parquet(update_folder / "later.parquet", schemas.STATION_UPDATE, [(2, messages[1][1], catalog_line("000001", "X"))])
+    update = (2, messages[1][1], catalog_line("000001", "X"))
+    write_parquet(update_folder / "later.parquet", schemas.STATION_UPDATE, [update])
     assert [name for _, name in rows_of(catch_up(), "message_id", "name")] == ["HILL", "X", "MOVED", "MOVED"]
     assert spark.read.parquet(f"{tmp_path}/located/v1").count() == 4 + 2 + 1
 

@@ -68,7 +68,8 @@ def test_merge_station_updates_tells_the_kind_of_change(run):
 
 def test_a_leading_byte_order_mark_belongs_to_its_line_in_any_row_order(run):
     lines = [("﻿" + CATALOG[0][0],), CATALOG[1], ("",)]
-    assert run("scan_text_lines", station_lines=lines) == run("scan_text_lines", station_lines=lines[::-1]) == sorted(lines)
+    for ordered in (lines, lines[::-1]):
+        assert run("scan_text_lines", station_lines=ordered) == sorted(lines)
 
 
 def test_observation_quality_report(run):
@@ -95,7 +96,8 @@ def test_area_temp_extremes(run):
 def test_filter_within_tolerance_ignores_longitude_and_excludes_the_edges(run):
     latitudes = ["39.753876", "39.7539", "41.7538", "41.753876", "-40.75"]
     lines = [(catalog_line(f"{number:06d}", lat=lat, lon="120"),) for number, lat in enumerate(latitudes)]
-    found = run("filter_within_tolerance", "station_id", station_lines=lines, observations=list(map(observation, range(5))))
+    rows = list(map(observation, range(5)))
+    found = run("filter_within_tolerance", "station_id", station_lines=lines, observations=rows)
     assert found == [("000001",), ("000002",)]
 
 
@@ -166,12 +168,14 @@ def test_station_coverage(run):
 
 
 def test_station_monthly_summary(run):
-    rows = [observation(day=1, mean=40.0, low=32.0), observation(day=2, mean=70.0, low=33.0), observation(day=3, mean=55.0)]
+    rows = [observation(day=1, mean=40.0, low=32.0), observation(day=2, mean=70.0, low=33.0)]
+    rows.append(observation(day=3, mean=55.0))
     assert run("station_monthly_summary", observations=rows) == [("000001", 2010, 1, 3, 55, 32, None, 1, 35, 5)]
 
 
 def test_daily_anomalies_pool_the_years_of_a_calendar_month(run):
-    rows = [observation(mean=10.0), observation(day=2, mean=20.0), observation(month=2), observation(year=2011, mean=30.0)]
+    rows = [observation(mean=10.0), observation(day=2, mean=20.0), observation(year=2011, mean=30.0)]
+    rows.append(observation(month=2))
     found = run("daily_anomalies", "mean_temp", "anomaly", "z_score", observations=rows)
     assert found == [(10, -10, approx(-1)), (20, 0, 0), (30, 10, approx(1)), (50, 0, None)]
 
@@ -236,7 +240,8 @@ def test_global_anomaly_index_weighs_cells_by_area(run):
 def test_located_series_keeps_the_edges_of_the_globe(run):
     lines = [*CATALOG, (catalog_line("000003", lat="90", lon="180"),), (catalog_line("000004", lat="90.5"),)]
     tables = {"station_lines": lines, "observations": list(map(observation, (2, 2, 3, 4, 5)))}
-    assert run("located_series", "station_id", "grid_lat", "grid_lon", **tables) == [("000002", -1, 0), ("000003", 89, -180)]
+    found = run("located_series", "station_id", "grid_lat", "grid_lon", **tables)
+    assert found == [("000002", -1, 0), ("000003", 89, -180)]
 
 
 def test_heat_events_cross_the_date_line_but_not_the_pole_or_a_cool_day(run):
@@ -269,9 +274,11 @@ def test_stream_grid_daily_temps_forgets_a_corrected_extreme(run):
 
 
 def test_stream_record_alerts_need_sixty_days_and_a_strict_record(run):
-    history = [observation(n, year, day=day, mean=float(day)) for n in (1, 2) for year in (2008, 2009) for day in range(n, 31)]
+    days = [date(year, 1, day) for year in (2008, 2009) for day in range(1, 31)]
+    history = [on(day, 1, day.day) for day in days] + [on(day, 2, day.day) for day in days[1:]]
     feed = [message(1, 1, mean=30.0), message(2, 1, mean=30.5), message(3, 1, mean=0.5), message(4, 1, station=2)]
-    found = run("stream_record_alerts", "message_id", "kind", "record_temp", observations=history, observation_feed=feed * 2)
+    tables = {"observations": history, "observation_feed": feed * 2}
+    found = run("stream_record_alerts", "message_id", "kind", "record_temp", **tables)
     assert found == [(2, "high", 30.0), (3, "low", 1.0)]
 
 
