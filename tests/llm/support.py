@@ -28,7 +28,7 @@ ODD_ROWS = [
     (-5, None),
     (-4, ""),
     (-3, " \t\n"),
-    (-2, "One word"),
+    (-2, "One\u00a0word"),
     (-1, "ÄÖ ü 日本語 \U0001f600 nul\x00byte " + "x" * 100),
     (900, prose(900, 30)),
     (900, prose(900, 30)),

@@ -23,7 +23,7 @@ def test_groups_that_span_ranges_and_texts_that_begin_alike(scattered):
     opening = prose(0, 40)
     rows = [(number, f"{opening} large") for number in range(1000, 1300)]
     rows += [(number, f"{opening} {number % 40}") for number in range(200)]
-    rows += [(300, "a b"), (301, "a \t\r\n b"), (302, "a\x0bb"), (303, " a b"), (304, "A b"), (305, "a b")]
+    rows += [(300, "a b"), (301, "a \t\r\n b"), (302, "a\x0bb"), (303, " a b"), (304, "A b"), (305, "a\u00a0b")]
     rows += [(None, f"{opening} large"), *ODD_ROWS]
     assert rows_of(find_exact_copies(documents(scattered, rows))) == in_order(brute_force(rows))
 

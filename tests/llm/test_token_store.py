@@ -20,7 +20,7 @@ from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import frame, rows_of
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
-PIECES = [*"aZs7'.<|é日 \n\t\x1c\x00\u0085  　\U0001f600", "  ", "'ll", "the", "<|endoftext|>"]
+PIECES = [*"aZs7'.<|é日 \n\t\x1c\x00\u0085\u00a0\u2003\u3000\U0001f600", "  ", "'ll", "the", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str) -> str:

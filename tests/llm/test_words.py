@@ -11,7 +11,7 @@ from skyledger.llm.words import AT_PUNCTUATION, ngram_hashes, split_words
 from tests.llm.support import words_of
 from tests.support import frame
 
-PIECES = st.sampled_from(["a", "A", "b", "é", "É", "\x00", " ", "\t", "\r", "\x1c", " ", "abcdefg", "x" * 15])
+PIECES = st.sampled_from(["a", "A", "b", "é", "É", "\x00", " ", "\t", "\r", "\x1c", "\u00a0", "abcdefg", "x" * 15])
 
 
 @settings(deadline=None)
