@@ -67,7 +67,7 @@ def test_merge_station_updates_tells_the_kind_of_change(run):
 
 
 def test_a_leading_byte_order_mark_belongs_to_its_line_in_any_row_order(run):
-    lines = [("﻿" + CATALOG[0][0],), CATALOG[1], ("",)]
+    lines = [("\ufeff" + CATALOG[0][0],), CATALOG[1], ("",)]
     for ordered in (lines, lines[::-1]):
         assert run("scan_text_lines", station_lines=ordered) == sorted(lines)
 
