@@ -154,4 +154,4 @@ def moved_keys(readings: DataFrame, before: DataFrame, after: DataFrame) -> Data
         row_key("new_place").alias("new_key"),
         F.col("count").alias("readings"),
     )
-    return lookup_join(moves, materialize(occupied.distinct()), ["old_key"], "left").fillna({"still_used": False})
+    return lookup_join(moves, measured(occupied.distinct()), ["old_key"], "left").fillna({"still_used": False})

@@ -8,6 +8,7 @@ from skyledger.climate.summaries import temp_statistics
 from skyledger.functions.geo import DEFAULT_BOX, Box, on_globe
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.sizes import measured
 from skyledger.operators.spatial import points_in_areas, points_near_centers
 from skyledger.sources.scratch import materialize
 
@@ -21,13 +22,13 @@ def box_daily_temps(
 ) -> DataFrame:
     """Every date from the first to the last reading in ``box``, with a moving average in which dates weigh alike."""
     inside = unpacked_days(months.join(stations.where(on_globe() & box.contains()), "station_id", "left_semi"))
-    measured = materialize(inside.groupBy("obs_date").agg(F.count("*").alias("stations"), *temp_statistics()))
+    daily = materialize(inside.groupBy("obs_date").agg(F.count("*").alias("stations"), *temp_statistics()))
 
-    calendar = measured.select(F.explode(F.sequence(F.min("obs_date"), F.max("obs_date"))).alias("obs_date"))
+    calendar = daily.select(F.explode(F.sequence(F.min("obs_date"), F.max("obs_date"))).alias("obs_date"))
     influenced = F.explode(F.sequence("obs_date", F.date_add("obs_date", average_days - 1)))
-    moving = measured.withColumn("obs_date", influenced).groupBy("obs_date")
+    moving = daily.withColumn("obs_date", influenced).groupBy("obs_date")
     averages = moving.agg(F.avg("avg_temp").alias(f"avg_{average_days}d"))
-    return calendar.join(measured, "obs_date", "left").join(averages, "obs_date", "left").fillna(0, ["stations"])
+    return calendar.join(daily, "obs_date", "left").join(averages, "obs_date", "left").fillna(0, ["stations"])
 
 
 def interpolate_at_centers(
@@ -41,7 +42,7 @@ def interpolate_at_centers(
     center = ["center_lat", "center_lon"]
     centers = areas.where(on_globe(*center)).groupBy(*center).agg(F.min("area_id").alias("center_id"))
     positions = stations.where(on_globe()).select("station_id", "lat", "lon")
-    nearby = materialize(points_near_centers(positions, centers, radius_m).select("center_id", *NEARNESS))
+    nearby = measured(points_near_centers(positions, centers, radius_m).select("center_id", *NEARNESS))
     offered_days = unpacked_days(_months_in_contention(months, nearby, count))
     taken = first_per_key(offered_days, ["center_id", "obs_date"], NEARNESS, count)
 
@@ -65,7 +66,7 @@ def _months_in_contention(months: DataFrame, nearby: DataFrame, count: int) -> D
     offers, center_month = lookup_join(in_reach, nearby, ["station_id"]), ["center_id", "year", "month"]
     is_complete = F.col("days") == F.dayofmonth(F.last_day(month_start()))
     sufficient = first_per_key(offers.where(is_complete), center_month, NEARNESS, count).where(F.col("rank") == count)
-    horizons = materialize(sufficient.select(*center_month, F.struct(*NEARNESS).alias("horizon")))
+    horizons = measured(sufficient.select(*center_month, F.struct(*NEARNESS).alias("horizon")))
     return lookup_join(offers, horizons, center_month, "left_anti", F.struct(*NEARNESS) > F.col("horizon"))
 
 
@@ -108,7 +109,7 @@ def _with_offsets(members: DataFrame, levels: DataFrame) -> DataFrame:
     areas = levels.groupBy("area_id").agg(by_month, *span)
     # A map is searched from its start, so the levels are laid out in an array that a month's number indexes.
     in_slots = F.transform(F.sequence("first", "last"), lambda number: F.col("by_month")[number]).alias("levels")
-    informed = lookup_join(members, materialize(areas.select("area_id", "first", in_slots)), ["area_id"])
+    informed = lookup_join(members, measured(areas.select("area_id", "first", in_slots)), ["area_id"])
 
     def add_departure(total: Column, month: Column) -> Column:
         return total + month.avg_temp - F.get("levels", month.month_number - F.col("first"))

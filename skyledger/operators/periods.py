@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.sizes import measured
 from skyledger.sources.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def period_join(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: Co
     days. No row is paired with a period: the periods of a key become one timeline of disjoint segments, of which
     there cannot be more than ``horizon``, and each row finds its segment by bisection.
     """
-    timelines = materialize(_timelines(periods, keys, horizon))
+    timelines = measured(_timelines(periods, keys, horizon))
     (longest,) = timelines.agg(F.max(F.size("_timeline"))).first()
     matched = lookup_join(rows, timelines, keys, "left").withColumns({"_at": at, "_begun": F.lit(0)})
     # The number of segments that have begun by then is found bit by bit.
