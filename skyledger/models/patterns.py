@@ -14,8 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import ship_library
 from skyledger.sources.scratch import materialize
+from skyledger.sources.shipping import ship_library
 
 # A pattern whose squared scores add up to less than this does not count.
 LEAST_VARIANCE = 1e-6

@@ -42,12 +42,12 @@ def locate_by_weather(months: DataFrame, stations: DataFrame, is_held_out: Colum
 
     region = floor_to(F.col("grid_lat"), REGION_DEGREES) * 360 + floor_to(F.col("grid_lon"), REGION_DEGREES)
     known = roles.where(F.isnull("role")).withColumns({"region": region, **cartesian()})
-    references = changes.join(known.select("station_id", "region", "grid_lat", "grid_lon", *AXES), "station_id")
+    examples = changes.join(known.select("station_id", "region", "grid_lat", "grid_lon", *AXES), "station_id")
     probes = changes.join(sought, "station_id", "left_semi")
-    by_region = _likeness(probes, references, ["region"])
+    by_region = _likeness(probes, examples, ["region"])
     regions = first_per_key(by_region, ["station_id"], [F.desc("score"), "region"], REGIONS_SEARCHED)
     nearby = probes.join(regions.select("station_id", "region"), "station_id")
-    by_cell = _likeness(nearby, references, ["region", "grid_lat", "grid_lon"])
+    by_cell = _likeness(nearby, examples, ["region", "grid_lat", "grid_lon"])
 
     weight = F.exp(SHARPNESS * (F.col("score") - F.max("score").over(Window.partitionBy("station_id"))))
     blended = by_cell.withColumn("weight", weight).groupBy("station_id").agg(
@@ -73,14 +73,14 @@ def _daily_changes(months: DataFrame) -> DataFrame:
     return months.select("station_id", "year", "month", "days", changes.alias("changes"))
 
 
-def _likeness(probes: DataFrame, references: DataFrame, cell: list[str]) -> DataFrame:
+def _likeness(probes: DataFrame, examples: DataFrame, cell: list[str]) -> DataFrame:
     """Per probing station and ``cell``: a ``score`` for how alike their changes are, and where the cell's stations lie.
 
     The score is a lower confidence bound of Fisher's z, so a short overlap cannot win by luck.
     """
     slots = range(CHANGES_PER_MONTH)
     means = F.expr(f"array({', '.join(f'avg(changes[{slot}])' for slot in slots)})").alias("theirs")
-    cells = references.groupBy("year", "month", *cell).agg(means, *[F.avg(axis).alias(axis) for axis in AXES])
+    cells = examples.groupBy("year", "month", *cell).agg(means, *[F.avg(axis).alias(axis) for axis in AXES])
     cells = measured(cells.withColumn("their_days", F.size(F.array_compact("theirs"))))
     keys = [name for name in ("year", "month", *cell) if name in probes.columns]
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.sizes import measured, renamed
-from skyledger.session import ship_library
 from skyledger.sources.scratch import materialize
+from skyledger.sources.shipping import ship_library
 
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
 BATCHES_PER_CHUNK = 100

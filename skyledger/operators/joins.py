@@ -34,7 +34,7 @@ def lookup_join(
     lookup = measured_if_small(lookup)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
-    rows, lookup = _with_lanes(rows, lookup, keys, key_counts or rows.groupBy(*keys).count())
+    rows, lookup = _with_lanes(rows, lookup, keys, rows.groupBy(*keys).count() if key_counts is None else key_counts)
     # Without the hint, Spark would still broadcast a lookup that is small only as compressed files.
     return _join(rows, lookup.hint("merge"), [*keys, "_lane"], how, condition).drop("_lane")
 

@@ -13,7 +13,7 @@ from skyledger.sources.table import Table
 
 RESTORED_MARKER = "_RESTORED"
 # A change log looks at its size after this many appends.
-APPENDS_PER_REVIEW = 32
+APPENDS_PER_SIZING = 32
 
 
 def touched_partitions(table: Table, rows: DataFrame) -> list[str]:
@@ -52,7 +52,7 @@ def _rewrite(table: Table, changes: DataFrame, merge: Callable[[DataFrame], Data
     """
     for spare in pending_spares(table):
         table.overwrite_partitions(spare.read(), clustered=True)
-        folders.touch(table.spark, f"{spare.path}/{RESTORED_MARKER}")
+        folders.write_bytes(table.spark, f"{spare.path}/{RESTORED_MARKER}", b"")
     touched = touched_partitions(table, changes)
     merged = merge(table.read_partitions(touched))
     if not set(touched).isdisjoint(table.partitions()):
@@ -82,7 +82,7 @@ class ChangeLog:
     def add(self, changes: DataFrame) -> None:
         self.table.append(changes)
         self._appends += 1
-        if self._appends % APPENDS_PER_REVIEW == 0 and self._stored_bytes() >= 2 * self._compacted_bytes:
+        if self._appends % APPENDS_PER_SIZING == 0 and self._stored_bytes() >= 2 * self._compacted_bytes:
             self.table.replace(self.read())
             self._compacted_bytes = self._stored_bytes()
 

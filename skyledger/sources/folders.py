@@ -1,7 +1,7 @@
 """Looking at folders on whichever file system a path names: local, HDFS or an object store."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -41,10 +41,11 @@ def stored_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. A path that already exists is refused."""
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location, False)) as file:
+        file.write(content)
 
 
 def create_temporary(spark: SparkSession, path: str) -> None:

@@ -103,7 +103,7 @@ def test_only_superseded_versions_expire(spark, tmp_path):
 
 
 def test_a_change_log_is_resolved_on_reading_and_compacted_when_it_has_doubled(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("skyledger.operators.upsert.APPENDS_PER_REVIEW", 3)
+    monkeypatch.setattr("skyledger.operators.upsert.APPENDS_PER_SIZING", 3)
     log = ChangeLog(Table(spark, str(tmp_path), VERSIONED).create_if_missing(), ["id"], ["version"])
     for stored_rows, change in ((1, (1, 5)), (2, (1, 4)), (1, (1, 5)), (2, (1, 3))):
         log.add(frame(spark, VERSIONED, [change]))
