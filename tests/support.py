@@ -92,10 +92,10 @@ def great_circle_m(one: tuple[float, float], other: tuple[float, float]) -> int:
     return round(2 * 6_371_000 * math.atan2(math.dist(start, end), math.dist(start, [-value for value in end])))
 
 
-def run_sql(folder: Path, query: str) -> pa.Table:
+def run_sql(folder: Path, query: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of DuckDB SQL over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
         return connection.sql(query).to_arrow_table()
 
