@@ -5,30 +5,29 @@ is read but never shuffled. Retrieval ignores word order; what it finds is verif
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from skyledger.llm.batches import ids_and_texts, offsets_of, owners_of, ranges, text_or_empty, text_slices
 from skyledger.llm.bm25 import Bm25Index
 from skyledger.llm.words import AT_PUNCTUATION, Words, ngram_hashes, split_words
-from skyledger.operators.joins import lookup_join
-from skyledger.operators.sizes import measured
 from skyledger.schemas import BIGINT, DOUBLE, record
 from skyledger.sources.scratch import materialize
+from skyledger.sources.shipping import ship_library
 
 # One index holds items of about this many bytes. A larger benchmark is searched in several passes over the corpus.
 INDEX_BYTES = 16 * 2**20
 
 _MEASURES = record(bm25=DOUBLE, question_overlap=DOUBLE, answer_overlap=DOUBLE)
-_LEAK = record(record(doc_id=BIGINT, text_hash=BIGINT, item_id=BIGINT), _MEASURES)
+_LEAK = record(record(item_id=BIGINT), _MEASURES)
 
 
 @dataclass(frozen=True)
@@ -65,22 +64,11 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """A row for each document row and each of the ``items`` (``item_id``, ``question``, ``answer``) that it quotes.
 
-    The columns are ``doc_id``, ``text_hash``, ``item_id``, the best passage's ``bm25``, and the quoted shares
-    ``question_overlap`` and ``answer_overlap``, which are 0 for a part that is null or empty. Null and empty documents
-    quote nothing. Repeated documents and repeated items each give their own rows.
+    The columns are ``doc_id``, ``item_id``, the best passage's ``bm25``, and the quoted shares ``question_overlap`` and
+    ``answer_overlap``, which are 0 for a part that is null or empty. Null and empty documents quote nothing. Repeated
+    documents and repeated items each give their own rows.
     """
-    texts = ids_and_texts(docs, F.xxhash64(text_or_empty()).alias("text_hash"))
-    parts = [text_or_empty(name).alias(name) for name in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *parts)
-    (size,) = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()
-    passes = (size or 0) // INDEX_BYTES + 1
-    found = []
-    for number in range(passes):
-        indexed = items.where(F.pmod(F.xxhash64(*items.columns), passes) == number).toArrow().sort_by("item_id")
-        finder = docs.sparkSession.sparkContext.broadcast(_LeakFinder(indexed, rule))
-        found.append(materialize(texts.mapInArrow(partial(_search, finder), _LEAK)))
-        finder.destroy()
-    return reduce(DataFrame.union, found)
+    return _with_leaks(ids_and_texts(docs), items, rule).select("row.doc_id", F.inline("leaks"))
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -88,31 +76,44 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
     ``bm25``, ``question_overlap`` and ``answer_overlap`` are the greatest among those items, or 0 without any.
     """
-    measures = _MEASURES.names
-    leaks = find_leaks(docs, items, rule).groupBy(F.struct("doc_id", "text_hash").alias("document"))
-    summary = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), *[F.max(m).alias(m) for m in measures])
-    flagged = lookup_join(_identified(docs).select("document"), measured(summary), ["document"], "left").fillna(0)
-    return flagged.select("document.doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", *measures)
+    return _with_leaks(ids_and_texts(docs), items, rule).select(
+        "row.doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
+        *[F.zeroifnull(F.array_max(f"leaks.{name}")).alias(name) for name in _MEASURES.names],
+    )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of ``docs``, unchanged, that quote none of the ``items``."""
-    leaks = find_leaks(docs, items, rule).select(F.struct("doc_id", "text_hash").alias("document"))
-    return lookup_join(_identified(docs), measured(leaks.distinct()), ["document"], "left_anti").select("row.*")
+    return _with_leaks(docs, items, rule).where(F.size("leaks") == 0).select("row.*")
+
+
+def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``row`` of ``docs`` with an array of its ``leaks``."""
+    ship_library(docs.sparkSession)
+    parts = [text_or_empty(name).alias(name) for name in ("question", "answer")]
+    items = items.select(F.col("item_id").cast("long"), *parts)
+    (size,) = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()
+    passes = (size or 0) // INDEX_BYTES + 1
+    searched = docs.select(F.struct("*").alias("row"), F.array().cast(ArrayType(_LEAK)).alias("leaks"))
+    for number in range(passes):
+        indexed = items.where(F.pmod(F.xxhash64(*items.columns), passes) == number).toArrow().sort_by("item_id")
+        finder = docs.sparkSession.sparkContext.broadcast(_LeakFinder(indexed, rule))
+        found = F.concat("leaks", _leaks_in(text_or_empty("row.text"), finder))
+        searched = (materialize(searched) if number else searched).withColumn("leaks", found)
+    return searched
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    """Each ``row`` with a key that also tells apart the texts under a null or repeated id."""
-    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
-    return docs.select(document.alias("document"), F.struct("*").alias("row"))
+def _leaks_in(text: Column, finder: Broadcast) -> Column:
+    kind = to_arrow_type(ArrayType(_LEAK))
 
+    @F.arrow_udf(ArrayType(_LEAK))
+    def search(texts: pa.Array) -> pa.Array:
+        parts = text_slices([pa.record_batch({"text": texts})])
+        return pa.array([leaks for part in parts for leaks in finder.value.leaks(part["text"])], kind)
 
-def _search(finder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
-        if leaks := list(finder.value.leaks(rows["text"])):
-            row, item, *measures = map(pa.array, zip(*leaks))
-            columns = [rows["doc_id"].take(row), rows["text_hash"].take(row), finder.value.item_ids.take(item)]
-            yield pa.record_batch([*columns, *measures], names=_LEAK.names)
+    return search(text)
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -122,7 +123,7 @@ def _plain_words(texts: pa.Array) -> Words:
 class _LeakFinder:
     def __init__(self, items: pa.Table, rule: LeakRule) -> None:
         questions, answers = (_plain_words(items[part].combine_chunks()) for part in ("question", "answer"))
-        self.rule, self.item_ids, self.question_lengths = rule, items["item_id"].combine_chunks(), questions.counts
+        self.rule, self.item_ids, self.question_lengths = rule, items["item_id"].to_pylist(), questions.counts
         self.items = [np.concatenate([questions.of(item), answers.of(item)]) for item in range(len(items))]
         segments = [
             (item, segment)
@@ -133,16 +134,17 @@ class _LeakFinder:
         self.item_of = [item for item, _ in segments]
         self.index = Bm25Index([segment for _, segment in segments]) if segments else None
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
-        """The number of a text, the number of an item that it quotes, and the three measures of the quotation."""
-        words = _plain_words(texts)
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, the id of every item that it quotes, with the three measures of the quotation."""
+        words, found = _plain_words(texts), [[] for _ in range(len(texts))]
         for (text, item), hits in self._retrieve(words).items():
             passages = [words.of(text)[start : start + 2 * self.rule.stride] for start in hits]
             is_quoted = self._quoted(self.items[item], passages)
             shares = [part.sum() / max(len(part), 1) for part in np.split(is_quoted, [self.question_lengths[item]])]
             is_substantial = max(shares) >= self.rule.least_part_share or is_quoted.mean() >= self.rule.least_item_share
             if is_substantial and is_quoted.sum() >= min(self.rule.least_words, len(is_quoted)):
-                yield text, item, max(hits.values()), *shares
+                found[text].append((self.item_ids[item], max(hits.values()), *shares))
+        return found
 
     def _retrieve(self, words: Words) -> dict[tuple[int, int], dict[int, float]]:
         """For each text and item, the score of every passage that retrieves it, by the passage's first word."""
