@@ -13,6 +13,8 @@ CHUNK_POSITIONS = 64
 CHUNKS_AT_A_TIME = 128
 # The symbol that stands before and after a text.
 EDGE = 256
+# A text that is n times this long is drawn n times less often, so that giants do not take up all the training time.
+LONG_TEXT_BYTES = 2**15
 
 
 class Pooled(NamedTuple):
@@ -127,12 +129,15 @@ def fit_network(
     texts: pa.Array, labels: np.ndarray, steps: int, seed: int = 0, batch: int = 24, rate: float = 0.01
 ) -> ByteNetwork:
     """Train by Adam, with weight decay and a falling rate, on ``steps`` random batches of whole texts."""
-    rng = np.random.default_rng(seed)
+    rng, sizes = np.random.default_rng(seed), np.diff(utf8_bytes(texts)[1])
     network = ByteNetwork.untrained(rng)
     network.output_bias[:] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     means, squares = ([np.zeros_like(weight) for weight in network] for _ in range(2))
     for step in range(1, steps + 1 if len(labels) else 0):
         chosen = rng.choice(len(labels), min(batch, len(labels)), replace=False)
+        chosen = chosen[rng.random(len(chosen)) * sizes[chosen] < LONG_TEXT_BYTES]
+        if not len(chosen):
+            continue
         gradient, pace = network.gradient(texts.take(chosen), labels[chosen]), rate * (1 - (step - 1) / steps)
         for weight, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)

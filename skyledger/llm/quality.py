@@ -26,14 +26,15 @@ def fit_quality_model(
 ) -> ByteNetwork:
     """Fit a ``ByteNetwork`` to ``labels`` (``doc_id``, ``quality`` 0 or 1) from the texts of ``docs`` alone.
 
-    It learns from whole texts, drawn by a hash of their id: at most ``sample_rows``, of ``sample_bytes`` together.
-    Labels that are null or name no document are ignored, and repeated ones are averaged. Without any label, the model
-    gives every text 0.5.
+    It learns from whole texts, drawn by a hash of their id: at most ``sample_rows``, of ``sample_bytes`` together, and
+    none that would take over a tenth of that. Labels that are null or name no document are ignored, and repeated ones
+    are averaged. Without any label, the model gives every text 0.5.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = present.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).orderBy("draw").limit(sample_rows)
-    labelled = ids_and_texts(docs).join(F.broadcast(drawn), "doc_id").groupBy("draw", "label")
+    eligible = ids_and_texts(docs).where(F.octet_length("text") <= sample_bytes / 10)
+    labelled = eligible.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label")
     examples = materialize(labelled.agg(F.min("text").alias("text")))
     sizes = sorted(examples.select("draw", F.octet_length("text").alias("bytes")).collect())
     fitting = [row.draw for row, total in zip(sizes, accumulate(row.bytes for row in sizes)) if total <= sample_bytes]

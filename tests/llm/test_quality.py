@@ -65,6 +65,13 @@ def test_rejected_rows_go_and_the_others_stay_unchanged(spark):
     assert keep_good_documents(documents(spark, []), model).collect() == []
 
 
+def test_giant_examples_neither_crowd_out_the_others_nor_stall_training(spark):
+    rows = [(number, "###" if number % 2 else "text") for number in range(20)] + [(20, "text " * 400_000)]
+    docs = documents(spark, [*rows, (22, "text " * 7_000_000)])
+    model = fit_quality_model(docs, frame(spark, LABEL, [(number, 1 - number % 2) for number in range(23)]), steps=200)
+    assert model.probabilities(pa.array(["###", "text"])).round().tolist() == [0, 1]
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     docs, labels = documents(spark, [(1, "eleven byte")]), frame(spark, LABEL, [(1, 0)])
     for model in (fit_quality_model(docs, labels.limit(0)), fit_quality_model(docs, labels, sample_bytes=10)):
