@@ -7,7 +7,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import ids_and_texts, map_rows
+from skyledger.llm.batches import ids_and_texts, map_rows, text_or_empty
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.sizes import measured
 from skyledger.sources.scratch import materialize
@@ -57,6 +57,14 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_exact_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``find_exact_copies`` keeps, unchanged. Of rows equal in id and text, any one stays."""
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_sha256").cast("string").alias("key")
+    digest = F.sha2(normalised(text_or_empty()), 256).alias("text_sha256")
+    rows = docs.select("doc_id", digest, F.struct("*").alias("row")).select(key, "row").dropDuplicates(["key"])
+    return rows.join(find_exact_copies(docs).where("kept").select(key), "key", "left_semi").select("row.*")
+
+
 def _compare_neighbours(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Name each run of equal contents by its first row. Then add a row for each run that another range may continue."""
     lowest, highest = [], []

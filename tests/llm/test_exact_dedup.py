@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from skyledger.llm.exact_dedup import find_exact_copies
+from skyledger.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import rows_of
 
@@ -28,5 +28,11 @@ def test_groups_that_span_ranges_and_texts_that_begin_alike(scattered):
     assert rows_of(find_exact_copies(documents(scattered, rows))) == in_order(brute_force(rows))
 
 
+def test_one_unchanged_row_of_each_text_stays(spark):
+    rows = [(2, "a b"), (1, "a\n\nb"), *ODD_ROWS]
+    kept = {*rows} - {(2, "a b"), (-4, ""), (None, None)}
+    assert rows_of(drop_exact_copies(documents(spark, rows))) == rows_of(documents(spark, kept))
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
