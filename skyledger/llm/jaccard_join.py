@@ -29,7 +29,7 @@ from skyledger.operators.sizes import measured
 from skyledger.session import SHUFFLE_PARTITIONS, side_by_side
 from skyledger.sources.scratch import materialize
 
-# Shingles that recur within this much text are counted as frequent. Frequencies only steer the orders, never the result.
+# Shingles that recur within this much text are counted as frequent. That steers the orders, never the result.
 COUNTING_BYTES = 2**23
 BLOCK_BYTES = 2**21
 BLOCK_NODES = 512
@@ -39,7 +39,7 @@ _POSTING = "doc_id long, token long, size long, largest_partner long, needed lon
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if their sets of ``shingle_words``-word shingles have at least this Jaccard ``threshold``."""
+    """Documents are linked if their sets of ``shingle_words``-word shingles reach this Jaccard ``threshold``."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -65,9 +65,9 @@ class _Member(NamedTuple):
 def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """A row per input row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
-    ``component_id`` is the smallest id that links lead to, the row's own included, and ``n_links`` counts the other rows
-    that it is linked with, copies and repeats of itself included. A text without words has no shingles and no links, and
-    neither is a row with a null id linked to any. Rows that share an id are separate documents.
+    ``component_id`` is the smallest id that links lead to, the row's own included, and ``n_links`` counts the other
+    rows that it is linked with, copies and repeats of itself included. A text without words has no shingles and no
+    links, and neither is a row with a null id linked to any. Rows that share an id are separate documents.
 
     Counting has to compare all the near copies of a group with each other. Without it, the work for such a group grows
     only in proportion to its size: see ``_components``.
@@ -186,13 +186,14 @@ def _neighbourhoods(postings: DataFrame, nodes: DataFrame, texts: DataFrame) ->
     fits_larger = F.lead(size).over(by_size) <= largest_partner
     spread = postings.withColumn("alone", F.when(F.col("anchor").isNotNull(), F.col("doc_id")))
     paired = spread.withColumn("fits", fits_smaller | fits_larger).where(F.col("fits") | F.col("alone").isNotNull())
-    anchored = paired.withColumn("anchor", F.coalesce("anchor", F.min("doc_id").over(bucket)))
-
-    grouped = anchored.repartition("doc_id").groupBy("doc_id", "anchor").agg(
-        F.collect_set("token").alias("tokens"), F.min("needed").alias("needed")
-    )
-    meetings = grouped.withColumn("met", F.sum(F.size("tokens")).over(Window.partitionBy("doc_id")))
-    members = materialize(meetings.where(F.col("met") >= F.col("needed")).drop("met", "needed").join(nodes, "doc_id"))
+    met = paired.withColumn("met", F.count("*").over(Window.partitionBy("doc_id")))
+    candidates = met.where(F.col("met") >= F.col("needed")).join(nodes, "doc_id", "left_semi")
+
+    # Tokens are looked at again among the candidates alone, without the copies and the chance acquaintances.
+    anchor = F.coalesce("anchor", F.when(F.count("*").over(bucket) > 1, F.min("doc_id").over(bucket)))
+    anchored = candidates.withColumn("anchor", anchor).dropna(subset="anchor")
+    grouped = anchored.repartition("doc_id").groupBy("doc_id", "anchor").agg(F.collect_set("token").alias("tokens"))
+    members = materialize(grouped.join(nodes, "doc_id"))
     shared = measured(members.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     with_texts = lookup_join(members, shared, ["anchor"], "left_semi").join(texts, "doc_id").distinct()
     weight = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_NODES))
@@ -213,7 +214,8 @@ def _components(nodes: DataFrame, members: DataFrame, compare: Callable[[DataFra
     if blocks.isEmpty():
         return nodes
 
-    rest = materialize(relabel(members.where("not is_probe").withColumn("component", F.col("node")), "component", labels))
+    rest = members.where(~F.col("is_probe")).withColumn("component", F.col("node"))
+    rest = materialize(relabel(rest, "component", labels))
     sizes = rest.groupBy("anchor", "component").count()
     largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     rest = lookup_join(rest, measured(largest), ["anchor"])

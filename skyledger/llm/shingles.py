@@ -21,7 +21,7 @@ WORDS_AT_A_TIME = 2**17
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
-    """The distinct hashes of each text's runs of ``n`` words. Fewer words are one shingle, and none are an empty set."""
+    """The distinct hashes of each text's runs of ``n`` words. Fewer words are one shingle, and none an empty set."""
     words = split_words(texts)
     runs = ngram_hashes(words.hashes, n)
     return [
@@ -39,8 +39,8 @@ def set_digest(shingles: np.ndarray) -> bytes:
 class PrefixFilter:
     """Two sets whose Jaccard similarity reaches ``threshold`` share a token of their prefixes under every global order.
 
-    Each order is a different pseudo-random one, but for the ``frequent`` shingles, which come last. The first order ranks
-    those as they are given, from rarer to commoner.
+    Each order is a different pseudo-random one, but for the ``frequent`` shingles, which come last. The first order
+    ranks those as they are given, from rarer to commoner.
     """
 
     def __init__(self, threshold: Fraction, orders: int, frequent: np.ndarray) -> None:
@@ -64,7 +64,7 @@ class PrefixFilter:
 
         Prefixes that are longer by n tokens must share n more (Wang, Li and Feng, 2012), which chance hardly brings
         about. So a set has a link only if ``needed`` of its tokens meet a set whose ``size`` is within the token's
-        ``largest_partner``, and the other way round.
+        ``largest_partner``, and vice versa.
         """
         sizes = np.array([len(one) for one in sets])
         extra = self._extra_tokens(sizes * self.whole // self.shared)
@@ -109,7 +109,7 @@ class PrefixFilter:
 
 
 def _bit_sets(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The values that several of the ``sets`` hold, ascending, and for each set a row of bits that says which it has."""
+    """The values that several of the ``sets`` hold, ascending, and for each set a row of bits for those it has."""
     values, number, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = holders > 1
     wanted = is_shared[number]
