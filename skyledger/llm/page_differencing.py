@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_rows, text_or_empty
 from skyledger.llm.markup import ARTICLE, FURNITURE, text_lines
+from skyledger.session import SHUFFLE_PARTITIONS
 
 # A neighbour that holds this much of a page's possible content is the same article under another URL.
 COPY_SHARE = 0.9
@@ -51,12 +52,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     comments that differ from page to page survive any comparison, and are then removed by their markup.
 
     Returns a row per input row: ``page_id``, ``url``, ``text``, ``neighbour_id``, ``n_lines`` and ``n_shared_lines``.
-    Null html gives an empty text. A neighbour that is a copy of the page, such as a repeated row, is passed over. A page
-    without a host or without a usable neighbour has a null ``neighbour_id`` and is cleaned by its markup alone.
+    Null html gives an empty text. A neighbour that is a copy of the page, such as a repeated row, is passed over. A
+    page without a host or without a usable neighbour has a null ``neighbour_id`` and is cleaned by its markup alone.
     """
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
     keyed = pages.select(_order_key(url, page_id).alias("key"), page_id, url, text_or_empty("html").alias("text"))
-    ranged = keyed.select("key").repartitionByRange("key").withColumn("range", F.spark_partition_id())
+    # The keys are tiny beside their pages, so Spark must not choose the number of ranges by their size.
+    range_count = int(pages.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    ranged = keyed.select("key").repartitionByRange(range_count, "key").withColumn("range", F.spark_partition_id())
     extremes = ranged.groupBy("range").agg(F.min("key"), F.max("key")).collect()
     bounds = pages.sparkSession.sparkContext.broadcast(sorted((bytes(low), bytes(high)) for _, low, high in extremes))
 
