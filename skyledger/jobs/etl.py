@@ -123,14 +123,17 @@ def run_etl(spark: SparkSession, options: EtlOptions, after_step: Callable[[str]
 
     publish_cells(cells, outputs.cells, options.version_ms, metrics["fingerprint"])
     after_step("cells")
-    publish_warehouse(warehouse, outputs.warehouse_rows, options.warehouse_name)
+    _, metrics["live_cells"] = side_by_side(
+        spark,
+        lambda: publish_warehouse(warehouse, outputs.warehouse_rows, options.warehouse_name),
+        lambda: count_live_cells(cells.read()).first().live_cells if options.count_cells else None,
+    )
     if options.warehouse_view:
         warehouse.point_view(options.warehouse_view)
     after_step("warehouse")
 
     counted = {"rejected_lines": bad_lines, "stations": stations, "warehouse_rows": warehouse.read()}
     counts = {name: rows.agg(F.count("*")).scalar() for name, rows in counted.items()}
-    counts["live_cells"] = count_live_cells(cells.read()).scalar() if options.count_cells else F.lit(None)
     summary = spark.range(0, 1, numPartitions=1).withColumns(counts | {name: F.lit(metrics[name]) for name in metrics})
     return Table(spark, f"{options.reports}/summary", RUN_SUMMARY).replace(summary).read()
 
