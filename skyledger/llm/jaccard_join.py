@@ -72,7 +72,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
     Counting has to compare all the near copies of a group with each other. Without it, the work for such a group grows
     only in proportion to its size: see ``_components``.
     """
-    texts = ids_and_texts(docs, F.xxhash64(text_or_empty()).alias("text_hash"))
+    texts = ids_and_texts(docs, _text_hash())
     named = texts.where(F.col("doc_id").isNotNull()).drop("text_hash")
     profiles, (shingles, anchors) = side_by_side(
         docs.sparkSession, lambda: _profiles(texts, similarity), lambda: _frequent_shingles(named, similarity)
@@ -117,14 +117,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     one does: the least when their columns are written out as JSON.
     """
     groups = similar_documents(docs, similarity, count_links=False)
-    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("document")
-    losers = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select(document))
-    rows = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), F.struct("*").alias("row"))
-    kept = rows.select(document, "row").join(losers, "document", "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text"))))
+    document = ["doc_id", "text_hash"]
+    losers = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select(*document))
+    rows = docs.select(F.col("doc_id").cast("long"), _text_hash(), F.struct("*").alias("row"))
+    # The join and the window share their keys, and so one shuffle of the texts.
+    kept = rows.join(losers, document, "left_anti")
+    repeat = F.row_number().over(Window.partitionBy(*document).orderBy(F.to_json(F.col("row").dropFields("text"))))
     return kept.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("row.*")
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(text_or_empty()).alias("text_hash")
+
+
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's number of shingles and, if it can be linked at all, a ``digest`` of their set."""
 

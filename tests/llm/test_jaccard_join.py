@@ -12,7 +12,7 @@ from skyledger.llm import jaccard_join, shingles
 from skyledger.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
 from skyledger.llm.shingles import PrefixFilter, shingle_sets
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, words_of
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def brute_force(rows, similarity):
@@ -73,11 +73,14 @@ def test_further_orders_remove_candidates_but_no_links(monkeypatch):
     assert links == same_links and 0 < len(links[0]) <= fewer_verified < verified
 
 
-def test_one_unchanged_row_of_each_group_stays(spark):
+def test_one_unchanged_row_of_each_group_stays_after_one_shuffle(scattered):
     story = prose(1, 200)
     rows = [(3, story), (2, f"{story} more"), (4, story.upper()), (5, prose(2, 200)), *ODD_ROWS]
     kept = {*rows} - {rows[0], rows[2]}
-    assert rows_of(drop_near_duplicates(documents(spark, rows))) == rows_of(documents(spark, kept))
+    result = drop_near_duplicates(documents(scattered, rows))
+    # One exchange is that of the texts, and the other that of the ids that go.
+    assert physical_plan(result).count("hashpartitioning") == 2
+    assert rows_of(result) == rows_of(documents(scattered, kept))
 
 
 def test_no_documents_give_no_rows_and_senseless_settings_are_refused(spark):
