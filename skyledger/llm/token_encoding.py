@@ -3,11 +3,13 @@
 import json
 import os
 import string
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from skyledger.llm.batches import utf8_bytes
@@ -39,13 +41,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets at which each text's ids start and the last end."""
         data, bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        marks = np.flatnonzero(self._marks_cut[data[:-1], data[1:]])
-        is_cut[marks + (data[marks] != ord(" "))] = True
-        # A pair that straddles two texts says nothing about the first.
-        is_cut[bounds - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, bounds)
         ids = self._ids_of(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
@@ -58,20 +54,36 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        is_marked, is_space = self._marks_cut[data[:-1], data[1:]], data[:-1] == ord(" ")
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = is_marked & is_space
+        is_cut[1:-1] |= is_marked & ~is_space
+        # A pair that straddles two texts says nothing about the first.
+        is_cut[bounds - 1] = False
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids = [self._piece_ids]
-        for start in range(known, len(numbered.dictionary), PIECES_AT_A_TIME):
-            new = numbered.dictionary.slice(start, PIECES_AT_A_TIME).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], self._piece_ids.type))
-        piece_ids = pa.concat_arrays(ids)
+        numbered = pieces.dictionary_encode()
+        # The memory is looked up among these pieces and not the reverse, which keeps the hash table small.
+        recalled = pc.index_in(self._pieces, numbered.dictionary).fill_null(-1).to_numpy()
+        place = np.full(len(numbered.dictionary), -1, np.int32)
+        place[recalled[recalled >= 0]] = np.flatnonzero(recalled >= 0)
+        new = numbered.dictionary.filter(place < 0)
+        place[place < 0] = len(self._pieces) + np.arange(len(new))
+        all_pieces = pa.concat_arrays([self._pieces, new])
+        all_ids = pa.concat_arrays([self._piece_ids, *self._encode_new(new)])
         # Frequent pieces tend to be met first, so the earliest are the ones worth remembering.
-        fitting = np.searchsorted(utf8_bytes(numbered.dictionary)[1], REMEMBERED_BYTES, "right") - 1
-        room = min(REMEMBERED_PIECES, fitting)
-        self._pieces, self._piece_ids = numbered.dictionary[:room], piece_ids[:room]
-        return piece_ids.take(numbered.indices[known:])
+        room = min(REMEMBERED_PIECES, np.searchsorted(utf8_bytes(all_pieces)[1], REMEMBERED_BYTES, "right") - 1)
+        self._pieces, self._piece_ids = all_pieces[:room], all_ids[:room]
+        return all_ids.take(place).take(numbered.indices)
+
+    def _encode_new(self, pieces: pa.Array) -> Iterator[pa.Array]:
+        for start in range(0, len(pieces), PIECES_AT_A_TIME):
+            some = pieces.slice(start, PIECES_AT_A_TIME).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            yield pa.array([encoding.ids for encoding in encodings], self._piece_ids.type)
 
 
 def _cut_marks(definition: dict) -> np.ndarray:
