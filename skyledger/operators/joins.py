@@ -21,6 +21,7 @@ def lookup_join(
     how: str = "inner",
     condition: Column | None = None,
     key_counts: DataFrame | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """Join ``rows`` with ``lookup`` on equal ``keys`` and an optional further ``condition``.
 
@@ -28,6 +29,7 @@ def lookup_join(
     shuffled, with the rows of each frequent key dealt into lanes and its lookup rows copied to every lane.
     A small lookup that is drawn from large sources is only known to fit if the caller has ``measured`` it.
     ``how`` is inner, left, left_semi or left_anti. ``key_counts``, the ``count`` of rows per key, spares a scan.
+    Shuffled sides are sorted, unless the ``strategy`` is shuffle_hash, which holds a lookup partition in memory.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")
@@ -36,7 +38,7 @@ def lookup_join(
         return _join(rows, F.broadcast(lookup), keys, how, condition)
     rows, lookup = _with_lanes(rows, lookup, keys, rows.groupBy(*keys).count() if key_counts is None else key_counts)
     # Without the hint, Spark would still broadcast a lookup that is small only as compressed files.
-    return _join(rows, lookup.hint("merge"), [*keys, "_lane"], how, condition).drop("_lane")
+    return _join(rows, lookup.hint(strategy), [*keys, "_lane"], how, condition).drop("_lane")
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
