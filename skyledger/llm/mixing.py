@@ -1,44 +1,38 @@
-"""Mixing sources to target weights by hash thresholds, without sorting or shuffling the documents.
+"""Mixing sources to target weights by hash thresholds, without sorting the documents.
 
 Each document draws a fixed number from its id and text. A source is taken whole as often as its target allows, and once
 more as far as the draws lie below a threshold. A larger budget only raises thresholds, so mixes are nested: the one for
 a small experiment is part of the one for the full run.
+
+The sources stay a table, so there may be as many as a crawl has hosts. The documents are shuffled only if that table is
+too large to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import text_or_empty
 from skyledger.llm.words import WORD_PATTERN
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.sequences import with_running_total
+from skyledger.operators.sizes import measured
 from skyledger.sources.scratch import materialize
 
 DRAW_BITS = 60
 BUCKET_BITS = 10
-# Each source has a weight and a row in a broadcast plan, so a column with more values is refused as a mistake.
-MAX_SOURCES = 100_000
 
-Source = str | None
-_PLAN = {
-    "source": pa.string(),
-    "budget": pa.float64(),
-    "source_size": pa.int64(),
-    "target": pa.float64(),
-    "epochs": pa.int32(),
-}
-_SEARCH = pa.schema({**_PLAN, "missing": pa.float64()})
+Weights = Mapping[str | None, float] | Sequence[float]
+_PLAN = ("origin", "budget", "source_size", "target", "epochs")
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """``sizes`` has ``doc_id``, ``source``, ``size`` and ``draw`` for each document.
+    """``sizes`` has ``doc_id``, ``size``, ``draw`` and the source's key ``origin`` for each document.
 
-    ``plan`` has, for each ``source`` and ``budget``, the ``source_size``, the ``target``, the number of whole
+    ``plan`` has, for each ``origin`` and ``budget``, the ``source_size``, the ``target``, the number of whole
     ``epochs`` and the ``threshold`` below which a draw is taken once more.
     """
 
@@ -49,28 +43,22 @@ class Mixture:
     def decisions(self, budget: float) -> DataFrame:
         """A row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and its ``copies``."""
         decided = self._with_copies(self.sizes, budget)
-        return decided.select("doc_id", "source", "size", "source_size", "target", "copies")
+        return decided.select("doc_id", "origin.source", "size", "source_size", "target", "copies")
 
     def take(self, docs: DataFrame, budget: float) -> DataFrame:
         """The rows of the ``docs`` that were planned for, unchanged, each as often as the mix takes it."""
-        rows = docs.select(F.struct("*").alias("row"), F.col("source").cast("string"), _draw().alias("draw"))
+        rows = docs.select(F.struct("*").alias("row"), _origin(), _draw())
         repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
         return self._with_copies(rows, budget).select("row", repeats).select("row.*")
 
     def _with_copies(self, rows: DataFrame, budget: float) -> DataFrame:
         if budget not in self.budgets:
             raise ValueError(f"the mixture was planned for the budgets {self.budgets}, not for {budget}")
-        plan = self.plan.where(F.col("budget") == budget).withColumnRenamed("source", "planned")
-        joined = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("planned")))
+        joined = _join_unsorted(rows, self.plan.where(F.col("budget") == budget), "origin")
         return joined.withColumn("copies", F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("int"))
 
 
-def plan_mixture(
-    docs: DataFrame,
-    weights: Mapping[Source, float] | Sequence[float],
-    budgets: Sequence[float],
-    max_epochs: int = 2,
-) -> Mixture:
+def plan_mixture(docs: DataFrame, weights: Weights, budgets: Sequence[float], max_epochs: int = 2) -> Mixture:
     """Plan a mix of ``docs`` (``doc_id``, ``text``, ``source``) for each budget, a multiple of all their words.
 
     ``weights`` maps sources to weights, unnamed ones weighing nothing, or is a pattern that repeats over the sources in
@@ -78,41 +66,66 @@ def plan_mixture(
     taken from a source miss its target by at most half a document; rows that repeat an id and a text are taken or left
     together. Null and empty texts have size 0, and are taken at the rate of their source.
     """
+    numbers = [*budgets, max_epochs, *(weights.values() if isinstance(weights, Mapping) else weights)]
+    if not (len(budgets) and len(weights) and all(number >= 0 for number in numbers)):
+        raise ValueError("a mixture needs a budget and a weight, and no budget, weight or epoch count may be negative")
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long")
-    columns = [F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"), _draw().alias("draw")]
-    sizes = materialize(docs.select(*columns))
-    totals = dict(sizes.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect())
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mixture can have at most {MAX_SOURCES} sources")
-    if not isinstance(weights, Mapping):
-        weights = dict(zip(sorted(totals, key=lambda source: (source is None, source)), cycle(weights)))
-
-    wanted = []
-    for budget in set(budgets):
-        for source, target in capped_targets(totals, weights, budget, max_epochs).items():
-            epochs, missing = divmod(target, totals[source] or 1)
-            wanted.append((source, float(budget), totals[source], float(target), epochs, float(missing)))
-    searches = pa.Table.from_pylist([dict(zip(_SEARCH.names, row)) for row in wanted], _SEARCH)
-    return Mixture(sizes, _with_thresholds(docs.sparkSession.createDataFrame(searches), sizes), tuple(budgets))
-
-
-def capped_targets(
-    totals: Mapping[Source, int], weights: Mapping[Source, float], budget: float, max_epochs: int
-) -> dict[Source, Fraction]:
-    """Share ``budget`` times all words by weight. What exceeds ``max_epochs`` of a source is shared by the others."""
-    if budget < 0 or max_epochs < 0 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("budgets, epochs and weights cannot be negative")
-    shares = {source: Fraction(weights[source]) for source in totals if weights.get(source)}
-    targets = dict.fromkeys(totals, Fraction(0))
-    words_left, shares_left = Fraction(budget) * sum(totals.values()), sum(shares.values())
-    for source in sorted(shares, key=lambda source: totals[source] / shares[source]):
-        targets[source] = min(words_left * shares[source] / shares_left, Fraction(max_epochs * totals[source]))
-        words_left, shares_left = words_left - targets[source], shares_left - shares[source]
-    return targets
+    sizes = materialize(docs.select(F.col("doc_id").cast("long"), _origin(), size.alias("size"), _draw()))
+    totals = materialize(sizes.groupBy("origin").agg(F.sum("size").alias("source_size")))
+    targets = capped_targets(materialize(_with_weights(totals, weights)), budgets, max_epochs)
+
+    epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int")
+    wanted = targets.withColumns({"epochs": epochs, "missing": F.col("target") - epochs * F.col("source_size")})
+    return Mixture(sizes, _with_thresholds(wanted.select(*_PLAN, "missing"), sizes), tuple(budgets))
+
+
+def capped_targets(sources: DataFrame, budgets: Sequence[float], max_epochs: int) -> DataFrame:
+    """Each of the ``sources`` (``source_size``, ``weight``) once per ``budget``, with its ``target``.
+
+    The budget times all words is shared by weight. What exceeds ``max_epochs`` of a source is shared by the others.
+    """
+    (words,) = sources.agg(F.zeroifnull(F.sum("source_size"))).first()
+    limit = max_epochs * F.col("source_size")
+    plans = []
+    for budget in {float(budget) for budget in budgets}:
+        target = F.least(limit, F.col("weight") * _words_per_weight(sources, budget * words, limit))
+        plans.append(F.struct(F.lit(budget).alias("budget"), target.alias("target")))
+    return sources.select("*", F.inline(F.array(*plans)))
+
+
+def _words_per_weight(sources: DataFrame, words: float, limit: Column) -> float:
+    """Raise the share of a unit of weight until no further source reaches its ``limit``."""
+    weight, share = F.col("weight"), 0.0
+    while True:
+        is_full = limit <= weight * share
+        sums = F.zeroifnull(F.sum(F.when(is_full, limit))), F.sum(F.when(~is_full, weight))
+        given, open_weight = sources.agg(*sums).first()
+        if not open_weight or (words - given) / open_weight <= share:
+            return share
+        share = (words - given) / open_weight
+
+
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        rows = [(source, float(weight)) for source, weight in weights.items()]
+        named = sources.sparkSession.createDataFrame(rows, "source string, weight double").select(_origin(), "weight")
+        return sources.join(named, "origin", "left").fillna({"weight": 0.0})
+    ranked, _ = with_running_total(sources, ["origin"], F.lit(1))
+    turn = ((F.col("running_total") - 1) % len(weights)).cast("int")
+    return ranked.select(*sources.columns, F.get(F.lit([float(weight) for weight in weights]), turn).alias("weight"))
+
+
+def _origin() -> Column:
+    """A key for the source under which null equals itself and sorts last."""
+    return F.struct(F.isnull("source").alias("is_null"), F.col("source").cast("string").alias("source")).alias("origin")
 
 
 def _draw() -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), text_or_empty()), 64 - DRAW_BITS)
+    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), text_or_empty()), 64 - DRAW_BITS).alias("draw")
+
+
+def _join_unsorted(rows: DataFrame, per_source: DataFrame, *keys: str) -> DataFrame:
+    return lookup_join(rows, measured(per_source), keys, strategy="shuffle_hash")
 
 
 def _with_thresholds(wanted: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -122,7 +135,7 @@ def _with_thresholds(wanted: DataFrame, sizes: DataFrame) -> DataFrame:
     search ends when that bucket holds a single draw.
     """
     searches = wanted.withColumn("bucket", F.lit(0).cast("long"))
-    found = searches.where(F.col("missing") == 0).select(*_PLAN, F.col("bucket").alias("threshold"))
+    found = searches.where(F.col("missing") <= 0).select(*_PLAN, F.col("bucket").alias("threshold"))
     searches = searches.where(F.col("missing") > 0)
     for shift in range(DRAW_BITS, 0, -BUCKET_BITS):
         boundaries = materialize(_boundary_buckets(searches, sizes, shift))
@@ -137,12 +150,11 @@ def _with_thresholds(wanted: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _boundary_buckets(searches: DataFrame, sizes: DataFrame, shift: int) -> DataFrame:
     """Narrow each search to the part of its ``bucket``, a prefix of the draws, in which ``missing`` runs out."""
-    drawn = sizes.select(F.col("source").alias("origin"), "size", "draw")
-    inside = F.col("origin").eqNullSafe(F.col("source")) & (F.shiftright("draw", shift) == F.col("bucket"))
+    drawn = sizes.select("origin", "size", "draw", F.shiftright("draw", shift).alias("bucket"))
     finer = F.shiftright("draw", shift - BUCKET_BITS).alias("bucket")
-    histogram = drawn.join(F.broadcast(searches), inside).groupBy(*_PLAN, "missing", finer).agg(
+    histogram = _join_unsorted(drawn, searches, "origin", "bucket").groupBy(*_PLAN, "missing", finer).agg(
         F.sum("size").alias("words"), F.min("draw").alias("least_draw"), F.max("draw").alias("greatest_draw")
     )
-    below = F.sum("words").over(Window.partitionBy("source", "budget").orderBy("bucket")) - F.col("words")
+    below = F.sum("words").over(Window.partitionBy("origin", "budget").orderBy("bucket")) - F.col("words")
     left = histogram.withColumn("missing", F.col("missing") - below)
     return left.where((F.col("missing") > 0) & (F.col("missing") <= F.col("words")))

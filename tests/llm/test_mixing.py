@@ -4,20 +4,36 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.llm import mixing
 from skyledger.llm.mixing import capped_targets, plan_mixture
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, words_of
-from tests.support import physical_plan, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 SOURCED = "doc_id long, text string, source string"
 
 
-def test_what_a_small_source_cannot_give_is_shared_by_the_others():
-    totals, weights = {"a": 10, "b": 70, "c": 920, "d": 0, "unnamed": 0}, {"a": 5, "b": 1, "c": 4, "d": 9}
-    assert capped_targets(totals, weights, 1, 2) == {"a": 20, "b": 140, "c": 840, "d": 0, "unnamed": 0}
-    assert capped_targets(totals, weights, 0.5, 2) == {"a": 20, "b": 96, "c": 384, "d": 0, "unnamed": 0}
-    assert capped_targets(totals, weights, 9, 2) == {source: 2 * size for source, size in totals.items()}
+def test_what_a_small_source_cannot_give_is_shared_by_the_others(spark):
+    rows = [("a", 10, 5), ("b", 70, 1), ("c", 920, 4), ("d", 0, 9), ("unnamed", 0, 0)]
+    planned = capped_targets(frame(spark, "source string, source_size long, weight double", rows), [1, 0.5, 9], 2)
+
+    def targets(budget):
+        return dict(rows_of(planned.where(F.col("budget") == budget), "source", "target"))
+
+    assert targets(1) == {"a": 20, "b": 140, "c": 840, "d": 0, "unnamed": 0}
+    assert targets(0.5) == {"a": 20, "b": 96, "c": 384, "d": 0, "unnamed": 0}
+    assert targets(9) == {source: 2 * size for source, size, _ in rows}
+
+
+def test_there_may_be_more_sources_than_can_be_broadcast(scattered):
+    # Three sources of four words share 18: the first stops at 8, and the others divide the rest by two to one.
+    source = F.format_string("host%06d", F.col("id") % 120_000).alias("source")
+    docs = scattered.range(480_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"), source)
+    decisions = plan_mixture(docs, (5, 2, 1), [1.5]).decisions(1.5)
+    sources = decisions.groupBy("source", "target").agg(F.sum("copies").alias("taken"))
+    outcomes = sources.groupBy(F.substring("source", 5, 6).cast("int") % 3, "target", "taken").count()
+    expected = [(0, 8, 8, 40_000), (1, 20 / 3, 7, 40_000), (2, 10 / 3, 3, 40_000)]
+    assert rows_of(outcomes) == [pytest.approx(row) for row in expected]
 
 
 def test_thresholds_are_those_of_a_sort_and_mixes_are_nested(scattered):
@@ -50,12 +66,12 @@ def test_odd_rows_are_sized_and_taken_like_others(spark):
     assert rows_of(mixture.take(docs, 2)) == rows_of(with_words.union(with_words))
 
 
-def test_empty_tables_and_mistakes(spark, monkeypatch):
+def test_empty_tables_and_mistakes(spark):
     empty = documents(spark, [], SOURCED)
     mixture = plan_mixture(empty, (1,), [1])
     assert mixture.decisions(1).collect() == mixture.take(empty, 1).collect() == []
     with pytest.raises(ValueError, match="budgets"):
         mixture.decisions(2)
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
-    with pytest.raises(ValueError, match="at most 1 sources"):
-        plan_mixture(documents(spark, [(1, "a", "x"), (2, "b", "y")], SOURCED), (1,), [1])
+    for weights, budgets in [((), [1]), ((1,), []), ({"x": -1}, [1]), ((1,), [float("nan")])]:
+        with pytest.raises(ValueError, match="needs a budget and a weight"):
+            plan_mixture(empty, weights, budgets)
