@@ -5,6 +5,8 @@
    link, form a neighbourhood. Only the texts of nodes that have enough such meetings go on.
 3. A neighbourhood is cut into blocks of bounded size, and a task compares two blocks: a pair must share a prefix token
    under every order before its sets are intersected. No pair leaves the task, only a spanning forest and link counts.
+4. In a neighbourhood of several blocks, the largest group whose mutual links are already settled is not compared with
+   itself, so the work for a crowd of close copies grows only in proportion to its size.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import ids_and_texts, map_rows, text_or_empty, text_slices
+from skyledger.llm.cores import core_links
 from skyledger.llm.frequent import most_frequent
 from skyledger.llm.shingles import FREQUENT, PrefixFilter, set_digest, shingle_sets
 from skyledger.operators.components import connected_components, lowest_connected, relabel
@@ -51,11 +54,17 @@ class Similarity:
         if not (self.shingle_words >= 1 and 0 < self.threshold <= 1 and self.orders >= 1):
             raise ValueError(f"{self} needs a word, an order, and a threshold above 0 and at most 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(str(self.threshold))
+
 
 class _Member(NamedTuple):
     tile: list[int]
     block: int
     node: int
+    # Members of one group are not compared with each other.
+    group: int
     copies: int
     digest: bytes
     tokens: list[int]
@@ -69,8 +78,8 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
     rows that it is linked with, copies and repeats of itself included. A text without words has no shingles and no
     links, and neither is a row with a null id linked to any. Rows that share an id are separate documents.
 
-    Counting has to compare all the near copies of a group with each other. Without it, the work for such a group grows
-    only in proportion to its size: see ``_components``.
+    Counting has to compare the looser copies of a large group, those outside its core, with all of the group. Without
+    it, a copy needs no further comparison once it is connected.
     """
     texts = ids_and_texts(docs, _text_hash())
     named = texts.where(F.col("doc_id").isNotNull()).drop("text_hash")
@@ -78,7 +87,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
         docs.sparkSession, lambda: _profiles(texts, similarity), lambda: _frequent_shingles(named, similarity)
     )
     broadcast = docs.sparkSession.sparkContext.broadcast
-    prefix_filter = broadcast(PrefixFilter(Fraction(str(similarity.threshold)), similarity.orders, shingles))
+    prefix_filter = broadcast(PrefixFilter(similarity.exact_threshold, similarity.orders, shingles))
     sets = profiles.where(F.col("digest").isNotNull()).groupBy("digest")
     distinct = sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -88,10 +97,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), co
     members = _neighbourhoods(postings, nodes, named)
     compare = partial(_compare_blocks, similarity.shingle_words, prefix_filter)
     if count_links:
-        links = compare(members.withColumn("is_probe", F.lit(True)))
-        counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        nodes = counted.withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
-        nodes = relabel(nodes.withColumn("component", F.col("node")), "component", _labels(links))
+        nodes = _counted_components(nodes, members, compare, similarity)
     else:
         nodes = _components(nodes, members, compare)
 
@@ -205,29 +211,54 @@ def _neighbourhoods(postings: DataFrame, nodes: DataFrame, texts: DataFrame) ->
     return materialize(with_texts.withColumn("weight", F.least(weight, F.lit(1.0))))
 
 
+def _counted_components(
+    nodes: DataFrame, members: DataFrame, compare: Callable[[DataFrame], DataFrame], similarity: Similarity
+) -> DataFrame:
+    """Add each node's ``component`` and ``n_links``. The links within a core are counted without being listed."""
+    cores = core_links(_dealt_into_blocks(members, "inner"), similarity.shingle_words, similarity.exact_threshold)
+    roots = measured(cores.select("node", F.col("root").alias("component")))
+    links = cores.union(compare(_outsiders_probing(relabel(_ungrouped(members), "group", roots))))
+    counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    counted = counted.withColumns({"n_links": F.zeroifnull("links") + F.col("copies") - 1, "component": F.col("node")})
+    return relabel(counted, "component", _labels(links))
+
+
 def _components(nodes: DataFrame, members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add each node's ``component`` without comparing nodes that are already known to be connected.
 
     First one block of each neighbourhood probes all of it, which finishes small ones and connects the bulk of a large
     group of near copies. Of the other nodes, only those outside the neighbourhood's largest component then probe.
     """
-    blocks = measured(members.groupBy("anchor").agg(_blocks(F.lit(True)).alias("blocks")).where(F.col("blocks") > 1))
-    is_first = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))) == 0
-    members = lookup_join(members, blocks, ["anchor"], "left").withColumn("is_probe", is_first)
+    members = _dealt_into_blocks(_ungrouped(members), "left").withColumn("is_probe", F.col("block") == 0)
     labels = _labels(compare(members))
     nodes = relabel(nodes.withColumn("component", F.col("node")), "component", labels)
-    if blocks.isEmpty():
+    rest = members.where(~F.col("is_probe"))
+    if rest.isEmpty():
         return nodes
 
-    rest = members.where(~F.col("is_probe")).withColumn("component", F.col("node"))
-    rest = materialize(relabel(rest, "component", labels))
-    sizes = rest.groupBy("anchor", "component").count()
-    largest = sizes.groupBy("anchor").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    rest = lookup_join(rest, measured(largest), ["anchor"])
-    links = compare(rest.withColumn("is_probe", F.col("component") != F.col("largest")))
+    links = compare(_outsiders_probing(materialize(relabel(rest, "group", labels))))
     return relabel(nodes, "component", _labels(relabel(relabel(links, "node", labels), "root", labels)))
 
 
+def _ungrouped(members: DataFrame) -> DataFrame:
+    return members.withColumn("group", F.col("node"))
+
+
+def _dealt_into_blocks(members: DataFrame, how: str) -> DataFrame:
+    """Add each member's ``block``. An inner join keeps only the neighbourhoods that fill several ``blocks``."""
+    crowded = members.groupBy("anchor").agg(_blocks(F.lit(True)).alias("blocks")).where(F.col("blocks") > 1)
+    block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
+    return lookup_join(members, measured(crowded), ["anchor"], how).withColumn("block", block)
+
+
+def _outsiders_probing(members: DataFrame) -> DataFrame:
+    """Set ``is_probe`` for all members but those of a neighbourhood's largest ``group``, if that overfills a block."""
+    sizes = members.groupBy("anchor", "group").agg(F.sum("weight").alias("weight")).where(F.col("weight") > 1)
+    largest = sizes.groupBy("anchor").agg(F.max(F.struct("weight", "group"))["group"].alias("largest"))
+    marked = lookup_join(members, measured(largest), ["anchor"], "left")
+    return marked.withColumn("is_probe", ~F.col("group").eqNullSafe(F.col("largest")))
+
+
 def _labels(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
@@ -267,8 +298,9 @@ def _tile_links(shingle_words: int, prefix_filter: PrefixFilter, members: list[_
     chosen = {member.node: index for index, member in enumerate(members) if set_digest(sets[index]) == member.digest}
     members, sets = ([side[index] for index in chosen.values()] for side in (members, sets))
     _, low, high = members[0].tile
-    blocks, copies = np.array([(member.block, member.copies) for member in members]).T
+    blocks, groups, copies = np.array([(member.block, member.group, member.copies) for member in members]).T
     pairs = np.array(np.triu_indices(len(members), 1) if low == high else np.nonzero(blocks[:, None] < blocks))
+    pairs = pairs[:, groups[pairs[0]] != groups[pairs[1]]]
     pairs = prefix_filter.linked_pairs(sets, pairs, np.concatenate([member.tokens for member in members]))
     links = np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(members))
     roots = lowest_connected(len(members), pairs)

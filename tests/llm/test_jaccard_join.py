@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm import jaccard_join, shingles
+from skyledger.llm.cores import is_in_core
 from skyledger.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
 from skyledger.llm.shingles import PrefixFilter, shingle_sets
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, words_of
@@ -59,6 +60,45 @@ def test_groups_are_exact_when_connected_documents_are_not_compared(spark, monke
     assert rows_of(result.drop("text_hash")) == [row[:3] for row in brute_force(rows, similarity)]
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(3, 4)])
+def test_any_two_sets_of_a_core_are_linked(threshold):
+    centre, subsets = np.arange(8), (one for size in range(1, 13) for one in combinations(range(12), size))
+    core = [set(one) for one in subsets if is_in_core(np.array(one), centre, threshold)]
+    assert len(core) > 8 and all(len(a & b) >= threshold * len(a | b) for a, b in combinations(core, 2))
+
+
+def crowd(seed, size, edit_counts):
+    """Copies of one text, each with a few words replaced."""
+    rng, texts = random.Random(seed), []
+    for _ in range(size):
+        words = prose(seed, 150).split()
+        for _ in range(rng.choice(edit_counts)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(20)}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_link_counts_are_exact_in_and_around_cores(scattered, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 16)
+    texts = crowd(1, 200, (0, 1, 1, 1, 2, 3)) + crowd(2, 60, (1, 2))
+    rows, similarity = [*enumerate(texts), *enumerate(texts[5:25]), (None, texts[0])], Similarity(3, 0.9)
+    result = similar_documents(documents(scattered, rows), similarity)
+    assert rows_of(result.drop("text_hash")) == brute_force(rows, similarity)
+
+
+def test_a_crowd_of_close_copies_is_counted_without_pairing_them(spark, monkeypatch):
+    probes, compare = [], jaccard_join._compare_blocks
+
+    def counting_probes(*given):
+        probes.append(given[-1].where("is_probe").groupBy("anchor").count().agg({"count": "max"}).first()[0] or 0)
+        return compare(*given)
+
+    monkeypatch.setattr(jaccard_join, "_compare_blocks", counting_probes)
+    result = similar_documents(documents(spark, enumerate(crowd(1, 5000, (1,)))), Similarity(3, 0.9))
+    assert rows_of(result, "doc_id", "component_id", "n_links") == [(doc_id, 0, 4999) for doc_id in range(5000)]
+    assert max(probes) <= jaccard_join.BLOCK_NODES
+
+
 def test_further_orders_remove_candidates_but_no_links(monkeypatch):
     sets = shingle_sets(pa.array([text for _, text in families() if text and text.strip()][:200]), 1)
     pairs, compared, compare = np.array(np.triu_indices(len(sets), 1)), [], shingles._compare
