@@ -19,21 +19,36 @@ class Bm25Index:
     """Indexes ``entries``, each a non-empty array of word hashes.
 
     A score is BM25 divided by what the entry scores against itself, so that one threshold suits entries of any length.
+    With ``least_words``, a number for each entry, ``search`` divides instead by the least that so many of the entry's
+    words can score, so that every query that has so many of them reaches 1.
     """
 
-    def __init__(self, entries: Sequence[np.ndarray], k1: float = 1.2, b: float = 0.75, block_size: int = 4) -> None:
+    def __init__(
+        self,
+        entries: Sequence[np.ndarray],
+        k1: float = 1.2,
+        b: float = 0.75,
+        block_size: int = 4,
+        least_words: Sequence[int] | None = None,
+    ) -> None:
         self.size, self.block_size, self.block_count = len(entries), block_size, -(-len(entries) // block_size)
         lengths, words = np.array([len(entry) for entry in entries]), np.concatenate(entries)
         self.terms = pd.Index(sorted_distinct(words))
         # A posting is term * (size + 1) + entry, so all lists lie in one sorted array. Each ends with the entry `size`.
         occurrences = self.terms.get_indexer(words) * (self.size + 1) + owners_of(offsets_of(lengths))
-        postings, frequency = np.unique(occurrences, return_counts=True)
+        postings, posting_of, frequency = np.unique(occurrences, return_inverse=True, return_counts=True)
         term, entry = np.divmod(postings, self.size + 1)
 
         holders = np.bincount(term)
         rarity = np.log(1 + (self.size - holders + 0.5) / (holders + 0.5))
         weights = rarity[term] * frequency * (k1 + 1) / (frequency + k1 * (1 - b + b * lengths[entry] / lengths.mean()))
         weights /= np.bincount(entry, weights)[entry]
+        # For each entry, each word's share of its own score. The repeats of a term divide its weight among them.
+        self.word_shares = np.split((weights / frequency)[posting_of], offsets_of(lengths)[1:-1])
+        if least_words is not None:
+            floors = np.array([np.sort(shares)[:count].sum() for shares, count in zip(self.word_shares, least_words)])
+            # A weight of 1 is enough by itself, and greater ones would only cost the sums their precision.
+            weights = np.minimum(weights / floors[entry], 1)
 
         list_offsets = offsets_of(holders)
         self.list_maxima = np.maximum.reduceat(weights, list_offsets[:-1])

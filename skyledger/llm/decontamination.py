@@ -1,13 +1,16 @@
 """Finding the training documents that quote the test items of a benchmark.
 
-The items are indexed, the index is broadcast, and every passage of every document is a query against it, so the corpus
-is read but never shuffled. Retrieval ignores word order; what it finds is verified by runs of words.
+The items are indexed, the index is broadcast, and every document is a query against it, so the corpus is read but never
+shuffled. Retrieval ignores word order; what it finds is verified by runs of words. Each entry's threshold is the least
+that an acceptable quotation can score, so the result is that of verifying every document against every item.
 """
 
-from collections import defaultdict
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -16,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from skyledger.llm.batches import ids_and_texts, offsets_of, owners_of, ranges, text_or_empty, text_slices
+from skyledger.llm.batches import (
+    ids_and_texts,
+    offsets_of,
+    owners_of,
+    ranges,
+    sorted_distinct,
+    text_or_empty,
+    text_slices,
+)
 from skyledger.llm.bm25 import Bm25Index
 from skyledger.llm.words import AT_PUNCTUATION, Words, ngram_hashes, split_words
 from skyledger.schemas import BIGINT, DOUBLE, record
@@ -36,9 +47,7 @@ class LeakRule:
 
     # Passages begin every so many words and are twice as long, and items are indexed in segments no longer than this.
     stride: int = 64
-    # The share of a segment's own BM25 score that a passage must reach.
-    least_bm25: float = 0.4
-    # An item's word is quoted if it lies in a run of this many words that a retrieved passage has too. Shorter items
+    # An item's word is quoted if it lies in a run of this many words that the document has too. Shorter items
     # cannot be told from ordinary prose, and are ignored.
     run_length: int = 4
     # So many words must be quoted, or all of a shorter item,
@@ -120,48 +129,88 @@ def _plain_words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), AT_PUNCTUATION)
 
 
+def _questions_and_answers(items: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    questions, answers = (_plain_words(items[part].combine_chunks()) for part in ("question", "answer"))
+    return [(questions.of(item), answers.of(item)) for item in range(len(items))]
+
+
+def _segments(question: np.ndarray, answer: np.ndarray, rule: LeakRule) -> list[np.ndarray]:
+    """An item's entries in the index. A part too short to be a leak by itself is indexed with the other."""
+    if len(question) + len(answer) < rule.run_length:
+        return []
+    stand_alone = min(len(question), len(answer)) >= max(rule.least_words, 1)
+    parts = [question, answer] if stand_alone else [np.concatenate([question, answer])]
+    return [segment for part in parts for segment in np.array_split(part, -(-len(part) // rule.stride))]
+
+
+def _least_quoted(segment: np.ndarray, question: np.ndarray, answer: np.ndarray, rule: LeakRule) -> int:
+    """A number of words for each segment of an item, such that every leak quotes so many of one segment at least."""
+    length = len(question) + len(answer)
+    of_part = rule.least_part_share * (min(len(question), len(answer)) or length)
+    of_item = max(min(of_part, rule.least_item_share * length), min(rule.least_words, length))
+    # Some segment is quoted in no smaller a share than the whole item.
+    return max(math.ceil(of_item * len(segment) / length - 1e-9), 1)
+
+
 class _LeakFinder:
     def __init__(self, items: pa.Table, rule: LeakRule) -> None:
-        questions, answers = (_plain_words(items[part].combine_chunks()) for part in ("question", "answer"))
-        self.rule, self.item_ids, self.question_lengths = rule, items["item_id"].to_pylist(), questions.counts
-        self.items = [np.concatenate([questions.of(item), answers.of(item)]) for item in range(len(items))]
-        segments = [
-            (item, segment)
-            for item, words in enumerate(self.items)
-            if len(words) >= rule.run_length
-            for segment in np.array_split(words, -(-len(words) // rule.stride))
-        ]
-        self.item_of = [item for item, _ in segments]
-        self.index = Bm25Index([segment for _, segment in segments]) if segments else None
+        parts = _questions_and_answers(items)
+        self.rule, self.item_ids = rule, items["item_id"].to_pylist()
+        self.items = [np.concatenate(pair) for pair in parts]
+        self.question_lengths = [len(question) for question, _ in parts]
+        segmented = [_segments(*pair, rule) for pair in parts]
+        self.segments, self.index = [segment for segments in segmented for segment in segments], None
+        if self.segments:
+            self.first_entry = offsets_of(np.array([len(segments) for segments in segmented]))
+            self.item_of = owners_of(self.first_entry)
+            least = [_least_quoted(segment, *parts[item], rule) for segment, item in zip(self.segments, self.item_of)]
+            self.index = Bm25Index(self.segments, least_words=least)
+            runs = [ngram_hashes(words, rule.run_length) for words in self.items]
+            self.runs = pd.Index(sorted_distinct(np.concatenate(runs)))
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id of every item that it quotes, with the three measures of the quotation."""
-        words, found = _plain_words(texts), [[] for _ in range(len(texts))]
-        for (text, item), hits in self._retrieve(words).items():
-            passages = [words.of(text)[start : start + 2 * self.rule.stride] for start in hits]
-            is_quoted = self._quoted(self.items[item], passages)
+        found = [[] for _ in range(len(texts))]
+        if self.index is None:
+            return found
+        words = _plain_words(texts)
+        for text, item, runs in self._retrieve(words):
+            is_quoted = self._quoted(self.items[item], runs)
             shares = [part.sum() / max(len(part), 1) for part in np.split(is_quoted, [self.question_lengths[item]])]
             is_substantial = max(shares) >= self.rule.least_part_share or is_quoted.mean() >= self.rule.least_item_share
             if is_substantial and is_quoted.sum() >= min(self.rule.least_words, len(is_quoted)):
-                found[text].append((self.item_ids[item], max(hits.values()), *shares))
+                found[text].append((self.item_ids[item], self._best_score(item, words.of(text)), *shares))
         return found
 
-    def _retrieve(self, words: Words) -> dict[tuple[int, int], dict[int, float]]:
-        """For each text and item, the score of every passage that retrieves it, by the passage's first word."""
-        retrieved, stride = defaultdict(dict), self.rule.stride
-        if self.index is None:
-            return retrieved
-        counts = np.maximum((words.counts - 1) // stride, 1)
-        text, start = owners_of(offsets_of(counts)), ranges(np.zeros_like(counts), counts) * stride
-        lengths = np.minimum(words.counts[text] - start, 2 * stride)
-        passage_words = words.hashes[ranges(words.offsets[text] + start, lengths)]
-        queries = owners_of(offsets_of(lengths))
-        for passage, entry, score in self.index.search(queries, passage_words, self.rule.least_bm25):
-            hits = retrieved[text[passage], self.item_of[entry]]
-            hits[start[passage]] = max(score, hits.get(start[passage], 0))
-        return retrieved
-
-    def _quoted(self, item: np.ndarray, passages: list[np.ndarray]) -> np.ndarray:
+    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text with each item that it may quote, and the text's runs that occur in any item.
+
+        Only the words in those runs can quote anything, so they alone make up the text's query.
+        """
+        run = self.rule.run_length
+        runs = ngram_hashes(words.hashes, run)
+        starts = np.flatnonzero(self.runs.get_indexer(runs) >= 0)
+        owners = np.searchsorted(words.offsets, starts, side="right") - 1
+        is_in_one_text = starts + run <= words.offsets[owners + 1]
+        starts, owners = starts[is_in_one_text], owners[is_in_one_text]
+        quoting, first = words.hashes[ranges(starts, np.full_like(starts, run))], np.searchsorted(starts, words.offsets)
+        # The threshold is 1, less a margin for rounding.
+        hits = self.index.search(np.repeat(owners, run), quoting, 1 - 1e-6) if len(starts) else ()
+        for text, item in sorted({(text, self.item_of[entry]) for text, entry, _ in hits}):
+            yield text, item, runs[starts[first[text] : first[text + 1]]]
+
+    def _quoted(self, item: np.ndarray, runs: np.ndarray) -> np.ndarray:
         run = self.rule.run_length
-        starts_run = np.isin(ngram_hashes(item, run), np.concatenate([ngram_hashes(words, run) for words in passages]))
-        return np.convolve(starts_run, np.ones(run)) > 0
+        return np.convolve(np.isin(ngram_hashes(item, run), runs), np.ones(run)) > 0
+
+    def _best_score(self, item: int, words: np.ndarray) -> float:
+        """The greatest share of its own BM25 score that a segment of the item reaches with a passage of ``words``."""
+        best, stride = 0.0, self.rule.stride
+        for entry in range(*self.first_entry[item : item + 2]):
+            terms, term_of = np.unique(self.segments[entry], return_inverse=True)
+            places = np.flatnonzero(np.isin(words, terms))
+            in_stride = np.zeros((max(-(-len(words) // stride), 2), len(terms)), bool)
+            in_stride[places // stride, np.searchsorted(terms, words[places])] = True
+            scores = (in_stride[:-1] | in_stride[1:]) @ np.bincount(term_of, self.index.word_shares[entry])
+            best = max(best, float(scores.max()))
+        return best

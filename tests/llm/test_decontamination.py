@@ -67,6 +67,41 @@ def test_quotations_are_found_wherever_they_stand(spark, monkeypatch, index_byte
     assert rows_of(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap") == expected
 
 
+def verified_overlaps(text, question, answer):
+    """The quoted shares of both parts if ``text`` leaks the item, worked out without any retrieval."""
+    words, cut = f"{question} {answer}".split(), len(question.split())
+
+    def starts(run):
+        return [at for at in range(len(words) - run + 1) if f" {' '.join(words[at : at + run])} " in f" {text} "]
+
+    quoted = {at + step for at in starts(4) for step in range(4)}
+    in_question = sum(at < cut for at in quoted)
+    shares = in_question / max(cut, 1), (len(quoted) - in_question) / max(len(words) - cut, 1)
+    is_enough = len(quoted) >= min(10, len(words)) and (max(shares) >= 0.8 or len(quoted) >= len(words) / 2)
+    return shares if is_enough else None
+
+
+@pytest.mark.parametrize("vocabulary", [12, 5000])
+def test_retrieval_loses_nothing_that_verification_accepts(spark, vocabulary):
+    sizes = [(15, 45), (45, 15), (12, 200), (150, 2), (0, 30), (3, 3), (10, 10), (140, 140)]
+    items = [(n, prose(20 + n, q, vocabulary), prose(40 + n, a, vocabulary)) for n, (q, a) in enumerate(sizes)]
+    texts = []
+    for _, question, answer in items:
+        words = f"{question} {answer}".split()
+        texts += [question, answer, f"{prose(60, 100)} {question} {prose(61, 100)}"]
+        texts += [" ".join(words[at : at + length]) for length in (9, 10, 12, 25, 30) for at in range(0, len(words), 7)]
+        texts += [f" {prose(62, 130)} ".join(" ".join(words[at : at + 4]) for at in range(0, len(words), 7))]
+    expected = [
+        (doc_id, item_id, *shares)
+        for doc_id, text in enumerate(texts)
+        for item_id, question, answer in items
+        if (shares := verified_overlaps(text, question, answer))
+    ]
+    assert (0, 0, 1.0, 0.0) in expected
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, ITEM, items))
+    assert rows_of(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap") == expected
+
+
 def test_only_the_quoting_rows_are_flagged_and_dropped_even_if_ids_repeat(scattered):
     leaking = [(900, QUESTION), (900, QUESTION), (None, f"{QUESTION} {ESSAY}")]
     docs, items = documents(scattered, ODD_ROWS + leaking), frame(scattered, ITEM, ITEMS * 2)
