@@ -55,6 +55,8 @@ class LeakRule:
     # and they must make up this share of the question or of the answer, or else this share of both together.
     least_part_share: float = 0.8
     least_item_share: float = 0.5
+    # An unbroken excerpt of this many words is a quotation whatever its share of the item.
+    excerpt_length: int = 25
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -149,7 +151,9 @@ def _least_quoted(segment: np.ndarray, question: np.ndarray, answer: np.ndarray,
     of_part = rule.least_part_share * (min(len(question), len(answer)) or length)
     of_item = max(min(of_part, rule.least_item_share * length), min(rule.least_words, length))
     # Some segment is quoted in no smaller a share than the whole item.
-    return max(math.ceil(of_item * len(segment) / length - 1e-9), 1)
+    by_share = max(math.ceil(of_item * len(segment) / length - 1e-9), 1)
+    # An excerpt covers a whole segment, or else lies in two at most.
+    return min(by_share, math.ceil(rule.excerpt_length / 2))
 
 
 class _LeakFinder:
@@ -178,7 +182,8 @@ class _LeakFinder:
             is_quoted = self._quoted(self.items[item], runs)
             shares = [part.sum() / max(len(part), 1) for part in np.split(is_quoted, [self.question_lengths[item]])]
             is_substantial = max(shares) >= self.rule.least_part_share or is_quoted.mean() >= self.rule.least_item_share
-            if is_substantial and is_quoted.sum() >= min(self.rule.least_words, len(is_quoted)):
+            is_enough = is_substantial and is_quoted.sum() >= min(self.rule.least_words, len(is_quoted))
+            if is_enough or (is_quoted.sum() >= self.rule.excerpt_length and self._has_excerpt(item, words.of(text))):
                 found[text].append((self.item_ids[item], self._best_score(item, words.of(text)), *shares))
         return found
 
@@ -203,6 +208,10 @@ class _LeakFinder:
         run = self.rule.run_length
         return np.convolve(np.isin(ngram_hashes(item, run), runs), np.ones(run)) > 0
 
+    def _has_excerpt(self, item: int, words: np.ndarray) -> bool:
+        length = self.rule.excerpt_length
+        return bool(np.isin(ngram_hashes(self.items[item], length), ngram_hashes(words, length)).any())
+
     def _best_score(self, item: int, words: np.ndarray) -> float:
         """The greatest share of its own BM25 score that a segment of the item reaches with a passage of ``words``."""
         best, stride = 0.0, self.rule.stride

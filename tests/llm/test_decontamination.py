@@ -78,7 +78,7 @@ def verified_overlaps(text, question, answer):
     in_question = sum(at < cut for at in quoted)
     shares = in_question / max(cut, 1), (len(quoted) - in_question) / max(len(words) - cut, 1)
     is_enough = len(quoted) >= min(10, len(words)) and (max(shares) >= 0.8 or len(quoted) >= len(words) / 2)
-    return shares if is_enough else None
+    return shares if is_enough or starts(25) else None
 
 
 @pytest.mark.parametrize("vocabulary", [12, 5000])
@@ -102,6 +102,18 @@ def test_retrieval_loses_nothing_that_verification_accepts(spark, vocabulary):
     assert rows_of(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap") == expected
 
 
+def test_an_unbroken_excerpt_of_a_long_item_is_a_leak(spark):
+    words = ESSAY.split()
+    excerpts = [words[10:129], words[76:225], words[138:163], words[10:34], [*words[10:30], "aside", *words[27:47]]]
+    docs = documents(spark, enumerate(f"{prose(16, 55)} {' '.join(excerpt)} {prose(17, 90)}" for excerpt in excerpts))
+    leaks = find_leaks(docs, frame(spark, ITEM, [(1, " ".join(words[:150]), " ".join(words[150:]))]))
+    assert rows_of(leaks, "doc_id", "question_overlap", "answer_overlap") == [
+        (0, 119 / 150, 0.0),
+        (1, 74 / 150, 75 / 150),
+        (2, 12 / 150, 13 / 150),
+    ]
+
+
 def test_only_the_quoting_rows_are_flagged_and_dropped_even_if_ids_repeat(scattered):
     leaking = [(900, QUESTION), (900, QUESTION), (None, f"{QUESTION} {ESSAY}")]
     docs, items = documents(scattered, ODD_ROWS + leaking), frame(scattered, ITEM, ITEMS * 2)
