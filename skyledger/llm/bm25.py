@@ -5,6 +5,7 @@ the same for all terms, so a query's bound for a block is one sum.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,15 @@ from skyledger.llm.batches import offsets_of, owners_of, ranges, sorted_distinct
 BOUNDS_AT_A_TIME = 2**20
 
 
+class Statistics(NamedTuple):
+    """What BM25 needs to know of a whole collection, for an index that holds only some of its entries."""
+
+    size: int
+    mean_length: float
+    # By word hash, the number of entries that have the word.
+    holders: pd.Series
+
+
 class Bm25Index:
     """Indexes ``entries``, each a non-empty array of word hashes.
 
@@ -30,6 +40,7 @@ class Bm25Index:
         b: float = 0.75,
         block_size: int = 4,
         least_words: Sequence[int] | None = None,
+        statistics: Statistics | None = None,
     ) -> None:
         self.size, self.block_size, self.block_count = len(entries), block_size, -(-len(entries) // block_size)
         lengths, words = np.array([len(entry) for entry in entries]), np.concatenate(entries)
@@ -40,8 +51,10 @@ class Bm25Index:
         term, entry = np.divmod(postings, self.size + 1)
 
         holders = np.bincount(term)
-        rarity = np.log(1 + (self.size - holders + 0.5) / (holders + 0.5))
-        weights = rarity[term] * frequency * (k1 + 1) / (frequency + k1 * (1 - b + b * lengths[entry] / lengths.mean()))
+        size, mean_length, by_word = statistics or Statistics(self.size, lengths.mean(), pd.Series(holders, self.terms))
+        all_holders = by_word.loc[self.terms].to_numpy()
+        rarity = np.log(1 + (size - all_holders + 0.5) / (all_holders + 0.5))
+        weights = rarity[term] * frequency * (k1 + 1) / (frequency + k1 * (1 - b + b * lengths[entry] / mean_length))
         weights /= np.bincount(entry, weights)[entry]
         # For each entry, each word's share of its own score. The repeats of a term divide its weight among them.
         self.word_shares = np.split((weights / frequency)[posting_of], offsets_of(lengths)[1:-1])

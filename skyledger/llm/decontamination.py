@@ -28,7 +28,7 @@ from skyledger.llm.batches import (
     text_or_empty,
     text_slices,
 )
-from skyledger.llm.bm25 import Bm25Index
+from skyledger.llm.bm25 import Bm25Index, Statistics
 from skyledger.llm.words import AT_PUNCTUATION, Words, ngram_hashes, split_words
 from skyledger.schemas import BIGINT, DOUBLE, record
 from skyledger.sources.scratch import materialize
@@ -108,14 +108,34 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     (size,) = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()
     passes = (size or 0) // INDEX_BYTES + 1
     searched = docs.select(F.struct("*").alias("row"), F.array().cast(ArrayType(_LEAK)).alias("leaks"))
-    for number in range(passes):
-        indexed = items.where(F.pmod(F.xxhash64(*items.columns), passes) == number).toArrow().sort_by("item_id")
-        finder = docs.sparkSession.sparkContext.broadcast(_LeakFinder(indexed, rule))
+    items = items.withColumn("slice", F.pmod(F.xxhash64(*items.columns), passes))
+    for number, statistics in enumerate(_statistics_by_slice(items, passes, rule) if passes > 1 else [None]):
+        indexed = items.where(F.col("slice") == number).toArrow().sort_by("item_id")
+        finder = docs.sparkSession.sparkContext.broadcast(_LeakFinder(indexed, rule, statistics))
         found = F.concat("leaks", _leaks_in(text_or_empty("row.text"), finder))
         searched = (materialize(searched) if number else searched).withColumn("leaks", found)
     return searched
 
 
+def _statistics_by_slice(items: DataFrame, slices: int, rule: LeakRule) -> Iterator[Statistics]:
+    """For each ``slice`` of the items, the statistics of all items, with the holders of that slice's words."""
+
+    def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = _questions_and_answers(pa.table(batch))
+            words = [[segment.view(np.int64) for segment in _segments(*pair, rule)] for pair in parts]
+            yield pa.record_batch({"slice": batch["slice"], "words": pa.array(words, pa.list_(pa.list_(pa.int64())))})
+
+    by_item = items.mapInArrow(segmented, "slice long, words array<array<long>>")
+    segments = materialize(by_item.withColumn("words", F.explode("words")))
+    size, mean_length = segments.agg(F.count("*"), F.avg(F.size("words"))).first()
+    by_word = segments.select("slice", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    counted = materialize(by_word.agg(F.count("*").alias("holders"), F.collect_set("slice").alias("slices")))
+    for number in range(slices):
+        words, holders = counted.where(F.array_contains("slices", number)).select("word", "holders").toArrow().columns
+        yield Statistics(size, mean_length, pd.Series(holders.to_numpy(), words.to_numpy().view(np.uint64)))
+
+
 def _leaks_in(text: Column, finder: Broadcast) -> Column:
     kind = to_arrow_type(ArrayType(_LEAK))
 
@@ -157,7 +177,7 @@ def _least_quoted(segment: np.ndarray, question: np.ndarray, answer: np.ndarray,
 
 
 class _LeakFinder:
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+    def __init__(self, items: pa.Table, rule: LeakRule, statistics: Statistics | None = None) -> None:
         parts = _questions_and_answers(items)
         self.rule, self.item_ids = rule, items["item_id"].to_pylist()
         self.items = [np.concatenate(pair) for pair in parts]
@@ -168,7 +188,7 @@ class _LeakFinder:
             self.first_entry = offsets_of(np.array([len(segments) for segments in segmented]))
             self.item_of = owners_of(self.first_entry)
             least = [_least_quoted(segment, *parts[item], rule) for segment, item in zip(self.segments, self.item_of)]
-            self.index = Bm25Index(self.segments, least_words=least)
+            self.index = Bm25Index(self.segments, least_words=least, statistics=statistics)
             runs = [ngram_hashes(words, rule.run_length) for words in self.items]
             self.runs = pd.Index(sorted_distinct(np.concatenate(runs)))
 

@@ -114,6 +114,18 @@ def test_an_unbroken_excerpt_of_a_long_item_is_a_leak(spark):
     ]
 
 
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 500])
+def test_scores_do_not_depend_on_the_number_of_passes(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    items = [(n, prose(70 + n, 20, 60), prose(80 + n, 15 + 6 * n, 60)) for n in range(8)]
+    entries = [part.split() for _, *parts in items for part in parts]
+    quotations = [question[:17] for question in entries[::2]]
+    expected = [max(list(exhaustive_bm25(entries, words))[2 * n : 2 * n + 2]) for n, words in enumerate(quotations)]
+    docs = documents(spark, enumerate(map(" ".join, quotations)))
+    leaks = find_leaks(docs, frame(spark, ITEM, [*items, (8, "Yes", "no"), (None, None, "")]))
+    assert dict(rows_of(leaks, "doc_id", "bm25")) == pytest.approx(dict(enumerate(expected)))
+
+
 def test_only_the_quoting_rows_are_flagged_and_dropped_even_if_ids_repeat(scattered):
     leaking = [(900, QUESTION), (900, QUESTION), (None, f"{QUESTION} {ESSAY}")]
     docs, items = documents(scattered, ODD_ROWS + leaking), frame(scattered, ITEM, ITEMS * 2)
