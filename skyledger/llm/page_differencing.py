@@ -4,13 +4,14 @@ Pages next to each other in a site's URL tree come from one template, so the lin
 order, are the template. Pages are parsed where they are read, and their lines are shuffled once, into URL order.
 """
 
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,12 @@ COPY_SHARE = 0.9
 ORDERED_URL_LENGTH = 512
 
 _URL = r"(?s)^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)([^#]*)"
-_PARSED = "range int, is_own boolean, key binary, page_id long, url string, lines array<string>, zones binary"
+_PARSED = "range int, key binary, page_id long, url string, lines array<string>, zones binary"
 _RESULT = "page_id long, url string, text string, neighbour_id long, n_lines long, n_shared_lines long"
 
 
 class _Page(NamedTuple):
     range: int
-    # False for the copy of a range's first or last page that is lent to the adjoining range.
-    is_own: bool
     key: bytes
     page_id: int | None
     url: str | None
@@ -43,6 +42,15 @@ class _Page(NamedTuple):
         return self.key.partition(b"\0")[0]
 
 
+class _Run(NamedTuple):
+    """Pages of a host that follow each other, empty ones aside, and of which each is a copy of the one before."""
+
+    first: _Page
+    last: _Page
+    # Those that lie in the range at hand. A run lent by another range has none.
+    members: list[_Page]
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of each page (``page_id``, ``url``, ``html``), one block per line.
 
@@ -52,7 +60,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     comments that differ from page to page survive any comparison, and are then removed by their markup.
 
     Returns a row per input row: ``page_id``, ``url``, ``text``, ``neighbour_id``, ``n_lines`` and ``n_shared_lines``.
-    Null html gives an empty text. A neighbour that is a copy of the page, such as a repeated row, is passed over. A
+    Null html gives an empty text. Empty pages and copies of the page, such as repeated rows, are passed over however
+    many they are, and a run of copies is paired as one page, with the nearest distinct page on either side of it. A
     page without a host or without a usable neighbour has a null ``neighbour_id`` and is cleaned by its markup alone.
     """
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
@@ -60,12 +69,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     # The keys are tiny beside their pages, so Spark must not choose the number of ranges by their size.
     range_count = int(pages.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     ranged = keyed.select("key").repartitionByRange(range_count, "key").withColumn("range", F.spark_partition_id())
-    extremes = ranged.groupBy("range").agg(F.min("key"), F.max("key")).collect()
-    bounds = pages.sparkSession.sparkContext.broadcast(sorted((bytes(low), bytes(high)) for _, low, high in extremes))
+    starts = sorted(bytes(low) for _, low in ranged.groupBy("range").agg(F.min("key")).collect())
+    context = pages.sparkSession.sparkContext
+    bounds = context.broadcast(starts)
 
-    parsed = map_rows(keyed, lambda rows: (page for row in rows for page in _routed(bounds.value, *row)), _PARSED)
-    ordered = parsed.repartitionById(max(len(extremes), 1), "range").sortWithinPartitions("key", "lines", "zones")
-    return map_rows(ordered, lambda rows: _extracted(map(_Page._make, rows)), _RESULT)
+    parsed = map_rows(keyed, lambda rows: (_parsed(bounds.value, *row) for row in rows), _PARSED)
+    # Unlike a DataFrame, an RDD reads the same shuffle files in every action, so that pages are parsed only once.
+    ordered = parsed.repartitionById(max(len(starts), 1), "range").sortWithinPartitions("key", "lines", "zones").rdd
+    lent = context.broadcast(_lent_runs(ordered.mapPartitions(lambda rows: [_end_runs(_singly(rows))]).collect()))
+
+    def pair(number: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        before, after = lent.value[number]
+        return _paired(chain(before, _singly(rows), after))
+
+    paired = ordered.mapPartitionsWithIndex(pair)
+    result = paired.filter(lambda pair: not isinstance(pair[1], _Run)).map(lambda pair: _extracted(*pair))
+    unpaired = paired.filter(lambda pair: isinstance(pair[1], _Run))
+    if hosts := unpaired.map(lambda pair: {pair[0].host}).fold(set(), set.__ior__):
+        result += _paired_further(unpaired, ordered.map(_Page._make), hosts, starts).map(lambda pair: _extracted(*pair))
+    return pages.sparkSession.createDataFrame(result, _RESULT, verifySchema=False)
 
 
 def common_subsequence(lines: Sequence[str], others: Sequence[str]) -> list[int]:
@@ -106,39 +128,126 @@ def _order_key(url: Column, page_id: Column) -> Column:
     return F.concat_ws("\0", F.lower(host), padded, query, page_id.cast("string")).cast("binary")
 
 
-def _routed(
-    bounds: Sequence[tuple[bytes, bytes]], key: bytes, page_id: int | None, url: str | None, markup: str
-) -> Iterator[_Page]:
-    """The parsed page for its own range of keys and, if it lies at an end of it, for the adjoining range."""
+def _range_of(starts: Sequence[bytes], key: bytes) -> int:
+    return max(bisect_right(starts, key) - 1, 0)
+
+
+def _parsed(starts: Sequence[bytes], key: bytes, page_id: int | None, url: str | None, markup: str) -> _Page:
     lines = text_lines(markup)
-    own = bisect_right(bounds, key, key=lambda bound: bound[0]) - 1
-    page = _Page(own, True, key, page_id, url, [line.text for line in lines], bytes(line.zone for line in lines))
-    yield page
-    for adjoining, end in zip((own - 1, own + 1), bounds[own]):
-        if key == end and 0 <= adjoining < len(bounds):
-            yield page._replace(range=adjoining, is_own=False)
-
-
-def _extracted(pages: Iterator[_Page]) -> Iterator[tuple]:
-    before, page = None, next(pages, None)
-    for after in chain(pages, [None]):
-        if page and page.is_own:
-            neighbour_id, shared = _template_lines(page, [before, after])
-            kept = [
-                line
-                for position, (line, zone) in enumerate(zip(page.lines, page.zones))
-                if zone == ARTICLE or (position not in shared and zone != FURNITURE)
-            ]
-            yield page.page_id, page.url, "\n".join(kept), neighbour_id, len(page.lines), len(shared)
-        before, page = page, after
-
-
-def _template_lines(page: _Page, adjacent: Sequence[_Page | None]) -> tuple[int | None, set[int]]:
-    """The id of the nearest page that is not a copy of ``page``, and the positions of the lines shared with it."""
-    same_host = [other for other in adjacent if other and page.host and other.host == page.host and other.lines]
+    texts, zones = [line.text for line in lines], bytes(line.zone for line in lines)
+    return _Page(_range_of(starts, key), key, page_id, url, texts, zones)
+
+
+def _is_copied_by(page: _Page, other: _Page) -> bool:
     content = [len(line) * (zone != FURNITURE) for line, zone in zip(page.lines, page.zones)]
-    for other in sorted(same_host, key=lambda other: -len(commonprefix([page.key, other.key]))):
-        shared = common_subsequence(page.lines, other.lines)
-        if sum(content[position] for position in shared) <= COPY_SHARE * sum(content):
-            return other.page_id, set(shared)
-    return None, set()
+    most, theirs = COPY_SHARE * sum(content), set(other.lines)
+    # Most pages have too few lines in common to need aligning.
+    if sum(size for size, line in zip(content, page.lines) if line in theirs) <= most:
+        return False
+    return sum(content[position] for position in common_subsequence(page.lines, other.lines)) > most
+
+
+def _singly(rows: Iterable[tuple]) -> Iterator[_Run]:
+    return (_Run(page, page, [page]) for page in map(_Page._make, rows))
+
+
+def _flanked_runs(pieces: Iterable[_Run]) -> Iterator[tuple[_Run, _Page | None, _Page | None]]:
+    """The ``pieces`` joined into whole runs, each with the last non-empty page before it and the first after it."""
+    before, run, empty = None, None, []
+    for piece in chain(pieces, [None]):
+        last, after = run and run.last, piece and piece.first
+        if after and not after.lines:
+            empty.append(piece)
+            continue
+        yield from ((blank, last, after) for blank in empty)
+        empty.clear()
+        is_same_host = last and after and last.host and last.host == after.host
+        if is_same_host and _is_copied_by(last, after) and _is_copied_by(after, last):
+            run.members.extend(piece.members)
+            run = run._replace(last=piece.last)
+            continue
+        if run:
+            yield run, before, after
+        before, run = last, piece and piece._replace(members=list(piece.members))
+
+
+def _lendable(pieces: Iterable[_Run]) -> Iterator[_Run]:
+    return (run._replace(members=[]) for run, _, _ in _flanked_runs(pieces) if run.first.lines)
+
+
+def _end_runs(pieces: Iterable[_Run]) -> tuple[list[_Run], list[_Run]]:
+    """The first two runs and the last two. An outer one may go on in another range, with the inner as its partner."""
+    head, tail = [], []
+    for run in _lendable(pieces):
+        head, tail = [*head, run][:2], [*tail, run][-2:]
+    return head, tail
+
+
+def _lent_runs(ends: Sequence[tuple[list[_Run], list[_Run]]]) -> list[tuple[list[_Run], list[_Run]]]:
+    """For each range, the two runs before it and the two after it, however many ranges they span or lie away."""
+    before = accumulate((tail for _, tail in ends), lambda runs, tail: _end_runs(runs + tail)[1], initial=[])
+    after = accumulate((head for head, _ in ends[::-1]), lambda runs, head: _end_runs(head + runs)[0], initial=[])
+    return list(zip(before, list(after)[-2::-1]))
+
+
+def _distance(run: _Run, other: _Page) -> tuple[int, bool]:
+    """Least for the page that shares most of its URL with the run. Of two such, the one before the run is nearer."""
+    is_after = other.key > run.first.key
+    return -len(commonprefix([(run.last if is_after else run.first).key, other.key])), is_after
+
+
+def _paired(pieces: Iterable[_Run]) -> Iterator[tuple[_Page, _Page | _Run | None]]:
+    """Each page with its partner, if any, or with its own run if the pages next to that run both contain it."""
+    for run, *flanks in _flanked_runs(pieces):
+        same_host = [other for other in flanks if other and other.host and other.host == run.first.host]
+        same_host.sort(key=lambda other: _distance(run, other))
+        unsettled = run._replace(members=[]) if same_host else None
+        for page in run.members:
+            yield page, next((other for other in same_host if not _is_copied_by(page, other)), unsettled)
+
+
+def _paired_further(unpaired: RDD, pages: RDD, hosts: set[bytes], starts: Sequence[bytes]) -> RDD:
+    """Each of the ``unpaired`` pages with its partner, if any. Every range of its host offers its nearest one."""
+
+    def asked(numbered: tuple) -> Iterator[tuple]:
+        (page, _), _ = numbered
+        first, last = (_range_of(starts, page.host + end) for end in (b"\0", b"\1"))
+        return (((page.host, number), numbered) for number in range(first, last + 1))
+
+    def offered(group: tuple) -> Iterator[tuple]:
+        requests, others = group[0], sorted(group[1], key=_position)
+        for (page, run), number in requests:
+            yield number, (page, run, _nearest_distinct(page, run, others))
+
+    def nearer(one: tuple, another: tuple) -> tuple:
+        page, run, other = one
+        return page, run, _nearest_distinct(page, run, sorted(filter(None, [other, another[2]]), key=_position))
+
+    candidates = pages.filter(lambda page: page.host in hosts).keyBy(lambda page: (page.host, page.range))
+    offers = unpaired.zipWithUniqueId().flatMap(asked).cogroup(candidates, len(starts)).values().flatMap(offered)
+    return offers.reduceByKey(nearer, len(starts)).values().map(lambda offer: (offer[0], offer[2]))
+
+
+def _position(page: _Page) -> tuple:
+    return page.key, page.lines, page.zones
+
+
+def _nearest_distinct(page: _Page, run: _Run, others: Sequence[_Page]) -> _Page | None:
+    """The nearest of ``others``, which are in order, that lies outside ``run`` and is neither empty nor a copy."""
+    before = reversed(range(bisect_left(others, _position(run.first), key=_position)))
+    after = range(bisect_right(others, _position(run.last), key=_position), len(others))
+    nearest = [
+        next((others[at] for at in side if others[at].lines and not _is_copied_by(page, others[at])), None)
+        for side in (before, after)
+    ]
+    return min(filter(None, nearest), key=lambda other: _distance(run, other), default=None)
+
+
+def _extracted(page: _Page, partner: _Page | None) -> tuple:
+    shared = set(common_subsequence(page.lines, partner.lines)) if partner else set()
+    kept = [
+        line
+        for position, (line, zone) in enumerate(zip(page.lines, page.zones))
+        if zone == ARTICLE or (position not in shared and zone != FURNITURE)
+    ]
+    return page.page_id, page.url, "\n".join(kept), partner and partner.page_id, len(page.lines), len(shared)

@@ -98,5 +98,23 @@ def test_articles_survive_copies_quotations_and_odd_rows(scattered):
     ]
 
 
+@pytest.mark.parametrize("range_count", [1, 5, 30])
+def test_the_nearest_distinct_page_is_found_past_copies_and_empty_pages(scattered, range_count):
+    scattered.conf.set("spark.sql.shuffle.partitions", range_count)
+    one, two, three, four = (prose(number, 30) for number in range(4))
+    sites = {
+        "copies": [unmarked(one)] * 6 + [None] + [unmarked(one)] * 6 + [unmarked(two)],
+        "gaps": [unmarked(one), *[""] * 9, unmarked(two)],
+        "parts": [unmarked(one, two), unmarked(one), unmarked(one), unmarked(one, three), None, unmarked(four)],
+    }
+    pages = [(n, f"http://{site}.example/{n}", html) for site, htmls in sites.items() for n, html in enumerate(htmls)]
+    rows = extract_main_text(documents(scattered, pages, PAGE)).collect()
+    found = {row.url: (row.text, row.neighbour_id) for row in rows}
+    assert len(rows) == len(pages)
+    assert {found[f"http://copies.example/{n}"] for n in range(13) if n != 6} == {(one, 13)}
+    assert [found[f"http://gaps.example/{n}"] for n in (0, 10)] == [(one, 10), (two, 0)]
+    assert [found[f"http://parts.example/{n}"] for n in (1, 2)] == [(one, 5), (one, 5)]
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(documents(spark, [], PAGE)).collect() == []
