@@ -21,8 +21,8 @@ from skyledger.session import SHUFFLE_PARTITIONS
 
 # A neighbour that holds this much of a page's possible content is the same article under another URL.
 COPY_SHARE = 0.9
-# Longer URLs are ordered by this many characters and then by page id, which bounds the range boundaries.
-ORDERED_URL_LENGTH = 512
+# Range boundaries hold this many bytes of a key at most. Within a range, pages are ordered by their whole keys.
+BOUNDARY_BYTES = 512
 
 _URL = r"(?s)^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)([^#]*)"
 _PARSED = "range int, key binary, page_id long, url string, lines array<string>, zones binary"
@@ -68,7 +68,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     keyed = pages.select(_order_key(url, page_id).alias("key"), page_id, url, text_or_empty("html").alias("text"))
     # The keys are tiny beside their pages, so Spark must not choose the number of ranges by their size.
     range_count = int(pages.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    ranged = keyed.select("key").repartitionByRange(range_count, "key").withColumn("range", F.spark_partition_id())
+    short_keys = keyed.select(F.substring("key", 1, BOUNDARY_BYTES).alias("key"))
+    ranged = short_keys.repartitionByRange(range_count, "key").withColumn("range", F.spark_partition_id())
     starts = sorted(bytes(low) for _, low in ranged.groupBy("range").agg(F.min("key")).collect())
     context = pages.sparkSession.sparkContext
     bounds = context.broadcast(starts)
@@ -122,7 +123,7 @@ def _best_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
 
 def _order_key(url: Column, page_id: Column) -> Column:
     """Bytes that sort by host, path and query. Numbers are padded, so that /9 lies next to /10."""
-    address = F.left(F.coalesce(url, F.lit("")), F.lit(ORDERED_URL_LENGTH))
+    address = F.coalesce(url, F.lit(""))
     host, path, query = (F.regexp_extract(address, _URL, group) for group in (1, 2, 3))
     padded = F.regexp_replace(F.regexp_replace(path, r"\d+", "0" * 12 + "$0"), r"0*(\d{12,})", "$1")
     return F.concat_ws("\0", F.lower(host), padded, query, page_id.cast("string")).cast("binary")

@@ -116,5 +116,15 @@ def test_the_nearest_distinct_page_is_found_past_copies_and_empty_pages(scattere
     assert [found[f"http://parts.example/{n}"] for n in (1, 2)] == [(one, 5), (one, 5)]
 
 
+def test_long_urls_are_paired_by_their_whole_length(scattered):
+    sections = {number: "news" if number % 2 else "shop" for number in range(12)}
+    pages = [
+        (number, f"https://a.example/{'x' * 600}/{section}/{number}", unmarked(f"Our {section}", prose(number, 20)))
+        for number, section in sections.items()
+    ]
+    result = rows_of(extract_main_text(documents(scattered, pages, PAGE)), "page_id", "text")
+    assert result == [(number, prose(number, 20)) for number in sections]
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(documents(spark, [], PAGE)).collect() == []
