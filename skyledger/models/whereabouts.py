@@ -5,7 +5,10 @@ to day are correlated with the mean changes of every ten-degree cell, then with
 best few. The map bounds both lists, so the cost per station does not grow with the number of stations.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import mapped_stations, numbered
@@ -13,9 +16,9 @@ from skyledger.functions.geo import EARTH_RADIUS_M, cartesian, distance_m
 from skyledger.functions.numbers import floor_to
 from skyledger.operators.cubes import AXES
 from skyledger.operators.dedupe import first_per_key
-from skyledger.operators.joins import lookup_join
-from skyledger.operators.sizes import measured
+from skyledger.schemas import DOUBLE, INT, STRING, record
 from skyledger.sources.scratch import materialize
+from skyledger.sources.shipping import ship_library
 
 CHANGES_PER_MONTH = 30
 # Larger changes are mostly spikes, and count only as this many degrees.
@@ -24,6 +27,10 @@ REGION_DEGREES = 10
 REGIONS_SEARCHED = 3
 # A cell whose score falls short of the best by 0.1 weighs a twentieth as much.
 SHARPNESS = 30
+# About this many stations are compared with the cells of an area at a time.
+STATIONS_PER_BLOCK = 1000
+
+_LIKENESS = record(station_id=STRING, cell=INT, score=DOUBLE, **dict.fromkeys(AXES, DOUBLE))
 
 
 def locate_by_weather(months: DataFrame, stations: DataFrame, is_held_out: Column, least_days: int = 90) -> DataFrame:
@@ -43,11 +50,11 @@ def locate_by_weather(months: DataFrame, stations: DataFrame, is_held_out: Colum
     region = floor_to(F.col("grid_lat"), REGION_DEGREES) * 360 + floor_to(F.col("grid_lon"), REGION_DEGREES)
     known = roles.where(F.isnull("role")).withColumns({"region": region, **cartesian()})
     examples = changes.join(known.select("station_id", "region", "grid_lat", "grid_lon", *AXES), "station_id")
-    probes = changes.join(sought, "station_id", "left_semi")
-    by_region = _likeness(probes, examples, ["region"])
-    regions = first_per_key(by_region, ["station_id"], [F.desc("score"), "region"], REGIONS_SEARCHED)
-    nearby = probes.join(regions.select("station_id", "region"), "station_id")
-    by_cell = _likeness(nearby, examples, ["region", "grid_lat", "grid_lon"])
+    globe = F.lit(0).alias("area")
+    by_region = _likeness(sought.select("station_id", globe), changes, _mean_changes(examples, globe, F.col("region")))
+    regions = first_per_key(by_region, ["station_id"], [F.desc("score"), "cell"], REGIONS_SEARCHED)
+    cells = _mean_changes(examples, F.col("region"), F.col("grid_lat") * 1000 + F.col("grid_lon"))
+    by_cell = _likeness(regions.select("station_id", F.col("cell").alias("area")), changes, cells)
 
     weight = F.exp(SHARPNESS * (F.col("score") - F.max("score").over(Window.partitionBy("station_id"))))
     blended = by_cell.withColumn("weight", weight).groupBy("station_id").agg(
@@ -64,30 +71,73 @@ def locate_by_weather(months: DataFrame, stations: DataFrame, is_held_out: Colum
 
 
 def _daily_changes(months: DataFrame) -> DataFrame:
-    """Per station-month, the ``changes`` from each day to the next, null unless both are known."""
+    """Per station and monthly ``period``, the ``changes`` from each day to the next, null unless both are known."""
 
     def change(today: Column, tomorrow: Column) -> Column:
         return F.signum(tomorrow - today) * F.least(F.abs(tomorrow - today), F.lit(GREATEST_CHANGE))
 
     changes = F.zip_with(F.slice("temps", 1, CHANGES_PER_MONTH), F.slice("temps", 2, CHANGES_PER_MONTH), change)
-    return months.select("station_id", "year", "month", "days", changes.alias("changes"))
+    period = (F.col("year") * 12 + F.col("month")).alias("period")
+    return months.select("station_id", period, "days", changes.alias("changes"))
+
+
+def _mean_changes(examples: DataFrame, area: Column, cell: Column) -> DataFrame:
+    """Per period and ``cell`` of an ``area``: its stations' mean ``changes`` and position, and the ``days`` known."""
+    means = F.expr(f"array({', '.join(f'avg(changes[{slot}])' for slot in range(CHANGES_PER_MONTH))})")
+    grouped = examples.withColumns({"area": area, "cell": cell.cast("int")}).groupBy("area", "cell", "period")
+    cells = grouped.agg(means.alias("changes"), *[F.avg(axis).alias(axis) for axis in AXES])
+    return cells.withColumn("days", F.size(F.array_compact("changes")))
+
+
+def _likeness(searches: DataFrame, changes: DataFrame, cells: DataFrame) -> DataFrame:
+    """Compare each station of ``searches`` with every cell of the ``area`` in which it is searched for.
 
+    The stations of an area are dealt into blocks, and each block gets all their months and a copy of the area's cells.
+    Months are thus paired and summed up inside one task, and no pair of them is ever shuffled.
+    """
+    ship_library(searches.sparkSession)
+    searches = materialize(searches)
+    sizes = F.broadcast(searches.groupBy("area").agg(F.ceil(F.count("*") / STATIONS_PER_BLOCK).alias("blocks")))
+    probes = changes.join(searches, "station_id").join(sizes, "area")
+    dealt = probes.withColumn("block", F.pmod(F.xxhash64("station_id"), F.col("blocks")))
+    copied = sizes.join(cells, "area").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def in_blocks(rows: DataFrame, *columns: str) -> GroupedData:
+        # Both sides come from the same tables, so their columns need identities of their own.
+        own = [F.col(name).alias(name) for name in ("area", "block", "period", "days", "changes", *columns)]
+        return rows.select(*own).groupBy("area", "block")
+
+    return in_blocks(dealt, "station_id").cogroup(in_blocks(copied, "cell", *AXES)).applyInArrow(_scores, _LIKENESS)
 
-def _likeness(probes: DataFrame, examples: DataFrame, cell: list[str]) -> DataFrame:
-    """Per probing station and ``cell``: a ``score`` for how alike their changes are, and where the cell's stations lie.
+
+def _scores(probes: pa.Table, cells: pa.Table) -> pa.Table:
+    """Per station and cell: a ``score`` for how alike their shared months are, and where the cell's stations lie.
 
     The score is a lower confidence bound of Fisher's z, so a short overlap cannot win by luck.
     """
-    slots = range(CHANGES_PER_MONTH)
-    means = F.expr(f"array({', '.join(f'avg(changes[{slot}])' for slot in slots)})").alias("theirs")
-    cells = examples.groupBy("year", "month", *cell).agg(means, *[F.avg(axis).alias(axis) for axis in AXES])
-    cells = measured(cells.withColumn("their_days", F.size(F.array_compact("theirs"))))
-    keys = [name for name in ("year", "month", *cell) if name in probes.columns]
-
-    def dot(left: str, right: str) -> Column:
-        return F.sum(F.expr(" + ".join(f"coalesce({left}[{slot}] * {right}[{slot}], 0)" for slot in slots)))
-
-    correlation = F.try_divide(dot("changes", "theirs"), F.sqrt(dot("changes", "changes") * dot("theirs", "theirs")))
-    score = F.atanh(0.999 * correlation) - 2 / F.sqrt(F.sum(F.least("days", "their_days")) + 1)
-    paired = lookup_join(probes, cells, keys).groupBy("station_id", *cell)
-    return paired.agg(score.alias("score"), *[F.avg(axis).alias(axis) for axis in AXES]).dropna(subset="score")
+    stations, station_of = np.unique(probes["station_id"].to_numpy(), return_inverse=True)
+    numbers, cell_of = np.unique(cells["cell"].to_numpy(), return_inverse=True)
+    our_periods, their_periods = probes["period"].to_numpy(), cells["period"].to_numpy()
+    sums = np.zeros((5 + len(AXES), len(stations), len(numbers)))
+    for period in np.intersect1d(our_periods, their_periods):
+        ours, theirs = our_periods == period, their_periods == period
+        pairs = np.ix_(station_of[ours], cell_of[theirs])
+        for total, term in zip(sums, _month_terms(probes.filter(ours), cells.filter(theirs)), strict=True):
+            total[pairs] += term
+
+    station, cell = np.nonzero(sums[0] * sums[1])
+    our_squares, their_squares, products, days, months, *axes = sums[:, station, cell]
+    score = np.arctanh(0.999 * products / np.sqrt(our_squares * their_squares)) - 2 / np.sqrt(days + 1)
+    ids = pa.array(stations, pa.string()).take(station)
+    return pa.table([ids, numbers[cell], score, *[axis / months for axis in axes]], names=_LIKENESS.names)
+
+
+def _month_terms(probes: pa.Table, cells: pa.Table) -> list[np.ndarray | int]:
+    """What one month adds to each sum of ``_scores``, with a row per station and a column per cell."""
+    ours, theirs = (
+        pc.list_flatten(side["changes"]).fill_null(0).to_numpy().reshape(-1, CHANGES_PER_MONTH)
+        for side in (probes, cells)
+    )
+    squares = [np.square(ours).sum(axis=1, keepdims=True), np.square(theirs).sum(axis=1)]
+    days = np.minimum.outer(probes["days"].to_numpy(), cells["days"].to_numpy())
+    return [*squares, ours @ theirs.T, days, 1, *[cells[axis].to_numpy() for axis in AXES]]

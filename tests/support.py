@@ -1,7 +1,9 @@
 """Builders for small inputs, and ways to compare results."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -52,6 +54,21 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of rows that each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def catalog_line(station_id, name="HILL", lat="+10.000", lon="+020.000", wban="99999", opened="", closed="") -> str:
     fields = [station_id, wban, name, "XX", "", "", lat, lon, "+0012.5", opened, closed]
     return ",".join(f'"{field}"' for field in fields)
