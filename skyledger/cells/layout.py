@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.keys import WELL_FORMED_KEY, key_parts, key_place, row_key
+from skyledger.functions.keys import WELL_FORMED_KEY, key_month, key_parts, key_place, row_key
 from skyledger.functions.numbers import parse_number, shortest_text
+from skyledger.operators.dedupe import greatest_per_key
+from skyledger.operators.partitions import clustered
 
 
 class CellColumn(NamedTuple):
@@ -54,12 +56,20 @@ def to_cells(keyed: DataFrame, version_ms: Column | int) -> DataFrame:
     return schemas.conform(spelled.select("row_key", "ts_ms", F.inline(both)), schemas.CELL)
 
 
+def in_clusters(cells: DataFrame) -> DataFrame:
+    """Add ``cluster``, which the keys of one place and month share, and prepare the cells to be grouped within it."""
+    marked = cells.withColumn("cluster", F.hash(key_place(), key_month()))
+    cell = ["cluster", "row_key", "family", "qualifier"]
+    return clustered(marked, ["cluster"], lambda crowded: greatest_per_key(crowded, cell, ["ts_ms", "value"]))
+
+
 def to_records(cells: DataFrame) -> DataFrame:
     """One typed row per well-formed key whose live temperature is a number. Its name may be null."""
     live = (
-        cells.where(NAME_CELL.matches() | TEMP_CELL.matches())
+        in_clusters(cells)
+        .where(NAME_CELL.matches() | TEMP_CELL.matches())
         .where(F.col("row_key").rlike(WELL_FORMED_KEY))
-        .groupBy("row_key")
+        .groupBy("cluster", "row_key")
         .agg(NAME_CELL.live_version().alias("name_cell"), TEMP_CELL.live_version().alias("temp_cell"))
     )
     records = live.select(

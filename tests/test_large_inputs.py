@@ -1,14 +1,59 @@
 """What keeps tasks and shuffles small on large inputs, shown on small ones that are made up for the tests."""
 
 import random
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.cells import layout
 from skyledger.models import whereabouts
-from tests.support import frame, months_frame, rows_of, shuffled_rows
+from skyledger.plans import cells
+from tests.support import (
+    catalog_line,
+    frame,
+    months_frame,
+    observation,
+    physical_plan,
+    rows_of,
+    shuffled_rows,
+    write_parquet,
+)
+
+ROWS_PER_TASK = 100
+DAYS = [(month, day) for month in (1, 2) for day in range(1, 26)]
+# The catalog lacks the last of the forty stations.
+OBSERVATIONS = [observation(station, 2011, *day, 50.0, 40.0, 60.0) for station in range(40) for day in DAYS]
+CATALOG = [(catalog_line(f"{station:06d}", lat=f"+{station}.000"),) for station in range(39)]
+PLACE = "+010.0000|+020.0000"
+CELLS = [
+    (f"{PLACE}|2011-{month:02d}-{day:02d}", *column, version // 2, str(version).encode())
+    for month, day in DAYS
+    for column in (layout.NAME_CELL, layout.TEMP_CELL)
+    for version in range(1000 if (month, day) == (1, 1) else 1)
+]
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(partitions, "SMALL_SOURCE_BYTES", -1)
+
+
+@pytest.fixture
+def folder(tmp_path) -> str:
+    write_parquet(tmp_path / "observations.parquet", schemas.OBSERVATION, OBSERVATIONS)
+    write_parquet(tmp_path / "station_lines.parquet", schemas.LINE, CATALOG)
+    write_parquet(tmp_path / "stored_cells.parquet", schemas.CELL, CELLS)
+    return str(tmp_path)
+
+
+def has_tasks_for(result, rows: list) -> bool:
+    """Whether the plan fixes a number of partitions that fits the number of ``rows``."""
+    counts = re.findall(r", (\d+)\), REPARTITION_BY_NUM", physical_plan(result))
+    return any(int(count) * ROWS_PER_TASK >= len(rows) for count in counts)
 
 
 def test_stations_are_placed_without_shuffling_pairs_of_months(spark, without_broadcast, monkeypatch):
@@ -22,3 +67,13 @@ def test_stations_are_placed_without_shuffling_pairs_of_months(spark, without_br
         found = rows_of(whereabouts.locate_by_weather(months, stations, F.lit(False)))
     assert [row[3:5] for row in found] == [pytest.approx(spot) for spot in spots]
     assert sum(shuffled) < count * count * 12 / 4
+
+
+def test_records_are_decoded_in_bounded_tasks_after_a_crowded_key_is_reduced(spark, folder, as_if_large):
+    records = cells.cells_to_records(spark, folder)
+    assert has_tasks_for(records, CELLS)
+    with shuffled_rows(spark) as shuffled:
+        found = rows_of(records, "month", "day", "name", "mean_temp", "ts_ms")
+    assert found == [(1, 1, "999", 999.0, 499), *[(*day, "0", 0.0, 0) for day in DAYS[1:]]]
+    assert max(shuffled) <= 2 * len(DAYS)
+    assert layout.to_records(frame(spark, schemas.CELL, [])).isEmpty()
