@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.partitions import task_count
 from skyledger.operators.sizes import fits_broadcast, measured_if_small
+from skyledger.sources.scratch import materialize
 
 ROWS_PER_LANE = 50_000
 MAX_LANES = 16_384
@@ -22,6 +24,8 @@ def lookup_join(
     condition: Column | None = None,
     key_counts: DataFrame | None = None,
     strategy: str = "merge",
+    bounded: bool = False,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` with ``lookup`` on equal ``keys`` and an optional further ``condition``.
 
@@ -30,13 +34,21 @@ def lookup_join(
     A small lookup that is drawn from large sources is only known to fit if the caller has ``measured`` it.
     ``how`` is inner, left, left_semi or left_anti. ``key_counts``, the ``count`` of rows per key, spares a scan.
     Shuffled sides are sorted, unless the ``strategy`` is shuffle_hash, which holds a lookup partition in memory.
+    A ``bounded`` join gets as many tasks as the number of ``rows`` calls for, however well they compress. The columns
+    ``spread_by`` deal a frequent key over its lanes even if all its rows come from one input partition.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")
     lookup = measured_if_small(lookup)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, condition)
-    rows, lookup = _with_lanes(rows, lookup, keys, rows.groupBy(*keys).count() if key_counts is None else key_counts)
+    if key_counts is None:
+        counted = rows.groupBy(*keys).count()
+        key_counts = materialize(counted) if bounded else counted
+    rows, lookup = _with_lanes(rows, lookup, keys, key_counts, spread_by)
+    if bounded:
+        tasks = task_count(rows.sparkSession, key_counts.agg(F.sum("count")).first()[0] or 0)
+        rows, lookup = (side.repartition(tasks, *keys, "_lane") for side in (rows, lookup))
     # Without the hint, Spark would still broadcast a lookup that is small only as compressed files.
     return _join(rows, lookup.hint(strategy), [*keys, "_lane"], how, condition).drop("_lane")
 
@@ -50,7 +62,7 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, con
 
 
 def _with_lanes(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], key_counts: DataFrame
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], key_counts: DataFrame, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     frequent = F.broadcast(_frequent_keys(key_counts, keys))
     same_key = F.struct(*keys) == F.col("_key")
@@ -58,7 +70,8 @@ def _with_lanes(
     lanes = F.coalesce("_lanes", F.lit(1))
     # A row's partition, unlike a random number, is the same when a task is retried; and unlike a hash of the
     # row, it also separates exact copies.
-    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    offset = F.pmod(F.hash(*spread_by), lanes) if spread_by else 0
+    dealt = rows.withColumn("_lane", (F.spark_partition_id() + offset) % lanes)
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.drop("_lanes"), copied.drop("_lanes")
 

@@ -10,8 +10,9 @@ from skyledger.functions.dates import FIRST_YEAR, LAST_YEAR, real_date
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.periods import period_join
 from skyledger.operators.screening import accepted, flag
-from skyledger.operators.sizes import measured
+from skyledger.operators.sizes import fits_broadcast, measured
 from skyledger.readings.validation import fault, reading_columns, with_station_id
+from skyledger.sources.scratch import materialize
 
 UNKNOWN_STATION = "unknown_station"
 
@@ -24,6 +25,14 @@ def station_index(stations: DataFrame) -> DataFrame:
     return measured(stations if "station_number" in stations.columns else numbered(stations))
 
 
+def join_stations(
+    readings: DataFrame, lookup: DataFrame, how: str, key_counts: DataFrame | None = None, key: str = "station_number"
+) -> DataFrame:
+    """A ``lookup_join`` with a row per station, in tasks of bounded size. A busy station is split by month."""
+    month = [part for part in ("year", "month") if part in readings.columns]
+    return lookup_join(readings, lookup, [key], how, key_counts=key_counts, bounded=True, spread_by=month)
+
+
 def locate(readings: DataFrame, stations: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
     """The readings whose station is in the lookup, with that station's columns in place of its number."""
     matched = lookup_join(readings, station_index(stations), ["station_number"], key_counts=key_counts)
@@ -32,8 +41,18 @@ def locate(readings: DataFrame, stations: DataFrame, key_counts: DataFrame | Non
 
 
 def unmatched(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The readings whose station is not in the lookup."""
-    return lookup_join(readings, station_index(stations), ["station_number"], "left_anti")
+    """The readings whose station is not in the lookup.
+
+    A lookup that is too large to broadcast gives way to the list of the stations that it lacks, which are far fewer.
+    """
+    index = station_index(stations)
+    if fits_broadcast(index):
+        return join_stations(readings, index, "left_anti")
+    # Inside a struct, a null number equals itself.
+    station = {"_station": F.struct("station_number")}
+    counts = materialize(readings.groupBy("station_number").count()).withColumns(station)
+    unknown = measured(counts.join(index, "station_number", "left_anti").select("_station"))
+    return join_stations(readings.withColumns(station), unknown, "left_semi", counts, "_station").drop("_station")
 
 
 def count_unmatched(readings: DataFrame, stations: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from skyledger import schemas
 from skyledger.cells import layout
 from skyledger.models import whereabouts
 from skyledger.plans import cells
+from skyledger.plans.dataset import Dataset
+from skyledger.readings import enrichment
 from tests.support import (
     catalog_line,
     frame,
@@ -77,3 +79,20 @@ def test_records_are_decoded_in_bounded_tasks_after_a_crowded_key_is_reduced(spa
     assert found == [(1, 1, "999", 999.0, 499), *[(*day, "0", 0.0, 0) for day in DAYS[1:]]]
     assert max(shuffled) <= 2 * len(DAYS)
     assert layout.to_records(frame(spark, schemas.CELL, [])).isEmpty()
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Too small a limit for the catalog, but not for a few station numbers."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_readings_to_park_are_found_without_shuffling_them(spark, folder, small_broadcasts):
+    data = Dataset(spark, folder)
+    rows = data.readings().union(frame(spark, schemas.READING, [(None, 2011, 1, 1, 50.0)] * 2))
+    with shuffled_rows(spark) as shuffled:
+        parked = rows_of(enrichment.unmatched(rows, data.stations()))
+    assert parked == [(None, 2011, 1, 1, 50.0)] * 2 + [(39, 2011, *day, 50.0) for day in DAYS]
+    assert max(shuffled) < len(OBSERVATIONS) / 10
