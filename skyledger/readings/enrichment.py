@@ -35,7 +35,7 @@ def join_stations(
 
 def locate(readings: DataFrame, stations: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
     """The readings whose station is in the lookup, with that station's columns in place of its number."""
-    matched = lookup_join(readings, station_index(stations), ["station_number"], key_counts=key_counts)
+    matched = join_stations(readings, station_index(stations), "inner", key_counts)
     others = [name for name in matched.columns if name not in ("station_id", "station_number")]
     return matched.select("station_id", *others)
 
@@ -66,7 +66,7 @@ def screen_observations(observations: DataFrame, stations: DataFrame) -> DataFra
 
     Jobs that need the located, the unmatched and the broken rows get all three from this single pass.
     """
-    matched = lookup_join(observations, station_index(stations), ["station_number"], "left")
+    matched = join_stations(observations, station_index(stations), "left")
     return flag(matched.withColumn("reason", fault()), F.col("station_id").isNull(), UNKNOWN_STATION)
 
 

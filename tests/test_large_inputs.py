@@ -96,3 +96,20 @@ def test_readings_to_park_are_found_without_shuffling_them(spark, folder, small_
         parked = rows_of(enrichment.unmatched(rows, data.stations()))
     assert parked == [(None, 2011, 1, 1, 50.0)] * 2 + [(39, 2011, *day, 50.0) for day in DAYS]
     assert max(shuffled) < len(OBSERVATIONS) / 10
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        cells.approx_distinct_counts,
+    ],
+)
+def test_readings_meet_a_large_lookup_in_bounded_tasks(spark, folder, as_if_large, without_broadcast, plan):
+    assert has_tasks_for(plan(spark, folder), OBSERVATIONS)
+
+
+def test_a_busy_station_in_one_input_partition_is_split(spark, folder, as_if_large, without_broadcast):
+    busy = frame(spark, schemas.READING, [(1, 2000 + n % 7, 1 + n % 12, 1, 50.0) for n in range(2000)]).coalesce(1)
+    located = enrichment.locate(busy, Dataset(spark, folder).stations())
+    per_task = [count for _, count in located.select(F.spark_partition_id().alias("n")).groupBy("n").count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 500
