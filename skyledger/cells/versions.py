@@ -7,7 +7,7 @@ so neither the order of writes nor replaying one matters.
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_text
+from skyledger.cells.layout import NAME_CELL, TEMP_CELL, in_clusters, value_text
 from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.sequences import in_pieces, with_previous
 
@@ -17,7 +17,7 @@ CELL_ID = ("row_key", "family", "qualifier")
 def live_cells(cells: DataFrame) -> DataFrame:
     """The live version of every cell."""
     version, is_name = F.struct("ts_ms", "value"), F.col("is_name")
-    newest = _paired_cells(cells).agg(
+    newest = _paired_cells(in_clusters(cells), "cluster").agg(
         F.max(F.when(is_name, version)).alias("name"), F.max(F.when(~is_name, version)).alias("other")
     )
     other_column = [F.coalesce(part, F.lit(usual)) for part, usual in TEMP_CELL._asdict().items()]
@@ -32,14 +32,14 @@ def count_live_cells(cells: DataFrame) -> DataFrame:
     return groups.agg((F.count("*") + F.count_if("has_both")).alias("live_cells"))
 
 
-def _paired_cells(cells: DataFrame) -> GroupedData:
+def _paired_cells(cells: DataFrame, *within: str) -> GroupedData:
     """Group versions by cell, except that a key's name and temperature share a group, which halves the shuffle.
 
     That group has a null family and qualifier, and ``is_name`` tells its two cells apart.
     """
     is_unusual = ~(NAME_CELL.matches() | TEMP_CELL.matches())
     column = {part: F.when(is_unusual, F.col(part)) for part in ("family", "qualifier")}
-    return cells.withColumns({**column, "is_name": NAME_CELL.matches()}).groupBy(*CELL_ID)
+    return cells.withColumns({**column, "is_name": NAME_CELL.matches()}).groupBy(*within, *CELL_ID)
 
 
 def as_text(cells: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.cells import layout
+from skyledger.cells import layout, versions
 from skyledger.models import whereabouts
 from skyledger.plans import cells
 from skyledger.plans.dataset import Dataset
@@ -113,3 +113,9 @@ def test_a_busy_station_in_one_input_partition_is_split(spark, folder, as_if_lar
     located = enrichment.locate(busy, Dataset(spark, folder).stations())
     per_task = [count for _, count in located.select(F.spark_partition_id().alias("n")).groupBy("n").count().collect()]
     assert sum(per_task) == 2000 and max(per_task) < 500
+
+
+def test_live_cells_are_chosen_in_bounded_tasks(spark, folder, as_if_large):
+    live = versions.live_cells(Dataset(spark, folder).table("stored_cells"))
+    assert has_tasks_for(live, CELLS)
+    assert rows_of(live) == list({cell[:3]: cell for cell in sorted(CELLS)}.values())
