@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.catalog.lookup import numbered
 from skyledger.cells.layout import NAME_CELL, TEMP_CELL, value_number, value_text
 from skyledger.cells.versions import CELL_ID
-from skyledger.functions.keys import key_fault, key_month, place_text, row_key
+from skyledger.functions.keys import date_text, key_fault, key_month, place_text, row_key
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.sizes import measured
 from skyledger.readings.enrichment import locate
@@ -69,6 +69,13 @@ def monthly_totals(records: DataFrame, warehouse: DataFrame, version_ms: int) ->
     )
 
 
+def on_stored_dates(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings whose date ends some row key of ``stored``. No other can conflict with it, wherever it was read."""
+    dates = measured(stored.select(F.substring_index("row_key", "|", -1).alias("_date")).distinct())
+    dated = readings.withColumn("_date", date_text())
+    return lookup_join(dated, dates, ["_date"], "left_semi", bounded=True).drop("_date")
+
+
 def load_conflicts(stored: DataFrame, load: DataFrame) -> DataFrame:
     """The live cells of ``stored`` that the cells of ``load`` contradict, with the ``effect`` of publishing it.
 

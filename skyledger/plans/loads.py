@@ -16,6 +16,7 @@ from skyledger.jobs.ingestion import quarantine_observations
 from skyledger.jobs.recovery import ReadingStore
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import warehouse
+from skyledger.readings.enrichment import locate
 from skyledger.readings.tallies import tally_by_station
 from skyledger.session import side_by_side
 from skyledger.sources.scratch import cached, materialize, scratch_folder
@@ -79,19 +80,21 @@ def weather_etl_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.monthly_totals(records, rows, options.version_ms)
 
 
-def _cells_to_load(data: Dataset) -> DataFrame:
-    return layout.to_cells(layout.with_row_key(data.located()), LOAD_VERSION_MS)
+def _cells_to_load(data: Dataset, readings: DataFrame) -> DataFrame:
+    return layout.to_cells(layout.with_row_key(locate(readings, with_place(data.stations()))), LOAD_VERSION_MS)
 
 
 def to_wide_column_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show the two cells that a load would write for each located reading."""
-    return versions.as_text(_cells_to_load(Dataset(spark, sf_dir)))
+    data = Dataset(spark, sf_dir)
+    return versions.as_text(_cells_to_load(data, data.readings()))
 
 
 def cell_load_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Before a load, list the stored values that it would overwrite, and those that would hide its own."""
     data = Dataset(spark, sf_dir)
-    return audit.load_conflicts(data.table("stored_cells"), _cells_to_load(data))
+    stored = data.table("stored_cells")
+    return audit.load_conflicts(stored, _cells_to_load(data, audit.on_stored_dates(data.readings(), stored)))
 
 
 def to_warehouse_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

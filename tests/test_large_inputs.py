@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.cells import layout, versions
+from skyledger.cells import audit, layout, versions
 from skyledger.models import whereabouts
-from skyledger.plans import cells
+from skyledger.plans import cells, loads
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import enrichment
 from tests.support import (
@@ -119,3 +119,18 @@ def test_live_cells_are_chosen_in_bounded_tasks(spark, folder, as_if_large):
     live = versions.live_cells(Dataset(spark, folder).table("stored_cells"))
     assert has_tasks_for(live, CELLS)
     assert rows_of(live) == list({cell[:3]: cell for cell in sorted(CELLS)}.values())
+
+
+def test_only_readings_that_can_conflict_are_shuffled(spark, folder, small_broadcasts, tmp_path):
+    stored = [(f"{PLACE}|2011-01-02", *layout.TEMP_CELL, 1, b"7.0"), ("no key", *layout.TEMP_CELL, 1, b"7.0")]
+    write_parquet(tmp_path / "stored_cells.parquet", schemas.CELL, stored)
+    with shuffled_rows(spark) as shuffled:
+        conflicts = rows_of(loads.cell_load_conflicts(spark, folder))
+    assert conflicts == [(*stored[0][:3], "overwrites", 1, "7.0", "50.0")]
+    assert max(shuffled) < len(OBSERVATIONS) / 10
+
+
+def test_an_impossible_date_at_a_place_off_the_globe_can_conflict(spark):
+    stored = frame(spark, schemas.CELL, [("+1234.0000|+020.0000|-005-2011-100", *layout.TEMP_CELL, 1, b"7.0")])
+    rows = [(1, -5, 2011, 100, 50.0), (1, -5, 2011, 10, 50.0)]
+    assert rows_of(audit.on_stored_dates(frame(spark, schemas.READING, rows), stored)) == rows[:1]
