@@ -125,17 +125,17 @@ def _possible_collisions(readings: DataFrame, stations: DataFrame) -> DataFrame:
     station_month, place_month = ["station_number", "year", "month"], ["place", "year", "month"]
     # Impossible days wrap around and may share a bit, which can only add suspects.
     day_bit = F.expr("shiftleft(1L, day)")
-    months = readings.groupBy(*station_month).agg(
-        F.count("*").alias("rows"), F.bit_or(day_bit).alias("seen"), F.bit_xor(day_bit).alias("odd")
-    )
+    summaries = [F.count("*").alias("count"), F.bit_or(day_bit).alias("seen"), F.bit_xor(day_bit).alias("odd")]
+    months = materialize(readings.groupBy(*station_month).agg(*summaries))
     placed = materialize(months.join(numbered(stations).select("station_number", "place"), "station_number"))
 
     seen = F.bit_or("seen")
-    even, surplus = seen.bitwiseXOR(F.bit_xor("odd")), F.sum("rows") - F.bit_count(seen)
+    even, surplus = seen.bitwiseXOR(F.bit_xor("odd")), F.sum("count") - F.bit_count(seen)
     suspect_days = F.when(surplus == F.bit_count(even), even).otherwise(seen).alias("suspect_days")
     crowded = placed.groupBy(*place_month).agg(suspect_days).where(F.col("suspect_days") != 0)
     suspects = measured(lookup_join(placed, crowded, place_month).select(*station_month, "place", "suspect_days"))
-    return lookup_join(readings, suspects, station_month, condition=day_bit.bitwiseAND(F.col("suspect_days")) != 0)
+    is_suspect = day_bit.bitwiseAND(F.col("suspect_days")) != 0
+    return lookup_join(readings, suspects, station_month, condition=is_suspect, key_counts=months, bounded=True)
 
 
 def moved_keys(readings: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -102,6 +102,7 @@ def test_readings_to_park_are_found_without_shuffling_them(spark, folder, small_
     "plan",
     [
         cells.approx_distinct_counts,
+        cells.row_key_collisions,
     ],
 )
 def test_readings_meet_a_large_lookup_in_bounded_tasks(spark, folder, as_if_large, without_broadcast, plan):
