@@ -12,6 +12,7 @@ from skyledger.operators.dedupe import first_per_key
 from skyledger.operators.sequences import in_pieces, with_previous
 
 CELL_ID = ("row_key", "family", "qualifier")
+DAY_ENDINGS = [f"{day:02d}" for day in range(1, 32)]
 
 
 def live_cells(cells: DataFrame) -> DataFrame:
@@ -27,9 +28,19 @@ def live_cells(cells: DataFrame) -> DataFrame:
 
 
 def count_live_cells(cells: DataFrame) -> DataFrame:
-    """One row with the number of ``live_cells``."""
-    groups = _paired_cells(cells).agg((F.bool_or("is_name") & ~F.bool_and("is_name")).alias("has_both"))
-    return groups.agg((F.count("*") + F.count_if("has_both")).alias("live_cells"))
+    """One row with the exact number of ``live_cells``.
+
+    Keys that differ only in the day at their end share one row of the shuffle, with a bit for each day. Any other key
+    stays whole and takes bit 0.
+    """
+    key, ending, is_name = F.col("row_key"), F.right("row_key", F.lit(2)), F.col("is_name")
+    has_day = ending.isin(DAY_ENDINGS)
+    stem = F.when(has_day, F.left(key, F.length(key) - 2)).otherwise(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.when(has_day, ending.try_cast("int")).otherwise(0))
+    in_both = F.bit_or(F.when(is_name, F.col("bit"))).bitwiseAND(F.bit_or(F.when(~is_name, F.col("bit"))))
+    count = F.bit_count(F.bit_or("bit")) + F.zeroifnull(F.bit_count(in_both))
+    groups = _paired_cells(cells.withColumns({"row_key": stem, "bit": bit})).agg(count.alias("cells"))
+    return groups.agg(F.coalesce(F.sum("cells"), F.lit(0)).alias("live_cells"))
 
 
 def _paired_cells(cells: DataFrame, *within: str) -> GroupedData:

@@ -136,3 +136,14 @@ def test_an_impossible_date_at_a_place_off_the_globe_can_conflict(spark):
     stored = frame(spark, schemas.CELL, [("+1234.0000|+020.0000|-005-2011-100", *layout.TEMP_CELL, 1, b"7.0")])
     rows = [(1, -5, 2011, 100, 50.0), (1, -5, 2011, 10, 50.0)]
     assert rows_of(audit.on_stored_dates(frame(spark, schemas.READING, rows), stored)) == rows[:1]
+
+
+def test_live_cells_are_counted_exactly_without_a_shuffled_row_per_key(spark):
+    odd_keys = [None, "", "1", "01", "+1", "31", "32", "é01", f"{PLACE}|2011-01-", f"{PLACE}|2011-01-00"]
+    columns = [layout.NAME_CELL, layout.TEMP_CELL, ("weather", "remark")]
+    rows = CELLS + [(key, *column, 1, b"") for n, key in enumerate(odd_keys) for column in columns[n % 3 :]]
+    with shuffled_rows(spark) as shuffled:
+        counted = rows_of(versions.count_live_cells(frame(spark, schemas.CELL, rows).repartition(2, "ts_ms")))
+    assert counted == [(len({row[:3] for row in rows}),)]
+    assert sum(shuffled) - len(rows) < len(DAYS)
+    assert rows_of(versions.count_live_cells(frame(spark, schemas.CELL, []))) == [(0,)]
