@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.cells import audit, layout, versions
 from skyledger.models import whereabouts
-from skyledger.plans import cells, climate, loads
+from skyledger.plans import cells, climate, loads, readings
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import enrichment
 from tests.support import (
@@ -104,6 +104,7 @@ def test_readings_to_park_are_found_without_shuffling_them(spark, folder, small_
         cells.approx_distinct_counts,
         cells.row_key_collisions,
         climate.approx_temp_quantiles,
+        readings.enrich_observations,
     ],
 )
 def test_readings_meet_a_large_lookup_in_bounded_tasks(spark, folder, as_if_large, without_broadcast, plan):
