@@ -106,6 +106,7 @@ def test_readings_to_park_are_found_without_shuffling_them(spark, folder, small_
         climate.approx_temp_quantiles,
         readings.enrich_observations,
         cells.geo_date_row_key,
+        readings.observation_labels,
     ],
 )
 def test_readings_meet_a_large_lookup_in_bounded_tasks(spark, folder, as_if_large, without_broadcast, plan):
