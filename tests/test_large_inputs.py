@@ -109,6 +109,7 @@ def test_readings_to_park_are_found_without_shuffling_them(spark, folder, small_
         readings.observation_labels,
         loads.to_warehouse_rows,
         loads.to_wide_column_cells,
+        readings.unmatched_observations,
     ],
 )
 def test_readings_meet_a_large_lookup_in_bounded_tasks(spark, folder, as_if_large, without_broadcast, plan):
