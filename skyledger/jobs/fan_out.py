@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.cells.layout import to_cells, with_row_key
 from skyledger.functions.geo import DEFAULT_BOX, Box
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.partitions import task_count
 from skyledger.operators.sequences import with_running_total
 from skyledger.operators.sizes import measured
+from skyledger.readings.enrichment import join_stations
 from skyledger.readings.tallies import reading_counts
 from skyledger.readings.warehouse import to_warehouse_rows
 from skyledger.session import SHUFFLE_PARTITIONS
@@ -35,7 +36,7 @@ def fan_out(readings: DataFrame, tallies: DataFrame, version_ms: int, box: Box =
     """
     stations, ranges = _with_key_ranges(tallies.where(F.isnotnull("station_id") & (F.col("readings") > 0)))
     lookup = stations.select("station_number", "name", "place", box.contains().alias("in_box"), "first_range", "ranges")
-    joined = lookup_join(readings, measured(lookup), ["station_number"], "left", key_counts=reading_counts(tallies))
+    joined = join_stations(readings, measured(lookup), "left", reading_counts(tallies))
 
     is_located, box_temp = F.isnotnull("first_range"), F.when(F.col("in_box"), F.col("mean_temp").cast("double"))
     metrics = Observation(METRICS_NAME)
@@ -53,9 +54,10 @@ def fan_out(readings: DataFrame, tallies: DataFrame, version_ms: int, box: Box =
 
 def _with_key_ranges(stations: DataFrame) -> tuple[DataFrame, int]:
     """Cut the places into ranges of equally many readings. A station spans ``ranges`` from ``first_range`` on."""
-    readings = F.col("readings")
+    spark, readings = stations.sparkSession, F.col("readings")
     totalled, total = with_running_total(stations, ["place", "station_number"], readings)
-    count = min(total // LEAST_READINGS_PER_RANGE + 1, int(stations.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), task_count(spark, total))
+    count = min(total // LEAST_READINGS_PER_RANGE + 1, tasks)
     width = (total + 1) / count
     ranges = F.greatest(F.round(readings / width), F.lit(1)).cast("int")
     first = F.floor((F.col("running_total") - readings / 2) / width - (ranges - 1) / 2).cast("int")

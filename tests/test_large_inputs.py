@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.cells import audit, layout, versions
+from skyledger.jobs import fan_out
 from skyledger.models import whereabouts
 from skyledger.plans import cells, climate, loads, readings
 from skyledger.plans.dataset import Dataset
@@ -153,3 +154,11 @@ def test_live_cells_are_counted_exactly_without_a_shuffled_row_per_key(spark):
     assert counted == [(len({row[:3] for row in rows}),)]
     assert sum(shuffled) - len(rows) < len(DAYS)
     assert rows_of(versions.count_live_cells(frame(spark, schemas.CELL, []))) == [(0,)]
+
+
+def test_both_outputs_of_a_load_get_tasks_in_proportion(spark, folder, as_if_large, without_broadcast, monkeypatch):
+    monkeypatch.setattr(fan_out, "LEAST_READINGS_PER_RANGE", 10)
+    data = Dataset(spark, folder)
+    outputs = fan_out.fan_out(data.readings(), data.tallies().withColumn("place", F.col("station_id")), 1)
+    assert has_tasks_for(outputs.warehouse_rows, OBSERVATIONS)
+    assert outputs.cells.rdd.getNumPartitions() * ROWS_PER_TASK >= len(OBSERVATIONS)
