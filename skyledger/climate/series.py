@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.climate.months import station_months, unpacked_days
 from skyledger.climate.validity import is_plausible, valid_observations
-from skyledger.readings.validation import with_station_id
+from skyledger.operators.partitions import clustered
 
 
 def daily_series(observations: DataFrame) -> DataFrame:
@@ -20,17 +20,18 @@ def daily_series(observations: DataFrame) -> DataFrame:
     low, high = (F.when(is_plausible(F.col(name)), F.col(name)) for name in ("min_temperature", "max_temperature"))
     in_order = F.coalesce(low <= high, F.lit(True))
     extremes = [F.when(in_order, high).alias("max_temperature"), F.when(in_order, low).alias("min_temperature")]
-    days = (
-        valid_observations(observations)
-        .select("station_number", "obs_date", "mean_temp", *extremes)
-        .groupBy("station_number", "obs_date")
-        .agg(
-            F.max(F.struct("mean_temp", "max_temperature", "min_temperature")).alias("chosen"),
-            F.count("*").alias("source_rows"),
-        )
+    single = F.lit(1).cast("long").alias("source_rows")
+    rows = valid_observations(observations).select("station_id", "obs_date", "mean_temp", *extremes, single)
+    return _one_per_day(clustered(rows, ["station_id"], _one_per_day))
+
+
+def _one_per_day(rows: DataFrame) -> DataFrame:
+    days = rows.groupBy("station_id", "obs_date").agg(
+        F.max(F.struct("mean_temp", "max_temperature", "min_temperature")).alias("chosen"),
+        F.sum("source_rows").alias("source_rows"),
     )
     temps = ["chosen.mean_temp", "chosen.min_temperature", "chosen.max_temperature"]
-    return with_station_id(days.select("station_number", "obs_date", *temps, "source_rows"))
+    return days.select("station_id", "obs_date", *temps, "source_rows")
 
 
 def daily_means(observations: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.cells import audit, layout, versions
+from skyledger.climate import series
 from skyledger.jobs import fan_out
 from skyledger.models import whereabouts
-from skyledger.plans import cells, climate, loads, readings
+from skyledger.plans import cells, climate, loads, models, readings
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import enrichment
 from tests.support import (
@@ -162,3 +163,17 @@ def test_both_outputs_of_a_load_get_tasks_in_proportion(spark, folder, as_if_lar
     outputs = fan_out.fan_out(data.readings(), data.tallies().withColumn("place", F.col("station_id")), 1)
     assert has_tasks_for(outputs.warehouse_rows, OBSERVATIONS)
     assert outputs.cells.rdd.getNumPartitions() * ROWS_PER_TASK >= len(OBSERVATIONS)
+
+
+def test_days_are_shuffled_once_to_be_chosen_and_estimated(spark, folder, as_if_large, without_broadcast):
+    estimates = models.impute_min_max(spark, folder)
+    with shuffled_rows(spark) as shuffled:
+        assert rows_of(estimates, "est_min", "est_max") == [(40.0, 60.0)] * len(OBSERVATIONS)
+    assert sum(shuffled) < 1.5 * len(OBSERVATIONS)
+
+
+def test_a_crowded_station_keeps_its_chosen_days_and_their_counts(spark, as_if_large):
+    rows = [observation(1, mean=float(n % 50), low=float(-(n // 50))) for n in range(200)] + [observation(2)] * 2
+    day = date(2010, 1, 1)
+    chosen = rows_of(series.daily_series(frame(spark, schemas.OBSERVATION, rows)))
+    assert chosen == [("000001", day, 49.0, 0.0, None, 200), ("000002", day, 50.0, None, None, 2)]
