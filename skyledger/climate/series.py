@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.climate.months import station_months, unpacked_days
 from skyledger.climate.validity import is_plausible, valid_observations
-from skyledger.operators.partitions import clustered
+from skyledger.operators.partitions import clustered, is_large, task_count
 
 
 def daily_series(observations: DataFrame) -> DataFrame:
@@ -38,10 +38,11 @@ def daily_means(observations: DataFrame) -> DataFrame:
     """The ``mean_temps`` of the ``daily_series``, at a fraction of its cost and already partitioned by station.
 
     Only station-months are shuffled, and they are unpacked where their station's other months are. Windows and
-    groups within a station then need no further shuffle.
+    groups within a station then need no further shuffle. They sort days, so days decide the number of partitions.
     """
     months = station_months(observations).select("station_id", "year", "month", "temps")
-    in_order = months.repartition("station_id").sortWithinPartitions("station_id", "year", "month")
+    tasks = [task_count(months.sparkSession, observations.count())] if is_large(observations) else []
+    in_order = months.repartition(*tasks, "station_id").sortWithinPartitions("station_id", "year", "month")
     return mean_temps(unpacked_days(in_order))
 
 

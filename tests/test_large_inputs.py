@@ -177,3 +177,9 @@ def test_a_crowded_station_keeps_its_chosen_days_and_their_counts(spark, as_if_l
     day = date(2010, 1, 1)
     chosen = rows_of(series.daily_series(frame(spark, schemas.OBSERVATION, rows)))
     assert chosen == [("000001", day, 49.0, 0.0, None, 200), ("000002", day, 50.0, None, None, 2)]
+
+
+def test_gaps_are_filled_in_bounded_tasks(spark, folder, as_if_large):
+    filled = climate.fill_short_gaps(spark, folder)
+    assert has_tasks_for(filled, OBSERVATIONS)
+    assert filled.count() == len(OBSERVATIONS)
