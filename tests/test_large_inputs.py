@@ -11,7 +11,7 @@ from skyledger import schemas
 from skyledger.cells import audit, layout, versions
 from skyledger.climate import series
 from skyledger.jobs import fan_out
-from skyledger.models import whereabouts
+from skyledger.models import forecast, whereabouts
 from skyledger.plans import cells, climate, loads, models, readings
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import enrichment
@@ -183,3 +183,8 @@ def test_gaps_are_filled_in_bounded_tasks(spark, folder, as_if_large):
     filled = climate.fill_short_gaps(spark, folder)
     assert has_tasks_for(filled, OBSERVATIONS)
     assert filled.count() == len(OBSERVATIONS)
+
+
+def test_forecast_features_are_computed_in_bounded_tasks(spark, folder, as_if_large, monkeypatch):
+    monkeypatch.setattr(forecast, "materialize", lambda rows: rows)
+    assert has_tasks_for(models.forecast_next_day(spark, folder), OBSERVATIONS)
