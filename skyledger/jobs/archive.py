@@ -14,6 +14,7 @@ from skyledger.climate.summaries import temp_statistics
 from skyledger.functions.dates import is_real_month, month_label, utc_date
 from skyledger.operators.dedupe import greatest_per_key
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.partitions import clustered, is_large
 from skyledger.operators.upsert import replace_keys, touched_partitions, upsert
 from skyledger.readings.validation import DATE_PARTS, is_usable, rejected_observations, site_number
 from skyledger.schemas import BIGINT, DOUBLE, INT, TIMESTAMP, record
@@ -68,10 +69,18 @@ def _site_days(observations: DataFrame) -> DataFrame:
 
 
 def store_archive(observations: DataFrame, path: str) -> Table:
-    """Start an archive from the usable observations, keeping a site-day's greatest mean, maximum and minimum."""
-    chosen = greatest_per_key(_site_days(observations), SITE_DAY, ["mean_temp", "max_temperature", "min_temperature"])
+    """Start an archive from the usable observations, keeping a site-day's greatest mean, maximum and minimum.
+
+    A large archive is shuffled once, into ranges of months and sites that serve both for choosing and for writing.
+    """
+
+    def choose(days: DataFrame) -> DataFrame:
+        return greatest_per_key(days, SITE_DAY, ["mean_temp", "max_temperature", "min_temperature"])
+
+    site_month = ["year", "month", "station_number", "wban_number"]
+    chosen = choose(clustered(_site_days(observations), site_month, choose, in_order=True))
     original = chosen.withColumns({"message_id": F.lit(None), "sent_at": F.lit(None)})
-    return archive_table(observations.sparkSession, path).replace(original)
+    return archive_table(observations.sparkSession, path).replace(original, clustered=is_large(observations))
 
 
 def merge_feed(archive: Table, messages: DataFrame, quarantine_path: str) -> Table:

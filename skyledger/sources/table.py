@@ -115,13 +115,16 @@ class Table:
             self.replace(self._no_rows(), partition="empty")
         return self
 
-    def replace(self, rows: DataFrame, partition: str | None = None, written: Observation | None = None) -> "Table":
+    def replace(
+        self, rows: DataFrame, partition: str | None = None, written: Observation | None = None, clustered: bool = False
+    ) -> "Table":
         """Create the table, or replace all of its contents.
 
         ``partition`` labels rows that yield no label, and ``written`` is told the number of ``rows``.
+        Rows that are already ``clustered`` by partition are not shuffled.
         """
         folder = f"{self.path}/v{max(self._folder_numbers(), default=0) + 1}"
-        self._writer(rows, partition, written=written).parquet(folder)
+        self._writer(rows, partition, clustered, written).parquet(folder)
         return self
 
     def append(self, rows: DataFrame) -> None:

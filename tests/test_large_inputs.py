@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.cells import audit, layout, versions
 from skyledger.climate import series
-from skyledger.jobs import fan_out
+from skyledger.jobs import archive, fan_out
 from skyledger.models import forecast, whereabouts
+from skyledger.operators import partitions
 from skyledger.plans import cells, climate, loads, models, readings
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import enrichment
@@ -188,3 +189,12 @@ def test_gaps_are_filled_in_bounded_tasks(spark, folder, as_if_large):
 def test_forecast_features_are_computed_in_bounded_tasks(spark, folder, as_if_large, monkeypatch):
     monkeypatch.setattr(forecast, "materialize", lambda rows: rows)
     assert has_tasks_for(models.forecast_next_day(spark, folder), OBSERVATIONS)
+
+
+def test_an_archive_is_stored_with_one_shuffle_and_few_files(spark, as_if_large, tmp_path):
+    rows = OBSERVATIONS + [observation(0, 2011, 1, 1, float(mean)) for mean in range(200)]
+    with shuffled_rows(spark) as shuffled:
+        stored = archive.store_archive(frame(spark, schemas.OBSERVATION, rows), str(tmp_path / "archive")).read()
+    assert rows_of(stored, "mean_temp") == [(50.0,)] * (len(OBSERVATIONS) - 1) + [(199.0,)]
+    assert sum(shuffled) < 1.5 * len(OBSERVATIONS)
+    assert len(stored.inputFiles()) <= partitions.task_count(spark, len(rows)) + 1
