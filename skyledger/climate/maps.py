@@ -1,6 +1,6 @@
 """Temperatures across the globe: on grids, by latitude, and as a single index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalog.lookup import mapped_stations
@@ -9,6 +9,7 @@ from skyledger.functions.dates import month_label
 from skyledger.functions.geo import wrap_longitude
 from skyledger.functions.numbers import floor_to
 from skyledger.operators.dedupe import first_per_key
+from skyledger.operators.partitions import is_large
 from skyledger.readings.enrichment import locate
 from skyledger.sources.scratch import materialize
 
@@ -139,13 +140,21 @@ def _extreme_days(days: DataFrame, count: int) -> DataFrame:
 def latitude_quantiles(readings: DataFrame, stations: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimate the 1st, 50th and 99th percentile of the raw readings per ten-degree band and calendar month.
 
-    Unlike the minimum and maximum, these ignore stray values. Each task sends one small sketch per group.
+    Unlike the minimum and maximum, these ignore stray values. Each task sends one small sketch per band and month.
     """
     bands = stations.where(F.col("lat").between(-90, 90)).select("station_id", floor_to(F.col("lat"), 10).alias("band"))
     shares = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-    estimates = F.percentile_approx("mean_temp", list(shares.values()), round(1 / rank_error))
-    return (
-        locate(readings.where(F.col("month").between(1, 12)), bands)
-        .groupBy("band", "month")
-        .agg(F.count("*").alias("readings"), *[estimates[index].alias(name) for index, name in enumerate(shares)])
-    )
+
+    def summary(chosen: Column) -> list[Column]:
+        temps = F.when(chosen, F.col("mean_temp"))
+        estimates = F.percentile_approx(temps, list(shares.values()), round(1 / rank_error))
+        named = [estimates[index].alias(name) for index, name in enumerate(shares)]
+        return [F.count_if(chosen).alias("readings"), *named]
+
+    located = locate(readings.where(F.col("month").between(1, 12)), bands)
+    if not is_large(readings):
+        return located.groupBy("band", "month").agg(*summary(F.lit(True)))
+    # A task with sketches for 128 groups or more sorts all its rows, so a band's twelve sketches share one group.
+    months = [F.struct(F.lit(month).alias("month"), *summary(F.col("month") == month)) for month in range(1, 13)]
+    per_band = located.groupBy("band").agg(F.array(*months).alias("months"))
+    return per_band.select("band", F.inline("months")).where(F.col("readings") > 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.cells import audit, layout, versions
-from skyledger.climate import series
+from skyledger.climate import maps, series
 from skyledger.jobs import archive, fan_out
 from skyledger.models import forecast, whereabouts
 from skyledger.operators import partitions
@@ -198,3 +198,23 @@ def test_an_archive_is_stored_with_one_shuffle_and_few_files(spark, as_if_large,
     assert rows_of(stored, "mean_temp") == [(50.0,)] * (len(OBSERVATIONS) - 1) + [(199.0,)]
     assert sum(shuffled) < 1.5 * len(OBSERVATIONS)
     assert len(stored.inputFiles()) <= partitions.task_count(spark, len(rows)) + 1
+
+
+def tasks_that_sorted(plan) -> int:
+    """How many tasks of an executed plan gave up aggregating by hash and sorted their rows."""
+    own, children = plan.metrics().get("numTasksFallBacked"), plan.children()
+    below = sum(tasks_that_sorted(children.apply(index)) for index in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def test_quantiles_of_all_bands_and_months_are_sketched_without_sorting_readings(spark, as_if_large):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    bands = range(-90, 91, 10)
+    stations = frame(session, schemas.STATION, [(f"{band + 90:06d}", "HILL", float(band), 0.0) for band in bands])
+    groups = [(band, month) for band in bands for month in range(1, 13) if (band, month) != (0, 7)]
+    rows = [(band + 90, 2011, month, 1, band * 10.0 + month + step) for band, month in groups for step in (-1, 0, 1)]
+    quantiles = maps.latitude_quantiles(frame(session, schemas.READING, rows).coalesce(1), stations)
+    expected = [(band, month, 3, *[band * 10.0 + month + step for step in (-1, 0, 1)]) for band, month in groups]
+    assert rows_of(quantiles) == expected
+    assert tasks_that_sorted(quantiles._jdf.queryExecution().executedPlan()) == 0
