@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.partitions import task_count
-from skyledger.operators.sizes import fits_broadcast, measured_if_small
+from skyledger.operators.partitions import streamed_task_limit, task_count
+from skyledger.operators.sizes import fits_broadcast, fits_hash_join, measured, measured_if_small
 from skyledger.sources.scratch import materialize
 
 ROWS_PER_LANE = 50_000
@@ -34,8 +34,10 @@ def lookup_join(
     A small lookup that is drawn from large sources is only known to fit if the caller has ``measured`` it.
     ``how`` is inner, left, left_semi or left_anti. ``key_counts``, the ``count`` of rows per key, spares a scan.
     Shuffled sides are sorted, unless the ``strategy`` is shuffle_hash, which holds a lookup partition in memory.
-    A ``bounded`` join gets as many tasks as the number of ``rows`` calls for, however well they compress. The columns
-    ``spread_by`` deal a frequent key over its lanes even if all its rows come from one input partition.
+    A ``bounded`` join gets as many tasks as the number of ``rows`` calls for, however well they compress. If that is
+    beyond the ``streamed_task_limit``, it stays at the limit and hashes the lookup, so that ``rows`` are neither held
+    before the shuffle nor sorted after it. Only a lookup that is too large for that is still sorted in more tasks.
+    The columns ``spread_by`` deal a frequent key over its lanes even if all its rows come from one input partition.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how}")
@@ -45,9 +47,13 @@ def lookup_join(
     if key_counts is None:
         counted = rows.groupBy(*keys).count()
         key_counts = materialize(counted) if bounded else counted
+    tasks = task_count(rows.sparkSession, key_counts.agg(F.sum("count")).first()[0] or 0) if bounded else 0
+    if tasks > (limit := streamed_task_limit(rows.sparkSession)):
+        lookup = measured(lookup)
+        if fits_hash_join(lookup, limit):
+            tasks, strategy = limit, "shuffle_hash"
     rows, lookup = _with_lanes(rows, lookup, keys, key_counts, spread_by)
     if bounded:
-        tasks = task_count(rows.sparkSession, key_counts.agg(F.sum("count")).first()[0] or 0)
         rows, lookup = (side.repartition(tasks, *keys, "_lane") for side in (rows, lookup))
     # Without the hint, Spark would still broadcast a lookup that is small only as compressed files.
     return _join(rows, lookup.hint(strategy), [*keys, "_lane"], how, condition).drop("_lane")

@@ -29,6 +29,15 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return min(max(needed, spark.sparkContext.defaultParallelism), MAX_SHUFFLE_PARTITIONS)
 
 
+def streamed_task_limit(spark: SparkSession) -> int:
+    """The most partitions that a shuffle writes to as its rows arrive, or the number of cores if that is greater.
+
+    For more partitions, every task that feeds the shuffle first collects all its rows, which is a whole input split.
+    """
+    context = spark.sparkContext
+    return max(int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200")), context.defaultParallelism)
+
+
 def clustered(
     rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], in_order: bool = False
 ) -> DataFrame:

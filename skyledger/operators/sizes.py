@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from skyledger.sources.scratch import materialize
 
+# A hash table cannot spill, so this is the most that one task may hold of a lookup.
+HASHED_BYTES_PER_TASK = 64 * 2**20
+
 _ROW_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -42,6 +45,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return lookup in _ROW_BYTES and _ROW_BYTES[lookup] <= _broadcast_limit(lookup)
 
 
+def fits_hash_join(lookup: DataFrame, tasks: int) -> bool:
+    """Whether ``lookup`` was ``measured`` and is small enough for ``tasks`` to hold it in memory between them."""
+    return lookup in _ROW_BYTES and _ROW_BYTES[lookup] <= tasks * HASHED_BYTES_PER_TASK
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The size of the files and tables that ``rows`` are read from, which PySpark has no public call for."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -12,7 +12,7 @@ from skyledger.cells import audit, layout, versions
 from skyledger.climate import maps, series
 from skyledger.jobs import archive, fan_out
 from skyledger.models import forecast, whereabouts
-from skyledger.operators import partitions
+from skyledger.operators import joins, partitions, sizes
 from skyledger.plans import cells, climate, loads, models, readings
 from skyledger.plans.dataset import Dataset
 from skyledger.readings import enrichment
@@ -218,3 +218,46 @@ def test_quantiles_of_all_bands_and_months_are_sketched_without_sorting_readings
     expected = [(band, month, 3, *[band * 10.0 + month + step for step in (-1, 0, 1)]) for band, month in groups]
     assert rows_of(quantiles) == expected
     assert tasks_that_sorted(quantiles._jdf.queryExecution().executedPlan()) == 0
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """The readings call for more tasks than the 200 that a shuffle writes to without collecting its rows."""
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 8)
+
+
+def streams_rows(result) -> bool:
+    """Whether the plan joins shuffled rows without collecting them before the shuffle or sorting them after it."""
+    plan = physical_plan(result)
+    counts = set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan))
+    return counts == {"200"} and "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        climate.approx_temp_quantiles,
+        readings.enrich_observations,
+    ],
+)
+def test_very_many_readings_stream_past_a_large_lookup(spark, folder, as_if_huge, request, plan):
+    by_broadcast = rows_of(plan(spark, folder))
+    request.getfixturevalue("without_broadcast")
+    result = plan(spark, folder)
+    assert streams_rows(result)
+    assert by_broadcast and rows_of(result) == by_broadcast
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_streamed_join_keeps_repeated_and_null_keys(spark, as_if_huge, without_broadcast, how):
+    rows = frame(spark, "key int, n int", [(key, n % 3) for n, key in enumerate([1, 1, 1, None, 2, 9] * 300 + [3])])
+    lookup = frame(spark, "key int, label string", [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (None, "f")])
+    joined = joins.lookup_join(rows, lookup, ["key"], how, bounded=True)
+    assert streams_rows(joined)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_a_lookup_too_large_to_hash_is_sorted_in_bounded_tasks(spark, as_if_huge, without_broadcast, monkeypatch):
+    monkeypatch.setattr(sizes, "HASHED_BYTES_PER_TASK", 8)
+    joined = joins.lookup_join(spark.range(2000), spark.range(1000), ["id"], bounded=True)
+    assert "SortMergeJoin" in physical_plan(joined) and ", 250), REPARTITION_BY_NUM" in physical_plan(joined)
